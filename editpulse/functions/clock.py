@@ -32,7 +32,7 @@ def parse_event_time(text: Column | str) -> Column:
     checked and completed with a time of day, seconds and a zone.
     """
     text = column(text)
-    usual = text.endswith("Z") & (F.substring(text, 11, 1) == "T") & (F.octet_length(text) >= 20)
+    usual = (F.octet_length(text) == 20) & text.endswith("Z") & (F.substring(text, 11, 1) == "T")
     completed = F.translate(text, " ,", "T.")
     completed = F.regexp_replace(completed, r"^(.{10})$", "$1T00:00")
     completed = F.regexp_replace(completed, r"^(.{16})(?!:)", "$1:00")

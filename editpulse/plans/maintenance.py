@@ -1,9 +1,8 @@
 """Plans that keep stored tables right and small."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from editpulse.functions.clock import HOURS_PER_DAY
 from editpulse.jobs.backfill import backfill_table
@@ -13,7 +12,7 @@ from editpulse.jobs.retention import thin_old_windows
 from editpulse.operators.enrich import PAGE
 from editpulse.plans.backfills import rebuilt_table
 from editpulse.plans.definitions import BUSIEST_PAGES_FIRST, EDIT_TERMS
-from editpulse.sources.captures import read_edits, read_table
+from editpulse.sources.captures import captured_until, read_edits
 from editpulse.sources.gold import flattened
 from editpulse.sources.workspace import scratch_path
 from editpulse.streaming.replay import deliveries
@@ -39,11 +38,8 @@ FROM edits GROUP BY ALL
 
 def gold_top_pages_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the top-pages windows that are a day older than the capture's end to 30 pages each."""
-    events = read_table(spark, data_dir, "edit_events")
-    last_micros = events.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
-    captured_until = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last_micros)
     table = rebuilt_table(spark, data_dir, "top_pages")
-    return thin_old_windows(table, before=captured_until - timedelta(days=1))
+    return thin_old_windows(table, before=captured_until(spark, data_dir) - timedelta(days=1))
 
 
 THINNED_WINDOWS_SQL = f"""

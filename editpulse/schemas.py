@@ -42,9 +42,6 @@ EVENT = struct_of(
     namespace=INT,
 )
 
-# The columns that enrichment adds to an event.
-DERIVED = struct_of(ts=TIMESTAMP, delta_bytes=LONG, project=STRING, page_title=STRING)
-
 # The tables of a capture folder.
 CAPTURE = {
     "edit_events": struct_of(struct_of(received_at=TIMESTAMP), EVENT),

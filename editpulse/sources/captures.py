@@ -1,6 +1,9 @@
 """Recorded traffic: a folder with one Parquet table, a file or a directory, per stage."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editpulse.operators.enrich import timed_edits
 from editpulse.schemas import CAPTURE
@@ -28,6 +31,13 @@ def stream_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed_edits(stream_table(spark, data_dir, "edit_events"))
 
 
+def captured_until(spark: SparkSession, data_dir: str) -> datetime:
+    """When a capture's last event was received; the epoch if it has none."""
+    events = read_table(spark, data_dir, "edit_events")
+    micros = events.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
+
+
 def restore_bronze(spark: SparkSession, data_dir: str) -> str:
     """Write a capture's bronze lines, unchanged, back into a new folder, and return its path."""
     path = scratch_path(spark, "bronze")

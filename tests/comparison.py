@@ -1,5 +1,7 @@
 """Compare Spark results with DuckDB statements over the same capture."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -59,3 +61,10 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             pairs = zip(tuples(found), tuples(expected), ours, theirs)
             first = next((a, b) for a, b, x, y in pairs if x.as_py() != y.as_py())
             raise AssertionError(f"{field.name}: found {first[0]}, expected {first[1]}")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of ``explain``."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
