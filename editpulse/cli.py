@@ -77,7 +77,7 @@ _OPTIONS = {
     "--spike-min-edits": dict(type=int, default=DEFAULT_RULES.spike_min_edits),
     "--spike-min-ratio": dict(type=float, default=DEFAULT_RULES.spike_min_ratio),
     "--min-projects": dict(type=int, default=DEFAULT_RULES.min_projects),
-    "plan": dict(choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s"),
+    "plan": dict(choices=sorted(all_plans()), metavar="plan", help="see the plans command"),
     "data_dir": dict(help="capture folder"),
     "--save": dict(help="write the whole result as Parquet instead of showing its first rows"),
 }
@@ -101,7 +101,12 @@ def main(argv: Sequence[str] | None = None) -> None:
             action = command.add_argument(option, **_OPTIONS[option])
             if action.default:
                 action.help = f"{action.help or ''} (default: %(default)s)"
+    commands.add_parser("plans", help="List the plans that the report command can run.")
     args = parser.parse_args(argv)
+    if "handler" not in args:
+        for name, plan in sorted(all_plans().items()):
+            print(f"{name:32}{inspect.getdoc(plan)}")
+        return
     logging.basicConfig()
     logging.getLogger("editpulse").setLevel(logging.INFO)
     args.handler(build_session(), args)
@@ -153,6 +158,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 @_command(
     "stream",
     "--bronze-dir",
+    "--silver-dir",
     "--gold-dir",
     "--checkpoint-dir",
     "--tables",
@@ -163,7 +169,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep the gold tables up to date from bronze."""
     streams = GoldStreams(args.gold_dir, args.checkpoint_dir, _rules(args), _settings(args))
-    streams.run_from_bronze(spark, args.bronze_dir, args.tables, args.max_files_per_batch)
+    streams.run_from_bronze(
+        spark, args.bronze_dir, args.tables, args.max_files_per_batch, args.silver_dir
+    )
 
 
 @_command("dashboard", "--gold-dir", "--panel-dir", "--rows", "--refresh-seconds")
@@ -184,7 +192,9 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
         panel.orderBy("pos").show(args.rows, truncate=False)
 
 
-@_command("languages", "--bronze-dir", "--site-directory", "--gold-dir", "--checkpoint-dir", *_STATE)
+@_command(
+    "languages", "--bronze-dir", "--site-directory", "--gold-dir", "--checkpoint-dir", *_STATE
+)
 def _languages(spark: SparkSession, args: Arguments) -> None:
     """Stream edits per minute by language and site family into the gold table by_language."""
     directory = spark.read.schema(CAPTURE["site_directory"]).parquet(args.site_directory)

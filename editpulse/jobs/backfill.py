@@ -28,7 +28,7 @@ def backfill_silver(events: DataFrame, path: str) -> PublishedTable:
 
     Events arrive roughly in time order, so they are written as they are read, without a shuffle.
     """
-    table = PublishedTable(events.sparkSession, path, "event_date", rebalance=False)
+    table = PublishedTable(events.sparkSession, path, "event_date")
     table.replace(enrich(events).withColumn("event_date", utc_date("ts")))
     return table
 
@@ -38,7 +38,7 @@ def backfill_table(
 ) -> GoldTable:
     """Rebuild one gold table. Unlike a stream, this counts late rows and open windows too."""
     table = GoldTable(edits.sparkSession, gold_dir, name)
-    table.replace(_ANALYTICS[name](edits, rules))
+    table.replace(_ANALYTICS[name](edits, rules), grouped_by_date=name == "top_pages")
     return table
 
 

@@ -6,17 +6,19 @@ midway leaves readers what they had. The small files are left where they are.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import HOURS_PER_DAY, epoch_hour, hour_start, utc_date
 from editpulse.operators.bronze_audit import with_line_time
 from editpulse.sources.gold import ARCHIVED_THROUGH, WINDOW_DATE, GoldTable, with_window_date
-from editpulse.sources.published import PublishedTable
+from editpulse.sources.published import PublishedTable, in_large_files
 from editpulse.sources.workspace import materialize
 
 QUARANTINE = "quarantine"
 
+_CHECKSUM_MODULUS = 2**20
+
 
 class CompactionError(RuntimeError):
     """The rewritten rows differ from the input, and were not published."""
@@ -29,17 +31,18 @@ def compact_gold(table: GoldTable) -> None:
     """
     streamed = with_window_date(table.streamed())
     columns = [name for name in streamed.columns if name != WINDOW_DATE]
-    starts = streamed.groupBy(WINDOW_DATE).agg(F.max(F.unix_seconds("window.start")))
-    newest_start = dict(starts.collect())
-    if not newest_start:
+    newest = F.max(F.unix_seconds("window.start")).alias("newest")
+    per_date = streamed.groupBy(WINDOW_DATE).agg(newest, *_tally(columns)).collect()
+    if not per_date:
         return
-    rows = streamed.unionByName(table.archived(newest_start), allowMissingColumns=True)
-    expected = rows.agg(F.count("*"), _checksum(columns)).first()
+    dates = [day[WINDOW_DATE] for day in per_date]
+    archived = table.archived(dates)
+    rows = streamed.unionByName(archived, allowMissingColumns=True)
     table.archive.replace(
-        rows,
-        partitions=newest_start,
-        notes={ARCHIVED_THROUGH: max(newest_start.values())},
-        check=_same_rows(columns, *expected),
+        in_large_files(rows, WINDOW_DATE),
+        dates,
+        notes={ARCHIVED_THROUGH: max(day.newest for day in per_date)},
+        check=_same_rows(columns, [*per_date, archived.agg(*_tally(columns)).first()]),
     )
 
 
@@ -67,21 +70,20 @@ def compact_bronze(lines: DataFrame, path: str) -> DataFrame:
     )
     report = materialize(
         routed.groupBy(hour_start("hour").alias("hour_start")).agg(
-            F.count("*").alias("n_lines"),
+            *_tally(["value"]),
             F.sum(F.octet_length("value")).alias("n_bytes"),
             F.count_distinct("file_path").alias("source_files"),
-            _checksum(["value"]).alias("checksum"),
         )
     )
-    expected = report.agg(F.coalesce(F.sum("n_lines"), F.lit(0)), F.sum("checksum")).first()
+    expected = report.agg(*(F.sum(name).alias(name) for name in ("n_rows", "checksum"))).first()
 
     hour_of_day = F.lpad(F.pmod("hour", HOURS_PER_DAY).cast("string"), 2, "0")
     label = F.concat(utc_date(hour_start("hour")).cast("string"), F.lit("T"), hour_of_day)
     labelled = routed.select("value", F.coalesce(label, F.lit(QUARANTINE)).alias("event_hour"))
     compacted_bronze(lines.sparkSession, path).replace(
-        labelled, check=_same_rows(["value"], *expected)
+        in_large_files(labelled, "event_hour"), check=_same_rows(["value"], [expected])
     )
-    return report.drop("checksum")
+    return report.withColumnRenamed("n_rows", "n_lines").drop("checksum")
 
 
 def compacted_bronze(spark: SparkSession, path: str) -> PublishedTable:
@@ -89,14 +91,18 @@ def compacted_bronze(spark: SparkSession, path: str) -> PublishedTable:
     return PublishedTable(spark, path, "event_hour", file_format="text")
 
 
-def _checksum(columns: list[str]) -> Column:
-    """Independent of row order, and unlike an exclusive or, sensitive to repeated rows."""
-    return F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))
+def _tally(columns: list[str]) -> list[Column]:
+    """Row count and checksum. Both add up over parts, in any order, without overflowing."""
+    digest = F.pmod(F.xxhash64(*columns), _CHECKSUM_MODULUS)
+    return [F.count("*").alias("n_rows"), F.sum(digest).alias("checksum")]
+
 
+def _same_rows(columns: list[str], parts: list[Row]) -> Callable[[DataFrame], None]:
+    def totals(tallies: list[Row]) -> list[int]:
+        return [sum(tally[name] or 0 for tally in tallies) for name in ("n_rows", "checksum")]
 
-def _same_rows(columns: list[str], *expected: object) -> Callable[[DataFrame], None]:
     def check(written: DataFrame) -> None:
-        found = tuple(written.agg(F.count("*"), _checksum(columns)).first())
+        found, expected = totals([written.agg(*_tally(columns)).first()]), totals(parts)
         if found != expected:
             raise CompactionError(f"row count and checksum are {found}, not {expected}")
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from editpulse.operators.enrich import PAGE, having
 from editpulse.operators.pages import TITLE_FIRST
 from editpulse.schemas import INT, LONG, STRING, TIMESTAMP, struct_of
+from editpulse.session import shuffle_partitions
 from editpulse.sources.published import Batch, PublishedTable, partition_values
-
-BUCKETS = 16
+from editpulse.sources.workspace import cached
 
 # What makes an edit the latest, in order of precedence. Null is least.
 _LATEST = ("last_ts", "last_received_at", "last_length", "last_editor")
@@ -25,23 +25,24 @@ def page_table(spark: SparkSession, path: str) -> PublishedTable:
         last_received_at=TIMESTAMP,
         last_length=INT,
         last_editor=STRING,
-        bucket=LONG,
+        bucket=INT,
     )
     return PublishedTable(spark, path, "bucket", schema)
 
 
 def upsert_delivery(
-    table: PublishedTable, edits: DataFrame, delivery: str, buckets: int = BUCKETS
+    table: PublishedTable, edits: DataFrame, delivery: str, buckets: int | None = None
 ) -> None:
     """Merge a named delivery into the table, unless it has been merged before.
 
-    The merge is a sum, a minimum and a maximum, so the order of deliveries does not matter. Only
-    the buckets that the delivery touches are rewritten; the first delivery fixes their number.
+    The merge is a sum, a minimum and a maximum, so the order of deliveries does not matter. The
+    delivery shrinks to a row per page first, and one task rewrites each bucket that it touches.
+    The first delivery fixes the number of buckets, by default at the session's shuffle partitions.
     """
     batch = Batch(delivery)
     if table.holds(batch):
         return
-    buckets = table.current().notes.get("buckets", buckets)
+    buckets = table.current().notes.get("buckets", buckets or shuffle_partitions(table.spark))
     states = having(edits, *PAGE).select(
         *PAGE,
         F.lit(1).alias("edits"),
@@ -50,12 +51,17 @@ def upsert_delivery(
         F.col("received_at").alias("last_received_at"),
         F.col("length.new").alias("last_length"),
         F.col("user").alias("last_editor"),
-        F.pmod(F.xxhash64(*PAGE), buckets).alias("bucket"),
+        F.pmod(F.xxhash64(*PAGE), buckets).cast("int").alias("bucket"),
     )
-    touched = partition_values(states, "bucket")
-    merged = (
-        states.unionByName(table.read(touched))
-        .groupBy(*TITLE_FIRST, "bucket")
+    with cached(_merged(states)) as changes:
+        touched = partition_values(changes, "bucket")
+        both = changes.unionByName(table.read(touched)).repartitionById(buckets, F.col("bucket"))
+        table.replace(_merged(both), touched, batch, notes={"buckets": buckets})
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    return (
+        states.groupBy(*TITLE_FIRST, "bucket")
         .agg(
             F.sum("edits").alias("edits"),
             F.min("first_ts").alias("first_ts"),
@@ -63,4 +69,3 @@ def upsert_delivery(
         )
         .select(*PAGE, "edits", "first_ts", "latest.*", "bucket")
     )
-    table.replace(merged, touched, batch, notes={"buckets": buckets})

@@ -14,7 +14,7 @@ from editpulse.jobs.compaction import compact_gold
 from editpulse.operators.activity import project_activity
 from editpulse.settings import DELAY_MINUTES
 from editpulse.sources.gold import WINDOW_DATE, GoldTable, with_window_date
-from editpulse.sources.published import partition_values
+from editpulse.sources.published import in_large_files, partition_values
 from editpulse.sources.workspace import materialize
 
 
@@ -38,7 +38,8 @@ def merge_late_edits(table: GoldTable, late: DataFrame, history: DataFrame) -> D
         recounted = with_window_date(project_activity(history.where(utc_date("ts").isin(dates))))
         fresh = _keyed(recounted).join(touched, "key", "semi")
         untouched = _keyed(table.archived(dates)).join(touched, "key", "anti")
-        table.archive.replace(untouched.unionByName(fresh).drop("key"), dates)
+        merged = untouched.unionByName(fresh).drop("key")
+        table.archive.replace(in_large_files(merged, WINDOW_DATE), dates)
 
     action = (
         F.when(F.col("late_edits").isNull(), "kept")

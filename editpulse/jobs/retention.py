@@ -9,7 +9,7 @@ from editpulse.jobs.compaction import compact_gold
 from editpulse.operators.ranking import busiest_pages_first, top_per_group
 from editpulse.settings import PANEL_ROWS
 from editpulse.sources.gold import WINDOW_DATE, GoldTable
-from editpulse.sources.published import partition_values
+from editpulse.sources.published import in_large_files, partition_values
 from editpulse.sources.workspace import materialize
 
 
@@ -27,7 +27,8 @@ def thin_old_windows(table: GoldTable, before: datetime, keep: int = PANEL_ROWS)
         stored = table.archived(dates)
         old = F.col("window.start") < before
         busiest = top_per_group(stored.where(old), ["window.start"], busiest_pages_first(), keep)
-        table.archive.replace(stored.where(~old).unionByName(busiest.drop("pos")), dates)
+        thinned = in_large_files(busiest.drop("pos"), WINDOW_DATE)
+        table.archive.replace(stored.where(~old).unionByName(thinned), dates)
 
     kept = _per_window(
         table.archived(), F.count("*").alias("rows_kept"), F.sum("edits").alias("edits_kept")

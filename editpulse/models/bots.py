@@ -1,4 +1,4 @@
-"""Learn from flagged bots what automated editing looks like, to spot it where the flag is missing."""
+"""Learn from flagged bots what automated editing looks like, to spot it without the flag."""
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.models.fitting import feature_vector, fit_classifier, with_probability
-from editpulse.operators.reverts import CHANGE, size_changes, with_reverted, with_reverting
+from editpulse.operators.reverts import CHANGE, revert_roles, size_changes
 
 # Editors who are not logged in appear under an IPv4 or IPv6 address.
 _ADDRESS = r"^(\d{1,3}(\.\d{1,3}){3}|\p{XDigit}{0,4}(:\p{XDigit}{0,4}){2,7})$"
@@ -22,7 +22,7 @@ def edit_examples(edits: DataFrame) -> DataFrame:
         minor=F.bool_or("minor"),
         commented=F.bool_or(F.col("comment") != ""),
     )
-    labelled = with_reverted(with_reverting(changes))
+    labelled = changes.join(revert_roles(edits), CHANGE, "left").fillna(False)
     return labelled.select(*CHANGE, "reverted", feature_vector(_features()))
 
 

@@ -37,10 +37,12 @@ def rhythm_clusters(
 def _profiles(edits: DataFrame, min_edits: int) -> DataFrame:
     hours = having(edits, "project").withColumn("hour", F.pmod(epoch_hour("ts"), HOURS_PER_DAY))
     counts = hours.groupBy("project", "hour").count()
-    by_hour = (F.sum(F.when(F.col("hour") == hour, F.col("count"))) for hour in range(HOURS_PER_DAY))
-    projects = counts.groupBy("project").agg(
-        F.sum("count").alias("edits"),
-        F.transform(F.array(*by_hour), F.zeroifnull).alias("counts"),
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    all_hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+    projects = (
+        counts.groupBy("project")
+        .agg(F.sum("count").alias("edits"), by_hour.alias("by_hour"))
+        .withColumn("counts", F.transform(all_hours, lambda h: F.zeroifnull(F.col("by_hour")[h])))
     )
     return projects.where(F.col("edits") >= min_edits).select(
         "project",
@@ -52,9 +54,9 @@ def _profiles(edits: DataFrame, min_edits: int) -> DataFrame:
 
 def _cluster(profiles: DataFrame, k: int) -> DataFrame:
     """A start that ends with an empty cluster is rare, and is simply followed by another."""
+    means = KMeans(k=k, tol=1e-9, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
     for seed in range(_MAX_STARTS):
-        means = KMeans(k=k, seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
-        model = means.fit(profiles)
+        model = means.setSeed(seed).fit(profiles)
         sizes = model.summary.clusterSizes
         if len(sizes) == k and all(sizes):
             centres = F.lit([centre.tolist() for centre in model.clusterCenters()])

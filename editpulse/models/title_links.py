@@ -5,7 +5,8 @@ one to the other, or a crowd gathers on one right after it has gathered on the o
 a row to its predecessor only, so candidates grow linearly with the edits.
 
 No dictionary is needed. Candidates whose titles happen to be equal are known to share a subject,
-and a classifier that never sees the titles learns how those behave. It then scores the rest.
+and a classifier learns their timing and audiences without seeing the titles. It then scores the
+rest. Unrelated stories also break together, so the results are suggestions for review.
 """
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.clock import (
     MICROS_PER_MINUTE,
-    MINUTES_PER_HOUR,
     SECONDS_PER_MINUTE,
     epoch_day,
     seconds_between,
@@ -124,7 +124,7 @@ def _crowds(visits: DataFrame) -> DataFrame:
 
 
 def _steps(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each row's page paired with the one just before it, if that is near and in another project."""
+    """Each row's page with the one just before it, if that is near and in another project."""
     preceded = with_running(
         rows,
         "before",
@@ -132,7 +132,7 @@ def _steps(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.struct("ts", "page"),
         keys=keys,
         order=F.unix_micros("ts"),
-        block_size=MINUTES_PER_HOUR * MICROS_PER_MINUTE,
+        block_size=WINDOW_MINUTES * MICROS_PER_MINUTE,
     )
     steps = preceded.select(
         *keys,

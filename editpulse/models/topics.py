@@ -21,6 +21,10 @@ N_TOPICS = 24
 VOCABULARY_SIZE = 5_000
 LABEL_WORDS = 5
 
+# Online training takes this many steps, which together read at least as much as the corpus holds.
+_STEPS = 12
+_MIN_STEP_DOCUMENTS = 2_000
+
 # A word is a whole run of two to forty letters, with their combining marks.
 _WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{2,40}(?![\p{L}\p{M}])"
 
@@ -45,14 +49,14 @@ def train_topics(
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     allocation = LDA(
         k=n_topics,
-        maxIter=12,
-        subsamplingRate=0.25,
+        maxIter=_STEPS,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         topicDistributionCol="topics",
         seed=0,
     )
     with cached(vectorizer.transform(_documents(counts, vocabulary)).select("features")) as corpus:
+        allocation.setSubsamplingRate(min(max(1 / _STEPS, _MIN_STEP_DOCUMENTS / corpus.count()), 1))
         return PipelineModel([vectorizer, allocation.fit(corpus)])
 
 

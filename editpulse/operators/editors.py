@@ -68,7 +68,7 @@ def unflagged_bot_suspects(
     """The editors never flagged as bots who made the most edits in one sliding window.
 
     The earliest busiest window always ends with an active minute, so trailing sums find it
-    without generating windows. Titles are counted for the reported editors only.
+    without generating windows. Titles are counted only for the ``limit`` editors reported.
     """
     length = rules.window_minutes
     named_edits = having(edits, "user")
@@ -85,7 +85,7 @@ def unflagged_bot_suspects(
     )
     peak_start = F.col("peak_end") - (length - 1)
     return (
-        named_edits.join(suspects, "user")
+        named_edits.join(F.broadcast(suspects), "user")
         .where(epoch_minute("ts").between(peak_start, F.col("peak_end")))
         .groupBy("pos", "user", "peak_edits", "peak_end", "edits")
         .agg(F.count_distinct("page_title").alias("peak_titles"))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from editpulse.functions.clock import epoch_minute, hour_start, minute_start, window_of
 from editpulse.operators.enrich import PAGE, having
 from editpulse.operators.ranking import busiest_pages_first, top_per_group
-from editpulse.operators.windows import per_hour, per_minute, sliding_edits, with_trailing_sums
+from editpulse.operators.windows import (
+    each_window,
+    per_hour,
+    per_minute,
+    sliding_edits,
+    sliding_runs,
+    with_trailing_sums,
+)
 from editpulse.settings import DEFAULT_RULES, PANEL_ROWS, Rules
 
 LOOKBACK_MINUTES = (10, 60, 360, 1440)
@@ -18,17 +25,24 @@ TITLE_FIRST = ["page_title", "project"]
 
 
 def page_activity(edits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of the gold table ``top_pages``: every page's edits in every sliding window."""
-    windows = sliding_edits(per_minute(edits, PAGE), TITLE_FIRST, rules.window_minutes)
-    return windows.select(window_of("start_minute", rules.window_minutes), *PAGE, "edits")
+    """The rows of the gold table ``top_pages``, grouped by date: each page's edits per window."""
+    length = rules.window_minutes
+    windows = sliding_edits(per_minute(edits, PAGE), PAGE, length, grouped_by_date=True)
+    return windows.select(window_of("start_minute", length), *PAGE, "edits")
 
 
 def top_pages_per_window(
     edits: DataFrame, limit: int = PANEL_ROWS, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The most edited pages of every sliding window, with their share of its edits."""
+    """The most edited pages of every sliding window, with their share of its edits.
+
+    A page that is not among the best of those with the same run of windows leads none of them.
+    Dropping such runs first leaves a number of rows that depends on the calendar, not on traffic.
+    """
     counts = per_minute(edits, PAGE)
-    windows = sliding_edits(counts, TITLE_FIRST, rules.window_minutes)
+    runs = sliding_runs(counts, PAGE, rules.window_minutes)
+    contenders = top_per_group(runs, ["first_start", "last_start"], busiest_pages_first(), limit)
+    windows = each_window(contenders, PAGE)
     leaders = top_per_group(windows, ["start_minute"], busiest_pages_first(), limit)
     minute_totals = counts.groupBy("minute").agg(F.sum("edits").alias("edits"))
     totals = sliding_edits(minute_totals, [], rules.window_minutes)

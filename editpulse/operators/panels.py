@@ -106,7 +106,8 @@ def timeline_matrix(cells: DataFrame) -> DataFrame:
     labelled = cells.withColumn("series", F.concat(F.lit("_"), F.hex("project")))
     matrix = labelled.groupBy("window_start").pivot("series").sum("edits")
     projects = [bytes.fromhex(label[1:]).decode() for label in matrix.columns[1:]]
-    return matrix.orderBy("window_start").toDF(*_storable_names(["window_start", *projects]))
+    in_order = matrix.coalesce(1).sortWithinPartitions("window_start")
+    return in_order.toDF(*_storable_names(["window_start", *projects]))
 
 
 def _storable_names(names: Sequence[str]) -> list[str]:

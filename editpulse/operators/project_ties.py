@@ -5,7 +5,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editpulse.functions.clock import MINUTES_PER_HOUR, epoch_day, epoch_minute, floor_div, minute_start
+from editpulse.functions.clock import (
+    MINUTES_PER_HOUR,
+    epoch_day,
+    epoch_minute,
+    floor_div,
+    minute_start,
+)
 from editpulse.operators.enrich import PAGE, having
 from editpulse.operators.graphs import page_rank
 from editpulse.operators.windows import per_minute, window_spans
@@ -31,7 +37,8 @@ def pair_coactivity(edits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     minutes = having(edits, *PAGE).select(*PAGE, epoch_minute("ts").alias("minute"))
     spans = window_spans(minutes, rules.window_minutes, MINUTES_PER_HOUR)
     first_in_hour = F.col("block") * MINUTES_PER_HOUR
-    covered = _bit(F.col("last_start") - first_in_hour + 1) - _bit(F.col("first_start") - first_in_hour)
+    first, last = (F.col(start) - first_in_hour for start in ("first_start", "last_start"))
+    covered = _bit(last + 1) - _bit(first)
     masks = spans.groupBy("page_title", "block", "project").agg(F.bit_or(covered))
 
     both = F.col("mask_a").bitwiseAND(F.col("mask_b"))

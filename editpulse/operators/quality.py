@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from editpulse.functions.clock import (
     MICROS_PER_MINUTE,
     MINUTES_PER_DAY,
+    MINUTES_PER_HOUR,
     SECONDS_PER_DAY,
     epoch_minute,
     epoch_period,
+    floor_div,
+    hour_start,
     seconds_between,
 )
 from editpulse.operators.enrich import PAGE, enrich, having
 from editpulse.operators.pages import TITLE_FIRST
-from editpulse.operators.windows import with_running
+from editpulse.operators.windows import per_minute, with_running
 from editpulse.settings import (
     ADMITTED_TYPES,
     ARTICLE_NAMESPACE,
@@ -95,6 +98,26 @@ def delay_losses(edits: DataFrame, delays: Sequence[int] = DELAY_CHOICES) -> Dat
     return sweep.fillna(0).withColumn("lost_share", F.try_divide("lost_rows", "timed_rows"))
 
 
+def missing_from_gold(activity: DataFrame, edits: DataFrame) -> DataFrame:
+    """The hours and projects in which the gold table ``by_project`` disagrees with the edits.
+
+    Minutes after the table's newest are still open and do not count. A negative ``missing_edits``
+    means that the table has more than was recorded.
+    """
+    stored = activity.select(
+        "project", epoch_minute("window.start").alias("minute"), F.col("edits").alias("gold_edits")
+    )
+    recorded = per_minute(edits, ["project"]).withColumnRenamed("edits", "recorded_edits")
+    closed = recorded.where(F.col("minute") <= stored.agg(F.max("minute")).scalar())
+    totals = (
+        closed.unionByName(stored, allowMissingColumns=True)
+        .groupBy(hour_start(floor_div("minute", MINUTES_PER_HOUR)).alias("hour_start"), "project")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("recorded_edits", "gold_edits")))
+        .withColumn("missing_edits", F.col("recorded_edits") - F.col("gold_edits"))
+    )
+    return totals.where(F.col("missing_edits") != 0)
+
+
 def length_chain_breaks(edits: DataFrame) -> DataFrame:
     """Per project, the share of edits that start from a length no known edit left behind.
 

@@ -11,6 +11,7 @@ from editpulse.functions.clock import MICROS_PER_MINUTE, floor_div
 from editpulse.operators.enrich import PAGE, having
 from editpulse.operators.windows import named
 from editpulse.settings import WINDOW_MINUTES
+from editpulse.sources.workspace import materialize
 
 CHANGE = [*PAGE, "ts", "editor", "length_old", "length_new"]
 
@@ -30,9 +31,23 @@ def size_changes(edits: DataFrame, **aggregates: Column) -> DataFrame:
     return changed.groupBy(*CHANGE).agg(*named(aggregates))
 
 
+def contested(edits: DataFrame) -> DataFrame:
+    """The few edits whose page also went the opposite way between the same two lengths.
+
+    Only those can revert or be reverted, and a shuffle of bare hashes finds them. A collision
+    merely lets an edit through to the exact comparison.
+    """
+    old, new = F.col("length.old"), F.col("length.new")
+    pair = F.xxhash64(*PAGE, F.least(old, new), F.greatest(old, new))
+    keyed = having(edits, *PAGE).where(old != new).withColumn("_pair", pair)
+    ways = keyed.groupBy("_pair").agg((F.bool_or(old < new) & F.bool_or(old > new)).alias("both"))
+    two_way = materialize(ways.where("both").select("_pair"))
+    return keyed.join(two_way, "_pair", "semi").drop("_pair")
+
+
 def reverting_edits(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Each edit that reverts another, with the editor and time of the latest one it reverts."""
-    matched = _with_opposite(size_changes(edits), F.unix_micros("ts"), within_minutes)
+    matched = _with_opposite(size_changes(contested(edits)), F.unix_micros("ts"), within_minutes)
     return having(matched, "opposite").select(
         *CHANGE,
         F.col("opposite.editor").alias("reverted_editor"),
@@ -40,16 +55,13 @@ def reverting_edits(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> D
     )
 
 
-def with_reverted(changes: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Add ``reverted`` to the rows of ``size_changes``: whether a later edit undoes them."""
-    matched = _with_opposite(changes, -F.unix_micros("ts"), within_minutes)
-    return matched.withColumn("reverted", F.col("opposite").isNotNull()).drop("opposite")
-
-
-def with_reverting(changes: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Add ``reverting`` to the rows of ``size_changes``: whether they undo an earlier edit."""
-    matched = _with_opposite(changes, F.unix_micros("ts"), within_minutes)
-    return matched.withColumn("reverting", F.col("opposite").isNotNull()).drop("opposite")
+def revert_roles(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """The distinct edits that are ``reverting`` an earlier one or ``reverted`` by a later one."""
+    changes = size_changes(contested(edits))
+    for role, clock in {"reverting": F.unix_micros("ts"), "reverted": -F.unix_micros("ts")}.items():
+        matched = _with_opposite(changes, clock, within_minutes)
+        changes = matched.withColumn(role, F.col("opposite").isNotNull()).drop("opposite")
+    return changes.where("reverting OR reverted")
 
 
 def edit_wars(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:
@@ -61,7 +73,7 @@ def edit_wars(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFra
     """
     reach = within_minutes * MICROS_PER_MINUTE
     clock, own_slot = F.unix_micros("ts"), floor_div(F.unix_micros("ts"), reach)
-    changes = size_changes(edits)
+    changes = materialize(size_changes(contested(edits)))
     victims = (
         changes.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
         .groupBy(

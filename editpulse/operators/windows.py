@@ -22,7 +22,7 @@ from editpulse.functions.clock import (
 
 def per_minute(edits: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """``edits`` and the named aggregates per key and numbered clock ``minute``."""
-    grouped = edits.groupBy(*keys, epoch_minute("ts").alias("minute"))
+    grouped = edits.groupBy(*keys, _never_null(epoch_minute("ts")).alias("minute"))
     return grouped.agg(F.count("*").alias("edits"), *named(aggregates))
 
 
@@ -73,28 +73,44 @@ def window_spans(counts: DataFrame, length: int, block_minutes: int) -> DataFram
     )
 
 
-def sliding_edits(counts: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """``edits`` per key and non-empty sliding window, which starts at ``start_minute``.
+def sliding_edits(
+    counts: DataFrame, keys: Sequence[str], length: int, grouped_by_date: bool = False
+) -> DataFrame:
+    """``edits`` per key and non-empty sliding window, which starts at ``start_minute``."""
+    return each_window(sliding_runs(counts, keys, length, grouped_by_date), keys)
+
+
+def sliding_runs(
+    counts: DataFrame, keys: Sequence[str], length: int, grouped_by_date: bool = False
+) -> DataFrame:
+    """Runs of windows, from ``first_start`` to ``last_start``, in which a key has equal ``edits``.
 
     A sum changes only where a minute enters or leaves the window. So two change points per minute
-    are sorted and added up, and the windows between them are generated last, with no hash table
-    or shuffle of the many times larger result.
+    are sorted and added up, and the many times more numerous windows need no hash table or
+    shuffle. With ``grouped_by_date``, tasks get even shares of consecutive dates, so that those
+    windows can also be written by date as they are.
     """
     edits = F.col("edits")
     enters = F.struct(F.col("first_start").alias("point"), edits.alias("change"))
     leaves = F.struct((F.col("last_start") + 1).alias("point"), (-edits).alias("change"))
-    spans = window_spans(counts, length, MINUTES_PER_DAY).repartition(*keys, "block")
-    points = spans.select(*keys, "block", F.inline(F.array(enters, leaves)))
+    spans = _with_digest(window_spans(counts, length, MINUTES_PER_DAY), [*keys, "block"])
+    spread = spans.repartitionByRange if grouped_by_date else spans.repartition
+    group = ["_digest", "block", *keys]
+    points = spread("block", "_digest").select(*group, F.inline(F.array(enters, leaves)))
 
-    in_order = Window.partitionBy(*keys, "block").orderBy("point")
-    levels = points.select(
+    in_order = Window.partitionBy(*group).orderBy("point")
+    return points.select(
         *keys,
-        "point",
+        F.col("point").alias("first_start"),
+        (F.lead("point").over(in_order) - 1).alias("last_start"),
         F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("edits"),
-        F.lead("point").over(in_order).alias("next_point"),
-    ).where((edits > 0) & (F.col("next_point") > F.col("point")))
-    starts = F.explode(F.sequence("point", F.col("next_point") - 1))
-    return levels.select(*keys, starts.alias("start_minute"), "edits")
+    ).where("edits > 0 AND last_start >= first_start")
+
+
+def each_window(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per window of ``sliding_runs``."""
+    starts = F.explode(F.sequence("first_start", "last_start"))
+    return runs.select(*keys, starts.alias("start_minute"), "edits")
 
 
 def shared_windows(
@@ -106,17 +122,18 @@ def shared_windows(
     named aggregates. ``by`` must name something of which there are few, such as projects. Most
     keys have a single value in any hour, and those are dropped before windows are generated.
     """
-    block = Window.partitionBy(*keys, "block")
-    varied = F.min(by).over(block) != F.max(by).over(block)
-    spans = window_spans(counts, length, MINUTES_PER_HOUR).withColumn("varied", varied)
+    group = ["_digest", "block", *keys]
+    block = Window.partitionBy(*group)
+    spans = _with_digest(window_spans(counts, length, MINUTES_PER_HOUR), [*keys, "block"])
     starts = F.explode(F.sequence("first_start", "last_start"))
     windows = (
-        spans.where("varied")
+        spans.withColumn("varied", F.min(by).over(block) != F.max(by).over(block))
+        .where("varied")
         .withColumn("start_minute", starts)
-        .groupBy(*keys, "block", "start_minute")
+        .groupBy(*group, "start_minute")
         .agg(F.sort_array(F.collect_set(by)).alias("members"), *named(aggregates))
     )
-    return windows.where(F.size("members") >= 2).drop("block")
+    return windows.where(F.size("members") >= 2).drop("_digest", "block")
 
 
 def with_running(
@@ -164,3 +181,13 @@ def with_running(
         .where(F.col("_seed").isNull())
         .select(*rows.columns, name)
     )
+
+
+def _with_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a hash of the keys to sort by first, which settles most comparisons without any text."""
+    return rows.withColumn("_digest", F.xxhash64(*keys))
+
+
+def _never_null(number: Column) -> Column:
+    """Tell the optimizer so. Joins then add no filter that keeps a shuffle from being shared."""
+    return F.coalesce(number, F.lit(0))

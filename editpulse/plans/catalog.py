@@ -13,12 +13,13 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every function of ``(spark, data_dir)`` that a module of this package defines."""
+    """Every public function of ``(spark, data_dir)`` that a module of this package defines."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(function).parameters)
-            if function.__module__ == info.name and parameters == ["spark", "data_dir"]:
+            public = function.__module__ == info.name and not name.startswith("_")
+            if public and parameters == ["spark", "data_dir"]:
                 found[name] = function
     return found

@@ -17,7 +17,7 @@ from editpulse.plans.definitions import (
 )
 from editpulse.schemas import EVENT
 from editpulse.sources.bronze import read_lines
-from editpulse.sources.captures import read_table, stream_table
+from editpulse.sources.captures import on_all_cores, read_table, stream_table
 from editpulse.sources.workspace import scratch_path
 from editpulse.streaming.ingest import start_ingest
 from editpulse.streaming.runner import run_streams
@@ -26,7 +26,7 @@ from editpulse.streaming.runner import run_streams
 def ingest_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's article edits into bronze files, and list what those files hold."""
     root = scratch_path(spark, "ingest")
-    feed = stream_table(spark, data_dir, "feed_messages")
+    feed = _feed_stream(spark, data_dir)
     run_streams([start_ingest(feed, f"{root}/bronze", f"{root}/checkpoint")])
     return with_json_object(read_lines(spark, f"{root}/bronze"), "line", EVENT, "event").select(
         "event.meta.dt",
@@ -59,7 +59,7 @@ ADMISSION_OUTCOMES_SQL = f"WITH {ADMISSION_TERMS} SELECT msg_id, outcome FROM ou
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feed through bronze and gold to the top-pages panel."""
-    feed = stream_table(spark, data_dir, "feed_messages")
+    feed = _feed_stream(spark, data_dir)
     return catch_up(feed, scratch_path(spark, "chain"), tables=["top_pages"])["top_pages"]
 
 
@@ -118,3 +118,7 @@ SELECT m.project, m.ts, m.from_title, m.to_title,
 FROM walks JOIN moves m ON m.id = walks.origin JOIN moves reached ON reached.id = walks.id
 GROUP BY ALL
 """
+
+
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(stream_table(spark, data_dir, "feed_messages"), data_dir, "feed_messages")

@@ -1,14 +1,22 @@
 """Plans that stream a capture into gold tables and return the windows that were closed."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import HOURS_PER_DAY
+from editpulse.operators.quality import missing_from_gold
 from editpulse.plans.definitions import EDIT_TERMS, OBJECT_TERMS, SITE_TERMS, closed, json_object
+from editpulse.schemas import GOLD
 from editpulse.settings import DASHBOARD_TABLES
-from editpulse.sources.captures import read_edits, read_table, restore_bronze, stream_edits
+from editpulse.sources.captures import (
+    on_all_cores,
+    read_edits,
+    read_table,
+    restore_bronze,
+    stream_edits,
+)
 from editpulse.sources.gold import GoldTable, flattened
 from editpulse.sources.workspace import scratch_path
 from editpulse.streaming.gold import GoldStreams
@@ -65,7 +73,8 @@ FROM located WHERE {closed("minute_start + INTERVAL 1 MINUTE")} GROUP BY ALL
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main streaming job over bronze files, and list the rows of its four tables."""
     streams = _new_streams(spark)
-    streams.run_from_bronze(spark, restore_bronze(spark, data_dir))
+    bronze_dir = restore_bronze(spark, data_dir)
+    streams.run_from_bronze(spark, bronze_dir, silver_dir=scratch_path(spark, "silver"))
     return _gold_overview(spark, streams.gold_dir)
 
 
@@ -81,22 +90,27 @@ SELECT * EXCLUDE (window_end) FROM (
 """
 
 
+# The cutoff that each day's delivery meets.
+_DAILY_CUTOFFS = """
+deliveries AS (
+    SELECT received_at::DATE AS delivery, coalesce(max(max(ts)) OVER (
+        ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) - INTERVAL 20 MINUTE, '-infinity') AS cutoff
+    FROM edits GROUP BY delivery
+)"""
+
+
 def stream_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four gold streams once per day of arrivals, resuming from their checkpoints."""
     streams = _new_streams(spark)
     edits = read_edits(spark, data_dir).select("received_at", "ts", "project", "page_title", "bot")
-    replay(edits, HOURS_PER_DAY, scratch_path(spark, "inbox"), streams.run)
+    spread = on_all_cores(edits, data_dir, "edit_events")
+    replay(spread, HOURS_PER_DAY, streams.run)
     return _gold_overview(spark, streams.gold_dir)
 
 
 DAILY_GOLD_ROWS_SQL = f"""
-WITH {EDIT_TERMS},
-deliveries AS (
-    SELECT received_at::DATE AS delivery, coalesce(max(max(ts)) OVER (
-        ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) - INTERVAL 20 MINUTE, '-infinity') AS cutoff
-    FROM edits GROUP BY delivery
-),
+WITH {EDIT_TERMS}, {_DAILY_CUTOFFS},
 delivered AS (
     SELECT *, window_start + INTERVAL 10 MINUTE AS window_end,
         window_start + INTERVAL 9 MINUTE AS last_minute
@@ -117,6 +131,29 @@ FROM counted GROUP BY ALL HAVING count(DISTINCT project) >= 2
 """
 
 
+def gold_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream project activity day by day, then count the edits that its closed minutes lack."""
+    streams = _new_streams(spark)
+    edits = read_edits(spark, data_dir).select("received_at", "ts", "project", "page_title", "bot")
+    job = partial(streams.run, tables=["by_project"])
+    replay(edits, HOURS_PER_DAY, job)
+    return missing_from_gold(GoldTable(spark, streams.gold_dir, "by_project").read(), edits)
+
+
+MISSING_FROM_GOLD_SQL = f"""
+WITH {EDIT_TERMS}, {_DAILY_CUTOFFS},
+judged AS (
+    SELECT *, minute_start + INTERVAL 1 MINUTE AS window_end,
+        window_end > cutoff AND {closed("window_end")} AS counted
+    FROM edits JOIN deliveries ON delivery = received_at::DATE
+)
+SELECT hour_start, project, count(*) AS recorded_edits, count(*) FILTER (counted) AS gold_edits,
+    recorded_edits - gold_edits AS missing_edits
+FROM judged WHERE minute_start <= (SELECT max(minute_start) FROM judged WHERE counted)
+GROUP BY hour_start, project HAVING missing_edits <> 0
+"""
+
+
 def _new_streams(spark: SparkSession) -> GoldStreams:
     root = scratch_path(spark, "gold-streams")
     return GoldStreams(f"{root}/gold", f"{root}/checkpoints")
@@ -124,7 +161,10 @@ def _new_streams(spark: SparkSession) -> GoldStreams:
 
 def _streamed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     streams = _new_streams(spark)
-    streams.run(stream_edits(spark, data_dir), [name])
+    edits = stream_edits(spark, data_dir)
+    if "page_title" in GOLD[name].names:
+        edits = on_all_cores(edits, data_dir, "edit_events")
+    streams.run(edits, [name])
     return flattened(GoldTable(spark, streams.gold_dir, name).read())
 
 

@@ -29,11 +29,12 @@ def cross_language_loose_titles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # DuckDB lowers letter by letter, so the two rules of Unicode that need more are spelled out.
+_CASED = r"\p{Lu}\p{Ll}"
 LOOSELY_MATCHED_PAGES_SQL = rf"""
 WITH {EDIT_TERMS},
 matched AS (
     SELECT *, replace(nfc_normalize(page_title), 'İ', 'i' || chr(775)) AS dotted,
-        regexp_replace(dotted, '([\p{{Lu}}\p{{Ll}}])Σ($|[^\p{{Lu}}\p{{Ll}}])', '\1ς\2', 'g') AS ended,
+        regexp_replace(dotted, '([{_CASED}])Σ($|[^{_CASED}])', '\1ς\2', 'g') AS ended,
         trim(regexp_replace(lower(ended), '[ _]+', ' ', 'g'), ' ') AS subject
     FROM windowed WHERE project IS NOT NULL
 )

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from editpulse.plans.definitions import EDIT_TERMS
 from editpulse.sources.captures import read_edits, stream_edits
 from editpulse.sources.gold import GoldTable
+from editpulse.sources.published import PublishedTable
 from editpulse.sources.workspace import scratch_path
 from editpulse.streaming.gold import GoldStreams
-from editpulse.streaming.late_rows import quarantine_table, start_late_row_quarantine
+from editpulse.streaming.late_rows import (
+    late_rows_per_delivery,
+    quarantine_table,
+    start_late_row_quarantine,
+)
 from editpulse.streaming.live_counts import live_table, start_live_counts
 from editpulse.streaming.new_pages import followup_table, start_new_page_followups
 from editpulse.streaming.notifications import OUTBOX, start_spike_notifications
@@ -20,34 +25,40 @@ from editpulse.streaming.watermark import EndOfInput
 
 DELIVERY_HOURS = 6
 
+_DELIVERY_TERMS = """
+delivered AS (SELECT *, time_bucket(INTERVAL 6 HOUR, received_at) AS block FROM edits),
+cutoffs AS (
+    SELECT block, max(max(ts)) OVER (
+        ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) - INTERVAL 20 MINUTE AS cutoff
+    FROM delivered GROUP BY block
+)"""
+
 
 def stream_late_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay six-hour deliveries, and keep the rows whose minute had closed when they came."""
-    root = scratch_path(spark, "late-rows")
-    edits = read_edits(spark, data_dir)
-    table = quarantine_table(spark, f"{root}/quarantine", edits.schema)
-
-    def quarantine(stream: DataFrame) -> None:
-        run_streams([start_late_row_quarantine(stream, table, f"{root}/checkpoint")])
-
-    replay(edits, DELIVERY_HOURS, f"{root}/inbox", quarantine)
-    return table.read().select(
-        "received_at", "ts", "project", "page_title", "cutoff", "windows_missed"
-    )
+    late = _replay_into_quarantine(spark, data_dir).read()
+    return late.select("received_at", "ts", "project", "page_title", "cutoff", "windows_missed")
 
 
 LATE_ROWS_SQL = f"""
-WITH {EDIT_TERMS},
-delivered AS (SELECT *, time_bucket(INTERVAL 6 HOUR, received_at) AS delivery FROM edits),
-cutoffs AS (
-    SELECT delivery, max(max(ts)) OVER (
-        ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) - INTERVAL 20 MINUTE AS cutoff
-    FROM delivered GROUP BY delivery
-)
+WITH {EDIT_TERMS}, {_DELIVERY_TERMS}
 SELECT received_at, ts, project, page_title, cutoff,
     len([n FOR n IN range(1, 11) IF minute_start + to_minutes(n) <= cutoff])::INT AS windows_missed
-FROM delivered JOIN cutoffs USING (delivery) WHERE minute_start + INTERVAL 1 MINUTE <= cutoff
+FROM delivered JOIN cutoffs USING (block) WHERE minute_start + INTERVAL 1 MINUTE <= cutoff
+"""
+
+
+def stream_late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay six-hour deliveries, and report how many rows of each came too late."""
+    return late_rows_per_delivery(_replay_into_quarantine(spark, data_dir))
+
+
+LATE_ROWS_PER_DELIVERY_SQL = f"""
+WITH {EDIT_TERMS}, {_DELIVERY_TERMS}
+SELECT row_number() OVER (ORDER BY block) - 1 AS delivery, cutoff, count(*) AS timed_rows,
+    count(*) FILTER (minute_start + INTERVAL 1 MINUTE <= cutoff) AS late_rows
+FROM delivered JOIN cutoffs USING (block) GROUP BY block, cutoff
 """
 
 
@@ -60,7 +71,7 @@ def stream_live_project_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     def upsert(stream: DataFrame) -> None:
         run_streams([start_live_counts(stream, table, f"{root}/checkpoint")])
 
-    replay(edits, DELIVERY_HOURS, f"{root}/inbox", upsert)
+    replay(edits, DELIVERY_HOURS, upsert)
     return table.read().select("window_start", "project", "edits", "bots_share", "n_deliveries")
 
 
@@ -136,7 +147,7 @@ def stream_new_page_followup(spark: SparkSession, data_dir: str) -> DataFrame:
         stream_edits(spark, data_dir), table, f"{root}/checkpoint", end=_already_ended(spark, root)
     )
     run_streams([query])
-    return table.read()
+    return table.read().drop("created_date")
 
 
 NEW_PAGE_FOLLOWUPS_SQL = f"""
@@ -185,6 +196,18 @@ FROM notified JOIN numbered USING (project, n)
 """
 
 
+def _replay_into_quarantine(spark: SparkSession, data_dir: str) -> PublishedTable:
+    root = scratch_path(spark, "late-rows")
+    edits = read_edits(spark, data_dir)
+    table = quarantine_table(spark, f"{root}/quarantine", edits.schema)
+
+    def quarantine(stream: DataFrame) -> None:
+        run_streams([start_late_row_quarantine(stream, table, f"{root}/checkpoint")])
+
+    replay(edits, DELIVERY_HOURS, quarantine)
+    return table
+
+
 def _already_ended(spark: SparkSession, root: str) -> EndOfInput:
     """A capture is complete, so its stream may emit everything once it has read the backlog."""
     end = EndOfInput(spark, f"{root}/end")

@@ -115,7 +115,8 @@ THRESHOLD_SWEEP_SQL = f"""
 WITH {EDIT_TERMS},
 settings AS (
     SELECT *, unnest([2, 3, 5]) AS min_ratio FROM (
-        SELECT *, unnest([5, 20]) AS min_edits FROM (SELECT unnest([10, 30, 60]) AS baseline_minutes)
+        SELECT *, unnest([5, 20]) AS min_edits
+        FROM (SELECT unnest([10, 30, 60]) AS baseline_minutes)
     )
 ),
 summed AS (

@@ -1,5 +1,6 @@
 """The Spark session of the command line, and helpers for sharing a session between jobs."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,11 +12,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# None of these changes a result. Microsecond timestamps give Parquet files usable statistics.
+# None of these changes a result. Microsecond timestamps give Parquet files usable statistics, and
+# generated classes without stage numbers are compiled once for all rounds of an iteration.
 RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -27,6 +32,19 @@ def build_session(app_name: str = "editpulse") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONFIG).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions to fix stored state at. One process gains nothing beyond its cores."""
+    configured_count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        return min(configured_count, spark.sparkContext.defaultParallelism)
+    return configured_count
+
+
 @contextmanager
 def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the caller's values back after it."""

@@ -23,6 +23,10 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._entry(name))
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the path names a mounted file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._entry())
@@ -34,6 +38,10 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._entry()))
 
+    def size_in_bytes(self, name: str = "") -> int:
+        """The size of all files under the folder, or under the named entry in it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))
@@ -65,12 +73,21 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder of this process, and the only kind that can be removed."""
+    """A new, uniquely named folder of this process, and the only kind that can be removed.
+
+    A ``with`` statement discards it at the end of the block.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the folder with all that was written into it."""
         self._files.delete(self._entry(), True)

@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from editpulse.functions.clock import utc_date
-from editpulse.schemas import GOLD, WINDOW, struct_of
+from editpulse.functions.clock import epoch_hour, utc_date
+from editpulse.schemas import DATE, GOLD, WINDOW, struct_of
 from editpulse.sources.folders import Folder
-from editpulse.sources.published import PublishedTable, empty_table
+from editpulse.sources.published import PublishedTable, empty_table, in_large_files
 
 WINDOW_DATE = "window_date"
 ARCHIVED_THROUGH = "archived_through"
@@ -45,7 +45,7 @@ class GoldTable:
         self.spark = spark
         self.name = name
         self.path = f"{gold_dir}/{name}"
-        self.schema = struct_of(GOLD[name], window_date=DateType())
+        self.schema = struct_of(GOLD[name], window_date=DATE)
         self.archive = PublishedTable(spark, self.path, WINDOW_DATE, self.schema)
 
     def read(self) -> DataFrame:
@@ -67,9 +67,14 @@ class GoldTable:
         return rows if handover is None else rows.where(F.col("window.start") <= handover)
 
     def streamed(self) -> DataFrame:
-        """The rows that a stream has appended and the archive has not taken over."""
+        """The rows that have been appended to the folder and the archive has not taken over.
+
+        A stream's files are taken from its commit log. Without one, all files count, with the
+        columns that they have.
+        """
+        schema = GOLD[self.name] if self.has_stream() else None
         try:
-            rows = self.spark.read.parquet(self.path)
+            rows = self.spark.read.load(self.path, "parquet", schema)
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
@@ -95,14 +100,19 @@ class GoldTable:
             reach *= 2
         return rows
 
-    def replace(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all that the table holds now, streamed windows included."""
+    def replace(self, rows: DataFrame, grouped_by_date: bool = False) -> None:
+        """Put ``rows`` in place of all that the table holds now, streamed windows included.
+
+        They are shuffled by hour first, unless each task's rows span few dates as it is.
+        """
         notes = {}
         if self.has_stream():
             newest = self.streamed().agg(F.max(F.unix_seconds("window.start"))).first()[0]
             if newest is None and self._handover() is None:
                 raise ValueError(f"the stream into {self.path} has not closed a window yet")
             notes = {} if newest is None else {ARCHIVED_THROUGH: newest}
+        if not grouped_by_date:
+            rows = in_large_files(rows, epoch_hour("window.start"))
         self.archive.replace(with_window_date(rows), notes=notes)
 
     def has_stream(self) -> bool:

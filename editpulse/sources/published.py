@@ -12,20 +12,25 @@ from __future__ import annotations
 
 import json
 import time
+from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from editpulse.functions.clock import column
 from editpulse.sources.bronze import LINE_END
 from editpulse.sources.folders import Folder, OwnFolder
 
 # How long a reader may go on using a version after the next one has appeared.
 READER_GRACE_SECONDS = 3_600
 
+# How many appended folders a partition may consist of.
+MAX_PIECES = 64
+
 
 class Batch(NamedTuple):
     """Identifies a change: who sent it, and its number in that sender's rising sequence."""
@@ -53,11 +58,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 class PublishedTable:
     """A Parquet or text table that is replaced, extended or upserted in atomic steps.
 
+    Each task writes a file for every partition that it has rows of. Pass rows through
+    ``in_large_files`` first unless they come grouped by partition already.
+
     Args:
         partition_by: Column to keep a folder per value of: a date, a number or a plain word.
         schema: What to read before the first write. Without it such a read is an error.
-        rebalance: Shuffle partitioned rows into evenly sized files. Rows that come grouped by
-            partition already can do without.
     """
 
     def __init__(
@@ -67,14 +73,12 @@ class PublishedTable:
         partition_by: str | None = None,
         schema: StructType | None = None,
         file_format: str = "parquet",
-        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self._schema = schema
         self._format = file_format
-        self._rebalance = rebalance
         self._data = Folder(spark, f"{path}/_data")
         self._versions = Folder(spark, f"{path}/_versions")
         self._known: Version | None = None
@@ -83,16 +87,12 @@ class PublishedTable:
     def current(self) -> Version:
         """The newest version. The version folder is listed once and followed from there."""
         if self._known is None:
-            numbers = self._version_numbers()
-            self._known = self._load(numbers[-1]) if numbers else Version()
+            names = [name for name in self._versions.names() if name.endswith(".json")]
+            self._known = self._load(int(names[-1].removesuffix(".json"))) if names else Version()
         while self._versions.exists(_version_file(self._known.number + 1)):
             self._known = self._load(self._known.number + 1)
         return self._known
 
-    def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self._load(number) for number in self._version_numbers()]
-
     def holds(self, batch: Batch) -> bool:
         """Whether that batch has been applied already."""
         return self.current().batches.get(batch.source, -1) >= batch.number
@@ -151,8 +151,12 @@ class PublishedTable:
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, Any] | None = None
     ) -> None:
-        """Add ``rows`` to those that the table has."""
+        """Add ``rows``, and merge the partitions that many appends have cut into pieces."""
         self.replace(rows, partitions=[], batch=batch, notes=notes)
+        pieces = Counter(map(_partition_of, self.current().folders))
+        crowded = [partition for partition, count in pieces.items() if count > MAX_PIECES]
+        if crowded:
+            self.replace(in_large_files(self.read(crowded), self.partition_by or F.lit(0)), crowded)
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version does not need, for the operator's own clean-up."""
@@ -160,12 +164,9 @@ class PublishedTable:
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in in_use]
 
     def _write(self, rows: DataFrame, target: OwnFolder) -> list[str]:
+        rows.write.save(target.path, self._format, partitionBy=self.partition_by, lineSep=LINE_END)
         if self.partition_by is None:
-            rows.write.save(target.path, self._format, lineSep=LINE_END)
             return [target.name]
-        if self._rebalance:
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(target.path, self._format, partitionBy=self.partition_by, lineSep=LINE_END)
         prefix = f"{self.partition_by}="
         return [f"{target.name}/{name}" for name in target.names() if name.startswith(prefix)]
 
@@ -188,10 +189,6 @@ class PublishedTable:
                 write.discard()
                 del self._last_in_use[write]
 
-    def _version_numbers(self) -> list[int]:
-        names = self._versions.names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
@@ -201,16 +198,21 @@ def _version_file(number: int) -> str:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]
 
 
 def _writes_of(version: Version) -> set[str]:
     return {folder.partition("/")[0] for folder in version.folders}
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def in_large_files(rows: DataFrame, by: Column | str) -> DataFrame:
+    """Shuffle rows for writing: small groups share a task, and large ones are split by size."""
+    return rows.withColumn("_group", column(by)).hint("rebalance", "_group").drop("_group")
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as stored."""
-    table = PublishedTable(rows.sparkSession, path, partition_by)
+    table = PublishedTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
 

@@ -1,12 +1,12 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from editpulse.session import is_local
 from editpulse.sources.folders import OwnFolder
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="editpulse-")
     if context.getCheckpointDir() is None:
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions of a ``with`` block. Their lineage stays, so losing them is safe."""
+    """Keep rows for a ``with`` block. Their lineage stays, so a lost executor does no harm."""
     rows.persist()
     try:
         yield rows

@@ -1,18 +1,18 @@
 """The main streaming job: from bronze files to the gold tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from editpulse.operators.enrich import timed_edits
+from editpulse.operators.enrich import enrich, having, timed_edits
 from editpulse.settings import BACKLOG, DASHBOARD_TABLES, DEFAULT_RULES, Rules, StreamSettings
 from editpulse.sources.bronze import stream_bronze
 from editpulse.sources.folders import Folder
 from editpulse.sources.gold import WINDOW_DATE, GoldTable, with_window_date
 from editpulse.streaming import analytics
-from editpulse.streaming.runner import run_streams, start_appending
+from editpulse.streaming.runner import for_small_state, run_streams, start_appending
 from editpulse.streaming.watermark import EndOfInput, watermarked
 
 # The members that enrichment and the gold tables use. The JSON parser skips the others.
@@ -45,11 +45,21 @@ class GoldStreams:
         bronze_dir: str,
         tables: Sequence[str] = DASHBOARD_TABLES,
         max_files_per_batch: int | None = None,
+        silver_dir: str | None = None,
     ) -> None:
-        """Keep the tables up to date from the files that appear in a bronze folder."""
+        """Keep the tables up to date from the files that appear in a bronze folder.
+
+        Each table's query parses the JSON for itself, unless there is a ``silver_dir``. Then one
+        more query stores the enriched events there, and the others read only the columns they need.
+        Checkpoints are tied to this choice.
+        """
         Folder(spark, bronze_dir).create()
-        events = stream_bronze(spark, bronze_dir, _USED_MEMBERS, max_files_per_batch)
-        self.run(timed_edits(events), tables)
+        if silver_dir is None:
+            events = stream_bronze(spark, bronze_dir, _USED_MEMBERS, max_files_per_batch)
+            self.run(timed_edits(events), tables)
+        else:
+            events = stream_bronze(spark, bronze_dir, max_files_per_batch=max_files_per_batch)
+            run_streams(self._start_through_silver(enrich(events), silver_dir, tables))
 
     def run(self, edits: DataFrame, tables: Sequence[str] = DASHBOARD_TABLES) -> None:
         """Run one query per table side by side, until all have ended or any has failed."""
@@ -64,13 +74,28 @@ class GoldStreams:
         rows = analytics.language_activity(self._watermarked(edits), directory)
         return self._append("by_language", rows)
 
+    def _start_through_silver(
+        self, enriched: DataFrame, silver_dir: str, tables: Sequence[str]
+    ) -> Iterator[StreamingQuery]:
+        checkpoint = f"{self.checkpoint_dir}/silver"
+        silver = start_appending(enriched, silver_dir, checkpoint, self.settings)
+        yield silver
+        if self.settings.trigger_seconds is None:
+            silver.awaitTermination()
+        stored = enriched.sparkSession.readStream.schema(enriched.schema).parquet(silver_dir)
+        for name in tables:
+            yield self.start(having(stored, "ts"), name)
+
     def _watermarked(self, edits: DataFrame) -> DataFrame:
         return watermarked(edits, self.settings, self.end)
 
     def _append(self, name: str, rows: DataFrame) -> StreamingQuery:
-        table = GoldTable(rows.sparkSession, self.gold_dir, name)
+        spark = rows.sparkSession
+        table = GoldTable(spark, self.gold_dir, name)
         if not table.accepts_stream():
             raise ValueError(f"{table.path} was built by a backfill; stream into a new folder")
         checkpoint = f"{self.checkpoint_dir}/{name}"
+        per_page = "page_title" in rows.columns
+        settings = self.settings if per_page else for_small_state(spark, self.settings)
         dated = with_window_date(rows)
-        return start_appending(dated, table.path, checkpoint, self.settings, WINDOW_DATE)
+        return start_appending(dated, table.path, checkpoint, settings, WINDOW_DATE)

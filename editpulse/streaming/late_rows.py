@@ -1,5 +1,6 @@
 """Keep the events that arrive after their minute has closed, which the gold streams drop."""
 
+import json
 import logging
 from functools import partial
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from editpulse.functions.clock import MICROS_PER_MINUTE, epoch_minute
-from editpulse.schemas import INT, LONG, TIMESTAMP, struct_of
+from editpulse.functions.clock import MICROS_PER_MINUTE, epoch_minute, utc_date
+from editpulse.schemas import DATE, INT, LONG, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, DEFAULT_RULES, Rules, StreamSettings
+from editpulse.sources.folders import Folder
 from editpulse.sources.published import Batch, PublishedTable
 from editpulse.streaming.runner import start_applying
 
@@ -19,8 +21,8 @@ _log = logging.getLogger(__name__)
 
 def quarantine_table(spark: SparkSession, path: str, edit_schema: StructType) -> PublishedTable:
     """Late edits, whole, with the ``delivery`` they came in and the ``cutoff`` they missed."""
-    schema = struct_of(edit_schema, delivery=LONG, cutoff=TIMESTAMP, windows_missed=INT)
-    return PublishedTable(spark, path, schema=schema)
+    added = struct_of(delivery=LONG, cutoff=TIMESTAMP, windows_missed=INT, cutoff_date=DATE)
+    return PublishedTable(spark, path, "cutoff_date", struct_of(edit_schema, added))
 
 
 def start_late_row_quarantine(
@@ -41,11 +43,14 @@ def start_late_row_quarantine(
 def late_rows_per_delivery(table: PublishedTable) -> DataFrame:
     """For each delivery so far: its cutoff, its rows and how many of them were late."""
     schema = struct_of(delivery=LONG, cutoff=LONG, timed_rows=LONG, late_rows=LONG)
-    reports = [version.notes["report"] for version in table.history()]
-    rows = table.spark.createDataFrame(reports, schema)
+    rows = table.spark.read.json(_reports(table).create().path, schema)
     return rows.withColumn("cutoff", F.timestamp_micros("cutoff"))
 
 
+def _reports(table: PublishedTable) -> Folder:
+    return Folder(table.spark, f"{table.path}/deliveries")
+
+
 def _quarantine(
     table: PublishedTable, edits: DataFrame, batch: Batch, rules: Rules, delay_minutes: int
 ) -> None:
@@ -64,6 +69,7 @@ def _quarantine(
             "delivery": F.lit(batch.number).cast("long"),
             "cutoff": cutoff,
             "windows_missed": F.least(minutes_behind, F.lit(rules.window_minutes)).cast("int"),
+            "cutoff_date": utc_date(cutoff),
         }
     )
     report = {
@@ -72,5 +78,8 @@ def _quarantine(
         "timed_rows": timed_rows,
         "late_rows": late_rows,
     }
-    table.append(late, batch, notes={"front": new_front, "report": report})
+    reports, name = _reports(table), f"{batch.source}-{batch.number}.json"
+    if not reports.exists(name):
+        reports.write_text(name, json.dumps(report))
+    table.append(late, batch, notes={"front": new_front})
     _log.info("delivery %d: %d of %d rows were late", batch.number, late_rows, timed_rows)

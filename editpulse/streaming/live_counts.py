@@ -1,13 +1,12 @@
-"""Provisional per-minute counts that are current after every delivery, with no wait for late rows."""
+"""Provisional per-minute counts that are current after every delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
 from editpulse.functions.clock import minute_start, utc_date
 from editpulse.operators.windows import per_minute
-from editpulse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
+from editpulse.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, StreamSettings
 from editpulse.sources.gold import WINDOW_DATE
 from editpulse.sources.published import Batch, PublishedTable, partition_values
@@ -26,7 +25,7 @@ def live_table(spark: SparkSession, path: str) -> PublishedTable:
         bot_edits=LONG,
         n_deliveries=LONG,
         bots_share=DOUBLE,
-        window_date=DateType(),
+        window_date=DATE,
     )
     return PublishedTable(spark, path, WINDOW_DATE, schema)
 
@@ -42,12 +41,14 @@ def start_live_counts(
 
 
 def _upsert(table: PublishedTable, edits: DataFrame, batch: Batch) -> None:
+    """One task merges a date, which by then has at most two rows per minute and project."""
     counts = per_minute(edits, ["project"], bot_edits=F.count_if("bot"), n_deliveries=F.lit(1))
     started = counts.withColumn("window_start", minute_start("minute"))
     with cached(started.withColumn(WINDOW_DATE, utc_date("window_start"))) as changes:
         dates = partition_values(changes, WINDOW_DATE)
         merged = (
             changes.unionByName(table.read(dates), allowMissingColumns=True)
+            .repartition(WINDOW_DATE)
             .groupBy(WINDOW_DATE, "window_start", "project")
             .agg(*(F.sum(name).alias(name) for name in _SUMMED))
             .withColumn("bots_share", F.col("bot_edits") / F.col("edits"))

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from editpulse.functions.clock import utc_date
 from editpulse.operators.new_pages import creations_and_edits, followups, framed
-from editpulse.schemas import LONG, STRING, TIMESTAMP, struct_of
+from editpulse.schemas import DATE, LONG, STRING, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, WINDOW_MINUTES, StreamSettings
 from editpulse.sources.published import Batch, PublishedTable
 from editpulse.sources.workspace import cached
@@ -15,7 +16,7 @@ from editpulse.streaming.watermark import EndOfInput, watermarked
 
 
 def followup_table(spark: SparkSession, path: str) -> PublishedTable:
-    """One row per page creation."""
+    """One row per page creation, in a folder per date."""
     schema = struct_of(
         project=STRING,
         page_title=STRING,
@@ -23,8 +24,9 @@ def followup_table(spark: SparkSession, path: str) -> PublishedTable:
         creator=STRING,
         followups=LONG,
         other_editors=LONG,
+        created_date=DATE,
     )
-    return PublishedTable(spark, path, schema=schema)
+    return PublishedTable(spark, path, "created_date", schema)
 
 
 def start_new_page_followups(
@@ -47,4 +49,5 @@ def start_new_page_followups(
 def _append(table: PublishedTable, frames: DataFrame, batch: Batch, minutes: int) -> None:
     with cached(frames):
         if frames.where("creates").count():
-            table.append(followups(frames, minutes), batch)
+            rows = followups(frames, minutes).withColumn("created_date", utc_date("created_ts"))
+            table.append(rows, batch)

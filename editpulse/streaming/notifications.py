@@ -6,14 +6,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from editpulse.functions.clock import epoch_minute, minute_start
 from editpulse.schemas import LONG, STRING, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, StreamSettings
-from editpulse.streaming.runner import start_appending
+from editpulse.streaming.runner import for_small_state, start_appending
 
 QUIET_MINUTES = 10
 
@@ -44,7 +43,7 @@ def start_spike_notifications(
         GroupStateTimeout.NoTimeout,
     )
     rows = notified.withColumn("window_start", minute_start("minute")).select(*OUTBOX.names)
-    return start_appending(rows, outbox, checkpoint, settings)
+    return start_appending(rows, outbox, checkpoint, for_small_state(rows.sparkSession, settings))
 
 
 def _throttle(

@@ -14,7 +14,7 @@ from editpulse.functions.clock import epoch_hour
 from editpulse.operators.ranking import top_per_group
 from editpulse.schemas import EVENT, LONG, leaf_paths, struct_of
 from editpulse.settings import BACKLOG, StreamSettings
-from editpulse.sources.published import Batch, PublishedTable, partition_values
+from editpulse.sources.published import Batch, PublishedTable, in_large_files, partition_values
 from editpulse.streaming.runner import start_applying
 
 _EVENT_HOUR = "event_hour"
@@ -46,4 +46,4 @@ def _append_unseen(table: PublishedTable, edits: DataFrame, batch: Batch) -> Non
     if table.partitions():
         seen = table.read(partition_values(keyed, _EVENT_HOUR)).select("fingerprint")
         unseen = unseen.join(seen, "fingerprint", "anti").select(*keyed.columns)
-    table.append(unseen, batch)
+    table.append(in_large_files(unseen, _EVENT_HOUR), batch)

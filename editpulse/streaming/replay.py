@@ -18,27 +18,24 @@ def deliveries(rows: DataFrame, hours: int) -> Iterator[dict[int, Folder]]:
 
     Gives each block's number since the epoch and its Parquet folder, oldest first.
     """
-    staged = scratch_folder(rows.sparkSession, "deliveries")
-    try:
-        numbered = rows.withColumn("delivery", epoch_period("received_at", hours * SECONDS_PER_HOUR))
+    numbered = rows.withColumn("delivery", epoch_period("received_at", hours * SECONDS_PER_HOUR))
+    with scratch_folder(rows.sparkSession, "deliveries") as staged:
         numbered.write.parquet(staged.path, partitionBy="delivery")
         names = [name for name in staged.names() if name.startswith(_PREFIX)]
         numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
         yield {number: staged / f"{_PREFIX}{number}" for number in numbers}
-    finally:
-        staged.discard()
 
 
-def replay(rows: DataFrame, hours: int, inbox: str, job: Callable[[DataFrame], None]) -> None:
-    """Put one delivery after the other into ``inbox``, and run ``job`` on its stream after each.
+def replay(rows: DataFrame, hours: int, job: Callable[[DataFrame], None]) -> None:
+    """Add one delivery after the other to a stream, and run ``job`` on that stream after each.
 
     ``job`` must work off the backlog and stop. A delivery thus arrives whole, in one micro-batch,
     and all that the job knows of earlier ones comes from its checkpoints.
     """
     spark = rows.sparkSession
-    Folder(spark, inbox).create()
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    with deliveries(rows, hours) as folders:
+    with scratch_folder(spark, "inbox") as inbox, deliveries(rows, hours) as folders:
+        inbox.create()
+        stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
         for number, folder in folders.items():
-            folder.move("", f"{inbox}/{number}")
+            folder.move("", f"{inbox.path}/{number}")
             job(stream)

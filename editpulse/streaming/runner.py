@@ -1,29 +1,51 @@
 """Starting streaming queries with uniform settings, and running them as one job."""
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from editpulse.session import configured
+from editpulse.session import configured, shuffle_partitions
 from editpulse.settings import StreamSettings
+from editpulse.sources.folders import Folder
 from editpulse.sources.published import Batch, PublishedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Used where the session says nothing else. State grows with the number of active pages, so it is
-# kept in RocksDB rather than on the heap, and a commit uploads only what has changed.
+# kept in RocksDB rather than on the heap.
 STATE_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A running stream commits only its changes and takes snapshots in the background. One that stops
+# after its backlog never gets that far, so it commits snapshots and spares its next run a replay.
+_RUNNING_DEFAULTS = {f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true"}
+
+# On a local disk the default manager starts a subprocess for every rename.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
+# State that is keyed by project, not by page, gets one in this many of the session's partitions.
+_SMALL_STATE_DIVISOR = 4
+
 _POLL_SECONDS = 0.2
 
 
+def for_small_state(spark: SparkSession, settings: StreamSettings) -> StreamSettings:
+    """Settings for state that does not grow with traffic. Each partition costs a commit a batch."""
+    partitions = settings.state_partitions or shuffle_partitions(spark)
+    return replace(settings, state_partitions=max(partitions // _SMALL_STATE_DIVISOR, 1))
+
+
 def start_query(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -33,9 +55,13 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query. It takes a copy of its settings, so the session is left as it was."""
     wanted = {**STATE_DEFAULTS, **(config or {})}
+    if settings.trigger_seconds is not None:
+        wanted |= _RUNNING_DEFAULTS
+    if Folder(spark, checkpoint).is_on_local_disk():
+        wanted |= _LOCAL_DISK_DEFAULTS
     overrides = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    if settings.state_partitions is not None:
-        overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    partitions = settings.state_partitions or shuffle_partitions(spark)
+    overrides["spark.sql.shuffle.partitions"] = str(partitions)
     if settings.trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -74,7 +100,7 @@ def start_applying(
 
     def apply_once(batch_rows: DataFrame, number: int) -> None:
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = Batch(query_id or checkpoint, number)
+        batch = Batch(query_id, number)
         if table.holds(batch):
             batch_rows.write.format("noop").mode("append").save()
         else:

@@ -147,9 +147,8 @@ def write_awkward_capture(folder: Path, base: str | None = None, seed: int = 0)
         for number, (row, payload) in enumerate(zip(events, payloads))
     ]
     sites = [dict(zip(CAPTURE["site_directory"].names, site)) for site in _DIRECTORY]
-    return write_capture(
-        folder, base, edit_events=events, feed_messages=feed, bronze_lines=lines, site_directory=sites
-    )
+    tables = {"edit_events": events, "feed_messages": feed, "bronze_lines": lines}
+    return write_capture(folder, base, site_directory=sites, **tables)
 
 
 def _awkward_events(draw: random.Random) -> list[dict]:
@@ -158,7 +157,8 @@ def _awkward_events(draw: random.Random) -> list[dict]:
         start = datetime.fromisoformat(f"2025-{burst}Z")
         for _ in range(250):
             nudge = timedelta(microseconds=draw.choice([0, 0, 0, 0, 1, -1]))
-            events.append(_awkward_event(draw, start + timedelta(minutes=draw.randrange(36)) + nudge))
+            made = start + timedelta(minutes=draw.randrange(36)) + nudge
+            events.append(_awkward_event(draw, made))
     for copy in draw.sample(events, 80):
         delay = timedelta(hours=draw.choice([0, 0, 7]))
         events.append({**copy, "received_at": copy["received_at"] + delay})

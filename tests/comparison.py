@@ -27,7 +27,7 @@ def plain(rows: DataFrame) -> pa.Table:
     """A result in Arrow, with top-level instants as zoneless UTC."""
     table = rows.toArrow()
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
     return table.cast(pa.schema(fields))

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,12 +19,12 @@ from editpulse.sources.captures import read_edits, read_table
 from tests.comparison import bag, physical_plan, tuples
 
 # Minutes crowd around the epoch and the ends of an hour and a day, where blocks meet.
-MINUTES = st.builds(lambda edge, off: edge + off, st.sampled_from([0, 60, 1440]), st.integers(-12, 12))
+MINUTES = st.tuples(st.sampled_from([0, 60, 1440]), st.integers(-12, 12)).map(sum)
 KEYS = st.sampled_from(["a", "b", None])
 COUNTS = st.dictionaries(st.tuples(KEYS, MINUTES), st.integers(1, 9), min_size=15, max_size=60)
 LENGTHS = st.sampled_from([10, 1, 3, 75, 1500])
 
-few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
+few_examples = settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.generate])
 
 
 def frame(spark, counts):
@@ -61,7 +61,9 @@ def test_shared_windows(spark, counts, length):
         for back in range(length):
             windows[minute - back][key] += edits
     expected = [
-        (start, ["a", "b"], held.total()) for start, held in windows.items() if held["a"] and held["b"]
+        (start, ["a", "b"], held.total())
+        for start, held in windows.items()
+        if held["a"] and held["b"]
     ]
     found = shared_windows(frame(spark, counts), [], "key", length, total=F.sum("edits"))
     assert bag(found) == bag(expected)

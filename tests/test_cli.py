@@ -3,6 +3,7 @@
 import pytest
 
 from editpulse.cli import main
+from editpulse.plans.catalog import all_plans
 from editpulse.sources.gold import GoldTable
 from editpulse.sources.published import PublishedTable
 from tests.captures import Inbox, as_json, event
@@ -30,7 +31,8 @@ def feed(spark, tmp_path):
 
 def test_ingest_stream_dashboard_and_maintenance(spark, tmp_path, feed):
     def take_in_feed():
-        run("ingest", tmp_path, "bronze checkpoint", "--feed", feed.folder, "--events-per-file=4", "--once")
+        source = ["--feed", feed.folder]
+        run("ingest", tmp_path, "bronze checkpoint", *source, "--events-per-file=4", "--once")
         run("late-rows", tmp_path, "bronze checkpoint", "--out", tmp_path / "late", "--once")
 
     def gold(name):
@@ -54,13 +56,14 @@ def test_ingest_stream_dashboard_and_maintenance(spark, tmp_path, feed):
     assert gold("top_pages").count() == 11
     run("compact-gold", tmp_path, "gold", "--tables", "crosslang")
     assert gold("crosslang").count() == 9
-    run("salvage", tmp_path / "rescued", "gold", "--table=spikes", "--damaged", tmp_path / "gold/spikes")
+    damaged = tmp_path / "gold/spikes"
+    run("salvage", tmp_path / "rescued", "gold", "--table=spikes", "--damaged", damaged)
     assert GoldTable(spark, f"{tmp_path}/rescued/gold", "spikes").read().count() == 1
 
 
 def test_catching_up_twice_adds_nothing_and_bronze_can_be_reused(spark, tmp_path, feed):
     for _ in range(2):
-        run("catch-up", tmp_path, "", "--feed", feed.folder, "--root", tmp_path, "--tables", "spikes")
+        main(["catch-up", f"--feed={feed.folder}", f"--root={tmp_path}", "--tables=spikes"])
     panel = PublishedTable(spark, f"{tmp_path}/panels/spikes").read()
     assert tuples(panel.select("project", "edits_1m")) == [("en", 5)]
 
@@ -83,6 +86,13 @@ def test_side_streams(spark, tmp_path, awkward):
     assert GoldTable(spark, f"{tmp_path}/gold", "by_language").read().count() == 2
 
 
+def test_every_plan_is_listed_with_its_purpose(capsys):
+    main(["plans"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == all_plans().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 def test_a_report_can_be_saved(spark, tmp_path, awkward):
     main(["report", "watermark_delay_sweep", awkward, "--save", f"{tmp_path}/sweep"])
     assert spark.read.parquet(f"{tmp_path}/sweep").count() == 6

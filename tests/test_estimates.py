@@ -24,7 +24,8 @@ def assert_last_column_is_close(estimated, data_dir, exact_sql):
 def test_streamed_project_activity(spark, awkward):
     columns = ["window_start", "window_end", "project", "edits", "bots_share", "unique_pages"]
     exact = f"SELECT {', '.join(columns)} FROM by_project WHERE {closed('window_end')}"
-    assert_last_column_is_close(stream_project_activity(spark, awkward).select(columns), awkward, exact)
+    found = stream_project_activity(spark, awkward).select(columns)
+    assert_last_column_is_close(found, awkward, exact)
 
 
 def test_unique_pages_per_hour_day_and_all_time(spark, recorded):
@@ -35,7 +36,8 @@ def test_unique_pages_per_hour_day_and_all_time(spark, recorded):
                 unnest([hour_start, ts::DATE::TIMESTAMP, NULL]) AS period_start
             FROM edits
         ) GROUP BY ALL"""
-    assert_last_column_is_close(estimates.approx_unique_pages_rollup(spark, recorded), recorded, exact)
+    found = estimates.approx_unique_pages_rollup(spark, recorded)
+    assert_last_column_is_close(found, recorded, exact)
 
 
 def test_an_empty_title_is_a_page_and_a_null_title_is_not(spark):

@@ -61,7 +61,8 @@ def test_edits_without_a_project_add_to_the_total_of_a_cross_language_page(edits
 
 
 def test_a_panel_comes_in_order_and_runs_on_into_older_windows(edits):
-    assert tuples(panels.latest_rows(page_activity(edits), panels.TABLE_PANELS["top_pages"], 6)) == [
+    panel = panels.latest_rows(page_activity(edits), panels.TABLE_PANELS["top_pages"], 6)
+    assert tuples(panel) == [
         (1, at("12:09"), None, "Alpha", 5),
         (2, at("12:09"), "frwiki", "alpha", 4),
         (3, at("12:09"), "en.example", "Alpha", 3),
@@ -86,7 +87,9 @@ def test_the_timeline_matrix_can_be_stored_whatever_projects_are_called(spark, t
     assert tuples(stored) == [(at("12:00"), 1, 2, 3, 4, 5, 6)]
 
 
-@pytest.mark.parametrize("wrong", [{"window_minutes": 0}, {"min_projects": 1}, {"spike_min_ratio": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"window_minutes": 0}, {"min_projects": 1}, {"spike_min_ratio": 0}]
+)
 def test_rules_are_validated(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Rules(**wrong)

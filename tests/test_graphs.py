@@ -107,8 +107,8 @@ def test_page_rank_matches_power_iteration_with_dangling_nodes(spark):
 
 
 def test_a_long_chain_of_renames_ends_where_it_began(spark):
-    start = at("00:00").replace(tzinfo=UTC)
-    moves = [("en", start + timedelta(minutes=25 * n), str(n), str((n + 1) % 70)) for n in range(70)]
+    start, step = at("00:00").replace(tzinfo=UTC), timedelta(minutes=25)
+    moves = [("en", start + n * step, str(n), str((n + 1) % 70)) for n in range(70)]
     schema = "project string, ts timestamp, from_title string, to_title string"
     chains = rename_chains(spark.createDataFrame(moves, schema)).orderBy("ts")
     assert tuples(chains.select("final_title", "hops")) == [("0", 70 - n) for n in range(70)]
@@ -120,7 +120,8 @@ def test_correlation_is_the_same_over_many_tiles(spark, awkward):
 
 
 def test_a_constant_series_has_no_correlation(spark):
-    events = [event("12:00", "flat"), event("12:07", "flat"), event("12:00", "x"), event("12:07", "y")]
+    events = [event("12:00", "flat"), event("12:07", "flat")]
+    events += [event("12:00", "x"), event("12:07", "y")]
     assert sorted(tuples(activity_correlation(edits_frame(spark, events)))) == [
         ("flat", "x", 1, None),
         ("flat", "y", 1, None),

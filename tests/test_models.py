@@ -25,6 +25,10 @@ def area_under_roc(scored, label, score):
     return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(rows) - positives))
 
 
+def squared_error(rows):
+    return sum((actual - expected) ** 2 for *_, actual, expected in rows)
+
+
 def features_of(examples):
     return bag(examples.select(vector_to_array("features")))
 
@@ -82,20 +86,21 @@ def test_risk_features_do_not_change_with_later_edits(spark):
 def test_forecasts_beat_repeating_the_previous_hour(spark, recorded):
     actual = f"""WITH {EDIT_TERMS},
         hours AS (SELECT hour_start, project, count(*) AS n FROM edits GROUP BY ALL),
+        ending AS (SELECT date_trunc('hour', max(received_at)) FROM events),
         grid AS (
             SELECT project, newest - to_hours(unnest(range(12))) AS hour_start
-            FROM (SELECT *, (SELECT date_trunc('hour', max(received_at)) FROM events) AS newest FROM edits)
+            FROM (SELECT *, (FROM ending) AS newest FROM edits)
             WHERE project IS NOT NULL AND ts < newest - INTERVAL 11 HOUR GROUP BY project, newest
         )
         SELECT g.hour_start, g.project, coalesce(h.n, 0) AS edits, coalesce(p.n, 0) AS previous
         FROM grid g LEFT JOIN hours h USING (project, hour_start)
-        LEFT JOIN hours p ON p.project = g.project AND p.hour_start = g.hour_start - INTERVAL 1 HOUR"""
+        LEFT JOIN hours p
+            ON p.project = g.project AND p.hour_start = g.hour_start - INTERVAL 1 HOUR"""
     naive = tuples(query(recorded, actual))
     learned = tuples(learning.project_edit_forecast(spark, recorded))
     assert sorted(row[:3] for row in learned) == sorted(row[:3] for row in naive)
     assert all(0 <= row[3] < np.inf for row in learned)
-    learned_error, naive_error = (sum((r[2] - r[3]) ** 2 for r in rows) for rows in (learned, naive))
-    assert learned_error < naive_error
+    assert squared_error(learned) < squared_error(naive)
 
 
 def test_forecast_features_come_from_earlier_hours_only(spark):
@@ -113,7 +118,8 @@ def test_forecast_features_come_from_earlier_hours_only(spark):
 def test_rhythm_clusters_are_a_fixed_point_of_k_means(spark, recorded):
     sql = f"""WITH {EDIT_TERMS} SELECT project, list(hour(ts)) AS hours FROM edits
         WHERE project IS NOT NULL GROUP BY ALL HAVING count(*) >= 24"""
-    counts = {name: np.bincount(hours, minlength=24) for name, hours in tuples(query(recorded, sql))}
+    hours_of = dict(tuples(query(recorded, sql)))
+    counts = {project: np.bincount(hours, minlength=24) for project, hours in hours_of.items()}
     rows = plain(learning.project_rhythm_clusters(spark, recorded)).to_pandas()
     assert sorted(rows.project) == sorted(counts)
     assert set(rows.cluster_id) == {0, 1, 2, 3}

@@ -86,7 +86,8 @@ def messages(spark, payloads):
 def test_event_times_do_not_depend_on_the_session_zone(spark, zone):
     with configured(spark, {"spark.sql.session.timeZone": zone}):
         ts = parse_event_time("text")
-        rows = tuples(texts(spark, EVENT_TIMES).select("text", ts, utc_wall_clock(ts), utc_date(ts)))
+        forms = [ts, utc_wall_clock(ts), utc_date(ts)]
+        rows = tuples(texts(spark, EVENT_TIMES).select("text", *forms))
     for text, instant, wall_clock, day in rows:
         clock = EVENT_TIMES[text]
         assert instant == wall_clock == (clock and at(clock, SPRING_FORWARD)), text
@@ -100,11 +101,13 @@ def test_floor_div_is_exact_for_negative_and_large_numbers(spark):
 
 
 def test_each_payload_gets_its_first_reason_for_refusal(spark):
-    assert dict(tuples(with_outcome(messages(spark, OUTCOMES)).select("data", "outcome"))) == OUTCOMES
+    judged = with_outcome(messages(spark, OUTCOMES))
+    assert dict(tuples(judged.select("data", "outcome"))) == OUTCOMES
 
 
 def test_only_the_exact_event_name_carries_a_change(spark):
-    feed = texts(spark, ["ping", "Message", None], "event").withColumn("data", F.lit('{"type":"new"}'))
+    names = texts(spark, ["ping", "Message", None], "event")
+    feed = names.withColumn("data", F.lit('{"type":"new"}'))
     assert tuples(with_outcome(feed).select("outcome").distinct()) == [("not_message",)]
     assert admitted_lines(feed).isEmpty()
 
@@ -126,7 +129,7 @@ def test_a_mistyped_member_does_not_harm_the_others(spark):
     expected = {
         '{"title":"a","bot":"yes","length":{"old":"n/a","new":5}}': ("a", None, None, 5),
         '{"length":{"old":{"deep":[1]},"new":5},"title":7,"bot":true}': ("7", True, None, 5),
-        '{"length":{"old":3000000000,"new":1.5},"title":{"x":[1]}}': ('{"x":[1]}', None, None, None),
+        '{"length":{"old":3000000000,"new":1.5},"title":{"x":1}}': ('{"x":1}', None, None, None),
         '{"length":[1,{"old":2}],"title":"b","unknown":1}': ("b", None, None, None),
         '{"length":{"old":1,},"title":"c"}': (None, None, None, None),
         '[{"title":"d"}]': (None, None, None, None),

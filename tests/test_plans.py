@@ -36,7 +36,9 @@ STATED_IN_SQL = {
     gold_streams.stream_language_activity: gold_streams.CLOSED_LANGUAGE_ACTIVITY_SQL,
     gold_streams.stream_bronze_to_gold: gold_streams.BRONZE_GOLD_ROWS_SQL,
     gold_streams.stream_gold_restart: gold_streams.DAILY_GOLD_ROWS_SQL,
+    gold_streams.gold_stream_reconciliation: gold_streams.MISSING_FROM_GOLD_SQL,
     side_streams.stream_late_row_quarantine: side_streams.LATE_ROWS_SQL,
+    side_streams.stream_late_row_report: side_streams.LATE_ROWS_PER_DELIVERY_SQL,
     side_streams.stream_live_project_upsert: side_streams.LIVE_COUNTS_SQL,
     side_streams.stream_drop_redeliveries: side_streams.DISTINCT_EVENTS_SQL,
     side_streams.stream_editor_sessions: side_streams.EDITOR_SESSIONS_SQL,

@@ -34,7 +34,8 @@ NEXT_DAY = "2024-01-02"
 
 
 def numbers(spark, *values):
-    return spark.range(1).select(F.explode(F.lit(list(values))).alias("n"), (F.col("n") % 2).alias("odd"))
+    rows = spark.range(1).select(F.explode(F.lit(list(values))).alias("n"))
+    return rows.withColumn("odd", F.col("n") % 2)
 
 
 def stored(table):
@@ -42,7 +43,8 @@ def stored(table):
 
 
 def test_changes_touch_only_the_named_partitions(spark, tmp_path):
-    table, reader = PublishedTable(spark, str(tmp_path), "odd"), PublishedTable(spark, str(tmp_path))
+    table = PublishedTable(spark, str(tmp_path), "odd")
+    reader = PublishedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         reader.read()
     table.replace(numbers(spark, 1, 2, 3))
@@ -53,6 +55,15 @@ def test_changes_touch_only_the_named_partitions(spark, tmp_path):
     assert not reader.holds(Batch("other"))
 
 
+@pytest.mark.parametrize("partition_by", [None, "odd"])
+def test_many_appends_are_merged(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr(published, "MAX_PIECES", 2)
+    table = PublishedTable(spark, str(tmp_path), partition_by)
+    for n in (1, 3, 5, 2):
+        table.append(numbers(spark, n))
+    assert (stored(table), len(table.current().folders)) == ([1, 2, 3, 5], 2)
+
+
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     table.replace(numbers(spark, 1, 2))
@@ -83,7 +94,8 @@ def test_backfills_replace_their_rows(spark, tmp_path):
         silver = backfill_silver(events_frame(spark, rows), f"{tmp_path}/silver").read()
         gold = backfill_table(edits_frame(spark, rows), f"{tmp_path}/gold", "by_project").read()
     assert (silver.count(), gold.count()) == (2, 1)
-    assert {*CAPTURE["edit_events"].names, "ts", "delta_bytes", "project", "page_title"} <= {*silver.columns}
+    derived = ["ts", "delta_bytes", "project", "page_title", "event_date"]
+    assert silver.columns == CAPTURE["edit_events"].names + derived
     assert gold.drop("window_date").schema == GOLD["by_project"]
 
 
@@ -201,7 +213,7 @@ def test_bronze_compaction_keeps_every_line_as_it_is(spark, tmp_path):
     timed = f" {as_json(event('23:59:59', title='東京'), ensure_ascii=False)}\r"
     expected = [(timed, "2024-01-01T23")] * 2
     expected += [(line, "quarantine") for line in ("", " ", "{}", timed[:-5])]
-    lines = spark.createDataFrame([("f", line) for line, _ in expected], "file_path string, line string")
+    lines = spark.createDataFrame([("f", line) for line, _ in expected], ["file_path", "line"])
     for _ in range(2):
         compact_bronze(lines, str(tmp_path))
     assert bag(compacted_bronze(spark, str(tmp_path)).read()) == bag(expected)
@@ -209,6 +221,6 @@ def test_bronze_compaction_keeps_every_line_as_it_is(spark, tmp_path):
 
 def test_refused_messages_are_quarantined_unchanged(spark, tmp_path):
     feed = [(1, "message", '{"type":"edit"}'), (2, "message", '{"type":'), (3, None, " ")]
-    audit_admission(spark.createDataFrame(feed, "msg_id long, event string, data string"), str(tmp_path))
+    audit_admission(spark.createDataFrame(feed, ["msg_id", "event", "data"]), str(tmp_path))
     quarantine = PublishedTable(spark, f"{tmp_path}/quarantine").read()
     assert bag(quarantine) == [(*feed[1], "malformed"), (*feed[2], "not_message")]

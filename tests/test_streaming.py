@@ -12,7 +12,7 @@ from editpulse.operators.enrich import timed_edits
 from editpulse.settings import Rules, StreamSettings
 from editpulse.sources.bronze import read_bronze
 from editpulse.sources.captures import read_edits, stream_edits
-from editpulse.sources.gold import GoldTable, flattened
+from editpulse.sources.gold import GoldTable
 from editpulse.streaming import late_rows, live_counts, new_pages, redeliveries
 from editpulse.streaming.gold import GoldStreams
 from editpulse.streaming.ingest import start_ingest
@@ -60,7 +60,8 @@ def counts_by_end(spark, streams, name):
 
 def test_ingest_bounds_files_and_neither_loses_nor_doubles_lines(spark, tmp_path, checkpoint):
     feed, bronze = Inbox(spark, tmp_path / "feed", "feed_messages"), tmp_path / "bronze"
-    messages = [{"event": "message", "data": as_json(event("12:00", title=f"東{n}"))} for n in range(123)]
+    titles = [f"東{n}" for n in range(123)]
+    messages = [{"event": "message", "data": as_json(event("12:00", title=t))} for t in titles]
 
     def ingest():
         run_streams([start_ingest(feed.stream, str(bronze), str(checkpoint))])
@@ -69,14 +70,15 @@ def test_ingest_bounds_files_and_neither_loses_nor_doubles_lines(spark, tmp_path
     ingest()
     first_files = {path: path.read_text("utf-8") for path in bronze.glob("part-*")}
     assert sorted(text.count("\n") for text in first_files.values()) == [20, 50, 50]
-    assert all("東" in line and json.loads(line) for text in first_files.values() for line in text.splitlines())
+    lines = "".join(first_files.values()).splitlines()
+    assert all("東" in line and json.loads(line) for line in lines)
 
     feed.deliver(messages[120:])
     ingest()
     lose_last_commit(checkpoint)
     ingest()
     assert all(path.read_text("utf-8") == text for path, text in first_files.items())
-    assert bag(read_bronze(spark, str(bronze), ["title"])) == bag([(f"東{n}",) for n in range(123)])
+    assert bag(read_bronze(spark, str(bronze), ["title"])) == bag([(title,) for title in titles])
 
 
 def test_a_late_row_counts_only_in_windows_that_are_still_open(spark, inbox, edits, streams):
@@ -92,6 +94,12 @@ def test_a_late_row_counts_only_in_windows_that_are_still_open(spark, inbox, edi
     ]
 
 
+def test_a_table_is_empty_until_its_stream_closes_a_window(spark, inbox, edits, streams):
+    inbox.deliver([event("10:00")])
+    streams.run(edits, ["by_project"])
+    assert counts_by_end(spark, streams, "by_project") == []
+
+
 def test_a_window_closes_exactly_at_the_configured_delay(spark, tmp_path, inbox, edits):
     settings = StreamSettings(delay_minutes=3, state_partitions=1)
     streams = GoldStreams(f"{tmp_path}/gold", f"{tmp_path}/checkpoints", settings=settings)
@@ -99,8 +107,8 @@ def test_a_window_closes_exactly_at_the_configured_delay(spark, tmp_path, inbox,
     inbox.deliver([event("10:00:59"), event("10:01:00"), event("10:04:00")])
     streams.run(edits, ["by_project"])
     assert counts_by_end(spark, streams, "by_project") == [("10:01", 1)]
-    open_windows = spark.read.format("statestore").load(f"{streams.checkpoint_dir}/by_project")
-    assert sorted(tuples(open_windows.select("key.window.start"))) == [(at("10:01"),), (at("10:04"),)]
+    state = spark.read.format("statestore").load(f"{streams.checkpoint_dir}/by_project")
+    assert sorted(tuples(state.select("key.window.start"))) == [(at("10:01"),), (at("10:04"),)]
     assert spark.conf.getAll == before
 
 
@@ -115,7 +123,7 @@ def test_an_ended_stream_equals_the_backfill_under_other_rules(spark, tmp_path,
         assert bag(streamed) == bag(rebuilt.read().drop("unique_pages")) != []
 
 
-def test_maintenance_beside_a_stream_neither_hides_nor_doubles_windows(spark, inbox, edits, streams):
+def test_maintenance_beside_a_stream_shows_each_window_once(spark, inbox, edits, streams):
     table = GoldTable(spark, streams.gold_dir, "by_project")
     inbox.deliver([event("10:00"), event("11:00")])
     streams.run(edits, ["by_project"])
@@ -135,12 +143,12 @@ def test_maintenance_beside_a_stream_neither_hides_nor_doubles_windows(spark, in
 
 def test_one_failing_stream_stops_the_others(spark, tmp_path, inbox, edits):
     forever = StreamSettings(trigger_seconds=0)
-    outputs = {"healthy": F.col("title"), "failing": F.col("title").cast("int")}
+    outputs = {tmp_path / "healthy": "title", tmp_path / "failing": F.col("title").cast("int")}
     inbox.deliver([event("12:00")])
     with pytest.raises(StreamingQueryException):
         run_streams(
-            start_appending(edits.select(value), f"{tmp_path}/{name}", f"{tmp_path}/_{name}", forever)
-            for name, value in outputs.items()
+            start_appending(edits.select(value), f"{root}/rows", f"{root}/checkpoint", forever)
+            for root, value in outputs.items()
         )
     assert spark.streams.active == []
 
@@ -160,12 +168,12 @@ def test_late_rows_are_reported_once_per_delivery(spark, tmp_path, inbox, edits,
 
     inbox.deliver([event("09:00"), event("10:30")])
     quarantine()
-    inbox.deliver([event("10:09:59", comment="whole"), event("10:10"), event("08:00"), event("23:00")])
+    inbox.deliver([event("10:09:59", comment="whole"), *map(event, ("10:10", "08:00", "23:00"))])
     quarantine()
     lose_last_commit(checkpoint)
     table = quarantine()
     assert bag(table.read().select("comment", "windows_missed")) == [("whole", 1), (None, 10)]
-    assert tuples(late_rows.late_rows_per_delivery(table)) == [(0, None, 2, 0), (1, at("10:10"), 4, 2)]
+    assert bag(late_rows.late_rows_per_delivery(table)) == [(0, None, 2, 0), (1, at("10:10"), 4, 2)]
 
 
 def test_live_counts_take_any_late_row_and_no_replay(spark, tmp_path, inbox, edits, checkpoint):
@@ -228,7 +236,7 @@ def test_a_followup_may_arrive_before_its_creation(spark, tmp_path, inbox, edits
     inbox.deliver([event("10:05", type="new"), event("10:06"), event("12:00", title="Other")])
     followups()
     lose_last_commit(checkpoint)
-    assert followups() == [("en", "Alpha", at("10:05"), "ada", 2, 1)]
+    assert followups() == [("en", "Alpha", at("10:05"), "ada", 2, 1, at("10:05").date())]
     state = spark.read.format("statestore").load(str(checkpoint))
     assert tuples(state.select("key.page_title").distinct()) == [("Other",)]
 
