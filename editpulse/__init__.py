@@ -1,3 +1,10 @@
 """Batch and streaming analytics over the change feed of a family of collaborative sites."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run in tasks travel with them, so executors need not install this.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import HOURS_PER_DAY, epoch_hour, hour_start, utc_date
+from editpulse.lineage import materialize
 from editpulse.operators.bronze_audit import with_line_time
 from editpulse.sources.gold import ARCHIVED_THROUGH, WINDOW_DATE, GoldTable, with_window_date
 from editpulse.sources.published import PublishedTable, in_large_files
-from editpulse.sources.workspace import materialize
 
 QUARANTINE = "quarantine"
 

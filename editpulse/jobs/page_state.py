@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.lineage import cached
 from editpulse.operators.enrich import PAGE, having
-from editpulse.operators.pages import TITLE_FIRST
 from editpulse.schemas import INT, LONG, STRING, TIMESTAMP, struct_of
 from editpulse.session import shuffle_partitions
 from editpulse.sources.published import Batch, PublishedTable, partition_values
-from editpulse.sources.workspace import cached
 
 # What makes an edit the latest, in order of precedence. Null is least.
 _LATEST = ("last_ts", "last_received_at", "last_length", "last_editor")
@@ -61,7 +60,7 @@ def upsert_delivery(
 
 def _merged(states: DataFrame) -> DataFrame:
     return (
-        states.groupBy(*TITLE_FIRST, "bucket")
+        states.groupBy("page_title", "project", "bucket")
         .agg(
             F.sum("edits").alias("edits"),
             F.min("first_ts").alias("first_ts"),

@@ -11,11 +11,11 @@ from editpulse.functions.clock import (
     utc_date,
 )
 from editpulse.jobs.compaction import compact_gold
+from editpulse.lineage import materialize
 from editpulse.operators.activity import project_activity
 from editpulse.settings import DELAY_MINUTES
 from editpulse.sources.gold import WINDOW_DATE, GoldTable, with_window_date
 from editpulse.sources.published import in_large_files, partition_values
-from editpulse.sources.workspace import materialize
 
 
 def is_late(delay_minutes: int = DELAY_MINUTES) -> Column:

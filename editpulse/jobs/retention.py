@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.jobs.compaction import compact_gold
+from editpulse.lineage import materialize
 from editpulse.operators.ranking import busiest_pages_first, top_per_group
 from editpulse.settings import PANEL_ROWS
 from editpulse.sources.gold import WINDOW_DATE, GoldTable
 from editpulse.sources.published import in_large_files, partition_values
-from editpulse.sources.workspace import materialize
 
 
 def thin_old_windows(table: GoldTable, before: datetime, keep: int = PANEL_ROWS) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import hour_start
+from editpulse.lineage import materialize
 from editpulse.models.fitting import feature_vector, with_prior
 from editpulse.operators.enrich import having
 from editpulse.operators.windows import per_hour
-from editpulse.sources.workspace import materialize
 
 # The stretches of the past that the features look at, as first and last hour of lag.
 _SPANS = {

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import HOURS_PER_DAY, epoch_hour
+from editpulse.lineage import materialize
 from editpulse.operators.enrich import having
-from editpulse.sources.workspace import materialize
 
 _MAX_ITERATIONS = 1_000
 _MAX_STARTS = 20

@@ -19,12 +19,12 @@ from editpulse.functions.clock import (
     epoch_day,
     seconds_between,
 )
+from editpulse.lineage import materialize
 from editpulse.models.fitting import feature_vector, fit_classifier, with_probability
 from editpulse.operators.enrich import PAGE, having, is_human
 from editpulse.operators.ranking import top_per_group
 from editpulse.operators.windows import per_minute, with_running
 from editpulse.settings import WINDOW_MINUTES
-from editpulse.sources.workspace import materialize
 
 # The longest pause between the two pages of a candidate, and the people that make a crowd.
 MAX_GAP_MINUTES = 30

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import minute_start
+from editpulse.lineage import cached
 from editpulse.operators.enrich import having
 from editpulse.operators.windows import per_minute
-from editpulse.sources.workspace import cached
 
 N_TOPICS = 24
 VOCABULARY_SIZE = 5_000

@@ -13,6 +13,7 @@ from editpulse.functions.clock import (
     rollup_periods,
     window_of,
 )
+from editpulse.lineage import materialize
 from editpulse.operators.enrich import having
 from editpulse.operators.windows import (
     per_hour,
@@ -22,7 +23,6 @@ from editpulse.operators.windows import (
     with_trailing_sums,
 )
 from editpulse.settings import DEFAULT_RULES, Rules
-from editpulse.sources.workspace import materialize
 
 
 def bots_share() -> Column:

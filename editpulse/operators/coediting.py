@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import SECONDS_PER_MINUTE, epoch_period, seconds_between
+from editpulse.lineage import materialize
 from editpulse.operators.enrich import having, is_human
 from editpulse.operators.graphs import bipartite_core, connected_components
 from editpulse.operators.skew import with_group_totals
 from editpulse.settings import WINDOW_MINUTES
-from editpulse.sources.workspace import materialize
 
 
 def coediting_groups(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:

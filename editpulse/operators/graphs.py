@@ -14,9 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.lineage import materialize
 from editpulse.operators.skew import with_group_totals
 from editpulse.schemas import LONG, struct_of
-from editpulse.sources.workspace import materialize
 
 # The most edges that a task holds in memory at once.
 CHUNK_EDGES = 250_000

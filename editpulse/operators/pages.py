@@ -20,9 +20,6 @@ from editpulse.settings import DEFAULT_RULES, PANEL_ROWS, Rules
 
 LOOKBACK_MINUTES = (10, 60, 360, 1440)
 
-# Sorts compare the first key's leading bytes first, and titles differ there far more often.
-TITLE_FIRST = ["page_title", "project"]
-
 
 def page_activity(edits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of the gold table ``top_pages``, grouped by date: each page's edits per window."""
@@ -83,7 +80,7 @@ def trending_pages(edits: DataFrame, limit: int = 10) -> DataFrame:
     """Per hour and project, the pages whose edits rose most over the hour before."""
     counts = per_hour(having(edits, *PAGE), PAGE)
     rising = (
-        with_trailing_sums(counts, TITLE_FIRST, step="hour", both_hours=("edits", 2))
+        with_trailing_sums(counts, PAGE, step="hour", both_hours=("edits", 2))
         .withColumn("prev_edits", F.col("both_hours") - F.col("edits"))
         .withColumn("gain", F.col("edits") - F.col("prev_edits"))
         .where(F.col("gain") > 0)

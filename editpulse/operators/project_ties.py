@@ -12,12 +12,12 @@ from editpulse.functions.clock import (
     floor_div,
     minute_start,
 )
+from editpulse.lineage import materialize
 from editpulse.operators.enrich import PAGE, having
 from editpulse.operators.graphs import page_rank
 from editpulse.operators.windows import per_minute, window_spans
 from editpulse.schemas import DOUBLE, LONG, STRING, struct_of
 from editpulse.settings import DEFAULT_RULES, Rules
-from editpulse.sources.workspace import materialize
 
 PAIR = ["project_a", "project_b"]
 

@@ -16,8 +16,8 @@ from editpulse.functions.clock import (
     hour_start,
     seconds_between,
 )
+from editpulse.lineage import materialize
 from editpulse.operators.enrich import PAGE, enrich, having
-from editpulse.operators.pages import TITLE_FIRST
 from editpulse.operators.windows import per_minute, with_running
 from editpulse.settings import (
     ADMITTED_TYPES,
@@ -25,7 +25,6 @@ from editpulse.settings import (
     FEED_TIMEOUT_SECONDS,
     WINDOW_MINUTES,
 )
-from editpulse.sources.workspace import materialize
 
 DELAY_CHOICES = (1, 5, 10, 20, 60, 240)
 
@@ -135,7 +134,7 @@ def length_chain_breaks(edits: DataFrame) -> DataFrame:
         "previous_ts",
         F.max,
         F.col("ts"),
-        keys=TITLE_FIRST,
+        keys=["page_title", "project"],
         order=F.unix_micros("ts"),
         block_size=WINDOW_MINUTES * MICROS_PER_MINUTE,
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.clock import MICROS_PER_MINUTE, MINUTES_PER_HOUR
 from editpulse.functions.strict_json import with_json_object
+from editpulse.lineage import materialize
 from editpulse.operators.admission import is_message
 from editpulse.operators.enrich import having, project_key, with_event_time
 from editpulse.operators.windows import with_running
 from editpulse.schemas import STRING, struct_of
-from editpulse.sources.workspace import materialize
 
 MOVE = ["project", "ts", "from_title", "to_title"]
 

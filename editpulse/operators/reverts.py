@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import MICROS_PER_MINUTE, floor_div
+from editpulse.lineage import materialize
 from editpulse.operators.enrich import PAGE, having
 from editpulse.operators.windows import named
 from editpulse.settings import WINDOW_MINUTES
-from editpulse.sources.workspace import materialize
 
 CHANGE = [*PAGE, "ts", "editor", "length_old", "length_new"]
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from editpulse.functions.clock import minute_start, window_of
 from editpulse.functions.spike_rule import is_spike, spike_ratio, spike_score
 from editpulse.operators.enrich import PAGE, having, is_human
-from editpulse.operators.pages import TITLE_FIRST
 from editpulse.operators.ranking import top_per_group
 from editpulse.operators.windows import per_minute, shared_windows, with_trailing_sums
 from editpulse.settings import DEFAULT_RULES, Rules
@@ -106,7 +105,7 @@ def page_spikes(edits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     by_editor = per_minute(having(edits, *PAGE), [*PAGE, "user"])
     counts = by_editor.groupBy(*PAGE, "minute").agg(F.sum("edits").alias("edits"))
-    alerts = score_minutes(counts, TITLE_FIRST, rules).where("is_spike")
+    alerts = score_minutes(counts, PAGE, rules).where("is_spike")
     covered = F.sequence(F.col("minute") - (rules.window_minutes - 1), "minute")
     alert_columns = ["window_start", *PAGE, "edits_1m", "ratio"]
     alert_minutes = alerts.withColumn("window_start", minute_start("minute")).select(

@@ -47,13 +47,14 @@ def with_trailing_sums(
     reach = max(length for _, length in sums.values()) - 1
     own_block = floor_div(step, MINUTES_PER_DAY)
     last_block = floor_div(F.col(step) + reach, MINUTES_PER_DAY)
-    in_order = Window.partitionBy(*keys, "_block").orderBy(step)
+    in_order = Window.partitionBy("_digest", "_block", *keys).orderBy(step)
     totals = {
         name: F.sum(value).over(in_order.rangeBetween(1 - length, 0))
         for name, (value, length) in sums.items()
     }
     copies = counts.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-    return copies.withColumns(totals).where(F.col("_block") == own_block).drop("_block")
+    summed = _with_digest(copies, [*keys, "_block"]).withColumns(totals)
+    return summed.where(F.col("_block") == own_block).drop("_digest", "_block")
 
 
 def window_spans(counts: DataFrame, length: int, block_minutes: int) -> DataFrame:
@@ -171,12 +172,12 @@ def with_running(
         .where(F.col("_value").isNotNull())
     )
     earlier_rows = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy("_digest", "_block", *keys)
         .orderBy("_order")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     return (
-        blocked.unionByName(seeds, allowMissingColumns=True)
+        _with_digest(blocked.unionByName(seeds, allowMissingColumns=True), [*keys, "_block"])
         .withColumn(name, extreme("_value").over(earlier_rows))
         .where(F.col("_seed").isNull())
         .select(*rows.columns, name)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.clock import minute_start
 from editpulse.jobs.backfill import backfill_silver, backfill_table
+from editpulse.lineage import materialize
 from editpulse.operators.spikes import project_minute_scores, spike_alerts
 from editpulse.plans.definitions import EDIT_TERMS
 from editpulse.sources.captures import read_edits, read_table
 from editpulse.sources.gold import GoldTable, flattened
-from editpulse.sources.workspace import materialize, scratch_path
+from editpulse.sources.workspace import scratch_path
 
 
 def rebuilt_table(spark: SparkSession, data_dir: str, name: str) -> GoldTable:

@@ -13,6 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -79,8 +80,7 @@ class OwnFolder(Folder):
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
 
     def __enter__(self) -> OwnFolder:
         return self
@@ -88,6 +88,6 @@ class OwnFolder(Folder):
     def __exit__(self, *error: object) -> None:
         self.discard()
 
-    def discard(self) -> None:
-        """Remove the folder with all that was written into it."""
-        self._files.delete(self._entry(), True)
+    def discard(self, name: str = "") -> None:
+        """Remove the folder, or the named entry in it, with all that was written there."""
+        self._files.delete(self._entry(name), True)

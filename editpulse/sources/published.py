@@ -82,7 +82,7 @@ class PublishedTable:
         self._data = Folder(spark, f"{path}/_data")
         self._versions = Folder(spark, f"{path}/_versions")
         self._known: Version | None = None
-        self._last_in_use: dict[OwnFolder, float] = {}
+        self._own: dict[str, tuple[OwnFolder, float]] = {}
 
     def current(self) -> Version:
         """The newest version. The version folder is listed once and followed from there."""
@@ -134,7 +134,7 @@ class PublishedTable:
         written = self._write(rows, target)
         if check is not None:
             check(self._scan(written, rows.schema))
-        replaced = self.partitions() if partitions is None else [str(p) for p in partitions]
+        replaced = set(self.partitions() if partitions is None else map(str, partitions))
         kept = [folder for folder in before.folders if _partition_of(folder) not in replaced]
         after = Version(
             number=before.number + 1,
@@ -145,8 +145,8 @@ class PublishedTable:
         )
         self._versions.write_text(_version_file(after.number), json.dumps(asdict(after)))
         self._known = after
-        self._last_in_use[target] = time.monotonic()
-        self._discard_own_stale_writes(_writes_of(before) | _writes_of(after))
+        self._own |= dict.fromkeys(written, (target, time.monotonic()))
+        self._discard_own_stale_writes({*before.folders, *after.folders})
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, Any] | None = None
@@ -160,15 +160,14 @@ class PublishedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version does not need, for the operator's own clean-up."""
-        in_use = _writes_of(self.current())
-        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in in_use]
+        writes = (self._data / name for name in self._data.names())
+        stored = {folder for write in writes for folder in _folders_of(write)}
+        unused = stored.difference(self.current().folders)
+        return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
 
     def _write(self, rows: DataFrame, target: OwnFolder) -> list[str]:
         rows.write.save(target.path, self._format, partitionBy=self.partition_by, lineSep=LINE_END)
-        if self.partition_by is None:
-            return [target.name]
-        prefix = f"{self.partition_by}="
-        return [f"{target.name}/{name}" for name in target.names() if name.startswith(prefix)]
+        return _folders_of(target)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -182,12 +181,12 @@ class PublishedTable:
     def _discard_own_stale_writes(self, in_use: set[str]) -> None:
         """Keep a long-running writer from piling up the copies that it has superseded."""
         now = time.monotonic()
-        for write, last_used in list(self._last_in_use.items()):
-            if write.name in in_use:
-                self._last_in_use[write] = now
-            elif now - last_used > READER_GRACE_SECONDS:
-                write.discard()
-                del self._last_in_use[write]
+        for folder, (write, last_in_use) in list(self._own.items()):
+            if folder in in_use:
+                self._own[folder] = (write, now)
+            elif now - last_in_use > READER_GRACE_SECONDS:
+                write.discard(folder.partition("/")[2])
+                del self._own[folder]
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._versions.read_text(_version_file(number))))
@@ -201,8 +200,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
-def _writes_of(version: Version) -> set[str]:
-    return {folder.partition("/")[0] for folder in version.folders}
+def _folders_of(write: Folder) -> list[str]:
+    """The partition folders of one write, or the write itself if it holds its files directly."""
+    names = [name for name in write.names() if name[0] not in "._"]
+    return sorted({f"{write.name}/{name}" if "=" in name else write.name for name in names})
 
 
 def in_large_files(rows: DataFrame, by: Column | str) -> DataFrame:

@@ -56,7 +56,7 @@ def spike_alerts(edits: DataFrame, rules: Rules) -> DataFrame:
 
 def cross_language_pages(edits: DataFrame, rules: Rules) -> DataFrame:
     """The titles edited in several projects per sliding window."""
-    titles = edits.groupBy(_sliding(rules), "page_title").agg(
+    titles = edits.groupBy("page_title", _sliding(rules)).agg(
         F.sort_array(F.collect_set("project")).alias("projects"),
         F.count("*").alias("total_edits"),
     )

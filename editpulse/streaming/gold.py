@@ -97,5 +97,5 @@ class GoldStreams:
         checkpoint = f"{self.checkpoint_dir}/{name}"
         per_page = "page_title" in rows.columns
         settings = self.settings if per_page else for_small_state(spark, self.settings)
-        dated = with_window_date(rows)
+        dated = with_window_date(rows).select(table.schema.names)
         return start_appending(dated, table.path, checkpoint, settings, WINDOW_DATE)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.functions.clock import minute_start, utc_date
+from editpulse.lineage import cached
 from editpulse.operators.windows import per_minute
 from editpulse.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, StreamSettings
 from editpulse.sources.gold import WINDOW_DATE
 from editpulse.sources.published import Batch, PublishedTable, partition_values
-from editpulse.sources.workspace import cached
 from editpulse.streaming.runner import start_applying
 
 _SUMMED = ("edits", "bot_edits", "n_deliveries")

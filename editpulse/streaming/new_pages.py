@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.functions.clock import utc_date
+from editpulse.lineage import cached
 from editpulse.operators.new_pages import creations_and_edits, followups, framed
 from editpulse.schemas import DATE, LONG, STRING, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, WINDOW_MINUTES, StreamSettings
 from editpulse.sources.published import Batch, PublishedTable
-from editpulse.sources.workspace import cached
 from editpulse.streaming.runner import start_applying
 from editpulse.streaming.watermark import EndOfInput, watermarked
 

@@ -20,13 +20,14 @@ from editpulse.jobs.dashboard import refresh_dashboard, table_panel, timeline
 from editpulse.jobs.page_state import page_table, upsert_delivery
 from editpulse.jobs.repair import merge_late_edits
 from editpulse.jobs.retention import thin_old_windows
+from editpulse.lineage import shared_root
 from editpulse.operators.activity import project_activity
 from editpulse.operators.pages import page_activity
 from editpulse.schemas import CAPTURE, GOLD
 from editpulse.sources import published
 from editpulse.sources.gold import GoldTable, flattened, salvage
 from editpulse.sources.published import Batch, PublishedTable
-from editpulse.sources.workspace import scratch_path, shared_root
+from editpulse.sources.workspace import scratch_path
 from tests.captures import as_json, at, edits_frame, event, events_frame
 from tests.comparison import bag, physical_plan, tuples
 
