@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editpulse.jobs.backfill import backfill_gold, backfill_silver
 from editpulse.jobs.chain import catch_up
 from editpulse.jobs.compaction import compact_bronze, compact_gold
-from editpulse.jobs.dashboard import refresh_dashboard
+from editpulse.jobs.dashboard import Dashboard
 from editpulse.jobs.repair import merge_late_edits
 from editpulse.jobs.retention import thin_old_windows
 from editpulse.operators.enrich import having, timed_edits
@@ -78,6 +78,7 @@ _OPTIONS = {
     "--spike-min-ratio": dict(type=float, default=DEFAULT_RULES.spike_min_ratio),
     "--min-projects": dict(type=int, default=DEFAULT_RULES.min_projects),
     "plan": dict(choices=sorted(all_plans()), metavar="plan", help="see the plans command"),
+    "path": dict(help="folder of a gold table or another published table"),
     "data_dir": dict(help="capture folder"),
     "--save": dict(help="write the whole result as Parquet instead of showing its first rows"),
 }
@@ -177,8 +178,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 @_command("dashboard", "--gold-dir", "--panel-dir", "--rows", "--refresh-seconds")
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Write the dashboard's panels, and show each gold table's size and freshness."""
+    dashboard = Dashboard(spark, args.gold_dir, args.panel_dir, args.rows)
     while True:
-        refresh_dashboard(spark, args.gold_dir, args.panel_dir, args.rows).show(truncate=False)
+        dashboard.refresh().show(truncate=False)
         if args.refresh_seconds is None:
             return
         time.sleep(args.refresh_seconds)
@@ -299,6 +301,13 @@ def _salvage(spark: SparkSession, args: Arguments) -> None:
     GoldTable(spark, args.gold_dir, args.table).replace(rescued)
 
 
+@_command("unused", "path")
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List a table's superseded folders, which may be removed while no job is writing it."""
+    for folder in PublishedTable(spark, args.path).unused_folders():
+        print(folder)
+
+
 @_command("report", "plan", "data_dir", "--save")
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made plans over a capture folder."""

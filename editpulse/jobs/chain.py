@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from editpulse.jobs.dashboard import publish_panel
+from editpulse.jobs.dashboard import Dashboard
 from editpulse.settings import DASHBOARD_TABLES, DEFAULT_RULES, PANEL_ROWS, Rules
-from editpulse.sources.gold import GoldTable
 from editpulse.streaming.gold import GoldStreams
 from editpulse.streaming.ingest import start_ingest
 from editpulse.streaming.runner import run_streams
@@ -29,9 +28,7 @@ def catch_up(
     """
     spark = feed.sparkSession
     bronze, gold, checkpoints = (f"{root}/{name}" for name in ("bronze", "gold", "checkpoints"))
+    dashboard = Dashboard(spark, gold, f"{root}/panels", panel_rows)
     run_streams([start_ingest(feed, bronze, f"{checkpoints}/ingest", BACKLOG_EVENTS_PER_FILE)])
     GoldStreams(gold, checkpoints, rules).run_from_bronze(spark, bronze, tables)
-    return {
-        name: publish_panel(GoldTable(spark, gold, name), f"{root}/panels", panel_rows)
-        for name in tables
-    }
+    return {name: dashboard.refresh_panel(name) for name in tables}

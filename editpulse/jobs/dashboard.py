@@ -15,7 +15,7 @@ from editpulse.settings import (
     TIMELINE_MINUTES,
 )
 from editpulse.sources.gold import GoldTable
-from editpulse.sources.published import empty_table, publish
+from editpulse.sources.published import PublishedTable, empty_table
 
 
 def table_panel(table: GoldTable, rows: int = PANEL_ROWS) -> DataFrame:
@@ -33,36 +33,49 @@ def timeline(table: GoldTable, minutes: int = TIMELINE_MINUTES) -> DataFrame:
     return panels.timeline_cells(activity, recent, minutes)
 
 
-def publish_timeline(table: GoldTable, panel_dir: str) -> DataFrame:
-    """Write the timeline both as cells and as a matrix, and return the cells."""
-    cells = publish(timeline(table), f"{panel_dir}/timeline")
-    publish(panels.timeline_matrix(cells), f"{panel_dir}/timeline_matrix")
-    return cells
+class Dashboard:
+    """Publishes the panels of a gold folder as tables under ``panel_dir``.
 
+    Keep one object for repeated refreshes: it clears away the panels that it has superseded.
+    """
 
-def publish_panel(table: GoldTable, panel_dir: str, rows: int = PANEL_ROWS) -> DataFrame:
-    """Write the panel that shows a gold table, and return it."""
-    if table.name == "by_project":
-        return publish_timeline(table, panel_dir)
-    return publish(table_panel(table, rows), f"{panel_dir}/{table.name}")
+    def __init__(
+        self, spark: SparkSession, gold_dir: str, panel_dir: str, rows: int = PANEL_ROWS
+    ) -> None:
+        if not MIN_PANEL_ROWS <= rows <= MAX_PANEL_ROWS:
+            raise ValueError(f"a panel has {MIN_PANEL_ROWS} to {MAX_PANEL_ROWS} rows, not {rows}")
+        self._spark = spark
+        self._rows = rows
+        self._gold = {name: GoldTable(spark, gold_dir, name) for name in DASHBOARD_TABLES}
+        self._panels = {
+            name: PublishedTable(spark, f"{panel_dir}/{name}")
+            for name in ("timeline", "timeline_matrix", *panels.TABLE_PANELS)
+        }
 
+    def refresh(self) -> DataFrame:
+        """Write all panels, and report each gold table's size and the windows its panel shows."""
+        statuses = run_concurrently(self._spark, self._refresh_with_status, DASHBOARD_TABLES)
+        return reduce(DataFrame.unionByName, statuses)
 
-def refresh_dashboard(
-    spark: SparkSession, gold_dir: str, panel_dir: str, rows: int = PANEL_ROWS
-) -> DataFrame:
-    """Write all four panels, and report each table's size and the windows its panel shows."""
-    if not MIN_PANEL_ROWS <= rows <= MAX_PANEL_ROWS:
-        raise ValueError(f"a panel has {MIN_PANEL_ROWS} to {MAX_PANEL_ROWS} rows, not {rows}")
+    def refresh_panel(self, gold_table: str) -> DataFrame:
+        """Write and return one table's panel. The timeline is written as a matrix as well."""
+        table = self._gold[gold_table]
+        if gold_table in panels.TABLE_PANELS:
+            return self._publish(gold_table, table_panel(table, self._rows))
+        cells = self._publish("timeline", timeline(table))
+        self._publish("timeline_matrix", panels.timeline_matrix(cells))
+        return cells
 
-    def refresh(name: str) -> DataFrame:
-        table = GoldTable(spark, gold_dir, name)
-        panel = publish_panel(table, panel_dir, rows)
+    def _refresh_with_status(self, gold_table: str) -> DataFrame:
+        panel = self.refresh_panel(gold_table)
         shown = F.col("window_start") if "window_start" in panel.columns else F.lit(None)
         return panel.agg(
-            F.lit(name).alias("gold_table"),
-            F.lit(table.read().count()).cast("long").alias("table_rows"),
+            F.lit(gold_table).alias("gold_table"),
+            F.lit(self._gold[gold_table].read().count()).cast("long").alias("table_rows"),
             F.max(shown.cast("timestamp_ntz")).alias("newest_shown"),
             F.min(shown.cast("timestamp_ntz")).alias("oldest_shown"),
         )
 
-    return reduce(DataFrame.unionByName, run_concurrently(spark, refresh, DASHBOARD_TABLES))
+    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
+        self._panels[name].replace(rows)
+        return self._panels[name].read()

@@ -6,9 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.session import is_local
+from editpulse.session import configured, is_local
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_PARTITION_BY_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,7 +37,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for a ``with`` block. Their lineage stays, so a lost executor does no harm."""
-    rows.persist()
+    with configured(rows.sparkSession, _PARTITION_BY_SIZE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from editpulse.lineage import materialize
 from editpulse.operators.skew import with_group_totals
 from editpulse.schemas import LONG, struct_of
+from editpulse.session import SHARE_GENERATED_CODE, configured
 
 # The most edges that a task holds in memory at once.
 CHUNK_EDGES = 250_000
@@ -90,7 +91,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -
     walks = links.where(F.col("share").isNull()).select("node", F.array(F.lit(1.0)).alias("flows"))
     for _ in range(rounds):
         walks = walks.join(links, "node").groupBy(F.col("target").alias("node")).agg(extended)
-    walks = materialize(walks)
+    with configured(walks.sparkSession, SHARE_GENERATED_CODE):
+        walks = materialize(walks)
 
     flows = [F.col("flows")[step] for step in range(rounds + 1)]
     n_nodes, *totals = walks.agg(*(F.sum(flow) for flow in flows)).first()

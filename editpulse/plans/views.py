@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.jobs.backfill import backfill_gold
-from editpulse.jobs.dashboard import publish_timeline, refresh_dashboard, table_panel
+from editpulse.jobs.backfill import backfill_gold, backfill_table
+from editpulse.jobs.dashboard import Dashboard, table_panel
 from editpulse.plans.backfills import rebuilt_table
 from editpulse.plans.definitions import BUSIEST_PAGES_FIRST, EDIT_TERMS
 from editpulse.sources.captures import read_edits
@@ -13,8 +13,9 @@ from editpulse.sources.workspace import scratch_path
 
 def view_project_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the chart: every project's edits in each of the newest 60 minutes with data."""
-    table = rebuilt_table(spark, data_dir, "by_project")
-    return publish_timeline(table, scratch_path(spark, "panels"))
+    root = scratch_path(spark, "timeline")
+    backfill_table(read_edits(spark, data_dir), f"{root}/gold", "by_project")
+    return Dashboard(spark, f"{root}/gold", f"{root}/panels").refresh_panel("by_project")
 
 
 TIMELINE_SQL = f"""
@@ -76,7 +77,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all four panels, and report each gold table's size and freshness."""
     root = scratch_path(spark, "dashboard")
     backfill_gold(read_edits(spark, data_dir), f"{root}/gold")
-    return refresh_dashboard(spark, f"{root}/gold", f"{root}/panels")
+    return Dashboard(spark, f"{root}/gold", f"{root}/panels").refresh()
 
 
 def _status(table: str, starts: str, limit: int) -> str:

@@ -12,15 +12,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# None of these changes a result. Microsecond timestamps give Parquet files usable statistics, and
-# generated classes without stage numbers are compiled once for all rounds of an iteration.
+# Generated classes without stage numbers are compiled once for all steps of an iteration.
+SHARE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
+# None of these changes a result. Microsecond timestamps give Parquet files usable statistics.
 RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **SHARE_GENERATED_CODE,
 }
 
 

@@ -15,6 +15,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self.name = self.path.rpartition("/")[2]
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._written: set[str] = set()
         self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -39,6 +40,11 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._files.listStatus(self._entry()))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last name, in sorted order, that matches a glob pattern."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size_in_bytes(self, name: str = "") -> int:
         """The size of all files under the folder, or under the named entry in it."""
         return self._files.getContentSummary(self._entry(name)).getLength()
@@ -60,6 +66,12 @@ class Folder:
         finally:
             stream.close()
         self.move(draft, f"{self.path}/{name}")
+        self._written.add(name)
+
+    def discard_text(self, name: str) -> None:
+        """Remove a file that this object wrote. Any other name raises KeyError."""
+        self._written.remove(name)
+        self._files.delete(self._entry(name), False)
 
     def move(self, name: str, target: str) -> None:
         """Move an entry to a path on the same file system that is not in use."""

@@ -15,6 +15,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,15 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def file_name(self) -> str:
+        """Padded, so that names sort like numbers."""
+        return f"{self.number:012d}.json"
+
+    def parts(self) -> set[str]:
+        """All that a reader of this version needs: its file, its folders and their parents."""
+        return {self.file_name, *self.folders, *(name.partition("/")[0] for name in self.folders)}
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that costs no task to read."""
@@ -81,16 +91,14 @@ class PublishedTable:
         self._format = file_format
         self._data = Folder(spark, f"{path}/_data")
         self._versions = Folder(spark, f"{path}/_versions")
-        self._known: Version | None = None
-        self._own: dict[str, tuple[OwnFolder, float]] = {}
+        self._known = Version()
+        self._own: dict[str, tuple[Callable[[], None], float]] = {}
 
     def current(self) -> Version:
-        """The newest version. The version folder is listed once and followed from there."""
-        if self._known is None:
-            names = [name for name in self._versions.names() if name.endswith(".json")]
-            self._known = self._load(int(names[-1].removesuffix(".json"))) if names else Version()
-        while self._versions.exists(_version_file(self._known.number + 1)):
-            self._known = self._load(self._known.number + 1)
+        """The newest version."""
+        newest = self._versions.last_name("*.json")
+        if newest not in (None, self._known.file_name):
+            self._known = Version(**json.loads(self._versions.read_text(newest)))
         return self._known
 
     def holds(self, batch: Batch) -> bool:
@@ -143,10 +151,7 @@ class PublishedTable:
             batches=before.batches | ({batch.source: batch.number} if batch else {}),
             notes=before.notes | (notes or {}),
         )
-        self._versions.write_text(_version_file(after.number), json.dumps(asdict(after)))
-        self._known = after
-        self._own |= dict.fromkeys(written, (target, time.monotonic()))
-        self._discard_own_stale_writes({*before.folders, *after.folders})
+        self._commit(before, after, target)
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, Any] | None = None
@@ -178,22 +183,24 @@ class PublishedTable:
         )
         return rows.drop("_write")
 
-    def _discard_own_stale_writes(self, in_use: set[str]) -> None:
-        """Keep a long-running writer from piling up the copies that it has superseded."""
-        now = time.monotonic()
-        for folder, (write, last_in_use) in list(self._own.items()):
-            if folder in in_use:
-                self._own[folder] = (write, now)
+    def _commit(self, before: Version, after: Version, write: OwnFolder) -> None:
+        """Publish a version, and keep a long-running writer from piling up what it superseded."""
+        self._versions.write_text(after.file_name, json.dumps(asdict(after)))
+        self._known, now = after, time.monotonic()
+
+        self._own[after.file_name] = partial(self._versions.discard_text, after.file_name), now
+        for part in after.parts() | {write.name}:
+            owner, _, partition = part.partition("/")
+            if owner == write.name:
+                self._own[part] = partial(write.discard, partition), now
+
+        in_use = before.parts() | after.parts()
+        for part, (discard, last_in_use) in list(self._own.items()):
+            if part in in_use:
+                self._own[part] = discard, now
             elif now - last_in_use > READER_GRACE_SECONDS:
-                write.discard(folder.partition("/")[2])
-                del self._own[folder]
-
-    def _load(self, number: int) -> Version:
-        return Version(**json.loads(self._versions.read_text(_version_file(number))))
-
-
-def _version_file(number: int) -> str:
-    return f"{number:012d}.json"
+                discard()
+                del self._own[part]
 
 
 def _partition_of(folder: str) -> str:

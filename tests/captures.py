@@ -77,7 +77,8 @@ class Inbox:
 
     def deliver(self, rows: list[dict]) -> None:
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
+        pq.write_table(arrow_table(self.table, rows), self.folder / ".draft")
+        (self.folder / ".draft").rename(self.folder / f"{number}.parquet")
 
 
 _SITES = [

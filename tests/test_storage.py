@@ -16,7 +16,7 @@ from editpulse.jobs.compaction import (
     compacted_bronze,
     date_summary,
 )
-from editpulse.jobs.dashboard import refresh_dashboard, table_panel, timeline
+from editpulse.jobs.dashboard import Dashboard, table_panel, timeline
 from editpulse.jobs.page_state import page_table, upsert_delivery
 from editpulse.jobs.repair import merge_late_edits
 from editpulse.jobs.retention import thin_old_windows
@@ -83,6 +83,19 @@ def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monke
     assert (stored(table), unused) == ([4], ["_write=v1", "_write=v3"])
 
 
+def test_a_replaced_partition_is_released_while_its_siblings_live_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "READER_GRACE_SECONDS", 0)
+    table = PublishedTable(spark, str(tmp_path), "odd")
+    table.replace(numbers(spark, 1, 2))
+    table.replace(numbers(spark, 3), partitions=[1])
+    (superseded,) = map(Path, table.unused_folders())
+    assert superseded.name == "odd=1"
+    table.replace(numbers(spark, 5), partitions=[1])
+    assert not superseded.exists()
+    assert len(list((tmp_path / "_versions").glob("*.json"))) == 2
+    assert stored(PublishedTable(spark, str(tmp_path))) == [2, 5]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_path(spark, "test"), scratch_path(spark, "test")
     assert first != second
@@ -122,11 +135,11 @@ def test_salvage_unites_what_is_readable_at_any_depth(spark, tmp_path):
 
 def test_the_dashboard_reads_missing_and_empty_folders_as_empty_tables(spark, tmp_path):
     (tmp_path / "gold" / "spikes").mkdir(parents=True)
-    status = refresh_dashboard(spark, f"{tmp_path}/gold", f"{tmp_path}/panels")
+    status = Dashboard(spark, f"{tmp_path}/gold", f"{tmp_path}/panels").refresh()
     names = ["by_project", "crosslang", "spikes", "top_pages"]
     assert bag(status) == [(name, 0, None, None) for name in names]
     with pytest.raises(ValueError, match="10 to 200"):
-        refresh_dashboard(spark, f"{tmp_path}/gold", f"{tmp_path}/panels", rows=201)
+        Dashboard(spark, f"{tmp_path}/gold", f"{tmp_path}/panels", rows=201)
 
 
 def test_panels_make_do_with_the_columns_that_exist(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Streams under late rows, restarts, replayed batches and failures."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,6 +55,13 @@ def lose_last_commit(checkpoint):
         (checkpoint / "commits" / name).unlink(missing_ok=True)
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.2)
+
+
 def counts_by_end(spark, streams, name):
     rows = tuples(GoldTable(spark, streams.gold_dir, name).read().select("window.end", "edits"))
     return sorted((f"{end:%H:%M}", count) for end, count in rows)
@@ -141,6 +150,26 @@ def test_maintenance_beside_a_stream_shows_each_window_once(spark, inbox, edits,
     assert counts_by_end(spark, streams, "by_project") == [("10:01", 2), ("11:01", 1), ("12:01", 2)]
 
 
+def test_running_stages_pick_up_each_others_files(spark, tmp_path, checkpoint):
+    live = StreamSettings(trigger_seconds=0, state_partitions=1)
+    feed, bronze = Inbox(spark, tmp_path / "feed", "feed_messages"), f"{tmp_path}/bronze"
+    streams = GoldStreams(f"{tmp_path}/gold", f"{tmp_path}/checkpoints", settings=live)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            streams.run_from_bronze, spark, bronze, ["by_project"], silver_dir=f"{tmp_path}/silver"
+        )
+        try:
+            wait_until(lambda: len(spark.streams.active) == 2)
+            start_ingest(feed.stream, bronze, str(checkpoint), settings=live)
+            for closed, clocks in enumerate([("10:00", "11:00"), ("12:00",)], start=1):
+                feed.deliver([{"event": "message", "data": as_json(event(c))} for c in clocks])
+                wait_until(lambda n=closed: len(counts_by_end(spark, streams, "by_project")) == n)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        job.result()
+
+
 def test_one_failing_stream_stops_the_others(spark, tmp_path, inbox, edits):
     forever = StreamSettings(trigger_seconds=0)
     outputs = {tmp_path / "healthy": "title", tmp_path / "failing": F.col("title").cast("int")}
