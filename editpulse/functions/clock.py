@@ -41,7 +41,7 @@ def parse_event_time(text: Column | str) -> Column:
 
 
 def floor_div(number: Column | str, divisor: int) -> Column:
-    """Exact whole-number division that rounds down, also below zero."""
+    """Exact whole-number division towards minus infinity."""
     number = column(number)
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
 

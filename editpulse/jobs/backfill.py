@@ -3,25 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from editpulse.functions.clock import utc_date
+from editpulse.lineage import materialize
 from editpulse.operators.activity import project_activity
 from editpulse.operators.crosslang import cross_language_pages
-from editpulse.operators.enrich import enrich
-from editpulse.operators.pages import page_activity
-from editpulse.operators.spikes import project_minute_scores, spike_alerts
+from editpulse.operators.enrich import enrich, having
+from editpulse.operators.pages import page_activity, page_minutes
+from editpulse.operators.spikes import score_minutes, spike_alerts
+from editpulse.operators.windows import per_minute
 from editpulse.session import run_concurrently
 from editpulse.settings import DASHBOARD_TABLES, DEFAULT_RULES, Rules
 from editpulse.sources.gold import GoldTable
 from editpulse.sources.published import PublishedTable
 
-_ANALYTICS = {
-    "by_project": lambda edits, rules: project_activity(edits),
-    "top_pages": page_activity,
-    "spikes": lambda edits, rules: spike_alerts(project_minute_scores(edits, rules)),
-    "crosslang": cross_language_pages,
-}
-
 
 def backfill_silver(events: DataFrame, path: str) -> PublishedTable:
     """Store every event with its derived columns, in a folder per event date.
@@ -33,22 +29,46 @@ def backfill_silver(events: DataFrame, path: str) -> PublishedTable:
     return table
 
 
-def backfill_table(
-    edits: DataFrame, gold_dir: str, name: str, rules: Rules = DEFAULT_RULES
-) -> GoldTable:
-    """Rebuild one gold table. Unlike a stream, this counts late rows and open windows too."""
-    table = GoldTable(edits.sparkSession, gold_dir, name)
-    table.replace(_ANALYTICS[name](edits, rules), grouped_by_date=name == "top_pages")
-    return table
-
-
 def backfill_gold(
     edits: DataFrame,
     gold_dir: str,
     tables: Sequence[str] = DASHBOARD_TABLES,
     rules: Rules = DEFAULT_RULES,
 ) -> list[GoldTable]:
-    """Rebuild several gold tables side by side."""
-    return run_concurrently(
-        edits.sparkSession, lambda name: backfill_table(edits, gold_dir, name, rules), tables
-    )
+    """Rebuild gold tables. Unlike a stream, this counts late rows and open windows too.
+
+    The events are read and counted once, and the tables are made side by side from those counts.
+    """
+    spark = edits.sparkSession
+    counts = per_minute(edits, ["project"]) if list(tables) == ["spikes"] else page_minutes(edits)
+    if len(tables) > 1:
+        counts = materialize(counts)
+
+    def rebuild(name: str) -> GoldTable:
+        table = GoldTable(spark, gold_dir, name)
+        table.replace(_gold_rows(name, counts, rules), grouped_by_date=name == "top_pages")
+        return table
+
+    return run_concurrently(spark, rebuild, tables)
+
+
+def backfill_table(
+    edits: DataFrame, gold_dir: str, name: str, rules: Rules = DEFAULT_RULES
+) -> GoldTable:
+    """Rebuild one gold table."""
+    return backfill_gold(edits, gold_dir, [name], rules)[0]
+
+
+def _gold_rows(name: str, counts: DataFrame, rules: Rules) -> DataFrame:
+    match name:
+        case "by_project":
+            return project_activity(counts)
+        case "top_pages":
+            return page_activity(counts, rules)
+        case "crosslang":
+            return cross_language_pages(counts, rules)
+        case "spikes":
+            projects = having(counts, "project").groupBy("project", "minute")
+            totals = projects.agg(F.sum("edits").alias("edits"))
+            return spike_alerts(score_minutes(totals, ["project"], rules))
+    raise ValueError(f"the table {name} cannot be backfilled")

@@ -13,6 +13,7 @@ from editpulse.functions.clock import (
 from editpulse.jobs.compaction import compact_gold
 from editpulse.lineage import materialize
 from editpulse.operators.activity import project_activity
+from editpulse.operators.pages import page_minutes
 from editpulse.settings import DELAY_MINUTES
 from editpulse.sources.gold import WINDOW_DATE, GoldTable, with_window_date
 from editpulse.sources.published import in_large_files, partition_values
@@ -35,7 +36,8 @@ def merge_late_edits(table: GoldTable, late: DataFrame, history: DataFrame) -> D
     dated = touched.select(utc_date(minute_start("key.minute")).alias(WINDOW_DATE))
     dates = partition_values(dated, WINDOW_DATE)
     if dates:
-        recounted = with_window_date(project_activity(history.where(utc_date("ts").isin(dates))))
+        counts = page_minutes(history.where(utc_date("ts").isin(dates)))
+        recounted = with_window_date(project_activity(counts))
         fresh = _keyed(recounted).join(touched, "key", "semi")
         untouched = _keyed(table.archived(dates)).join(touched, "key", "anti")
         merged = untouched.unionByName(fresh).drop("key")

@@ -6,7 +6,7 @@ a row to its predecessor only, so candidates grow linearly with the edits.
 
 No dictionary is needed. Candidates whose titles happen to be equal are known to share a subject,
 and a classifier learns their timing and audiences without seeing the titles. It then scores the
-rest. Unrelated stories also break together, so the results are suggestions for review.
+rest. Unrelated stories also break together, so the results are only suggestions.
 """
 
 from pyspark.ml.classification import LogisticRegressionModel

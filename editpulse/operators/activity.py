@@ -1,6 +1,6 @@
 """How active each project is: per minute, over longer periods, and compared with its past."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import (
@@ -25,26 +25,17 @@ from editpulse.operators.windows import (
 from editpulse.settings import DEFAULT_RULES, Rules
 
 
-def bots_share() -> Column:
-    """The share of a group's rows that are flagged as automated."""
-    return F.count_if("bot") / F.count("*")
+def project_activity(counts: DataFrame) -> DataFrame:
+    """The rows of the gold table ``by_project``, with exact distinct pages, from ``page_minutes``.
 
-
-def project_activity(edits: DataFrame, **aggregates: Column) -> DataFrame:
-    """The rows of the gold table ``by_project``, with exact distinct pages.
-
-    The distinct count is first grouped by title as well, which spreads a busy project's minute.
+    Those have one row per page already, so counting them needs no set of titles.
     """
-    counts = per_minute(
-        edits,
-        ["project"],
-        unique_pages=F.count_distinct("page_title"),
-        bots_share=bots_share(),
-        **aggregates,
-    )
-    return counts.select(
-        window_of("minute", 1), "project", "edits", "unique_pages", "bots_share", *aggregates
+    minutes = counts.groupBy("minute", "project").agg(
+        F.sum("edits").alias("edits"),
+        F.count("page_title").alias("unique_pages"),
+        (F.sum("bot_edits") / F.sum("edits")).alias("bots_share"),
     )
+    return minutes.select(window_of("minute", 1), "project", "edits", "unique_pages", "bots_share")
 
 
 def project_baseline(edits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

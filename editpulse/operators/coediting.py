@@ -1,13 +1,13 @@
 """The network of people who edit the same titles, where coordinated accounts stand out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import SECONDS_PER_MINUTE, epoch_period, seconds_between
 from editpulse.lineage import materialize
 from editpulse.operators.enrich import having, is_human
 from editpulse.operators.graphs import bipartite_core, connected_components
-from editpulse.operators.skew import with_group_totals
+from editpulse.operators.skew import salt, with_group_totals
 from editpulse.settings import WINDOW_MINUTES
 
 
@@ -39,24 +39,35 @@ def coediting_core(events: DataFrame, min_degree: int = 3) -> DataFrame:
 def _spanning_links(edits: DataFrame, within_minutes: int) -> DataFrame:
     """Links that connect the same people as all linked pairs would, but only linearly many.
 
-    Everyone who edits a title within one slot of the allowed length is linked, so each is tied to
-    that slot's least editor. Neighbouring slots are tied if their nearest edits are close enough.
+    Everyone who edits a title within one slot of the allowed length is linked. So each is tied to
+    the least editor of their salted slice of the slot, and only these heads meet. They are tied to
+    the slot's least editor, and to the next slot's if that opens soon enough after their slice.
     """
     reach = within_minutes * SECONDS_PER_MINUTE
-    slot = ["page_title", "slot"]
     visits = edits.groupBy("page_title", epoch_period("ts", reach).alias("slot"), "user").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        F.min("ts").alias("opens"), F.max("ts").alias("closes")
     )
-    visits = materialize(visits)
-    anchored = with_group_totals(visits, slot, "user", anchor=(F.min, "user"))
-    within = anchored.select(F.col("user").alias("a"), F.col("anchor").alias("b"))
-
-    slots = visits.groupBy(*slot).agg(
-        F.min("user").alias("a"), F.min("first_ts").alias("opens"), F.max("last_ts").alias("closes")
+    in_slice = Window.partitionBy("page_title", "slot", salt("user"))
+    sliced = visits.withColumns(
+        {
+            "head": F.min("user").over(in_slice),
+            "opens": F.min("opens").over(in_slice),
+            "closes": F.max("closes").over(in_slice),
+        }
     )
-    previous = slots.select(
-        "page_title", (F.col("slot") + 1).alias("slot"), F.col("a").alias("b"), "closes"
+    sliced = materialize(sliced)
+
+    is_host = F.col("slot") == F.col("meeting")
+    in_meeting = Window.partitionBy("page_title", "meeting")
+    heads = (
+        sliced.where(F.col("user") == F.col("head"))
+        .withColumn("meeting", F.explode(F.array("slot", F.col("slot") + 1)))
+        .withColumns(
+            {
+                "host": F.min(F.when(is_host, F.col("user"))).over(in_meeting),
+                "opens": F.min(F.when(is_host, F.col("opens"))).over(in_meeting),
+            }
+        )
+        .where(seconds_between("closes", "opens") <= reach)
     )
-    adjacent = slots.drop("closes").join(previous, slot)
-    between = adjacent.where(seconds_between("closes", "opens") <= reach).select("a", "b")
-    return within.union(between)
+    return sliced.select("user", "head").union(heads.select("user", "host")).toDF("a", "b")

@@ -12,12 +12,12 @@ from editpulse.operators.windows import per_minute, shared_windows
 from editpulse.settings import DEFAULT_RULES, Rules
 
 
-def cross_language_pages(edits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of the gold table ``crosslang``.
+def cross_language_pages(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the gold table ``crosslang``, from ``page_minutes``.
 
     Titles must be exactly equal. Edits without a project add to ``total_edits`` only.
     """
-    return _cross_project_windows(per_minute(edits, PAGE), rules).select(
+    return _cross_project_windows(counts, rules).select(
         window_of("start_minute", rules.window_minutes),
         "page_title",
         F.col("members").alias("projects"),

@@ -1,8 +1,8 @@
 """Iterative graph algorithms on edge tables.
 
-Spark partitions the edges and joins the rounds together. Within a round each task takes its own
-bounded chunk of edges as far as it can, which saves most of the rounds that long chains cost.
-Every round ends in a reliable checkpoint.
+Spark partitions the edges and joins the steps together. Within a step each task takes its own
+bounded chunk of edges as far as it can, which saves most of the steps that long chains cost.
+Every step ends in a reliable checkpoint.
 """
 
 from collections.abc import Iterator
@@ -26,9 +26,9 @@ CHUNK_EDGES = 250_000
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` the ``label`` of its component.
 
-    Each round contracts the graph. Tasks find the components of their chunks, every node follows
+    Each step contracts the graph. Tasks find the components of their chunks, every node follows
     the leader with the best freshly drawn priority among its chunks, and only edges between
-    different leaders remain. Random priorities keep the rounds logarithmic even on a long path.
+    different leaders remain. Random priorities keep the steps logarithmic even on a long path.
     """
     node_type = edges.schema["a"].dataType
     proposals = struct_of(node=node_type, label=node_type, priority=LONG)
@@ -58,7 +58,7 @@ def bipartite_core(edges: DataFrame, min_degree: int, chunk_edges: int = CHUNK_E
 
     Returns them with ``a_degree`` and ``b_degree``. Tasks peel their chunks starting from the
     whole graph's degrees. These can only overstate what is left, so no edge goes wrongly, and the
-    next round catches the removals that cascade between chunks.
+    next step catches the removals that cascade between chunks.
     """
     weak = F.least("a_degree", "b_degree") < min_degree
     peel = partial(_peel, min_degree=min_degree, size=chunk_edges)
@@ -72,11 +72,11 @@ def bipartite_core(edges: DataFrame, min_degree: int, chunk_edges: int = CHUNK_E
         edges = counted.coalesce(n_edges // chunk_edges + 1).mapInPandas(peel, edges.schema)
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """The weighted ``rank`` of each ``node`` over the edges ``(source, target, weight)``.
 
     Nodes without outgoing edges spread their rank evenly. Taken literally that needs a global sum,
-    and so a job, after every round. But what a round hands out evenly is one number, and rank is
+    and so a job, after every step. But what a step hands out evenly is one number, and rank is
     linear in it. So one chain of joins records how a unit on every node flows along the edges, and
     the ranks are a weighted sum of those flows whose weights follow from the flows' totals.
     """
@@ -89,12 +89,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int, damping: float) -
     inflow = F.coalesce(F.sum(F.col("share") * F.element_at("flows", -1)), F.lit(0.0))
     extended = F.array_append(history, inflow).alias("flows")
     walks = links.where(F.col("share").isNull()).select("node", F.array(F.lit(1.0)).alias("flows"))
-    for _ in range(rounds):
+    for _ in range(steps):
         walks = walks.join(links, "node").groupBy(F.col("target").alias("node")).agg(extended)
     with configured(walks.sparkSession, SHARE_GENERATED_CODE):
         walks = materialize(walks)
 
-    flows = [F.col("flows")[step] for step in range(rounds + 1)]
+    flows = [F.col("flows")[step] for step in range(steps + 1)]
     n_nodes, *totals = walks.agg(*(F.sum(flow) for flow in flows)).first()
     if n_nodes is None:
         return walks.select("node", F.lit(0.0).alias("rank"))

@@ -21,10 +21,15 @@ from editpulse.settings import DEFAULT_RULES, PANEL_ROWS, Rules
 LOOKBACK_MINUTES = (10, 60, 360, 1440)
 
 
-def page_activity(edits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of the gold table ``top_pages``, grouped by date: each page's edits per window."""
+def page_minutes(edits: DataFrame) -> DataFrame:
+    """``edits`` and ``bot_edits`` per page and minute, from which every gold table can be made."""
+    return per_minute(edits, PAGE, bot_edits=F.count_if("bot"))
+
+
+def page_activity(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the gold table ``top_pages``, grouped by date, from ``page_minutes``."""
     length = rules.window_minutes
-    windows = sliding_edits(per_minute(edits, PAGE), PAGE, length, grouped_by_date=True)
+    windows = sliding_edits(counts, PAGE, length, grouped_by_date=True)
     return windows.select(window_of("start_minute", length), *PAGE, "edits")
 
 

@@ -96,7 +96,7 @@ def activity_correlation(edits: DataFrame, tile_projects: int = TILE_PROJECTS) -
     return pairs.select(*PAIR, "shared_minutes", correlation.alias("correlation"))
 
 
-def lead_rank(edits: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def lead_rank(edits: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank projects by PageRank over who follows whom onto a title within a UTC day."""
     arrivals = (
         having(edits, *PAGE)
@@ -112,7 +112,7 @@ def lead_rank(edits: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
     nodes = follows.select(F.col("source").alias("node")).distinct()
     edges = follows.where(F.col("source") != F.col("target"))
     followers = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("followers"))
-    ranks = page_rank(nodes, edges, rounds, damping)
+    ranks = page_rank(nodes, edges, steps, damping)
     return ranks.join(followers, "node", "left").select(
         F.col("node").alias("project"),
         F.coalesce("followers", F.lit(0)).alias("followers"),

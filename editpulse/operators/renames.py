@@ -39,8 +39,8 @@ def page_moves(feed: DataFrame) -> DataFrame:
 def rename_chains(moves: DataFrame) -> DataFrame:
     """Add each move's ``final_title`` and the ``hops`` to it, the move itself included.
 
-    Every round a move takes over what the move ahead of it knows, which doubles its reach. So a
-    chain of n moves takes log2(n) rounds, and finished moves are not rewritten.
+    Every step a move takes over what the move ahead of it knows, which doubles its reach. So a
+    chain of n moves takes log2(n) steps, and finished moves are not rewritten.
     """
     finished = []
     chains = _with_successor(materialize(moves)).withColumns(

@@ -15,7 +15,7 @@ from editpulse.settings import DEFAULT_RULES, Rules
 
 
 def score_minutes(counts: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
-    """Judge each row of per-minute ``counts`` against the window that ends with it."""
+    """Score each row of per-minute ``counts`` against the window that ends with it."""
     summed = with_trailing_sums(counts, keys, edits_10m=("edits", rules.window_minutes))
     return summed.withColumnRenamed("edits", "edits_1m").withColumns(
         {

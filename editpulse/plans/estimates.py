@@ -20,7 +20,7 @@ def approx_active_editors_sliding(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each project's typical and worst delivery lag, to judge the late-data delay."""
+    """Estimate each project's typical and worst delivery lag, to check the late-data delay."""
     return sketches.arrival_lag_quantiles(read_edits(spark, data_dir))
 
 

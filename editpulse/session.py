@@ -68,6 +68,8 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit a few independent Spark actions at once, so that one's tail overlaps the others."""
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    if len(items) < 2:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.clock import epoch_minute, window_of
 from editpulse.functions.spike_rule import is_spike, spike_ratio, spike_score
-from editpulse.operators.activity import bots_share
 from editpulse.operators.enrich import PAGE
 from editpulse.operators.sites import with_site
 from editpulse.settings import Rules
@@ -22,7 +21,7 @@ def project_activity(edits: DataFrame) -> DataFrame:
     return edits.groupBy(F.window("ts", "1 minute"), "project").agg(
         F.count("*").alias("edits"),
         F.approx_count_distinct("page_title").alias("unique_pages"),
-        bots_share().alias("bots_share"),
+        _bots_share(),
     )
 
 
@@ -69,10 +68,14 @@ def language_activity(edits: DataFrame, directory: DataFrame) -> DataFrame:
     located = with_site(edits, directory)
     return located.groupBy(F.window("ts", "1 minute"), "lang", "family").agg(
         F.count("*").alias("edits"),
-        bots_share().alias("bots_share"),
+        _bots_share(),
         F.count_if(F.col("server_name").isNull()).alias("fallback_edits"),
     )
 
 
+def _bots_share() -> Column:
+    return (F.count_if("bot") / F.count("*")).alias("bots_share")
+
+
 def _sliding(rules: Rules) -> Column:
     return F.window("ts", f"{rules.window_minutes} minutes", "1 minute")

@@ -34,7 +34,8 @@ def start_late_row_quarantine(
 ) -> StreamingQuery:
     """Append the rows whose minute ended by the cutoff: the newest earlier ``ts`` less the delay.
 
-    The newest ``ts`` is published together with the rows, so the cutoff survives any restart.
+    The newest ``ts`` is published together with the rows, so the cutoff survives any restart. It
+    equals the gold streams' watermark as far as both read the same deliveries per micro-batch.
     """
     apply = partial(_quarantine, rules=rules, delay_minutes=settings.delay_minutes)
     return start_applying(edits, table, apply, checkpoint, settings)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from editpulse.operators.enrich import timed_edits
+from editpulse.operators.pages import page_minutes
 from editpulse.schemas import CAPTURE
 
 DAY = "2024-01-01"
@@ -58,6 +59,11 @@ def edits_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return timed_edits(events_frame(spark, rows))
 
 
+def counts_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Edits per page and minute."""
+    return page_minutes(edits_frame(spark, rows))
+
+
 def write_capture(folder: Path, base: str | None = None, **tables: list[dict]) -> str:
     """Write a capture with the given rows, after those of the capture ``base`` if there is one."""
     for name in CAPTURE:

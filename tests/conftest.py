@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests.captures import write_awkward_capture
 
+# Test queries are too short for the optimising compiler to pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
@@ -32,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def recorded() -> str:
-    """A capture with enough ordinary traffic to judge models and estimates on."""
+    """A capture with enough ordinary traffic to measure models and estimates on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -10,7 +10,7 @@ from editpulse.operators.spikes import project_minute_scores, spike_alerts
 from editpulse.settings import Rules
 from editpulse.sources.gold import flattened
 from editpulse.sources.published import publish
-from tests.captures import at, edits_frame, event
+from tests.captures import at, counts_frame, edits_frame, event
 from tests.comparison import bag, tuples
 
 EVENTS = [
@@ -25,12 +25,12 @@ EVENTS = [
 
 
 @pytest.fixture(scope="module")
-def edits(spark):
-    return edits_frame(spark, EVENTS)
+def counts(spark):
+    return counts_frame(spark, EVENTS)
 
 
-def test_project_activity_counts_copies_null_flags_and_null_projects(edits):
-    assert bag(flattened(project_activity(edits)).drop("window_end")) == bag(
+def test_project_activity_counts_copies_null_flags_and_null_projects(counts):
+    assert bag(flattened(project_activity(counts)).drop("window_end")) == bag(
         [
             *((at(f"12:0{minute}"), "en.example", 1, 1, 0.0) for minute in range(9)),
             (at("12:09"), "en.example", 6, 2, 1 / 3),
@@ -41,27 +41,28 @@ def test_project_activity_counts_copies_null_flags_and_null_projects(edits):
     )
 
 
-def test_each_edit_lies_in_ten_sliding_windows(edits):
-    counts = [count for (count,) in tuples(page_activity(edits).select("edits"))]
-    assert (len(counts), sum(counts)) == (59, 10 * len(EVENTS))
+def test_each_edit_lies_in_ten_sliding_windows(counts):
+    edits = [count for (count,) in tuples(page_activity(counts).select("edits"))]
+    assert (len(edits), sum(edits)) == (59, 10 * len(EVENTS))
 
 
-def test_spike_bounds_are_inclusive_and_the_baseline_includes_the_burst(edits):
-    assert sorted(tuples(flattened(spike_alerts(project_minute_scores(edits))))) == [
+def test_spike_bounds_are_inclusive_and_the_baseline_includes_the_burst(spark):
+    scores = project_minute_scores(edits_frame(spark, EVENTS))
+    assert sorted(tuples(flattened(spike_alerts(scores)))) == [
         (at("12:04"), at("12:05"), "en.example", 1, 5, 2.0, 0.5),
         (at("12:09"), at("12:10"), "en.example", 6, 15, 4.0, pytest.approx(3.674235)),
     ]
 
 
-def test_edits_without_a_project_add_to_the_total_of_a_cross_language_page(edits):
-    rows = sorted(tuples(flattened(cross_language_pages(edits))))
+def test_edits_without_a_project_add_to_the_total_of_a_cross_language_page(counts):
+    rows = sorted(tuples(flattened(cross_language_pages(counts))))
     assert (rows[0][0], rows[-1][0]) == (at("11:56"), at("12:05"))
     assert {row[2:4] for row in rows} == {("Alpha", "de.example,en.example")}
     assert [row[4] for row in rows] == [7, 8, 9, 10, 18, 17, 16, 15, 14, 13]
 
 
-def test_a_panel_comes_in_order_and_runs_on_into_older_windows(edits):
-    panel = panels.latest_rows(page_activity(edits), panels.TABLE_PANELS["top_pages"], 6)
+def test_a_panel_comes_in_order_and_runs_on_into_older_windows(counts):
+    panel = panels.latest_rows(page_activity(counts), panels.TABLE_PANELS["top_pages"], 6)
     assert tuples(panel) == [
         (1, at("12:09"), None, "Alpha", 5),
         (2, at("12:09"), "frwiki", "alpha", 4),
@@ -72,8 +73,8 @@ def test_a_panel_comes_in_order_and_runs_on_into_older_windows(edits):
     ]
 
 
-def test_the_timeline_keeps_projects_that_are_idle_in_its_minutes(edits):
-    matrix = panels.timeline_matrix(panels.timeline_cells(project_activity(edits), minutes=2))
+def test_the_timeline_keeps_projects_that_are_idle_in_its_minutes(counts):
+    matrix = panels.timeline_matrix(panels.timeline_cells(project_activity(counts), minutes=2))
     assert matrix.columns == ["window_start", "de.example", "en.example", "frwiki"]
     assert tuples(matrix) == [(at("12:08"), 0, 1, 0), (at("12:09"), 0, 6, 4)]
 
@@ -81,7 +82,7 @@ def test_the_timeline_keeps_projects_that_are_idle_in_its_minutes(edits):
 def test_the_timeline_matrix_can_be_stored_whatever_projects_are_called(spark, tmp_path):
     names = ["", "A.b", "a.b", "tick`mark", "window_start", "東京"]
     events = [event("12:00", name) for count, name in enumerate(names, 1) for _ in range(count)]
-    cells = panels.timeline_cells(project_activity(edits_frame(spark, events)))
+    cells = panels.timeline_cells(project_activity(counts_frame(spark, events)))
     stored = publish(panels.timeline_matrix(cells), str(tmp_path))
     assert stored.columns[1:] == ["", "A.b", "a.b (2)", "tick`mark", "window_start (2)", "東京"]
     assert tuples(stored) == [(at("12:00"), 1, 2, 3, 4, 5, 6)]

@@ -100,7 +100,7 @@ def test_page_rank_matches_power_iteration_with_dangling_nodes(spark):
     ranks = page_rank(
         spark.range(4).toDF("node"),
         spark.createDataFrame(edges, "source long, target long, weight long"),
-        rounds=3,
+        steps=3,
         damping=0.7,
     )
     assert [rank for _, rank in sorted(tuples(ranks))] == pytest.approx(expected)

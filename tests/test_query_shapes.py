@@ -33,7 +33,7 @@ def test_admission_parses_a_payload_once(spark, recorded):
 
 
 def test_sliding_windows_are_generated_after_the_last_shuffle(edits):
-    plan = physical_plan(pages.page_activity(edits))
+    plan = physical_plan(pages.page_activity(pages.page_minutes(edits)))
     steps = re.findall(r"^\(\d+\) (Exchange|Generate)", plan, re.MULTILINE)
     assert steps.count("Exchange") == 2
     assert steps[-1] == "Generate"

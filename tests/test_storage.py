@@ -28,7 +28,7 @@ from editpulse.sources import published
 from editpulse.sources.gold import GoldTable, flattened, salvage
 from editpulse.sources.published import Batch, PublishedTable
 from editpulse.sources.workspace import scratch_path
-from tests.captures import as_json, at, edits_frame, event, events_frame
+from tests.captures import as_json, at, counts_frame, edits_frame, event, events_frame
 from tests.comparison import bag, physical_plan, tuples
 
 NEXT_DAY = "2024-01-02"
@@ -114,7 +114,7 @@ def test_backfills_replace_their_rows(spark, tmp_path):
 
 
 def test_salvage_unites_what_is_readable_at_any_depth(spark, tmp_path):
-    activity = project_activity(edits_frame(spark, [event("12:00", bot=True)]))
+    activity = project_activity(counts_frame(spark, [event("12:00", bot=True)]))
     folder, schema = tmp_path / "gold", GOLD["by_project"]
     assert salvage(spark, str(folder), schema).count() == 0
     (folder / "_spark_metadata").mkdir(parents=True)
@@ -143,9 +143,9 @@ def test_the_dashboard_reads_missing_and_empty_folders_as_empty_tables(spark, tm
 
 
 def test_panels_make_do_with_the_columns_that_exist(spark, tmp_path):
-    edits = edits_frame(spark, [event("12:00")])
-    page_activity(edits).drop("edits").write.parquet(f"{tmp_path}/top_pages")
-    project_activity(edits).drop("edits").write.parquet(f"{tmp_path}/by_project")
+    counts = counts_frame(spark, [event("12:00")])
+    page_activity(counts).drop("edits").write.parquet(f"{tmp_path}/top_pages")
+    project_activity(counts).drop("edits").write.parquet(f"{tmp_path}/by_project")
     numbers(spark, 1).write.parquet(f"{tmp_path}/spikes")
     pages = table_panel(GoldTable(spark, str(tmp_path), "top_pages"), rows=1)
     assert tuples(pages) == [(1, at("12:00"), "en", "Alpha")]
@@ -166,7 +166,7 @@ def fragmented(spark, tmp_path):
     """Three pages' windows on either side of midnight, in many small files."""
     table = GoldTable(spark, str(tmp_path), "top_pages")
     events = [event("00:04", title=title, day=NEXT_DAY) for title in ("b", "b", None, "a")]
-    page_activity(edits_frame(spark, events)).repartition(6).write.parquet(table.path)
+    page_activity(counts_frame(spark, events)).repartition(6).write.parquet(table.path)
     return table
 
 
@@ -206,9 +206,10 @@ def test_a_repeated_repair_equals_a_rebuild_and_spares_other_dates(spark, tmp_pa
     late = [event("12:00", None), event("12:00", None, "Beta", bot=True), event("12:00", "de")]
     table = backfill_table(edits_frame(spark, punctual), str(tmp_path), "by_project")
     spared, history = table.archived([NEXT_DAY]).inputFiles(), edits_frame(spark, punctual + late)
+    rebuilt = project_activity(counts_frame(spark, punctual + late))
     for _ in range(2):
         repaired = merge_late_edits(table, edits_frame(spark, late), history)
-        assert bag(flattened(table.read())) == bag(flattened(project_activity(history)))
+        assert bag(flattened(table.read())) == bag(flattened(rebuilt))
     actions = {None: "updated", "en": "kept", "de": "inserted"}
     assert dict(tuples(repaired.select("project", "merge_action"))) == actions
     assert table.archived([NEXT_DAY]).inputFiles() == spared
