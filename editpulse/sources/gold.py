@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editpulse.functions.clock import epoch_hour, utc_date
+from editpulse.functions.clock import SECONDS_PER_MINUTE, epoch_hour, utc_date
 from editpulse.schemas import DATE, GOLD, WINDOW, struct_of
+from editpulse.settings import DELAY_MINUTES
 from editpulse.sources.folders import Folder
-from editpulse.sources.published import PublishedTable, empty_table, in_large_files
+from editpulse.sources.published import PublishedTable, Version, empty_table, in_large_files
 
 WINDOW_DATE = "window_date"
 ARCHIVED_THROUGH = "archived_through"
@@ -50,38 +51,38 @@ class GoldTable:
 
     def read(self) -> DataFrame:
         """All committed rows. A missing or empty folder reads as an empty table."""
-        if self.archive.current().number == 0:
-            return self.streamed()
-        if self._handover() is None:
-            return self.archived()
-        return self.archived().unionByName(self.streamed(), allowMissingColumns=True)
+        version = self.archive.current()
+        if version.number == 0:
+            return self.streamed(version)
+        if _handover(version) is None:
+            return self.archived(version=version)
+        streamed = self.streamed(version)
+        return self.archived(version=version).unionByName(streamed, allowMissingColumns=True)
 
     def read_stream(self) -> DataFrame:
         """The windows that a stream appends to the table, as a stream in the order they closed."""
         Folder(self.spark, self.path).create()
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
-    def archived(self, dates: Iterable[date] | None = None) -> DataFrame:
+    def archived(
+        self, dates: Iterable[date] | None = None, version: Version | None = None
+    ) -> DataFrame:
         """The rows that batch jobs have published, but for windows that are the stream's."""
-        rows, handover = self.archive.read(dates), self._handover()
+        version = version or self.archive.current()
+        rows, handover = self.archive.read(dates, version), _handover(version)
         return rows if handover is None else rows.where(F.col("window.start") <= handover)
 
-    def streamed(self) -> DataFrame:
+    def streamed(self, version: Version | None = None) -> DataFrame:
         """The rows that have been appended to the folder and the archive has not taken over.
 
         A stream's files are taken from its commit log. Without one, all files count, with the
         columns that they have.
         """
-        schema = GOLD[self.name] if self.has_stream() else None
-        try:
-            rows = self.spark.read.load(self.path, "parquet", schema)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return empty_table(self.spark, self.schema)
-        handover = self._handover()
+        version = version or self.archive.current()
+        handover = _handover(version)
         if handover is None:
-            return rows
+            return self._appended() if version.number == 0 else empty_table(self.spark, self.schema)
+        rows = self._appended()
         if WINDOW_DATE not in rows.columns:
             rows = with_window_date(rows)
         newer_dates = F.col(WINDOW_DATE) >= utc_date(handover)
@@ -101,19 +102,16 @@ class GoldTable:
         return rows
 
     def replace(self, rows: DataFrame, grouped_by_date: bool = False) -> None:
-        """Put ``rows`` in place of all that the table holds now, streamed windows included.
+        """Put ``rows`` in place of what the table holds. A stream keeps its newest windows.
 
-        They are shuffled by hour first, unless each task's rows span few dates as it is.
+        The rows are shuffled by hour first, unless each task's rows span few dates as it is.
         """
-        notes = {}
-        if self.has_stream():
-            newest = self.streamed().agg(F.max(F.unix_seconds("window.start"))).first()[0]
-            if newest is None and self._handover() is None:
-                raise ValueError(f"the stream into {self.path} has not closed a window yet")
-            notes = {} if newest is None else {ARCHIVED_THROUGH: newest}
         if not grouped_by_date:
             rows = in_large_files(rows, epoch_hour("window.start"))
-        self.archive.replace(with_window_date(rows), notes=notes)
+        if self.has_stream():
+            self.archive.replace(with_window_date(rows), check=self._choose_handover)
+        else:
+            self.archive.replace(with_window_date(rows), notes={ARCHIVED_THROUGH: None})
 
     def has_stream(self) -> bool:
         """Whether a stream has ever been started on this table."""
@@ -121,11 +119,29 @@ class GoldTable:
 
     def accepts_stream(self) -> bool:
         """False if batch jobs alone built the table: no stream could tell where to take over."""
-        return self.archive.current().number == 0 or self._handover() is not None
+        version = self.archive.current()
+        return version.number == 0 or _handover(version) is not None
 
-    def _handover(self) -> Column | None:
-        seconds = self.archive.current().notes.get(ARCHIVED_THROUGH)
-        return None if seconds is None else F.timestamp_seconds(F.lit(seconds))
+    def _appended(self) -> DataFrame:
+        schema = GOLD[self.name] if self.has_stream() else None
+        try:
+            return self.spark.read.load(self.path, "parquet", schema)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return empty_table(self.spark, self.schema)
+
+    def _choose_handover(self, rebuilt: DataFrame) -> dict[str, int]:
+        """Take over only the windows that have closed both for the stream and in ``rebuilt``.
+
+        The stream goes on while a rebuild runs, and knows more about the windows at its end.
+        """
+        start, end = F.unix_seconds("window.start"), F.unix_seconds("window.end")
+        settled = start - (end - start) - DELAY_MINUTES * SECONDS_PER_MINUTE
+        limits = [*rebuilt.agg(F.max(settled)).first(), *self._appended().agg(F.max(start)).first()]
+        if None in limits:
+            raise ValueError(f"the new rows or the stream into {self.path} have no closed window")
+        return {ARCHIVED_THROUGH: min(limits)}
 
     def _dates(self) -> list[str]:
         prefix = f"{WINDOW_DATE}="
@@ -149,3 +165,9 @@ def salvage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         ignoreMissingFiles=True,
     )
     return reader.parquet(f"{path}/[^._]*")
+
+
+def _handover(archive: Version) -> Column | None:
+    """The start of the newest window that the archive has taken over from a stream."""
+    seconds = archive.notes.get(ARCHIVED_THROUGH)
+    return None if seconds is None else F.timestamp_seconds(F.lit(seconds))

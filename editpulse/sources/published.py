@@ -109,9 +109,9 @@ class PublishedTable:
         """The values of the partition column that have rows, as text."""
         return sorted({_partition_of(folder) for folder in self.current().folders})
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows of the newest version, or of the named partitions of it."""
-        version = self.current()
+    def read(self, partitions: Iterable | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the newest, or of the named partitions of it."""
+        version = version or self.current()
         if version.schema is None:
             if self._schema is None:
                 raise FileNotFoundError(f"no table has been published at {self.path}")
@@ -128,20 +128,20 @@ class PublishedTable:
         partitions: Iterable | None = None,
         batch: Batch | None = None,
         notes: dict[str, Any] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Callable[[DataFrame], dict[str, Any] | None] | None = None,
     ) -> None:
         """Put ``rows`` in place of the whole table, or of the named partitions.
 
         Args:
             batch: Recorded with the change, for ``holds``.
             notes: Small JSON values to store with the change. They stay until set again.
-            check: Gets the written rows read back. If it raises, nothing is published.
+            check: Gets the written rows read back. It may raise to prevent the change, or return
+                further notes.
         """
         before = self.current()
         target = OwnFolder(self.spark, self._data.path, f"_write=v{before.number + 1}")
         written = self._write(rows, target)
-        if check is not None:
-            check(self._scan(written, rows.schema))
+        findings = check(self._scan(written, rows.schema)) if check else None
         replaced = set(self.partitions() if partitions is None else map(str, partitions))
         kept = [folder for folder in before.folders if _partition_of(folder) not in replaced]
         after = Version(
@@ -149,7 +149,7 @@ class PublishedTable:
             schema=rows.schema.jsonValue(),
             folders=kept + written,
             batches=before.batches | ({batch.source: batch.number} if batch else {}),
-            notes=before.notes | (notes or {}),
+            notes=before.notes | (notes or {}) | (findings or {}),
         )
         self._commit(before, after, target)
 

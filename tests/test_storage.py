@@ -179,6 +179,14 @@ def test_compaction_leaves_a_file_per_date_and_then_has_nothing_to_do(fragmented
     assert tuples(date_summary(fragmented).drop("window_date")) == [(15, 5, 20, 2)] * 2
 
 
+def test_a_backfill_supersedes_small_files_for_good(spark, tmp_path, fragmented):
+    compact_gold(fragmented)
+    newer = edits_frame(spark, [event("12:00", title="Only", day=NEXT_DAY)])
+    backfill_table(newer, str(tmp_path), "top_pages")
+    compact_gold(fragmented)
+    assert tuples(fragmented.read().select("page_title")) == [("Only",)] * 10
+
+
 def test_a_compaction_that_changes_rows_is_not_published(fragmented, monkeypatch):
     before, write = bag(fragmented.read()), PublishedTable._write
 

@@ -150,6 +150,14 @@ def test_maintenance_beside_a_stream_shows_each_window_once(spark, inbox, edits,
     assert counts_by_end(spark, streams, "by_project") == [("10:01", 2), ("11:01", 1), ("12:01", 2)]
 
 
+def test_a_backfill_leaves_the_stream_the_windows_it_saw_only_in_part(spark, inbox, edits, streams):
+    inbox.deliver([event(clock) for clock in ("10:00", "11:00:10", "11:00:50", "11:30", "13:00")])
+    streams.run(edits, ["by_project"])
+    stale_history = [event(clock) for clock in ("10:00", "10:00", "11:00:10")]
+    backfill_table(edits_frame(spark, stale_history), streams.gold_dir, "by_project")
+    assert counts_by_end(spark, streams, "by_project") == [("10:01", 2), ("11:01", 2), ("11:31", 1)]
+
+
 def test_running_stages_pick_up_each_others_files(spark, tmp_path, checkpoint):
     live = StreamSettings(trigger_seconds=0, state_partitions=1)
     feed, bronze = Inbox(spark, tmp_path / "feed", "feed_messages"), f"{tmp_path}/bronze"
