@@ -1,6 +1,7 @@
 """Reuse of intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -25,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="editpulse-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,6 +35,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a written table, whose size the planner can measure.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins its state to itself,
+    that number doubles its digits with every step until planning stalls.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_root(spark)}/editpulse/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for a ``with`` block. Their lineage stays, so a lost executor does no harm."""

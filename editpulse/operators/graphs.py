@@ -2,7 +2,7 @@
 
 Spark partitions the edges and joins the steps together. Within a step each task takes its own
 bounded chunk of edges as far as it can, which saves most of the steps that long chains cost.
-Every step ends in a reliable checkpoint.
+Every step ends in a reliable checkpoint or a written table.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.lineage import materialize
+from editpulse.lineage import materialize, materialize_as_table
 from editpulse.operators.skew import with_group_totals
 from editpulse.schemas import LONG, struct_of
 from editpulse.session import SHARE_GENERATED_CODE, configured
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         for end in "ab":
             relabelled = edges.join(contractions[-1].withColumnRenamed("node", end), end)
             edges = relabelled.drop(end).withColumnRenamed("label", end)
-        edges = materialize(_simple(edges))
+        edges = materialize_as_table(_simple(edges))
         if edges.isEmpty():
             break
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.clock import MICROS_PER_MINUTE, MINUTES_PER_HOUR
 from editpulse.functions.strict_json import with_json_object
-from editpulse.lineage import materialize
+from editpulse.lineage import materialize, materialize_as_table
 from editpulse.operators.admission import is_message
 from editpulse.operators.enrich import having, project_key, with_event_time
 from editpulse.operators.windows import with_running
@@ -47,7 +47,7 @@ def rename_chains(moves: DataFrame) -> DataFrame:
         {"final_title": F.col("to_title"), "hops": F.lit(1)}
     )
     while True:
-        chains = materialize(chains)
+        chains = materialize_as_table(chains)
         finished.append(chains.where(F.col("ahead").isNull()))
         unfinished = having(chains, "ahead")
         if unfinished.isEmpty():

@@ -8,7 +8,7 @@ from editpulse.sources.folders import OwnFolder
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A folder in the shared space that no other run uses."""
-    return OwnFolder(spark, f"{shared_root(spark).rstrip('/')}/editpulse", purpose)
+    return OwnFolder(spark, f"{shared_root(spark)}/editpulse", purpose)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

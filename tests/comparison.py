@@ -63,8 +63,8 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             raise AssertionError(f"{field.name}: found {first[0]}, expected {first[1]}")
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     """The text of ``explain``."""
     with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()

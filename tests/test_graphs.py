@@ -1,6 +1,7 @@
 """Iterative and tiled operators against brute force, with chunks small enough to need many."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import UTC, timedelta
 
@@ -112,6 +113,7 @@ def test_a_long_chain_of_renames_ends_where_it_began(spark):
     schema = "project string, ts timestamp, from_title string, to_title string"
     chains = rename_chains(spark.createDataFrame(moves, schema)).orderBy("ts")
     assert tuples(chains.select("final_title", "hops")) == [("0", 70 - n) for n in range(70)]
+    assert not re.search(r"sizeInBytes=[\d.]+E", physical_plan(chains, "cost")), "runaway estimate"
 
 
 def test_correlation_is_the_same_over_many_tiles(spark, awkward):
