@@ -58,18 +58,22 @@ def bipartite_core(edges: DataFrame, min_degree: int, chunk_edges: int = CHUNK_E
 
     Returns them with ``a_degree`` and ``b_degree``. Tasks peel their chunks starting from the
     whole graph's degrees. These can only overstate what is left, so no edge goes wrongly, and the
-    next step catches the removals that cascade between chunks.
+    next step catches the removals that cascade between chunks. Cascades run along edges with two
+    low degrees, so such edges are put into the same chunks.
     """
-    weak = F.least("a_degree", "b_degree") < min_degree
     peel = partial(_peel, min_degree=min_degree, size=chunk_edges)
+    one_each = (F.sum, F.lit(1))
     while True:
-        edges = materialize(edges)
-        counted = with_group_totals(edges, ["a"], "b", a_degree=(F.sum, F.lit(1)))
-        counted = materialize(with_group_totals(counted, ["b"], "a", b_degree=(F.sum, F.lit(1))))
-        n_weak, n_edges = counted.agg(F.count_if(weak), F.count("*")).first()
-        if n_weak == 0:
+        counted = with_group_totals(materialize(edges), ["b"], "a", b_degree=one_each)
+        counted = counted.where(F.col("b_degree") >= min_degree)
+        counted = materialize(with_group_totals(counted, ["a"], "b", a_degree=one_each))
+        n_edges, lowest = counted.agg(F.count("*"), F.min("a_degree")).first()
+        if n_edges == 0 or lowest >= min_degree:
             return counted
-        edges = counted.coalesce(n_edges // chunk_edges + 1).mapInPandas(peel, edges.schema)
+        chunks = counted.repartitionByRange(
+            n_edges // chunk_edges + 1, F.greatest("a_degree", "b_degree"), F.xxhash64("a", "b")
+        )
+        edges = chunks.mapInPandas(peel, edges.schema)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -149,13 +153,19 @@ def _propose_leaders(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.
 def _peel(batches: Iterator[pd.DataFrame], min_degree: int, size: int) -> Iterator[pd.DataFrame]:
     """The edges of each chunk that survive the removals which cascade within it."""
     for chunk in _chunks(batches, size):
-        alive = np.ones(len(chunk), dtype=bool)
-        sides = [(pd.factorize(chunk[end])[0], chunk[f"{end}_degree"].to_numpy()) for end in "ab"]
-        while True:
-            strong = alive.copy()
-            for nodes, degrees in sides:
-                strong &= degrees - np.bincount(nodes, weights=~alive)[nodes] >= min_degree
-            if (strong == alive).all():
-                break
-            alive = strong
-        yield chunk.loc[alive, ["a", "b"]]
+        a, a_nodes = pd.factorize(chunk["a"])
+        b = pd.factorize(chunk["b"])[0] + len(a_nodes)
+        degree = np.empty(b.max() + 1, dtype=np.int64)
+        degree[a], degree[b] = chunk["a_degree"], chunk["b_degree"]
+
+        ends = np.concatenate([a, b])
+        neighbours = np.concatenate([b, a])[np.argsort(ends)].tolist()
+        first = [0, *np.cumsum(np.bincount(ends)).tolist()]
+        weak = np.flatnonzero(degree < min_degree).tolist()
+        while weak:
+            node = weak.pop()
+            for neighbour in neighbours[first[node] : first[node + 1]]:
+                degree[neighbour] -= 1
+                if degree[neighbour] == min_degree - 1:
+                    weak.append(neighbour)
+        yield chunk.loc[np.minimum(degree[a], degree[b]) >= min_degree, ["a", "b"]]

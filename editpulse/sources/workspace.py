@@ -1,10 +1,14 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from editpulse.lineage import shared_root
 from editpulse.sources.folders import OwnFolder
 
+_log = logging.getLogger(__name__)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A folder in the shared space that no other run uses."""
@@ -12,5 +16,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """The path of a new scratch folder."""
-    return scratch_folder(spark, purpose).path
+    """The path of a new folder for a run's output. It is logged, so that it can be found again."""
+    path = scratch_folder(spark, purpose).path
+    _log.info("writing %s to %s", purpose, path)
+    return path

@@ -16,7 +16,7 @@ from editpulse.plans.editors import coediting_core, coediting_groups
 from editpulse.plans.projects import ACTIVITY_CORRELATION_SQL
 from editpulse.sources.captures import read_edits
 from tests.captures import at, edits_frame, event, write_capture
-from tests.comparison import assert_same_rows, bag, query, tuples
+from tests.comparison import assert_same_rows, bag, physical_plan, query, tuples
 
 
 def components_of(links):
@@ -55,6 +55,12 @@ def test_core_when_removals_cascade_between_chunks(spark):
     assert bag(bipartite_core(edges, 2, chunk_edges=13).select("a", "b")) == bag(list(block))
 
 
+def test_a_very_long_cascade_is_peeled_in_few_steps(spark):
+    path = spark.range(20_000).selectExpr("id AS a", "explode(array(id, id + 1)) AS b")
+    square = spark.range(-2, 0).selectExpr("id AS a", "explode(array(-2L, -1L)) AS b")
+    assert bag(bipartite_core(path.union(square), 2).select("a", "b")) == bag(square)
+
+
 def test_coediting_groups_match_the_closure_of_all_linked_pairs(spark, recorded):
     links = query(
         recorded,
