@@ -64,7 +64,7 @@ _OPTIONS = {
     "--table": dict(required=True, choices=list(GOLD)),
     "--tables": dict(nargs="+", default=DASHBOARD_TABLES, choices=DASHBOARD_TABLES),
     "--events-per-file": dict(type=int, default=os.environ.get("BATCH_SIZE", EVENTS_PER_FILE)),
-    "--max-files-per-batch": dict(type=int, help="bound the work and state of one micro-batch"),
+    "--max-files-per-batch": dict(type=int, help="only for files that come in time order"),
     "--rows": dict(type=int, default=PANEL_ROWS, help=f"{MIN_PANEL_ROWS} to {MAX_PANEL_ROWS}"),
     "--refresh-seconds": dict(type=int, help="keep refreshing, with this pause"),
     "--older-than-hours": dict(type=int, default=24),

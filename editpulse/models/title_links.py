@@ -35,7 +35,7 @@ def link_candidates(edits: DataFrame) -> DataFrame:
     """Pairs of pages ``a`` and ``b`` with ``features`` and what their titles say about them.
 
     ``same_title`` is the training label. ``plausible`` is false if the titles hold different
-    numbers, or if one project has pages of both titles, which makes them two subjects.
+    numbers, if both host names start with one language code, or if a project has both titles.
     """
     visits = materialize(
         having(edits.where(is_human()), "user", *PAGE)
@@ -67,13 +67,16 @@ def link_candidates(edits: DataFrame) -> DataFrame:
             .join(profiles.toDF("rival", f"rival_{own}"), "rival", "left")
         )
     numbers = [F.regexp_replace(f"{side}.page_title", r"\D", "") for side in "ab"]
+    languages = [F.substring_index(f"{side}.project", ".", 1) for side in "ab"]
+    unrivalled = F.coalesce("rival_a", "rival_b").isNull()
+    plausible = (numbers[0] == numbers[1]) & (languages[0] != languages[1]) & unrivalled
     return pairs.select(
         "a",
         "b",
         "editor_moves",
         "crowd_moves",
         (F.col("a.page_title") == F.col("b.page_title")).alias("same_title"),
-        ((numbers[0] == numbers[1]) & F.coalesce("rival_a", "rival_b").isNull()).alias("plausible"),
+        plausible.alias("plausible"),
         feature_vector(_features()),
     )
 

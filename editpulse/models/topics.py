@@ -1,8 +1,9 @@
 """Learn topics from edit summaries, and label each spike with what its editors worked on.
 
-One summary is too short to have topics, so a document is all that a project's editors wrote in one
-minute. Word counts are damped logarithmically. That keeps a bot's repeated summary from drowning
-the rest, and bounds a document by the vocabulary however busy the minute was.
+One summary is too short to have topics, so a document is all that a project's editors wrote: in an
+hour for training, and in the spike's minute for labelling. Word counts are damped logarithmically.
+That keeps a bot's repeated summary from drowning the rest, and bounds a document by the vocabulary
+however busy the project was.
 """
 
 from pyspark.ml import PipelineModel
@@ -12,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.functions.clock import minute_start
+from editpulse.functions.clock import MINUTES_PER_HOUR, minute_start
 from editpulse.lineage import cached
 from editpulse.operators.enrich import having
 from editpulse.operators.windows import per_minute
@@ -23,7 +24,7 @@ LABEL_WORDS = 5
 
 # Online training takes this many steps, which together read at least as much as the corpus holds.
 _STEPS = 12
-_MIN_STEP_DOCUMENTS = 2_000
+_MIN_STEP_DOCUMENTS = 400
 
 # A word is a whole run of two to forty letters, with their combining marks.
 _WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{2,40}(?![\p{L}\p{M}])"
@@ -42,6 +43,8 @@ def train_topics(
     counts: DataFrame, n_topics: int = N_TOPICS, vocabulary_size: int = VOCABULARY_SIZE
 ) -> PipelineModel | None:
     """Fit latent Dirichlet allocation to ``word_counts``; None if there is no word at all."""
+    hour_opens = (F.col("minute") - F.pmod("minute", MINUTES_PER_HOUR)).alias("minute")
+    hourly = counts.groupBy("project", hour_opens, "word").agg(F.sum("edits").alias("edits"))
     widespread = counts.groupBy("word").count().orderBy(F.desc("count"), "word")
     vocabulary = [row.word for row in widespread.limit(vocabulary_size).collect()]
     if not vocabulary:
@@ -55,7 +58,7 @@ def train_topics(
         topicDistributionCol="topics",
         seed=0,
     )
-    with cached(vectorizer.transform(_documents(counts, vocabulary)).select("features")) as corpus:
+    with cached(vectorizer.transform(_documents(hourly, vocabulary)).select("features")) as corpus:
         allocation.setSubsamplingRate(min(max(1 / _STEPS, _MIN_STEP_DOCUMENTS / corpus.count()), 1))
         return PipelineModel([vectorizer, allocation.fit(corpus)])
 

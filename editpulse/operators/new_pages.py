@@ -32,12 +32,19 @@ def framed(rows: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     return located.drop("window", "clock")
 
 
+def around_creations(frames: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """The rows of the few frames that have a creation in their first half."""
+    opens = F.col("creates") & (F.col("offset") < minutes * MICROS_PER_MINUTE)
+    marked = frames.withColumn("wanted", F.bool_or(opens).over(Window.partitionBy(*_FRAME)))
+    return marked.where("wanted").drop("wanted")
+
+
 def followups(frames: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Each creation in whole ``framed`` rows, with its follow-ups and their other editors."""
     period = minutes * MICROS_PER_MINUTE
     offset = F.col("offset")
     creations = frames.where(F.col("creates") & (offset < period))
-    edits = frames.where(~F.col("creates")).join(creations, _FRAME, "semi")
+    edits = frames.where(~F.col("creates"))
 
     # An editor follows up on creations up to `until` and on those from `since`.
     presence = (

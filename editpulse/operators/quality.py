@@ -123,29 +123,37 @@ def length_chain_breaks(edits: DataFrame) -> DataFrame:
     Such a break means that an edit in between was never received. Edits with one timestamp have
     no order, so any of them, or any at the page's previous timestamp, may supply the length.
     """
-    steps = (
+    steps = materialize(
         having(edits, *PAGE)
         .groupBy(*PAGE, "ts", F.col("length.old").alias("old"), F.col("length.new").alias("new"))
         .agg(F.count("*").alias("edits"))
     )
-    steps = materialize(steps)
-    checked = with_running(
-        steps.drop("new"),
-        "previous_ts",
+    preceded = with_running(
+        steps,
+        "previous",
         F.max,
-        F.col("ts"),
+        F.struct("ts", "new"),
         keys=["page_title", "project"],
         order=F.unix_micros("ts"),
         block_size=WINDOW_MINUTES * MICROS_PER_MINUTE,
     )
-    checked = having(checked, "old", "previous_ts")
-    left_behind = having(steps, "new").select(*PAGE, "ts", "new", F.lit(True)).distinct()
+
+    # Most edits continue the one previous length that came along. Only the rest are looked up.
+    question = F.struct("page_title", "old", "ts", F.col("previous.ts").alias("previous_ts"))
+    in_doubt = F.when(~F.col("old").eqNullSafe(F.col("previous.new")), question).alias("doubt")
+    checked = materialize(
+        having(preceded, "old", "previous")
+        .groupBy("project", in_doubt)
+        .agg(F.sum("edits").alias("edits"))
+    )
+    breaks = having(checked, "doubt").select("project", "doubt.*", "edits")
     for instant in ("ts", "previous_ts"):
-        supplied = left_behind.toDF(*PAGE, instant, "old", f"found_at_{instant}")
-        checked = checked.join(supplied, [*PAGE, instant, "old"], "left")
-    is_break = F.coalesce("found_at_ts", "found_at_previous_ts").isNull()
-    totals = checked.groupBy("project").agg(
-        F.sum("edits").alias("checked"),
-        F.sum(F.when(is_break, F.col("edits")).otherwise(0)).alias("breaks"),
+        key = [*PAGE, instant, "old"]
+        breaks = breaks.join(steps.select(*PAGE, "ts", "new").toDF(*key), key, "anti")
+    totals = (
+        checked.select("project", "edits", F.lit(0).alias("breaks"))
+        .union(breaks.select("project", F.lit(0), "edits"))
+        .groupBy("project")
+        .agg(F.sum("edits").alias("checked"), F.sum("breaks").alias("breaks"))
     )
     return totals.withColumn("break_share", F.col("breaks") / F.col("checked"))

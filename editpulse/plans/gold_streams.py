@@ -89,7 +89,6 @@ SELECT * EXCLUDE (window_end) FROM (
 ) WHERE {closed("window_end")}
 """
 
-
 # The cutoff that each day's delivery meets.
 _DAILY_CUTOFFS = """
 deliveries AS (

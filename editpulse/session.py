@@ -1,6 +1,7 @@
 """The Spark session of the command line, and helpers for sharing a session between jobs."""
 
 import re
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,17 +16,23 @@ Result = TypeVar("Result")
 # Generated classes without stage numbers are compiled once for all steps of an iteration.
 SHARE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
-# None of these changes a result. Microsecond timestamps give Parquet files usable statistics.
+# Unlike the legacy default, these timestamps are compact and give Parquet files usable statistics.
+MODERN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# None of these changes a result.
 RECOMMENDED_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     **SHARE_GENERATED_CODE,
+    **MODERN_TIMESTAMPS,
 }
 
+# Keeps one thread from taking another's temporary settings for the caller's own.
+_configuring = threading.RLock()
+
 
 def build_session(app_name: str = "editpulse") -> SparkSession:
     """The active session, or a new one. Master and resources come from ``spark-submit``."""
@@ -51,17 +58,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the caller's values back after it."""
-    before = {key: spark.conf.get(key, None) for key in config}
-    try:
-        for key, value in config.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    with _configuring:
+        before = {key: spark.conf.get(key, None) for key in config}
+        try:
+            for key, value in config.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_concurrently(

@@ -58,7 +58,7 @@ class StreamSettings:
         delay_minutes: How long a window stays open for late rows after its end.
         trigger_seconds: Pause between micro-batches. None works off the backlog and stops.
         state_partitions: Partitions of the stream's state, fixed for good by its first start.
-            None takes the session's shuffle partitions. State kept per project uses a quarter.
+            None takes the session's shuffle partitions. State kept per project uses fewer.
     """
 
     delay_minutes: int = DELAY_MINUTES

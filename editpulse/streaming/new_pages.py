@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.functions.clock import utc_date
 from editpulse.lineage import cached
-from editpulse.operators.new_pages import creations_and_edits, followups, framed
+from editpulse.operators.new_pages import around_creations, creations_and_edits, followups, framed
 from editpulse.schemas import DATE, LONG, STRING, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, WINDOW_MINUTES, StreamSettings
 from editpulse.sources.published import Batch, PublishedTable
@@ -47,7 +47,7 @@ def start_new_page_followups(
 
 
 def _append(table: PublishedTable, frames: DataFrame, batch: Batch, minutes: int) -> None:
-    with cached(frames):
-        if frames.where("creates").count():
-            rows = followups(frames, minutes).withColumn("created_date", utc_date("created_ts"))
+    with cached(around_creations(frames, minutes)) as wanted:
+        if wanted.count():
+            rows = followups(wanted, minutes).withColumn("created_date", utc_date("created_ts"))
             table.append(rows, batch)

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from editpulse.session import configured, shuffle_partitions
+from editpulse.session import MODERN_TIMESTAMPS, configured, shuffle_partitions
 from editpulse.settings import StreamSettings
 from editpulse.sources.folders import Folder
 from editpulse.sources.published import Batch, PublishedTable
@@ -31,8 +31,9 @@ _LOCAL_DISK_DEFAULTS = {
     )
 }
 
-# State that is keyed by project, not by page, gets one in this many of the session's partitions.
-_SMALL_STATE_DIVISOR = 4
+# State that is keyed by project, not by page, gets a share of the partitions, but at least a few.
+_SMALL_STATE_SHARE = 0.25
+_MIN_SMALL_STATE_PARTITIONS = 4
 
 _POLL_SECONDS = 0.2
 
@@ -40,7 +41,8 @@ _POLL_SECONDS = 0.2
 def for_small_state(spark: SparkSession, settings: StreamSettings) -> StreamSettings:
     """Settings for state that does not grow with traffic. Each partition costs a commit a batch."""
     partitions = settings.state_partitions or shuffle_partitions(spark)
-    return replace(settings, state_partitions=max(partitions // _SMALL_STATE_DIVISOR, 1))
+    enough = max(int(partitions * _SMALL_STATE_SHARE), _MIN_SMALL_STATE_PARTITIONS)
+    return replace(settings, state_partitions=min(partitions, enough))
 
 
 def start_query(
@@ -51,7 +53,7 @@ def start_query(
     config: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query. It takes a copy of its settings, so the session is left as it was."""
-    wanted = {**STATE_DEFAULTS, **(config or {})}
+    wanted = {**STATE_DEFAULTS, **MODERN_TIMESTAMPS, **(config or {})}
     if Folder(spark, checkpoint).is_on_local_disk():
         wanted |= _LOCAL_DISK_DEFAULTS
     overrides = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
