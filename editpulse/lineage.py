@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.session import configured, is_local
+from editpulse.sources.folders import OwnFolder
+
+Store = Callable[[DataFrame], DataFrame]
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _PARTITION_BY_SIZE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -41,10 +45,14 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. In a loop that joins its state to itself,
     that number doubles its digits with every step until planning stalls.
     """
-    spark = rows.sparkSession
-    path = f"{shared_root(spark)}/editpulse/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{shared_root(rows.sparkSession)}/editpulse")
+
+
+@contextmanager
+def step_tables(spark: SparkSession) -> Iterator[Store]:
+    """A form of ``materialize_as_table`` whose tables are removed when the ``with`` block ends."""
+    with OwnFolder(spark, f"{shared_root(spark)}/editpulse", "steps") as folder:
+        yield partial(_written, parent=folder.path)
 
 
 @contextmanager
@@ -56,3 +64,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, parent: str) -> DataFrame:
+    path = f"{parent}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

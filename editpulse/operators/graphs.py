@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.lineage import materialize, materialize_as_table
+from editpulse.lineage import materialize, materialize_as_table, step_tables
 from editpulse.operators.skew import with_group_totals
 from editpulse.schemas import LONG, struct_of
 from editpulse.session import SHARE_GENERATED_CODE, configured
@@ -28,23 +28,28 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     Each step contracts the graph. Tasks find the components of their chunks, every node follows
     the leader with the best freshly drawn priority among its chunks, and only edges between
-    different leaders remain. Random priorities keep the steps logarithmic even on a long path.
+    different leaders remain, until one chunk holds them all. Random priorities keep the steps
+    logarithmic even on a long path.
     """
     node_type = edges.schema["a"].dataType
     proposals = struct_of(node=node_type, label=node_type, priority=LONG)
+    propose = partial(_propose_leaders, size=chunk_edges)
     contractions = []
-    edges = materialize(_simple(edges))
-    for seed in count():
-        drawn = edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        proposed = drawn.mapInPandas(partial(_propose_leaders, size=chunk_edges), proposals)
-        labels = proposed.groupBy("node").agg(F.min_by("label", "priority").alias("label"))
-        contractions.append(materialize(labels))
-        for end in "ab":
-            relabelled = edges.join(contractions[-1].withColumnRenamed("node", end), end)
-            edges = relabelled.drop(end).withColumnRenamed("label", end)
-        edges = materialize_as_table(_simple(edges))
-        if edges.isEmpty():
-            break
+    with step_tables(edges.sparkSession) as store:
+        for seed in count():
+            edges = store(_simple(edges))
+            n_chunks = edges.count() // chunk_edges + 1
+            priorities = {f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+            drawn = edges.coalesce(n_chunks).withColumns(priorities)
+            proposed = drawn.mapInPandas(propose, proposals)
+            if n_chunks == 1:
+                contractions.append(materialize_as_table(proposed.drop("priority")))
+                break
+            labels = proposed.groupBy("node").agg(F.min_by("label", "priority").alias("label"))
+            contractions.append(materialize_as_table(labels))
+            for end in "ab":
+                relabelled = edges.join(contractions[-1].withColumnRenamed("node", end), end)
+                edges = relabelled.drop(end).withColumnRenamed("label", end)
 
     labels = contractions.pop()
     for earlier in reversed(contractions):

@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 SALTS = 256
 
+# The most rows, of a few fixed-width columns each, that are sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and broadcast it if it is small or shuffle it if not."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
 def salt(*spread_by: Column | str) -> Column:
     """A number below ``SALTS`` that depends on the data alone, so a retried task repeats it."""

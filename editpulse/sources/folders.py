@@ -29,6 +29,10 @@ class Folder:
         """Whether the path names a mounted file system."""
         return self._files.getUri().getScheme() == "file"
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._entry()).toString()
+
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._entry())
