@@ -17,6 +17,7 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60_000_000
 
 _ISO_8601 = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+_BASIC_FORM = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 
 
 def column(value: Column | str) -> Column:
@@ -32,12 +33,15 @@ def parse_event_time(text: Column | str) -> Column:
     checked and completed with a time of day, seconds and a zone.
     """
     text = column(text)
-    usual = (F.octet_length(text) == 20) & text.endswith("Z") & (F.substring(text, 11, 1) == "T")
-    completed = F.translate(text, " ,", "T.")
+    usual = (F.octet_length(text) == 20) & text.endswith("Z")
+    for place, separator in {5: "-", 8: "-", 11: "T", 14: ":", 17: ":"}.items():
+        usual &= F.substring(text, place, 1) == separator
+    extended = F.regexp_replace(text, _BASIC_FORM, "$1-$2-$3T$4:$5:$6")
+    completed = F.translate(extended, " ,", "T.")
     completed = F.regexp_replace(completed, r"^(.{10})$", "$1T00:00")
     completed = F.regexp_replace(completed, r"^(.{16})(?!:)", "$1:00")
     completed = F.regexp_replace(completed, r"^(.{19}[.\d]*)$", "$1Z")
-    return F.when(usual, text).when(text.rlike(_ISO_8601), completed).try_cast("timestamp")
+    return F.when(usual, text).when(extended.rlike(_ISO_8601), completed).try_cast("timestamp")
 
 
 def floor_div(number: Column | str, divisor: int) -> Column:

@@ -14,6 +14,9 @@ from editpulse.schemas import LONG, STRING, struct_of
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The escapes of a surrogate pair, or the escape of any other character beyond ASCII.
+_ESCAPED_CHARACTER = r"(?i)\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f])...."
+
 
 def is_blank(text: Column) -> Column:
     """Whether text is empty or holds only white space."""
@@ -52,12 +55,19 @@ def with_json_object(rows: DataFrame, source: str, schema: StructType, name: str
 def as_json_line(text: Column) -> Column:
     """Well-formed JSON on one line, with escaped non-ASCII characters written out.
 
-    Line breaks in well-formed JSON lie outside strings, so spaces can replace them. Only text
-    that holds a Unicode escape is rewritten; the rest keeps its member order and digits.
+    Nothing else changes: members keep their order, numbers their digits, and a lone surrogate its
+    escape. Line breaks in well-formed JSON lie outside strings, so spaces can replace them.
     """
-    unescaped = F.when(text.contains("\\u"), F.to_json(F.try_parse_json(text)))
-    one_line = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.coalesce(unescaped, one_line)
+
+    def written_out(piece: Column) -> Column:
+        units = F.unhex(F.replace(piece, F.lit("\\u")))
+        is_escaped = piece.startswith("\\u") & (piece != "\\u")
+        return F.when(is_escaped, F.decode(units, "UTF-16BE")).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf"{_ESCAPED_CHARACTER}|\\.|[^\\]+"), 0)
+    unescaped = F.when(text.contains("\\u"), F.concat_ws("", F.transform(pieces, written_out)))
+    whole = unescaped.otherwise(text)
+    return F.replace(F.replace(whole, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
 def json_kind(value: Column) -> Column:

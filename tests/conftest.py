@@ -34,14 +34,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_folder(scale: str) -> str:
+    """One of the sample folders under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """A capture with enough ordinary traffic to measure models and estimates on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest recorded capture, with dense bursts of odd rows added to it."""
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return write_awkward_capture(tmp_path_factory.mktemp("awkward"), base)
+    return write_awkward_capture(tmp_path_factory.mktemp("awkward"), sample_folder("sf0.001"))

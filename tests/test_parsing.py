@@ -31,6 +31,9 @@ EVENT_TIMES = {
     "2025-03-30T02:30Z": "02:30:00",
     "2025-03-30T02:30": "02:30:00",
     "2025-03-30": "00:00:00",
+    "20250330T023000Z": "02:30:00",
+    "20250330T080000.5+0530": "02:30:00.500",
+    "2025-03-30T8:15:2.1Z": None,
     "2025-02-30T02:30:00Z": None,
     "2025-13-41T25:61:00Z": None,
     "2025-03-30T02:30:00 Europe/Berlin": None,
@@ -125,6 +128,12 @@ def test_a_bronze_line_is_the_whole_object_with_its_text_written_out(spark):
     assert all("東京 🧭" in line and "\n" not in line for line in lines)
 
 
+def test_writing_out_escapes_changes_nothing_else(spark):
+    rest = r'"type":"edit","a":5.0,"b":1e400,"c":%s,"d":"\ud800 \udc00 \\u00e9 \u0022"' % ("7" * 42)
+    escaped = messages(spark, [r'{"title":"\u00E9\ud83e\udded\\\u6771",%s}' % rest])
+    assert tuples(admitted_lines(escaped)) == [(r'{"title":"é🧭\\東",%s}' % rest,)]
+
+
 def test_a_mistyped_member_does_not_harm_the_others(spark):
     expected = {
         '{"title":"a","bot":"yes","length":{"old":"n/a","new":5}}': ("a", None, None, 5),
