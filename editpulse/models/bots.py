@@ -66,6 +66,5 @@ def _features() -> list[Column]:
 
 
 def _variety(value: Column) -> Column:
-    """How many of 64 hash buckets the values hit: a distinct count that fits in one number."""
-    bucket = F.pmod(F.hash(value), 64)
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bucket)))
+    """About how many distinct values there are. Only its logarithm is used, so 10% will do."""
+    return F.approx_count_distinct(value, rsd=0.1)

@@ -57,6 +57,8 @@ def _cluster(profiles: DataFrame, k: int) -> DataFrame:
     means = KMeans(k=k, tol=1e-9, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
     for seed in range(_MAX_STARTS):
         model = means.setSeed(seed).fit(profiles)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"k-means reached no fixed point in {_MAX_ITERATIONS} iterations")
         sizes = model.summary.clusterSizes
         if len(sizes) == k and all(sizes):
             centres = F.lit([centre.tolist() for centre in model.clusterCenters()])

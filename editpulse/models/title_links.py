@@ -1,54 +1,64 @@
 """Learn which differently spelled titles are one subject, from how their pages are edited.
 
-Two things suggest that pages of different projects share a subject: a person moves straight from
-one to the other, or a crowd gathers on one right after it has gathered on the other. Both relate
-a row to its predecessor only, so candidates grow linearly with the edits.
+Pages of different projects become candidates when they share a *clue* at about the same time: an
+editor, a word of their summaries, a fragment of their titles, or the moment at which a crowd
+gathered on them. A clue that many pages share at once says nothing about any two of them. The
+others each pair a few pages, so candidates grow linearly with the edits, and a pair is found
+whatever else happens between its edits.
 
 No dictionary is needed. Candidates whose titles happen to be equal are known to share a subject,
 and a classifier learns their timing and audiences without seeing the titles. It then scores the
-rest. Unrelated stories also break together, so the results are only suggestions.
+rest, and similar spelling adds to that score. The results are suggestions, not facts.
 """
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.functions.clock import (
-    MICROS_PER_MINUTE,
-    SECONDS_PER_MINUTE,
-    epoch_day,
-    seconds_between,
-)
+from editpulse.functions.clock import SECONDS_PER_MINUTE, epoch_day, epoch_period, seconds_between
+from editpulse.functions.evaluation import with_column_once
 from editpulse.lineage import materialize
 from editpulse.models.fitting import feature_vector, fit_classifier, with_probability
 from editpulse.operators.enrich import PAGE, having, is_human
 from editpulse.operators.ranking import top_per_group
-from editpulse.operators.windows import per_minute, with_running
+from editpulse.operators.skew import with_group_totals
+from editpulse.operators.windows import per_minute
 from editpulse.settings import WINDOW_MINUTES
 
-# The longest pause between the two pages of a candidate, and the people that make a crowd.
-MAX_GAP_MINUTES = 30
+# The most pages that may share a clue for it to count, and the people that make a crowd.
+MAX_SHARING = 8
 MIN_CROWD = 3
 
+# Clues meet over each of these spans, so one that is common in the long span may tell in the short.
+SPAN_MINUTES = (30, 3)
+
+_BEHAVIOURS = ("editor", "word", "crowd")
+_TITLE_HASHES = 3
+_LEAST_DOUBT = 0.01
+
 
 def link_candidates(edits: DataFrame) -> DataFrame:
     """Pairs of pages ``a`` and ``b`` with ``features`` and what their titles say about them.
 
-    ``same_title`` is the training label. ``plausible`` is false if the titles hold different
-    numbers, if both host names start with one language code, or if a project has both titles.
+    ``same_title`` is the training label, and ``spelling`` the overlap of the titles' trigrams.
+    ``plausible`` is false if the titles hold different numbers, if both host names start with one
+    language code, or if a project has both titles.
     """
     visits = materialize(
         having(edits.where(is_human()), "user", *PAGE)
         .groupBy(F.struct(*PAGE).alias("page"), "user", epoch_day("ts").alias("day"))
-        .agg(F.min("ts").alias("ts"))
+        .agg(F.min(F.struct("ts", "comment")).alias("first"))
+        .select("page", "user", "first.*")
     )
-    steps = _steps(visits, ["user"]).unionByName(
-        _steps(_crowds(visits), []), allowMissingColumns=True
-    )
-    pairs = steps.groupBy("a", "b").agg(
-        F.count("user").alias("editor_moves"),
-        F.count_if(F.col("user").isNull()).alias("crowd_moves"),
-        F.min("gap").alias("gap"),
+    pairs = (
+        _meetings(_clues(visits))
+        .groupBy("a", "b")
+        .agg(
+            *(_evidence(kind).alias(f"{kind}_evidence") for kind in _BEHAVIOURS),
+            F.min(F.when(F.col("kind") != "title", F.col("gap"))).alias("gap"),
+        )
     )
 
     clock = F.unix_seconds("ts")
@@ -70,11 +80,13 @@ def link_candidates(edits: DataFrame) -> DataFrame:
     languages = [F.substring_index(f"{side}.project", ".", 1) for side in "ab"]
     unrivalled = F.coalesce("rival_a", "rival_b").isNull()
     plausible = (numbers[0] == numbers[1]) & (languages[0] != languages[1]) & unrivalled
+    trigrams = [_trigrams(f"{side}.page_title") for side in "ab"]
+    overlap = F.try_divide(F.size(F.array_intersect(*trigrams)), F.size(F.array_union(*trigrams)))
     return pairs.select(
         "a",
         "b",
-        "editor_moves",
-        "crowd_moves",
+        *(f"{kind}_evidence" for kind in _BEHAVIOURS),
+        F.zeroifnull(F.when(plausible, overlap)).alias("spelling"),
         (F.col("a.page_title") == F.col("b.page_title")).alias("same_title"),
         plausible.alias("plausible"),
         feature_vector(_features()),
@@ -82,8 +94,8 @@ def link_candidates(edits: DataFrame) -> DataFrame:
 
 
 def train_link_model(candidates: DataFrame) -> LogisticRegressionModel:
-    """Fit the model to rows of ``link_candidates``."""
-    return fit_classifier(candidates, "same_title", len(_features()))
+    """Fit the model to the ``link_candidates`` that were not found by their titles alone."""
+    return fit_classifier(candidates.where(_behaves_alike()), "same_title", len(_features()))
 
 
 def link_titles(
@@ -93,30 +105,58 @@ def link_titles(
 
     True translations sit among the model's negative examples and pull all its probabilities down
     by a constant factor (Elkan and Noto, 2008). ``score`` undoes that, taking the factor from the
-    clearest pairs of equal titles.
+    clearest pairs of equal titles. As only one of a page's candidates in a project can be right,
+    their odds compete.
     """
     scored = with_probability(candidates, model, "likeness")
-    factor = scored.where("same_title").agg(F.percentile_approx("likeness", 0.9)).scalar()
-    links = (
-        scored.where(F.col("plausible") & ~F.col("same_title"))
-        .withColumn("score", F.try_divide("likeness", factor))
-        .where(F.col("score") >= min_score)
-        .withColumn("score", F.least("score", F.lit(1.0)))
-    )
+    known = scored.where(F.col("same_title") & _behaves_alike())
+    factor = known.agg(F.percentile_approx("likeness", 0.9)).scalar()
+    by_behaviour = F.zeroifnull(F.when(_behaves_alike(), F.try_divide("likeness", factor)))
+    doubt = F.greatest(1 - by_behaviour, F.lit(0.0)) * (1 - F.col("spelling") ** 3)
+    odds = 1 / F.greatest(doubt, F.lit(_LEAST_DOUBT)) - 1
+    links = scored.where(F.col("plausible") & ~F.col("same_title")).withColumn("odds", odds)
+    links = links.withColumns({f"project_{side}": F.col(f"{side}.project") for side in "ab"})
+    for own, other in ("ab", "ba"):
+        claims = {f"claims_{own}": (F.sum, "odds")}
+        links = with_group_totals(materialize(links), [own, f"project_{other}"], other, **claims)
+    score = F.col("odds") / (1 + F.greatest("claims_a", "claims_b"))
+    links = links.withColumn("score", score).where(F.col("score") >= min_score)
     for own, other in ("ab", "ba"):
         best_first = [F.desc("score"), F.asc(other)]
-        links = top_per_group(links, [own, f"{other}.project"], best_first, limit=1)
+        links = top_per_group(links, [own, f"project_{other}"], best_first, limit=1)
     return links.select(
-        F.col("a.project").alias("project_a"),
+        "project_a",
         F.col("a.page_title").alias("title_a"),
-        F.col("b.project").alias("project_b"),
+        "project_b",
         F.col("b.page_title").alias("title_b"),
-        "editor_moves",
-        "crowd_moves",
+        *(f"{kind}_evidence" for kind in _BEHAVIOURS),
+        "spelling",
         "score",
     )
 
 
+def _clues(visits: DataFrame) -> DataFrame:
+    """Rows of ``page``, ``ts``, the ``kind`` of a clue and a hash that stands for the ``clue``."""
+
+    def least_hash(seed: int) -> Column:
+        return F.array_min(F.transform("trigrams", lambda gram: F.xxhash64(gram, F.lit(seed))))
+
+    words = F.array_distinct(F.regexp_extract_all(F.lower("comment"), F.lit(r"(?U)\w{3,}"), 0))
+    uses = visits.withColumn("word", F.explode(words)).groupBy("page", "word", epoch_day("ts"))
+    spelled = with_column_once(visits, "trigrams", _trigrams("page.page_title"))
+    kinds = {
+        "editor": (visits, F.col("user")),
+        "word": (uses.agg(F.min("ts").alias("ts")), F.col("word")),
+        "crowd": (_crowds(visits), F.lit(0)),
+        "title": (spelled, F.explode(F.array(*map(least_hash, range(_TITLE_HASHES))))),
+    }
+    clues = (
+        rows.select("page", "ts", F.lit(kind).alias("kind"), clue.alias("clue"))
+        for kind, (rows, clue) in kinds.items()
+    )
+    return reduce(DataFrame.union, (rows.withColumn("clue", F.xxhash64("clue")) for rows in clues))
+
+
 def _crowds(visits: DataFrame) -> DataFrame:
     """The ``page`` and starting ``ts`` of each run in which enough new people came to a page."""
     arrivals = per_minute(visits, ["page"], first_ts=F.min("ts"))
@@ -126,30 +166,52 @@ def _crowds(visits: DataFrame) -> DataFrame:
     return runs.where(F.col("people") >= MIN_CROWD).select("page", "ts")
 
 
-def _steps(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each row's page with the one just before it, if that is near and in another project."""
-    preceded = with_running(
-        rows,
-        "before",
-        F.max,
-        F.struct("ts", "page"),
-        keys=keys,
-        order=F.unix_micros("ts"),
-        block_size=WINDOW_MINUTES * MICROS_PER_MINUTE,
+def _meetings(clues: DataFrame) -> DataFrame:
+    """Each clue that two pages share, with its ``weight`` and the seconds between them.
+
+    Frames are twice as long as a span and overlap by half, so clues a span apart meet in one.
+    """
+    frames = [
+        F.xxhash64("kind", "clue", F.lit(span), epoch_period("ts", span * SECONDS_PER_MINUTE) + n)
+        for span in SPAN_MINUTES
+        for n in (0, 1)
+    ]
+    framed = clues.withColumn("frame", F.explode(F.array(*frames)))
+    present = framed.groupBy("frame", "kind", "clue", "page").agg(F.min("ts").alias("ts"))
+    # One page more than allowed is enough to show that a clue is too common.
+    counted = top_per_group(present, ["frame"], [F.asc("ts")], MAX_SHARING + 1)
+    groups = counted.groupBy("frame", "kind", "clue").agg(
+        F.collect_list(F.struct("page", "ts")).alias("sharing")
     )
-    steps = preceded.select(
-        *keys,
-        F.least("page", "before.page").alias("a"),
-        F.greatest("page", "before.page").alias("b"),
-        seconds_between("before.ts", "ts").alias("gap"),
+    pairs = (
+        groups.where(F.size("sharing").between(2, MAX_SHARING))
+        .withColumn("one", F.explode("sharing"))
+        .withColumn("other", F.explode("sharing"))
+        .where(F.col("one.page.project") < F.col("other.page.project"))
     )
-    near = F.col("gap") <= MAX_GAP_MINUTES * SECONDS_PER_MINUTE
-    return steps.where(near & (F.col("a.project") != F.col("b.project")))
+    pages = F.col("one.page").alias("a"), F.col("other.page").alias("b")
+    return pairs.groupBy(*pages, "kind", "clue").agg(
+        F.max(1 / (F.size("sharing") - 1)).alias("weight"),
+        F.min(F.abs(seconds_between("one.ts", "other.ts"))).alias("gap"),
+    )
+
+
+def _trigrams(title: str) -> Column:
+    spaced = F.regexp_replace(F.lower(F.concat(F.lit(" "), title, F.lit(" "))), r"[\s_]+", " ")
+    return F.regexp_extract_all(spaced, F.lit("(?=(...))"), 1)
+
+
+def _evidence(kind: str) -> Column:
+    return F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0.0))
+
+
+def _behaves_alike() -> Column:
+    return sum(F.col(f"{kind}_evidence") for kind in _BEHAVIOURS) > 0
 
 
 def _features() -> list[Column]:
     a, b = F.col("profile_a"), F.col("profile_b")
-    by_crowd = (F.col("crowd_moves") > 0).cast("double")
+    by_crowd = (F.col("crowd_evidence") > 0).cast("double")
     timing = [
         F.log1p("gap"),
         F.log1p(F.abs(a.onset - b.onset)),
@@ -157,8 +219,7 @@ def _features() -> list[Column]:
         F.abs(F.log1p(a.spread) - F.log1p(b.spread)),
     ]
     return [
-        F.log1p("editor_moves"),
-        F.log1p("crowd_moves"),
+        *(F.log1p(f"{kind}_evidence") for kind in _BEHAVIOURS),
         F.log(F.least(a.visits, b.visits)),
         F.abs(F.log(a.visits / b.visits)),
         *timing,

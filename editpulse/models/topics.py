@@ -1,33 +1,34 @@
 """Learn topics from edit summaries, and label each spike with what its editors worked on.
 
 One summary is too short to have topics, so a document is all that a project's editors wrote: in an
-hour for training, and in the spike's minute for labelling. Word counts are damped logarithmically.
-That keeps a bot's repeated summary from drowning the rest, and bounds a document by the vocabulary
-however busy the project was.
+hour for training, and in the spike's minute for labelling. Every word is hashed into a fixed number
+of features, which bounds the model and each document however many words there are. Counts are
+damped logarithmically, so that a bot's repeated summary does not drown the rest.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import MINUTES_PER_HOUR, minute_start
-from editpulse.lineage import cached
+from editpulse.lineage import cached, shared_root
 from editpulse.operators.enrich import having
+from editpulse.operators.ranking import top_per_group
 from editpulse.operators.windows import per_minute
 
 N_TOPICS = 24
-VOCABULARY_SIZE = 5_000
+N_FEATURES = 1 << 16
 LABEL_WORDS = 5
 
-# Online training takes this many steps, which together read at least as much as the corpus holds.
-_STEPS = 12
-_MIN_STEP_DOCUMENTS = 400
+# Each step of expectation maximization reads every document.
+_STEPS = 25
 
-# A word is a whole run of two to forty letters, with their combining marks.
-_WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{2,40}(?![\p{L}\p{M}])"
+# A word is a run of two or more letters with their combining marks. A longer run than forty, as in
+# a script without spaces, is several words.
+_LETTER = r"[\p{L}\p{M}]"
+_WORD = rf"{_LETTER}{{2,40}}|(?<={_LETTER}){_LETTER}"
 
 _DOCUMENT = ["project", "minute"]
 
@@ -39,72 +40,72 @@ def word_counts(edits: DataFrame) -> DataFrame:
     return per_minute(mentions, ["project", "word"])
 
 
-def train_topics(
-    counts: DataFrame, n_topics: int = N_TOPICS, vocabulary_size: int = VOCABULARY_SIZE
-) -> PipelineModel | None:
-    """Fit latent Dirichlet allocation to ``word_counts``; None if there is no word at all."""
-    hour_opens = (F.col("minute") - F.pmod("minute", MINUTES_PER_HOUR)).alias("minute")
-    hourly = counts.groupBy("project", hour_opens, "word").agg(F.sum("edits").alias("edits"))
-    widespread = counts.groupBy("word").count().orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in widespread.limit(vocabulary_size).collect()]
-    if not vocabulary:
+def train_topics(counts: DataFrame, n_topics: int = N_TOPICS) -> LocalLDAModel | None:
+    """Fit latent Dirichlet allocation to all ``word_counts``; None if there is no word at all."""
+    if counts.isEmpty():
         return None
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    shared_root(counts.sparkSession)
+    hourly = counts.withColumn("minute", F.col("minute") - F.pmod("minute", MINUTES_PER_HOUR))
     allocation = LDA(
         k=n_topics,
+        optimizer="em",
         maxIter=_STEPS,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        topicDistributionCol="topics",
+        docConcentration=[1.01],
+        topicConcentration=1.001,
         seed=0,
     )
-    with cached(vectorizer.transform(_documents(hourly, vocabulary)).select("features")) as corpus:
-        allocation.setSubsamplingRate(min(max(1 / _STEPS, _MIN_STEP_DOCUMENTS / corpus.count()), 1))
-        return PipelineModel([vectorizer, allocation.fit(corpus)])
+    with cached(_documents(hourly).select("features")) as corpus:
+        return allocation.fit(corpus).toLocal()
 
 
-def label_spikes(spikes: DataFrame, counts: DataFrame, model: PipelineModel | None) -> DataFrame:
+def label_spikes(spikes: DataFrame, counts: DataFrame, model: LocalLDAModel | None) -> DataFrame:
     """Each spike with its main topic, that topic's share and words, and its own top words.
 
-    The label is null for a spike in which nobody used a word of the model's vocabulary.
+    The label is null for a spike in which nobody wrote a word.
     """
     if model is None:
         labels = counts.limit(0).select(
             *_DOCUMENT, *(F.lit(None).cast(kind) for kind in ("int", "double", "string", "string"))
         )
     else:
-        labels = _labels(counts.join(spikes, _DOCUMENT, "semi"), model)
+        labels = _labels(counts.join(spikes, _DOCUMENT, "semi"), model, _topic_names(counts, model))
     label_columns = ["topic_id", "topic_share", "topic_words", "top_words"]
     return spikes.join(labels.toDF(*_DOCUMENT, *label_columns), _DOCUMENT, "left").select(
         minute_start("minute").alias("window_start"), "project", "edits_1m", *label_columns
     )
 
 
-def _labels(counts: DataFrame, model: PipelineModel) -> DataFrame:
-    vectorizer, allocation = model.stages
-    vocabulary = vectorizer.vocabulary
-    topics = sorted(allocation.describeTopics(LABEL_WORDS).collect())
-    names = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in topics]
-    mixed = model.transform(_documents(counts, vocabulary))
+def _labels(counts: DataFrame, model: LocalLDAModel, names: list[str]) -> DataFrame:
+    leading = top_per_group(counts, _DOCUMENT, [F.desc("edits"), F.asc("word")], LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
+    own_words = leading.groupBy(*_DOCUMENT).agg(F.array_join(in_order, " ").alias("top_words"))
+    mixed = model.transform(_documents(counts))
+    shares = mixed.select(*_DOCUMENT, vector_to_array("topicDistribution").alias("shares"))
     topic = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-    return mixed.withColumn("shares", vector_to_array("topics")).select(
+    return shares.join(own_words, _DOCUMENT).select(
         *_DOCUMENT, topic, F.array_max("shares"), F.lit(names)[topic], "top_words"
     )
 
 
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    words = F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word")
-    known = counts.join(F.broadcast(counts.sparkSession.range(1).select(words)), "word", "semi")
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("edits")).alias("rank"), "word")))
-    damped = F.transform(
-        "ranked", lambda item: F.array_repeat(item.word, (1 + F.log2(-item.rank)).cast("int"))
-    )
-    return (
-        known.groupBy(*_DOCUMENT)
-        .agg(ranked.alias("ranked"))
-        .select(
-            *_DOCUMENT,
-            F.flatten(damped).alias("words"),
-            F.array_join(F.slice("ranked.word", 1, LABEL_WORDS), " ").alias("top_words"),
-        )
+def _topic_names(counts: DataFrame, model: LocalLDAModel) -> list[str]:
+    """For each topic, the most used word of each of its strongest features."""
+    topics = [topic.termIndices for topic in sorted(model.describeTopics(LABEL_WORDS).collect())]
+    named = counts.withColumn("feature", _feature()).where(F.col("feature").isin(*sum(topics, [])))
+    totals = named.groupBy("feature", "word").agg(F.sum("edits").alias("edits"))
+    commonest = top_per_group(totals, ["feature"], [F.desc("edits"), F.asc("word")], limit=1)
+    words = dict(commonest.select("feature", "word").collect())
+    return [" ".join(words[feature] for feature in topic if feature in words) for topic in topics]
+
+
+def _documents(counts: DataFrame) -> DataFrame:
+    features = counts.groupBy(*_DOCUMENT, _feature()).agg(
+        F.array_repeat(F.min(F.hash("word")), (1 + F.log2(F.sum("edits"))).cast("int")).alias("run")
     )
+    terms = features.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("run")).alias("terms"))
+    hashing = HashingTF(numFeatures=N_FEATURES, inputCol="terms", outputCol="features")
+    return hashing.transform(terms)
+
+
+def _feature() -> Column:
+    """Where ``HashingTF`` puts a word's hash. Both use the same function for whole numbers."""
+    return F.pmod(F.hash(F.hash("word")), N_FEATURES)

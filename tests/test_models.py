@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 
-from editpulse.models import bots, forecast, revert_risk, title_links
+from editpulse.models import bots, forecast, revert_risk
 from editpulse.models.rhythms import rhythm_clusters
 from editpulse.plans import learning
 from editpulse.plans.definitions import EDIT_TERMS
@@ -163,22 +164,58 @@ def test_spikes_are_labelled_with_the_theme_of_their_summaries(spark, tmp_path):
     assert hits >= 0.9 * len(labels)
 
 
-def test_translated_titles_are_linked_by_how_equal_titles_behave(spark):
+def test_rare_words_and_unspaced_text_label_a_spike_among_many_commoner_words(spark, tmp_path):
+    words = ["".join(letters) for letters in product("abcdefghi", repeat=4)]
+    events = [
+        event(clock(3 * n), f"site{site}", comment=" ".join(words[n::400]))
+        for n in range(400)
+        for site in range(2)
+    ]
+    events += [event("12:00", "news", comment="Zzyzx quake")] * 5
+    events += [event("12:00", "unspaced", comment="地震" * 20 + "速報")] * 5
+    labelled = learning.spike_comment_topics(spark, write_capture(tmp_path, edit_events=events))
+    assert bag(labelled.select("project", "top_words", labelled.topic_id.isNotNull())) == [
+        ("news", "quake zzyzx", True),
+        ("unspaced", "地震" * 20 + " 速報", True),
+    ]
+
+
+def test_bot_features_tell_thousands_of_summaries_from_hundreds(spark):
+    events = [event("12:00", user=str(n), comment=str(k)) for n in (500, 5000) for k in range(n)]
+    examples = bots.editor_days(events_frame(spark, events))
+    fewer, more = sorted(row[-2] for (row,) in features_of(examples))
+    assert np.exp(more - fewer) == pytest.approx(10, rel=0.35)
+
+
+def test_clustering_that_does_not_settle_is_an_error(spark, recorded, monkeypatch):
+    monkeypatch.setattr("editpulse.models.rhythms._MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="no fixed point"):
+        learning.project_rhythm_clusters(spark, recorded)
+
+
+@pytest.mark.parametrize(
+    ("seconds_apart", "clues"),
+    [(1380, "timing"), (120, "editor word spelling"), (12, "editor word spelling")],
+)
+def test_translated_titles_are_linked_at_any_density(spark, tmp_path, seconds_apart, clues):
     """Made-up stories reach a second project within minutes, a third of them under a new title."""
     draw = random.Random(0)
     events, translations = [], set()
-    for story in range(60):
-        name = "".join(draw.sample("abcdefghijklmnop", 8))
-        local = name if story % 3 else name.upper()
-        translations |= {(name, local)} - {(name, name)}
-        start, lag = 23 * story, draw.randint(1, 3)
-        for n in range(4):
-            events.append(event(clock(start + n), "en", name, user=f"en {story} {n}"))
-            events.append(event(clock(start + lag + n), "fr", local, user=f"fr {story} {n}"))
+    for story in range(min(300, 83_000 // seconds_apart)):
+        clue, name = draw.choice(clues.split()), "".join(draw.sample("abcdefghijklmnop", 8))
+        translated = name.upper() if clue == "spelling" else "".join(draw.sample("абвгдежзиклм", 8))
+        titles = {"en": name, "fr": name if story % 3 else translated}
+        translations |= {tuple(titles.values())} - {(name, name)}
+        for (project, lag), n in product([("en", 0), ("fr", draw.randint(1, 3))], range(4)):
+            minute, second = divmod(seconds_apart * story, 60)
+            shared = {"editor": {"user": f"both {story}"}, "word": {"comment": f"update {name}"}}
+            members = {"user": f"{project} {story} {n}", "comment": "update"}
+            members |= shared.get(clue, {}) if n == 0 else {}
+            made = clock(minute + lag + n, second)
+            events.append(event(made, project, titles[project], **members))
     events += [event("12:00", None), event("12:00", title=None), event("12:00", user=None)]
 
-    candidates = title_links.link_candidates(edits_frame(spark, events))
-    links = title_links.link_titles(candidates, title_links.train_link_model(candidates))
+    links = learning.translated_title_linking(spark, write_capture(tmp_path, edit_events=events))
     found = Counter(pair in translations for pair in tuples(links.select("title_a", "title_b")))
     assert found[True] >= 0.9 * len(translations)
     assert found[True] >= 0.9 * found.total()
