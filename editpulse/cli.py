@@ -10,30 +10,38 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editpulse.jobs.backfill import backfill_gold, backfill_silver
+from editpulse.jobs.backfill import backfill_from_bronze
 from editpulse.jobs.chain import catch_up
 from editpulse.jobs.compaction import compact_bronze, compact_gold
 from editpulse.jobs.dashboard import Dashboard
-from editpulse.jobs.repair import merge_late_edits
+from editpulse.jobs.mending import mend_gold
+from editpulse.jobs.repair import merge_new_late_edits
 from editpulse.jobs.retention import thin_old_windows
-from editpulse.operators.enrich import having, timed_edits
+from editpulse.operators.enrich import timed_edits
 from editpulse.plans.catalog import all_plans
 from editpulse.schemas import CAPTURE, GOLD
-from editpulse.session import build_session
+from editpulse.session import build_session, is_local
 from editpulse.settings import (
     DASHBOARD_TABLES,
     DEFAULT_RULES,
     DELAY_MINUTES,
     EVENTS_PER_FILE,
+    MAX_LEAD_MINUTES,
     MAX_PANEL_ROWS,
+    MAX_REFRESH_SECONDS,
     MIN_PANEL_ROWS,
+    MIN_REFRESH_SECONDS,
     PANEL_ROWS,
+    REFRESH_SECONDS,
+    TIMELINE_MINUTES,
     Rules,
     StreamSettings,
 )
 from editpulse.sources.bronze import read_bronze, read_lines, stream_bronze
+from editpulse.sources.folders import Folder
 from editpulse.sources.gold import GoldTable, salvage
 from editpulse.sources.published import PublishedTable
+from editpulse.sources.silver import read_silver
 from editpulse.streaming.gold import GoldStreams
 from editpulse.streaming.ingest import start_ingest
 from editpulse.streaming.late_rows import quarantine_table, start_late_row_quarantine
@@ -52,7 +60,7 @@ _OPTIONS = {
     "--feed": dict(required=True, help="folder into which (event, data) messages are delivered"),
     "--feed-format": dict(default="parquet", choices=["parquet", "json"]),
     "--bronze-dir": dict(default=os.environ.get("OUT_DIR", "data/bronze")),
-    "--silver-dir": dict(help="also store the enriched events, and so parse bronze only once"),
+    "--silver-dir": dict(help="the enriched events; a stream keeps them in <gold-dir>/silver"),
     "--gold-dir": dict(default="data/gold"),
     "--panel-dir": dict(default="data/panels"),
     "--checkpoint-dir": dict(default="data/checkpoints"),
@@ -60,13 +68,24 @@ _OPTIONS = {
     "--out": dict(required=True, help="folder to write"),
     "--site-directory": dict(required=True, help="Parquet table of the known sites"),
     "--late-rows": dict(required=True, help="table written by the late-rows command"),
-    "--damaged": dict(required=True, help="folder to rescue rows from"),
+    "--damaged": dict(help="folder to rescue rows from, if not the table's own"),
     "--table": dict(required=True, choices=list(GOLD)),
     "--tables": dict(nargs="+", default=DASHBOARD_TABLES, choices=DASHBOARD_TABLES),
     "--events-per-file": dict(type=int, default=os.environ.get("BATCH_SIZE", EVENTS_PER_FILE)),
     "--max-files-per-batch": dict(type=int, help="only for files that come in time order"),
     "--rows": dict(type=int, default=PANEL_ROWS, help=f"{MIN_PANEL_ROWS} to {MAX_PANEL_ROWS}"),
-    "--refresh-seconds": dict(type=int, help="keep refreshing, with this pause"),
+    "--refresh-seconds": dict(
+        type=int,
+        default=REFRESH_SECONDS,
+        choices=range(MIN_REFRESH_SECONDS, MAX_REFRESH_SECONDS + 1),
+        metavar=f"{MIN_REFRESH_SECONDS}..{MAX_REFRESH_SECONDS}",
+    ),
+    "--lookback-minutes": dict(type=int, default=TIMELINE_MINUTES, help="length of the timeline"),
+    "--pages-lookback-minutes": dict(type=int, help="also rank the pages over this period"),
+    "--skip-unreadable": dict(action="store_true", help="leave out and report damaged files"),
+    "--max-lead-minutes": dict(
+        type=int, default=MAX_LEAD_MINUTES, help="set aside events dated further past their arrival"
+    ),
     "--older-than-hours": dict(type=int, default=24),
     "--keep": dict(type=int, default=PANEL_ROWS, help="pages to keep per old window"),
     "--once": dict(action="store_true", help="work off the backlog and stop"),
@@ -110,7 +129,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig()
     logging.getLogger("editpulse").setLevel(logging.INFO)
-    args.handler(build_session(), args)
+    spark = build_session()
+    if not is_local(spark) and (unset := _folders_left_local(args)):
+        parser.error(f"on a cluster, set {', '.join(unset)} to folders that all machines share")
+    args.handler(spark, args)
+
+
+def _folders_left_local(args: Arguments) -> list[str]:
+    """The options that still point into ``data`` under this machine's working directory."""
+    folders = {name: value for name, value in vars(args).items() if name.endswith(("_dir", "root"))}
+    local = (name for name, path in folders.items() if path and path.split("/")[0] == "data")
+    return [f"--{name.replace('_', '-')}" for name in local]
 
 
 def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
@@ -164,24 +193,36 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     "--checkpoint-dir",
     "--tables",
     "--max-files-per-batch",
+    "--max-lead-minutes",
     *_STATE,
     *_RULES,
 )
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep the gold tables up to date from bronze."""
-    streams = GoldStreams(args.gold_dir, args.checkpoint_dir, _rules(args), _settings(args))
-    streams.run_from_bronze(
-        spark, args.bronze_dir, args.tables, args.max_files_per_batch, args.silver_dir
-    )
+    folders, lead = (args.gold_dir, args.checkpoint_dir), args.max_lead_minutes
+    streams = GoldStreams(*folders, _rules(args), _settings(args), max_lead_minutes=lead)
+    silver = args.silver_dir or f"{args.gold_dir}/silver"
+    streams.run_from_bronze(spark, args.bronze_dir, args.tables, args.max_files_per_batch, silver)
 
 
-@_command("dashboard", "--gold-dir", "--panel-dir", "--rows", "--refresh-seconds")
+@_command(
+    "dashboard",
+    "--gold-dir",
+    "--panel-dir",
+    "--rows",
+    "--lookback-minutes",
+    "--pages-lookback-minutes",
+    "--skip-unreadable",
+    "--refresh-seconds",
+    "--once",
+)
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Write the dashboard's panels, and show each gold table's size and freshness."""
-    dashboard = Dashboard(spark, args.gold_dir, args.panel_dir, args.rows)
+    shown = args.rows, args.lookback_minutes, args.pages_lookback_minutes
+    dashboard = Dashboard(spark, args.gold_dir, args.panel_dir, *shown, args.skip_unreadable)
     while True:
         dashboard.refresh().show(truncate=False)
-        if args.refresh_seconds is None:
+        if args.once:
             return
         time.sleep(args.refresh_seconds)
 
@@ -255,21 +296,27 @@ def _notify(spark: SparkSession, args: Arguments) -> None:
 @_command("backfill", "--bronze-dir", "--silver-dir", "--gold-dir", "--tables", *_RULES)
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild gold tables from all of bronze, late rows included."""
-    events = read_bronze(spark, args.bronze_dir)
-    if args.silver_dir is None:
-        edits = timed_edits(events)
-    else:
-        edits = having(backfill_silver(events, args.silver_dir).read(), "ts")
-    backfill_gold(edits, args.gold_dir, args.tables, _rules(args))
+    folders = args.bronze_dir, args.gold_dir
+    backfill_from_bronze(spark, *folders, args.tables, _rules(args), args.silver_dir)
 
 
-@_command("repair", "--bronze-dir", "--late-rows", "--gold-dir")
+@_command("publish", "--gold-dir", "--tables")
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Bring the plain Parquet copies under <gold-dir>/plain up to date."""
+    for name in args.tables:
+        GoldTable(spark, args.gold_dir, name).publish_plain()
+
+
+@_command("repair", "--bronze-dir", "--silver-dir", "--late-rows", "--gold-dir")
 def _repair(spark: SparkSession, args: Arguments) -> None:
-    """Recount the minutes of by_project that quarantined late rows belong to."""
-    late = PublishedTable(spark, args.late_rows).read()
-    history = timed_edits(read_bronze(spark, args.bronze_dir))
-    repaired = merge_late_edits(GoldTable(spark, args.gold_dir, "by_project"), late, history)
-    repaired.groupBy("merge_action").count().show()
+    """Recount the minutes of by_project that newly quarantined late rows belong to."""
+    if args.silver_dir or Folder(spark, args.gold_dir).exists("silver"):
+        history = read_silver(spark, args.silver_dir or f"{args.gold_dir}/silver")
+    else:
+        history = timed_edits(read_bronze(spark, args.bronze_dir))
+    table = GoldTable(spark, args.gold_dir, "by_project")
+    merged = merge_new_late_edits(table, PublishedTable(spark, args.late_rows), history)
+    print(f"merged {merged} late edits")
 
 
 @_command("compact-gold", "--gold-dir", "--tables")
@@ -282,6 +329,9 @@ def _compact_gold(spark: SparkSession, args: Arguments) -> None:
 @_command("compact-bronze", "--bronze-dir", "--out")
 def _compact_bronze(spark: SparkSession, args: Arguments) -> None:
     """Copy bronze into large files per event hour, with broken lines in quarantine."""
+    source, target = (Folder(spark, path).qualified_path() for path in (args.bronze_dir, args.out))
+    if f"{target}/".startswith(f"{source}/"):
+        raise ValueError("--out must lie outside --bronze-dir, or every line would be there twice")
     report = compact_bronze(read_lines(spark, args.bronze_dir), args.out)
     report.orderBy("hour_start", ascending=False).show(truncate=False)
 
@@ -296,15 +346,22 @@ def _thin(spark: SparkSession, args: Arguments) -> None:
 
 @_command("salvage", "--damaged", "--table", "--gold-dir")
 def _salvage(spark: SparkSession, args: Arguments) -> None:
-    """Replace a gold table with the distinct rows that can be read from a damaged folder."""
-    rescued = salvage(spark, args.damaged, GOLD[args.table]).distinct()
-    GoldTable(spark, args.gold_dir, args.table).replace(rescued)
+    """Mend a gold table in place, or replace it with the distinct rows of a damaged folder."""
+    table = GoldTable(spark, args.gold_dir, args.table)
+    damaged = Folder(spark, args.damaged or table.path)
+    if damaged.qualified_path() == Folder(spark, table.path).qualified_path():
+        for file in mend_gold(table):
+            print(f"lost {file}")
+    else:
+        table.replace(salvage(spark, damaged.path, GOLD[args.table]).distinct())
 
 
 @_command("unused", "path")
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """List a table's superseded folders, which may be removed while no job is writing it."""
-    for folder in PublishedTable(spark, args.path).unused_folders():
+    parent, _, name = Folder(spark, args.path).qualified_path().rpartition("/")
+    table = GoldTable(spark, parent, name) if name in GOLD else PublishedTable(spark, args.path)
+    for folder in table.unused_folders():
         print(folder)
 
 

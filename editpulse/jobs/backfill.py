@@ -2,21 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.clock import utc_date
+from editpulse.functions.clock import SECONDS_PER_MINUTE
 from editpulse.lineage import materialize
 from editpulse.operators.activity import project_activity
 from editpulse.operators.crosslang import cross_language_pages
-from editpulse.operators.enrich import enrich, having
+from editpulse.operators.enrich import having, timed_edits
 from editpulse.operators.pages import page_activity, page_minutes
 from editpulse.operators.spikes import score_minutes, spike_alerts
 from editpulse.operators.windows import per_minute
+from editpulse.schemas import GOLD_MEMBERS
 from editpulse.session import run_concurrently
 from editpulse.settings import DASHBOARD_TABLES, DEFAULT_RULES, Rules
+from editpulse.sources.bronze import read_bronze
 from editpulse.sources.gold import GoldTable
 from editpulse.sources.published import PublishedTable
+from editpulse.sources.silver import EVENT_DATE, silver_rows
+
+
+class EmptyHistoryError(ValueError):
+    """A rebuild found nothing to rebuild from, which is most likely a wrong path."""
 
 
 def backfill_silver(events: DataFrame, path: str) -> PublishedTable:
@@ -24,8 +31,8 @@ def backfill_silver(events: DataFrame, path: str) -> PublishedTable:
 
     Events arrive roughly in time order, so they are written as they are read, without a shuffle.
     """
-    table = PublishedTable(events.sparkSession, path, "event_date")
-    table.replace(enrich(events).withColumn("event_date", utc_date("ts")))
+    table = PublishedTable(events.sparkSession, path, EVENT_DATE)
+    table.replace(silver_rows(events))
     return table
 
 
@@ -34,29 +41,62 @@ def backfill_gold(
     gold_dir: str,
     tables: Sequence[str] = DASHBOARD_TABLES,
     rules: Rules = DEFAULT_RULES,
+    plain: bool = True,
 ) -> list[GoldTable]:
     """Rebuild gold tables. Unlike a stream, this counts late rows and open windows too.
 
     The events are read and counted once, and the tables are made side by side from those counts.
+    With ``plain``, each is also published as ordinary Parquet under ``<gold_dir>/plain``. A table
+    that has a stream keeps the stream's rows for the windows that ``edits`` leave open.
+
+    Raises:
+        EmptyHistoryError: If there is no edit but a table has rows. Nothing is changed then.
     """
     spark = edits.sparkSession
+    targets = [GoldTable(spark, gold_dir, name) for name in tables]
+    if any(table.stamps() != {} for table in targets) and edits.isEmpty():
+        raise EmptyHistoryError(f"found no event, so the tables in {gold_dir} stay as they are")
     counts = per_minute(edits, ["project"]) if list(tables) == ["spikes"] else page_minutes(edits)
-    if len(tables) > 1:
+    newest_event = None
+    # Sparse tables cannot tell from their own rows where history ends.
+    if len(tables) > 1 or {"spikes", "crosslang"}.intersection(tables):
         counts = materialize(counts)
+        newest_event = counts.agg(F.max("minute") * SECONDS_PER_MINUTE).first()[0]
 
-    def rebuild(name: str) -> GoldTable:
-        table = GoldTable(spark, gold_dir, name)
-        table.replace(_gold_rows(name, counts, rules), grouped_by_date=name == "top_pages")
+    def rebuild(table: GoldTable) -> GoldTable:
+        rows = _gold_rows(table.name, counts, rules)
+        table.replace(rows, newest_event, grouped_by_date=table.name == "top_pages")
+        if plain and not table.plain.exists():
+            table.publish_plain()
         return table
 
-    return run_concurrently(spark, rebuild, tables)
+    return run_concurrently(spark, rebuild, targets)
 
 
 def backfill_table(
-    edits: DataFrame, gold_dir: str, name: str, rules: Rules = DEFAULT_RULES
+    edits: DataFrame, gold_dir: str, name: str, rules: Rules = DEFAULT_RULES, plain: bool = True
 ) -> GoldTable:
     """Rebuild one gold table."""
-    return backfill_gold(edits, gold_dir, [name], rules)[0]
+    return backfill_gold(edits, gold_dir, [name], rules, plain)[0]
+
+
+def backfill_from_bronze(
+    spark: SparkSession,
+    bronze_dir: str,
+    gold_dir: str,
+    tables: Sequence[str] = DASHBOARD_TABLES,
+    rules: Rules = DEFAULT_RULES,
+    silver_dir: str | None = None,
+) -> list[GoldTable]:
+    """Rebuild gold tables, and silver if wanted, from flat, nested or compacted bronze."""
+    if silver_dir is None:
+        edits = timed_edits(read_bronze(spark, bronze_dir, GOLD_MEMBERS))
+        return backfill_gold(edits, gold_dir, tables, rules)
+    events = read_bronze(spark, bronze_dir)
+    if events.isEmpty():
+        raise EmptyHistoryError(f"found no event in {bronze_dir}, so all tables stay as they are")
+    edits = having(backfill_silver(events, silver_dir).read(), "ts")
+    return backfill_gold(edits, gold_dir, tables, rules)
 
 
 def _gold_rows(name: str, counts: DataFrame, rules: Rules) -> DataFrame:

@@ -1,19 +1,22 @@
 """Rewrite the many small files that streams leave into few large ones.
 
 The result is read back and compared with the input before it is published, so a fault or a stop
-midway leaves readers what they had. The small files are left where they are.
+midway leaves readers what they had. The small files stay, and ``GoldTable.unused_folders`` lists
+the dates that no reader opens any more.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import HOURS_PER_DAY, epoch_hour, hour_start, utc_date
 from editpulse.lineage import materialize
 from editpulse.operators.bronze_audit import with_line_time
-from editpulse.sources.gold import ARCHIVED_THROUGH, WINDOW_DATE, GoldTable, with_window_date
-from editpulse.sources.published import PublishedTable, in_large_files
+from editpulse.sources.bronze import compacted_bronze
+from editpulse.sources.gold import HANDOVER, WINDOW_DATE, GoldTable, with_window_date
+from editpulse.sources.published import in_large_files, partition_values
 
 QUARANTINE = "quarantine"
 
@@ -24,24 +27,33 @@ class CompactionError(RuntimeError):
     """The rewritten rows differ from the input, and were not published."""
 
 
-def compact_gold(table: GoldTable) -> None:
-    """Move the windows that a stream has written since the last run into the table's archive.
+def compact_gold(
+    table: GoldTable, also_dates: Iterable[str] = (), notes: dict[str, Any] | None = None
+) -> None:
+    """Move the windows that a stream has closed since the last run into the table's archive.
 
-    Only the dates of those windows are rewritten, and the stream may keep running.
+    The archive takes over up to the stream's watermark, empty windows included. Only the dates of
+    those windows and ``also_dates`` are rewritten, and the stream may keep running.
     """
-    streamed = with_window_date(table.streamed())
+    at = table.snapshot()
+    streamed = with_window_date(table.streamed(at))
     columns = [name for name in streamed.columns if name != WINDOW_DATE]
-    newest = F.max(F.unix_seconds("window.start")).alias("newest")
-    per_date = streamed.groupBy(WINDOW_DATE).agg(newest, *_tally(columns)).collect()
-    if not per_date:
+    last_end = F.max(F.unix_seconds("window.end")).alias("last_end")
+    per_date = streamed.groupBy(WINDOW_DATE).agg(last_end, *_tally(columns)).collect()
+    closed = [at.watermark] if at.stream.checkpoint else [day.last_end for day in per_date]
+    handover = max([at.handover, *closed])
+    if handover == at.handover and not notes:
         return
-    dates = [day[WINDOW_DATE] for day in per_date]
-    archived = table.archived(dates)
+    dates = {*also_dates, *(str(day[WINDOW_DATE]) for day in per_date)}
+    recent = F.col(WINDOW_DATE) >= at.first_streamed_date()
+    overtaken = table.archive.read(version=at.version).where(recent & at.is_streamed())
+    dates.update(map(str, partition_values(overtaken, WINDOW_DATE)))
+    archived = table.archived(dates, at)
     rows = streamed.unionByName(archived, allowMissingColumns=True)
-    table.archive.replace(
+    table.rewrite(
         in_large_files(rows, WINDOW_DATE),
         dates,
-        notes={ARCHIVED_THROUGH: max(day.newest for day in per_date)},
+        notes={HANDOVER: handover, **(notes or {})},
         check=_same_rows(columns, [*per_date, archived.agg(*_tally(columns)).first()]),
     )
 
@@ -86,11 +98,6 @@ def compact_bronze(lines: DataFrame, path: str) -> DataFrame:
     return report.withColumnRenamed("n_rows", "n_lines").drop("checksum")
 
 
-def compacted_bronze(spark: SparkSession, path: str) -> PublishedTable:
-    """The JSON Lines table that ``compact_bronze`` writes: ``value`` by ``event_hour``."""
-    return PublishedTable(spark, path, "event_hour", file_format="text")
-
-
 def _tally(columns: list[str]) -> list[Column]:
     """Row count and checksum. Both add up over parts, in any order, without overflowing."""
     digest = F.pmod(F.xxhash64(*columns), _CHECKSUM_MODULUS)

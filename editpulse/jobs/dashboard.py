@@ -1,10 +1,14 @@
 """Serve the dashboard's panels from a gold folder, as small tables that any front end can show."""
 
+import logging
 from functools import reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.jobs.mending import unreadable_files
 from editpulse.operators import panels
 from editpulse.session import run_concurrently
 from editpulse.settings import (
@@ -13,43 +17,90 @@ from editpulse.settings import (
     MIN_PANEL_ROWS,
     PANEL_ROWS,
     TIMELINE_MINUTES,
+    require_at_least,
 )
-from editpulse.sources.gold import GoldTable
+from editpulse.sources.gold import WINDOW_DATE, GoldTable, Snapshot
 from editpulse.sources.published import PublishedTable, empty_table
 
+_log = logging.getLogger(__name__)
 
-def table_panel(table: GoldTable, rows: int = PANEL_ROWS) -> DataFrame:
+
+def table_panel(table: GoldTable, rows: int = PANEL_ROWS, at: Snapshot | None = None) -> DataFrame:
     """The newest rows of ``top_pages``, ``spikes`` or ``crosslang``."""
-    recent = table.newest(lambda part: part.limit(rows).count() == rows)
+    recent = table.newest(lambda part: part.limit(rows).count() == rows, at)
     return panels.latest_rows(recent, panels.TABLE_PANELS[table.name], rows)
 
 
-def timeline(table: GoldTable, minutes: int = TIMELINE_MINUTES) -> DataFrame:
-    """The cells of the chart of ``by_project``; none if the table lacks a column they need."""
-    activity = table.read()
+def timeline(
+    table: GoldTable,
+    minutes: int = TIMELINE_MINUTES,
+    at: Snapshot | None = None,
+    projects: DataFrame | None = None,
+) -> DataFrame:
+    """The cells of the chart of ``by_project``; none if the table lacks a column they need.
+
+    Unless the table's ``projects`` are given, all of it is scanned for them.
+    """
+    activity = table.read(at)
     if not set(panels.TIMELINE_COLUMNS) <= set(activity.columns):
         return panels.timeline_cells(empty_table(table.spark, table.schema))
-    recent = table.newest(lambda part: panels.newest_minutes(part, minutes).count() == minutes)
-    return panels.timeline_cells(activity, recent, minutes)
+    recent = table.newest(lambda part: panels.newest_minutes(part, minutes).count() == minutes, at)
+    return panels.timeline_cells(activity if projects is None else projects, recent, minutes)
+
+
+def lookback_pages(table: GoldTable, minutes: int, rows: int = PANEL_ROWS) -> DataFrame:
+    """The most edited pages of ``top_pages`` in the minutes up to the end of its newest window."""
+    at, span = table.snapshot(), F.unix_seconds(F.max("window.end"))
+    span -= F.unix_seconds(F.min("window.start"))
+    recent = table.newest(lambda part: (part.agg(span).first()[0] or 0) >= 60 * minutes, at)
+    return panels.busiest_over_lookback(recent, minutes, rows)
+
+
+class _DateSummary(NamedTuple):
+    stamp: str | None
+    n_rows: int = 0
+    projects: list[str] = []
 
 
 class Dashboard:
     """Publishes the panels of a gold folder as tables under ``panel_dir``.
 
-    Keep one object for repeated refreshes: it clears away the panels that it has superseded.
+    Keep one object for repeated refreshes. It remembers each date's size and projects, so it reads
+    only the dates that have changed or are shown, and it clears away the panels it has superseded.
+
+    Args:
+        lookback_minutes: How many of the newest minutes the timeline shows.
+        pages_lookback_minutes: Also publish ``lookback_pages``, the busiest over that many minutes.
+        skip_unreadable: Leave out damaged files and list them by table in ``skipped``. As damage
+            can strike any date, each refresh then reads the tables in full.
     """
 
     def __init__(
-        self, spark: SparkSession, gold_dir: str, panel_dir: str, rows: int = PANEL_ROWS
+        self,
+        spark: SparkSession,
+        gold_dir: str,
+        panel_dir: str,
+        rows: int = PANEL_ROWS,
+        lookback_minutes: int = TIMELINE_MINUTES,
+        pages_lookback_minutes: int | None = None,
+        skip_unreadable: bool = False,
     ) -> None:
         if not MIN_PANEL_ROWS <= rows <= MAX_PANEL_ROWS:
             raise ValueError(f"a panel has {MIN_PANEL_ROWS} to {MAX_PANEL_ROWS} rows, not {rows}")
+        require_at_least(1, lookback=lookback_minutes, pages_lookback=pages_lookback_minutes)
+        self.skipped: dict[str, list[str]] = {}
         self._spark = spark
         self._rows = rows
-        self._gold = {name: GoldTable(spark, gold_dir, name) for name in DASHBOARD_TABLES}
+        self._lookback = lookback_minutes
+        self._pages_lookback = pages_lookback_minutes
+        self._skip_unreadable = skip_unreadable
+        self._gold = {
+            name: GoldTable(spark, gold_dir, name, skip_unreadable) for name in DASHBOARD_TABLES
+        }
+        self._dates: dict[str, dict[str | None, _DateSummary]] = {name: {} for name in self._gold}
         self._panels = {
             name: PublishedTable(spark, f"{panel_dir}/{name}")
-            for name in ("timeline", "timeline_matrix", *panels.TABLE_PANELS)
+            for name in ("timeline", "timeline_matrix", "lookback_pages", *panels.TABLE_PANELS)
         }
 
     def refresh(self) -> DataFrame:
@@ -60,22 +111,63 @@ class Dashboard:
     def refresh_panel(self, gold_table: str) -> DataFrame:
         """Write and return one table's panel. The timeline is written as a matrix as well."""
         table = self._gold[gold_table]
-        if gold_table in panels.TABLE_PANELS:
-            return self._publish(gold_table, table_panel(table, self._rows))
-        cells = self._publish("timeline", timeline(table))
-        self._publish("timeline_matrix", panels.timeline_matrix(cells))
-        return cells
+        if self._skip_unreadable:
+            self.skipped[gold_table] = unreadable_files(table)
+            for file in self.skipped[gold_table]:
+                _log.warning("skipping an unreadable file of %s: %s", gold_table, file)
+        at = table.snapshot()
+        self._summarize_changed_dates(table, at)
+        if gold_table == "by_project":
+            return self._refresh_timeline(table, at)
+        if gold_table == "top_pages" and self._pages_lookback:
+            self._publish("lookback_pages", lookback_pages(table, self._pages_lookback, self._rows))
+        return self._publish(gold_table, table_panel(table, self._rows, at))
+
+    def panel(self, name: str) -> DataFrame:
+        """A panel as the last refresh left it."""
+        return self._panels[name].read()
+
+    def table_rows(self, gold_table: str) -> int:
+        """How many rows a gold table had at the last refresh."""
+        return sum(summary.n_rows for summary in self._dates[gold_table].values())
 
     def _refresh_with_status(self, gold_table: str) -> DataFrame:
         panel = self.refresh_panel(gold_table)
         shown = F.col("window_start") if "window_start" in panel.columns else F.lit(None)
         return panel.agg(
             F.lit(gold_table).alias("gold_table"),
-            F.lit(self._gold[gold_table].read().count()).cast("long").alias("table_rows"),
+            F.lit(self.table_rows(gold_table)).cast("long").alias("table_rows"),
             F.max(shown.cast("timestamp_ntz")).alias("newest_shown"),
             F.min(shown.cast("timestamp_ntz")).alias("oldest_shown"),
         )
 
+    def _refresh_timeline(self, table: GoldTable, at: Snapshot) -> DataFrame:
+        names = {name for summary in self._dates[table.name].values() for name in summary.projects}
+        projects = self._spark.createDataFrame(pa.table({"project": pa.array(names, pa.string())}))
+        cells = self._publish("timeline", timeline(table, self._lookback, at, projects))
+        fits = len(names) <= int(self._spark.conf.get("spark.sql.pivotMaxValues"))
+        if not fits:
+            _log.warning("%d projects are too many for a matrix; use the timeline", len(names))
+        self._publish("timeline_matrix", panels.timeline_matrix(cells if fits else cells.limit(0)))
+        return cells
+
+    def _summarize_changed_dates(self, table: GoldTable, at: Snapshot) -> None:
+        rows, stamps = table.read(at), None if self._skip_unreadable else table.stamps(at)
+        if stamps is None:
+            summaries, changed, day = {None: _DateSummary(None)}, [None], F.lit(None)
+        else:
+            known, day = self._dates[table.name], F.col(WINDOW_DATE).cast("string")
+            changed = [key for key in stamps if key not in known or known[key].stamp != stamps[key]]
+            summaries = {key: known.get(key) for key in stamps}
+            summaries |= {key: _DateSummary(stamps[key]) for key in changed}
+            rows = rows.where(day.isin(changed))
+        if changed:
+            charted = table.name == "by_project" and "project" in rows.columns
+            projects = F.collect_set("project") if charted else F.array()
+            for key, n_rows, names in rows.groupBy(day).agg(F.count("*"), projects).collect():
+                summaries[key] = summaries[key]._replace(n_rows=n_rows, projects=names)
+        self._dates[table.name] = summaries
+
     def _publish(self, name: str, rows: DataFrame) -> DataFrame:
         self._panels[name].replace(rows)
         return self._panels[name].read()

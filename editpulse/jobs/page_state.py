@@ -1,70 +1,80 @@
-"""A table of each page's current state, kept by upserts that late events cannot set back."""
+"""A table of each page's current state, kept by upserts that late events cannot set back.
+
+Any real delivery touches pages all over the table, so rewriting their files would rewrite it all.
+But states merge by a sum, a minimum and a maximum, in any order. So an upsert only adds the
+delivery's own states, and a read merges them into the stored ones. They are folded in for good once
+they have grown as numerous as those, which makes a delivery cost about its own size on average.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.lineage import cached
 from editpulse.operators.enrich import PAGE, having
 from editpulse.schemas import INT, LONG, STRING, TIMESTAMP, struct_of
-from editpulse.session import shuffle_partitions
-from editpulse.sources.published import Batch, PublishedTable, partition_values
+from editpulse.sources.published import Batch, PublishedTable
 
 # What makes an edit the latest, in order of precedence. Null is least.
 _LATEST = ("last_ts", "last_received_at", "last_length", "last_editor")
 
+_STORED = struct_of(
+    project=STRING,
+    page_title=STRING,
+    edits=LONG,
+    first_ts=TIMESTAMP,
+    last_ts=TIMESTAMP,
+    last_received_at=TIMESTAMP,
+    last_length=INT,
+    last_editor=STRING,
+    layer=STRING,
+)
 
-def page_table(spark: SparkSession, path: str) -> PublishedTable:
-    """One row per page, in folders by a hash of the page."""
-    schema = struct_of(
-        project=STRING,
-        page_title=STRING,
-        edits=LONG,
-        first_ts=TIMESTAMP,
-        last_ts=TIMESTAMP,
-        last_received_at=TIMESTAMP,
-        last_length=INT,
-        last_editor=STRING,
-        bucket=INT,
-    )
-    return PublishedTable(spark, path, "bucket", schema)
 
+class PageTable:
+    """One row per page, stored as a ``settled`` layer and the ``recent`` changes to it."""
 
-def upsert_delivery(
-    table: PublishedTable, edits: DataFrame, delivery: str, buckets: int | None = None
-) -> None:
-    """Merge a named delivery into the table, unless it has been merged before.
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._layers = PublishedTable(spark, path, "layer", _STORED)
 
-    The merge is a sum, a minimum and a maximum, so the order of deliveries does not matter. The
-    delivery shrinks to a row per page first, and one task rewrites each bucket that it touches.
-    The first delivery fixes the number of buckets, by default at the session's shuffle partitions.
-    """
-    batch = Batch(delivery)
-    if table.holds(batch):
-        return
-    buckets = table.current().notes.get("buckets", buckets or shuffle_partitions(table.spark))
-    states = having(edits, *PAGE).select(
-        *PAGE,
-        F.lit(1).alias("edits"),
-        F.col("ts").alias("first_ts"),
-        F.col("ts").alias("last_ts"),
-        F.col("received_at").alias("last_received_at"),
-        F.col("length.new").alias("last_length"),
-        F.col("user").alias("last_editor"),
-        F.pmod(F.xxhash64(*PAGE), buckets).cast("int").alias("bucket"),
-    )
-    with cached(_merged(states)) as changes:
-        touched = partition_values(changes, "bucket")
-        both = changes.unionByName(table.read(touched)).repartitionById(buckets, F.col("bucket"))
-        table.replace(_merged(both), touched, batch, notes={"buckets": buckets})
+    def read(self) -> DataFrame:
+        """Every page's state. Only the pages with recent changes need merging."""
+        settled, recent = self._read_layers()
+        changed = recent.select(*PAGE)
+        merged = _merged(settled.join(changed, PAGE, "semi").unionByName(recent))
+        return settled.join(changed, PAGE, "anti").unionByName(merged)
+
+    def upsert(self, edits: DataFrame, delivery: str) -> None:
+        """Merge a named delivery into the table, unless it has been merged before."""
+        batch = Batch(delivery)
+        if self._layers.holds(batch):
+            return
+        states = having(edits, *PAGE).select(
+            *PAGE,
+            F.lit(1).alias("edits"),
+            F.col("ts").alias("first_ts"),
+            F.col("ts").alias("last_ts"),
+            F.col("received_at").alias("last_received_at"),
+            F.col("length.new").alias("last_length"),
+            F.col("user").alias("last_editor"),
+        )
+        layer = "recent" if self._layers.partitions() else "settled"
+        self._layers.append(_merged(states).withColumn("layer", F.lit(layer)), batch)
+        settled, recent = self._read_layers()
+        if layer == "recent" and recent.count() > settled.count():
+            folded = _merged(settled.unionByName(recent))
+            self._layers.replace(folded.withColumn("layer", F.lit("settled")))
+
+    def _read_layers(self) -> list[DataFrame]:
+        version = self._layers.current()
+        return [self._layers.read([name], version).drop("layer") for name in ("settled", "recent")]
 
 
 def _merged(states: DataFrame) -> DataFrame:
     return (
-        states.groupBy("page_title", "project", "bucket")
+        states.groupBy("page_title", "project")
         .agg(
             F.sum("edits").alias("edits"),
             F.min("first_ts").alias("first_ts"),
             F.max(F.struct(*_LATEST)).alias("latest"),
         )
-        .select(*PAGE, "edits", "first_ts", "latest.*", "bucket")
+        .select(*PAGE, "edits", "first_ts", "latest.*")
     )

@@ -1,5 +1,8 @@
 """Bring the gold table ``by_project`` up to date with events that came too late for it."""
 
+from datetime import date
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,13 @@ from editpulse.jobs.compaction import compact_gold
 from editpulse.lineage import materialize
 from editpulse.operators.activity import project_activity
 from editpulse.operators.pages import page_minutes
+from editpulse.operators.skew import broadcast_if_small
 from editpulse.settings import DELAY_MINUTES
 from editpulse.sources.gold import WINDOW_DATE, GoldTable, with_window_date
-from editpulse.sources.published import in_large_files, partition_values
+from editpulse.sources.published import PublishedTable, in_large_files, partition_values
+from editpulse.sources.silver import EVENT_DATE
+
+_MERGED_THROUGH = "late_deliveries_merged_through"
 
 
 def is_late(delay_minutes: int = DELAY_MINUTES) -> Column:
@@ -24,24 +31,26 @@ def is_late(delay_minutes: int = DELAY_MINUTES) -> Column:
     return seconds_between("ts", "received_at") > delay_minutes * SECONDS_PER_MINUTE
 
 
-def merge_late_edits(table: GoldTable, late: DataFrame, history: DataFrame) -> DataFrame:
+def merge_late_edits(
+    table: GoldTable, late: DataFrame, history: DataFrame, notes: dict[str, Any] | None = None
+) -> DataFrame:
     """Upsert the minutes and projects that ``late`` edits touch, and return the repaired table.
 
     Distinct pages cannot be added up, so those keys are recounted from ``history``, which must
     include the late edits. That also makes a repeated merge harmless. Only their dates are
-    rewritten. ``merge_action`` in the result is ``kept``, ``updated`` or ``inserted``.
+    rewritten, and read if ``history`` is silver. ``merge_action`` in the result is
+    ``kept``, ``updated`` or ``inserted``.
     """
     compact_gold(table)
     touched = materialize(late.groupBy(_key("ts")).agg(F.count("*").alias("late_edits")))
     dated = touched.select(utc_date(minute_start("key.minute")).alias(WINDOW_DATE))
     dates = partition_values(dated, WINDOW_DATE)
     if dates:
-        counts = page_minutes(history.where(utc_date("ts").isin(dates)))
-        recounted = with_window_date(project_activity(counts))
-        fresh = _keyed(recounted).join(touched, "key", "semi")
-        untouched = _keyed(table.archived(dates)).join(touched, "key", "anti")
-        merged = untouched.unionByName(fresh).drop("key")
-        table.archive.replace(in_large_files(merged, WINDOW_DATE), dates)
+        keys = broadcast_if_small(touched.select("key"))
+        nearby = _on_dates(history, dates).withColumn("key", _key("ts"))
+        fresh = with_window_date(project_activity(page_minutes(nearby.join(keys, "key", "semi"))))
+        untouched = _keyed(table.archived(dates)).join(keys, "key", "anti").drop("key")
+        table.rewrite(in_large_files(untouched.unionByName(fresh), WINDOW_DATE), dates, notes=notes)
 
     action = (
         F.when(F.col("late_edits").isNull(), "kept")
@@ -52,6 +61,30 @@ def merge_late_edits(table: GoldTable, late: DataFrame, history: DataFrame) -> D
     return repaired.withColumn("merge_action", action).drop("key", "late_edits")
 
 
+def merge_new_late_edits(table: GoldTable, quarantine: PublishedTable, history: DataFrame) -> int:
+    """Merge the deliveries of a late-row quarantine that no earlier call has, and count their rows.
+
+    Where ``history`` tells when its events arrived, deliveries that it lacks are left for later.
+    """
+    merged_through = table.archive.current().notes.get(_MERGED_THROUGH, -1)
+    late = quarantine.read().where(F.col("delivery") > merged_through)
+    if "received_at" in history.columns:
+        dates = partition_values(late.select(utc_date("ts").alias(EVENT_DATE)), EVENT_DATE)
+        known_until = _on_dates(history, dates).agg(F.max("received_at")).scalar()
+        unknown = late.where(~(F.col("received_at") <= known_until).eqNullSafe(True))
+        if (first_unknown := unknown.agg(F.min("delivery")).first()[0]) is not None:
+            late = late.where(F.col("delivery") < first_unknown)
+    n_edits, last_delivery = late.agg(F.count("*"), F.max("delivery")).first()
+    if n_edits:
+        merge_late_edits(table, late, history, notes={_MERGED_THROUGH: last_delivery})
+    return n_edits
+
+
+def _on_dates(history: DataFrame, dates: list[date]) -> DataFrame:
+    event_date = F.col(EVENT_DATE) if EVENT_DATE in history.columns else utc_date("ts")
+    return history.where(event_date.isin(dates))
+
+
 def _key(ts: str) -> Column:
     """Structs are equal even where both hold a null, so the null project joins like any other."""
     return F.struct(epoch_minute(ts).alias("minute"), "project").alias("key")

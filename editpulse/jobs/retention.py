@@ -13,11 +13,14 @@ from editpulse.sources.gold import WINDOW_DATE, GoldTable
 from editpulse.sources.published import in_large_files, partition_values
 
 
-def thin_old_windows(table: GoldTable, before: datetime, keep: int = PANEL_ROWS) -> DataFrame:
+def thin_old_windows(
+    table: GoldTable, before: datetime, keep: int = PANEL_ROWS, grace_seconds: float | None = None
+) -> DataFrame:
     """Cut the windows that start before a zone-aware time down to their busiest pages.
 
     Only dates with rows to remove are rewritten, so a second run writes nothing. Returns, per
     window, the rows and edits that are still stored and the rows that this run removed.
+    ``grace_seconds`` is how long readers may still need the old files (see ``clean_up``).
     """
     compact_gold(table)
     sizes = materialize(_per_window(table.archived(), F.count("*").alias("rows_before")))
@@ -28,7 +31,8 @@ def thin_old_windows(table: GoldTable, before: datetime, keep: int = PANEL_ROWS)
         old = F.col("window.start") < before
         busiest = top_per_group(stored.where(old), ["window.start"], busiest_pages_first(), keep)
         thinned = in_large_files(busiest.drop("pos"), WINDOW_DATE)
-        table.archive.replace(stored.where(~old).unionByName(thinned), dates)
+        table.rewrite(stored.where(~old).unionByName(thinned), dates)
+    table.archive.clean_up(grace_seconds)
 
     kept = _per_window(
         table.archived(), F.count("*").alias("rows_kept"), F.sum("edits").alias("edits_kept")

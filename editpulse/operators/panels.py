@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.functions.clock import utc_wall_clock
-from editpulse.operators.enrich import having
-from editpulse.operators.ranking import top_overall
+from editpulse.functions.clock import SECONDS_PER_MINUTE, utc_wall_clock
+from editpulse.operators.enrich import PAGE, having
+from editpulse.operators.ranking import busiest_pages_first, top_overall
 from editpulse.settings import PANEL_ROWS, TIMELINE_MINUTES
 
 TIMELINE_COLUMNS = ("window", "project", "edits")
@@ -59,6 +59,19 @@ def latest_rows(rows: DataFrame, panel: TablePanel, limit: int = PANEL_ROWS) ->
     return top_overall(flat.select(*shown), order or [F.lit(True)], limit if shown else 0)
 
 
+def busiest_over_lookback(pages: DataFrame, minutes: int, limit: int = PANEL_ROWS) -> DataFrame:
+    """The most edited pages in the minutes up to the end of the newest window of ``top_pages``.
+
+    Only windows that lie back to back are added up, so no edit counts twice. The lookback is
+    therefore rounded up to whole windows.
+    """
+    start, end = F.unix_seconds("window.start"), F.unix_seconds("window.end")
+    age = pages.agg(F.max(end)).scalar() - end
+    tiles = pages.where((age < minutes * SECONDS_PER_MINUTE) & (age % (end - start) == 0))
+    totals = tiles.groupBy(*PAGE).agg(F.sum("edits").alias("edits"))
+    return top_overall(totals, busiest_pages_first(), limit)
+
+
 def newest_minutes(activity: DataFrame, limit: int = TIMELINE_MINUTES) -> DataFrame:
     """The ``window_start`` of the newest minutes in which a known project was edited."""
     minutes = with_window_start(having(activity, "project")).select("window_start").distinct()
@@ -71,8 +84,8 @@ def timeline_cells(
     """Edits of every project ever seen in each of the newest minutes, zero where it had none.
 
     Args:
-        activity: Rows of the gold table ``by_project``.
-        recent: A part of ``activity`` known to hold the newest minutes, to scan less.
+        activity: Rows of the gold table ``by_project``, or only its projects if ``recent`` is set.
+        recent: A part of that table known to hold the newest minutes, to scan less.
     """
     recent = activity if recent is None else recent
     shown = newest_minutes(recent, minutes)
@@ -98,6 +111,21 @@ def timeline_cells(
     )
 
 
+def timeline_totals(cells: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
+    """Each project's edits and the minutes shown, with ``timeline_cells`` cut to each lookback."""
+    aged = cells.withColumn("age", cells.agg(F.max("pos")).scalar() - F.col("pos"))
+    charts = aged.withColumn("lookback_minutes", F.explode(F.lit(list(lookbacks))))
+    return (
+        charts.where(F.col("age") < F.col("lookback_minutes"))
+        .groupBy("lookback_minutes", "project")
+        .agg(
+            F.sum("edits").alias("edits"),
+            F.min("window_start").alias("oldest_shown"),
+            F.max("window_start").alias("newest_shown"),
+        )
+    )
+
+
 def timeline_matrix(cells: DataFrame) -> DataFrame:
     """``timeline_cells`` as a chart wants them: a row per minute, oldest first, a column each.
 

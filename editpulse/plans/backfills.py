@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.clock import minute_start
+from editpulse.functions.clock import SECONDS_PER_MINUTE, minute_start
 from editpulse.jobs.backfill import backfill_silver, backfill_table
 from editpulse.lineage import materialize
 from editpulse.operators.spikes import project_minute_scores, spike_alerts
@@ -13,9 +13,10 @@ from editpulse.sources.gold import GoldTable, flattened
 from editpulse.sources.workspace import scratch_path
 
 
-def rebuilt_table(spark: SparkSession, data_dir: str, name: str) -> GoldTable:
+def rebuilt_table(spark: SparkSession, data_dir: str, name: str, plain: bool = False) -> GoldTable:
     """One gold table, backfilled from a capture into a new folder."""
-    return backfill_table(read_edits(spark, data_dir), scratch_path(spark, "gold"), name)
+    edits = read_edits(spark, data_dir)
+    return backfill_table(edits, scratch_path(spark, "gold"), name, plain=plain)
 
 
 def silver_enriched_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ FROM events
 
 def backfill_project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild edits, exact distinct pages and bot share per minute and project."""
-    return flattened(rebuilt_table(spark, data_dir, "by_project").read())
+    return flattened(rebuilt_table(spark, data_dir, "by_project", plain=True).read())
 
 
 PROJECT_ACTIVITY_SQL = f"WITH {EDIT_TERMS} SELECT * FROM by_project"
@@ -44,7 +45,7 @@ PROJECT_ACTIVITY_SQL = f"WITH {EDIT_TERMS} SELECT * FROM by_project"
 
 def backfill_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every page's edit count in every sliding window."""
-    return flattened(rebuilt_table(spark, data_dir, "top_pages").read())
+    return flattened(rebuilt_table(spark, data_dir, "top_pages", plain=True).read())
 
 
 PAGE_ACTIVITY_SQL = f"WITH {EDIT_TERMS} SELECT * FROM top_pages"
@@ -53,7 +54,10 @@ PAGE_ACTIVITY_SQL = f"WITH {EDIT_TERMS} SELECT * FROM top_pages"
 def backfill_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every project minute against its baseline, and store those that are spikes."""
     scores = materialize(project_minute_scores(read_edits(spark, data_dir)))
-    GoldTable(spark, scratch_path(spark, "gold"), "spikes").replace(spike_alerts(scores))
+    newest_event = scores.agg(F.max("minute") * SECONDS_PER_MINUTE).first()[0]
+    table = GoldTable(spark, scratch_path(spark, "gold"), "spikes")
+    table.replace(spike_alerts(scores), newest_event)
+    table.publish_plain()
     return scores.select(minute_start("minute").alias("window_start"), "*").drop("minute")
 
 
@@ -62,7 +66,7 @@ SPIKE_SCORES_SQL = f"WITH {EDIT_TERMS} SELECT * EXCLUDE (window_end) FROM scores
 
 def backfill_cross_language_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the titles that several projects edited within one sliding window."""
-    return flattened(rebuilt_table(spark, data_dir, "crosslang").read())
+    return flattened(rebuilt_table(spark, data_dir, "crosslang", plain=True).read())
 
 
 CROSS_LANGUAGE_PAGES_SQL = f"WITH {EDIT_TERMS} SELECT * FROM crosslang"

@@ -1,27 +1,33 @@
 """Plans that stream a capture into gold tables and return the windows that were closed."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.functions.clock import HOURS_PER_DAY
+from editpulse.functions.clock import HOURS_PER_DAY, epoch_day
+from editpulse.jobs.backfill import backfill_gold
+from editpulse.jobs.compaction import compact_gold
+from editpulse.operators.enrich import enrich, having, timed_edits
 from editpulse.operators.quality import missing_from_gold
-from editpulse.plans.definitions import EDIT_TERMS, OBJECT_TERMS, SITE_TERMS, closed, json_object
-from editpulse.schemas import GOLD
-from editpulse.settings import DASHBOARD_TABLES
-from editpulse.sources.captures import (
-    on_all_cores,
-    read_edits,
-    read_table,
-    restore_bronze,
-    stream_edits,
+from editpulse.plans.definitions import (
+    EDIT_TERMS,
+    OBJECT_TERMS,
+    SITE_TERMS,
+    closed,
+    event_time,
+    json_object,
 )
+from editpulse.session import run_concurrently
+from editpulse.settings import DASHBOARD_TABLES, MAX_LEAD_MINUTES
+from editpulse.sources.captures import read_edits, read_table, restore_bronze, stream_edits
 from editpulse.sources.gold import GoldTable, flattened
 from editpulse.sources.workspace import scratch_path
 from editpulse.streaming.gold import GoldStreams
-from editpulse.streaming.replay import replay
-from editpulse.streaming.runner import run_streams
+from editpulse.streaming.replay import inbox, replay
+from editpulse.streaming.runner import run_streams, running
 
 
 def stream_project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +84,9 @@ def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_overview(spark, streams.gold_dir)
 
 
-BRONZE_GOLD_ROWS_SQL = f"""
+def bronze_gold_rows_sql(wanted: str) -> str:
+    """SQL for the ``gold_overview`` of the bronze lines, in the windows that are ``wanted``."""
+    return f"""
 WITH objects AS (SELECT {json_object("line")} AS doc FROM bronze_lines), {OBJECT_TERMS}
 SELECT * EXCLUDE (window_end) FROM (
     SELECT 'top_pages' AS gold_table, * FROM top_pages
@@ -86,9 +94,12 @@ SELECT * EXCLUDE (window_end) FROM (
     UNION ALL SELECT 'spikes', window_start, window_end, project, NULL, edits_1m FROM spikes
     UNION ALL
     SELECT 'crosslang', window_start, window_end, NULL, page_title, total_edits FROM crosslang
-) WHERE {closed("window_end")}
+) WHERE {wanted}
 """
 
+
+BRONZE_GOLD_ROWS_SQL = bronze_gold_rows_sql(closed("window_end"))
+
 # The cutoff that each day's delivery meets.
 _DAILY_CUTOFFS = """
 deliveries AS (
@@ -103,19 +114,20 @@ def stream_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four gold streams once per day of arrivals, resuming from their checkpoints."""
     streams = _new_streams(spark)
     edits = read_edits(spark, data_dir).select("received_at", "ts", "project", "page_title", "bot")
-    spread = on_all_cores(edits, data_dir, "edit_events")
-    replay(spread, HOURS_PER_DAY, streams.run)
+    replay(edits, HOURS_PER_DAY, streams.run)
     return _gold_overview(spark, streams.gold_dir)
 
 
-DAILY_GOLD_ROWS_SQL = f"""
-WITH {EDIT_TERMS}, {_DAILY_CUTOFFS},
+def _daily_gold_rows(terms: str, counts: str = "window_end > cutoff") -> str:
+    """SQL for the closed windows of all tables, given when a delivered row ``counts`` in one."""
+    return f"""
+WITH {terms}, {_DAILY_CUTOFFS},
 delivered AS (
     SELECT *, window_start + INTERVAL 10 MINUTE AS window_end,
         window_start + INTERVAL 9 MINUTE AS last_minute
     FROM windowed JOIN deliveries ON delivery = received_at::DATE
 ),
-counted AS (FROM delivered WHERE window_end > cutoff AND {closed("window_end")})
+counted AS (FROM delivered WHERE ({counts}) AND {closed("window_end")})
 SELECT 'top_pages' AS gold_table, window_start, project, page_title, count(*) AS edits
 FROM counted GROUP BY ALL
 UNION ALL
@@ -130,6 +142,48 @@ FROM counted GROUP BY ALL HAVING count(DISTINCT project) >= 2
 """
 
 
+DAILY_GOLD_ROWS_SQL = _daily_gold_rows(EDIT_TERMS)
+
+
+def gold_backfill_beside_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream day by day, and backfill and compact the earlier days while the last one runs."""
+    streams = _new_streams(spark)
+    events = enrich(read_table(spark, data_dir, "edit_events"))
+    events = events.select("received_at", "ts", "project", "page_title", "bot")
+    with inbox(events, HOURS_PER_DAY) as (stream, pending):
+        for day, deliver in pending.items():
+            deliver()
+            earlier = having(events, "ts").where(epoch_day("received_at") < day)
+            with running(streams.start_all(having(stream, "ts"))) as queries:
+                if day == max(pending) and not earlier.isEmpty():
+                    tables = backfill_gold(earlier, streams.gold_dir, plain=False)
+                    run_concurrently(spark, compact_gold, tables)
+                run_streams(queries)
+    return _gold_overview(spark, streams.gold_dir)
+
+
+RECOUNTED_GOLD_ROWS_SQL = _daily_gold_rows(
+    EDIT_TERMS,
+    counts="window_end > cutoff OR delivery < (SELECT max(received_at)::DATE FROM events)",
+)
+
+
+def stream_future_time_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a capture with wrong clocks day by day, setting aside events dated far ahead."""
+    streams = replace(_new_streams(spark), max_lead_minutes=MAX_LEAD_MINUTES)
+    events = read_table(spark, data_dir, "clock_fault_events")
+    replay(events, HOURS_PER_DAY, lambda stream: streams.run(timed_edits(stream)))
+    return _gold_overview(spark, streams.gold_dir)
+
+
+GUARDED_GOLD_ROWS_SQL = _daily_gold_rows(
+    f"""edit_events AS (
+        FROM clock_fault_events
+        WHERE {event_time("meta.dt")} <= make_timestamp(epoch_us(received_at)) + INTERVAL 20 MINUTE
+    ), {EDIT_TERMS}"""
+)
+
+
 def gold_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream project activity day by day, then count the edits that its closed minutes lack."""
     streams = _new_streams(spark)
@@ -160,20 +214,22 @@ def _new_streams(spark: SparkSession) -> GoldStreams:
 
 def _streamed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     streams = _new_streams(spark)
-    edits = stream_edits(spark, data_dir)
-    if "page_title" in GOLD[name].names:
-        edits = on_all_cores(edits, data_dir, "edit_events")
-    streams.run(edits, [name])
+    streams.run(stream_edits(spark, data_dir), [name])
     return flattened(GoldTable(spark, streams.gold_dir, name).read())
 
 
-def _gold_overview(spark: SparkSession, gold_dir: str) -> DataFrame:
-    """The keys and the main count of every row of the dashboard's tables."""
-    tables = (
-        flattened(GoldTable(spark, gold_dir, name).read())
+def gold_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys and the main count of every row of the dashboard's tables, given by name."""
+    alike = (
+        flattened(rows)
         .withColumnsRenamed({"edits_1m": "edits", "total_edits": "edits"})
         .withColumn("gold_table", F.lit(name))
-        for name in DASHBOARD_TABLES
+        for name, rows in tables.items()
     )
-    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), alike)
     return united.select("gold_table", "window_start", "project", "page_title", "edits")
+
+
+def _gold_overview(spark: SparkSession, gold_dir: str) -> DataFrame:
+    tables = (GoldTable(spark, gold_dir, name) for name in DASHBOARD_TABLES)
+    return gold_overview({table.name: table.read() for table in tables})

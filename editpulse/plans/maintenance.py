@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.functions.clock import HOURS_PER_DAY
 from editpulse.jobs.backfill import backfill_table
-from editpulse.jobs.page_state import page_table, upsert_delivery
+from editpulse.jobs.page_state import PageTable
 from editpulse.jobs.repair import is_late, merge_late_edits
 from editpulse.jobs.retention import thin_old_windows
 from editpulse.operators.enrich import PAGE
@@ -21,7 +21,8 @@ from editpulse.streaming.replay import deliveries
 def gold_late_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store project activity from the punctual edits, then merge the late ones into it."""
     edits = read_edits(spark, data_dir)
-    table = backfill_table(edits.where(~is_late()), scratch_path(spark, "gold"), "by_project")
+    punctual, gold_dir = edits.where(~is_late()), scratch_path(spark, "gold")
+    table = backfill_table(punctual, gold_dir, "by_project", plain=False)
     return flattened(merge_late_edits(table, edits.where(is_late()), edits)).drop("window_end")
 
 
@@ -39,7 +40,8 @@ FROM edits GROUP BY ALL
 def gold_top_pages_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the top-pages windows that are a day older than the capture's end to 30 pages each."""
     table = rebuilt_table(spark, data_dir, "top_pages")
-    return thin_old_windows(table, before=captured_until(spark, data_dir) - timedelta(days=1))
+    before = captured_until(spark, data_dir) - timedelta(days=1)
+    return thin_old_windows(table, before, grace_seconds=0)
 
 
 THINNED_WINDOWS_SQL = f"""
@@ -59,11 +61,11 @@ FROM judged GROUP BY ALL
 def page_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each page's edit count and latest edit by one upsert per day of arrivals."""
     edits = read_edits(spark, data_dir).select("received_at", "ts", *PAGE, "user", "length")
-    table = page_table(spark, scratch_path(spark, "pages"))
+    table = PageTable(spark, scratch_path(spark, "pages"))
     with deliveries(edits, HOURS_PER_DAY) as folders:
         for day, folder in folders.items():
             delivered = spark.read.schema(edits.schema).parquet(folder.path)
-            upsert_delivery(table, delivered, f"day {day}")
+            table.upsert(delivered, f"day {day}")
     return table.read().select(*PAGE, "edits", "first_ts", "last_ts", "last_editor", "last_length")
 
 

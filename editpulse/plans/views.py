@@ -1,20 +1,36 @@
-"""Plans that backfill gold tables and serve the dashboard's panels from them."""
+"""Plans that fill gold tables and serve the dashboard's panels from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from editpulse.functions.clock import hour_start
 from editpulse.jobs.backfill import backfill_gold, backfill_table
 from editpulse.jobs.dashboard import Dashboard, table_panel
+from editpulse.operators.enrich import enrich, having
+from editpulse.operators.pages import LOOKBACK_MINUTES
+from editpulse.operators.panels import timeline_totals
 from editpulse.plans.backfills import rebuilt_table
 from editpulse.plans.definitions import BUSIEST_PAGES_FIRST, EDIT_TERMS
-from editpulse.sources.captures import read_edits
+from editpulse.plans.side_streams import DELIVERY_HOURS
+from editpulse.settings import StreamSettings
+from editpulse.sources.captures import read_edits, read_table
+from editpulse.sources.folders import Folder
 from editpulse.sources.gold import flattened
 from editpulse.sources.workspace import scratch_path
+from editpulse.streaming.gold import GoldStreams
+from editpulse.streaming.replay import inbox
+from editpulse.streaming.runner import running
+
+_REFRESH_LOG = """
+    block_start timestamp, lookback_minutes int, project string, edits long,
+    oldest_shown timestamp_ntz, newest_shown timestamp_ntz, table_rows long
+"""
 
 
 def view_project_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the chart: every project's edits in each of the newest 60 minutes with data."""
     root = scratch_path(spark, "timeline")
-    backfill_table(read_edits(spark, data_dir), f"{root}/gold", "by_project")
+    backfill_table(read_edits(spark, data_dir), f"{root}/gold", "by_project", plain=False)
     return Dashboard(spark, f"{root}/gold", f"{root}/panels").refresh_panel("by_project")
 
 
@@ -76,7 +92,7 @@ FROM crosslang QUALIFY pos <= 30
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all four panels, and report each gold table's size and freshness."""
     root = scratch_path(spark, "dashboard")
-    backfill_gold(read_edits(spark, data_dir), f"{root}/gold")
+    backfill_gold(read_edits(spark, data_dir), f"{root}/gold", plain=False)
     return Dashboard(spark, f"{root}/gold", f"{root}/panels").refresh()
 
 
@@ -94,3 +110,61 @@ UNION ALL {_status("top_pages", "FROM top_pages", 30)}
 UNION ALL {_status("spikes", "FROM spikes", 30)}
 UNION ALL {_status("crosslang", "FROM crosslang", 30)}
 """
+
+
+def dashboard_auto_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one dashboard after each six-hour delivery, and log what its timeline showed."""
+    root = scratch_path(spark, "live-dashboard")
+    live = StreamSettings(trigger_seconds=0)
+    streams = GoldStreams(f"{root}/gold", f"{root}/checkpoints", settings=live)
+    longest, log = max(LOOKBACK_MINUTES), Folder(spark, f"{root}/log").create()
+    dashboard = Dashboard(spark, streams.gold_dir, f"{root}/panels", lookback_minutes=longest)
+    events = enrich(read_table(spark, data_dir, "edit_events"))
+    events = events.select("received_at", "ts", "project", "page_title", "bot")
+    with (
+        inbox(events, DELIVERY_HOURS) as (stream, pending),
+        running(streams.start_all(having(stream, "ts"))) as queries,
+    ):
+        for block, deliver in pending.items():
+            deliver()
+            for query in queries:
+                query.processAllAvailable()
+            dashboard.refresh()
+            timeline_totals(dashboard.panel("timeline"), LOOKBACK_MINUTES).withColumns(
+                {
+                    "block_start": hour_start(F.lit(block * DELIVERY_HOURS)),
+                    "table_rows": F.lit(dashboard.table_rows("by_project")).cast("long"),
+                }
+            ).write.parquet(log.path, mode="append")
+    return spark.read.schema(_REFRESH_LOG).parquet(log.path)
+
+
+REFRESHED_TIMELINES_SQL = f"""
+WITH {EDIT_TERMS},
+blocks AS (
+    SELECT time_bucket(INTERVAL 6 HOUR, received_at) AS block_start,
+        max(max(ts)) OVER (ORDER BY block_start) - INTERVAL 20 MINUTE AS closed_by
+    FROM events GROUP BY block_start
+),
+cutoffs AS (SELECT block_start, lag(closed_by) OVER (ORDER BY block_start) AS cutoff FROM blocks),
+counts AS (
+    SELECT minute_start, project, count(*) AS edits
+    FROM edits JOIN cutoffs ON block_start = time_bucket(INTERVAL 6 HOUR, received_at)
+    WHERE cutoff IS NULL OR minute_start + INTERVAL 1 MINUTE > cutoff GROUP BY ALL
+),
+stored AS (
+    SELECT *, count(*) OVER (PARTITION BY block_start) AS table_rows
+    FROM blocks JOIN counts ON minute_start + INTERVAL 1 MINUTE <= closed_by
+),
+aged AS (
+    SELECT *, dense_rank() OVER (PARTITION BY block_start ORDER BY minute_start DESC) AS age
+    FROM stored WHERE project IS NOT NULL
+),
+charts AS (SELECT *, unnest([10, 60, 360, 1440]) AS lookback_minutes FROM aged)
+SELECT block_start, lookback_minutes, project,
+    coalesce(sum(edits) FILTER (age <= lookback_minutes), 0)::BIGINT AS edits,
+    min(min(minute_start) FILTER (age <= lookback_minutes)) OVER chart AS oldest_shown,
+    max(max(minute_start)) OVER chart AS newest_shown, table_rows
+FROM charts GROUP BY block_start, lookback_minutes, project, table_rows
+WINDOW chart AS (PARTITION BY block_start, lookback_minutes)
+"""

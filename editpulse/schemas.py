@@ -44,9 +44,13 @@ EVENT = struct_of(
     namespace=INT,
 )
 
+# The members that enrichment and the gold tables use. A JSON parser can skip the others.
+GOLD_MEMBERS = ("meta", "server_name", "wiki", "title", "bot", "length")
+
 # The tables of a capture folder.
 CAPTURE = {
     "edit_events": struct_of(struct_of(received_at=TIMESTAMP), EVENT),
+    "clock_fault_events": struct_of(struct_of(received_at=TIMESTAMP), EVENT),
     "feed_messages": struct_of(msg_id=LONG, received_at=TIMESTAMP, event=STRING, data=STRING),
     "bronze_lines": struct_of(file_path=STRING, line_no=INT, written_at=TIMESTAMP, line=STRING),
     "site_directory": struct_of(wiki=STRING, server_name=STRING, lang=STRING, family=STRING),

@@ -11,7 +11,11 @@ EVENTS_PER_FILE = 50
 FEED_TIMEOUT_SECONDS = 30
 WINDOW_MINUTES = 10
 DELAY_MINUTES = 20
+MAX_LEAD_MINUTES = 20
 TIMELINE_MINUTES = 60
+REFRESH_SECONDS = 5
+MIN_REFRESH_SECONDS = 2
+MAX_REFRESH_SECONDS = 30
 PANEL_ROWS = 30
 MIN_PANEL_ROWS = 10
 MAX_PANEL_ROWS = 200

@@ -1,6 +1,7 @@
 """The bronze layer: folders of JSON Lines files with one whole change event per line."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,28 +9,40 @@ from pyspark.sql.types import StructType
 
 from editpulse.functions.strict_json import is_blank, with_json_object
 from editpulse.schemas import EVENT
-
-# Only a line feed ends a line. A carriage return is white space to JSON.
-LINE_END = "\n"
+from editpulse.sources.folders import LINE_END, Folder
+from editpulse.sources.progress import COMMIT_LOG
+from editpulse.sources.published import VERSION_LOG, PublishedTable
 
 
 def parse_lines(lines: DataFrame, members: Sequence[str] | None = None) -> DataFrame:
     """Type each ``line`` by the declared schema, or by the named top-level members of it.
 
-    A blank line gives no row, a broken one a row of nulls, and a mistyped member a null.
+    A blank line gives no row, a broken one a row of nulls, and a mistyped member a null. A column
+    ``received_at`` is kept.
     """
     schema = EVENT if members is None else StructType([EVENT[name] for name in members])
     filled = lines.where(~is_blank(F.col("line")))
-    return with_json_object(filled, "line", schema, "event").select("event.*")
+    arrival = {"received_at"}.intersection(lines.columns)
+    return with_json_object(filled, "line", schema, "event").select(*arrival, "event.*")
+
+
+def compacted_bronze(spark: SparkSession, path: str) -> PublishedTable:
+    """Bronze lines in large files, as a table of ``value`` by ``event_hour``."""
+    return PublishedTable(spark, path, "event_hour", file_format="text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of a bronze folder, with its ``file_path`` and when that was written."""
-    return spark.read.text(path, lineSep=LINE_END).select(
+    """Every ``line`` of a bronze folder, with its ``file_path`` and when that was written.
+
+    The folder may hold files, collectors' subfolders and compacted tables, at any depth. Of a
+    compacted table or a stream's sink, only the committed files are read.
+    """
+    columns = [
         F.col("_metadata.file_path"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("line"),
-    )
+    ]
+    return reduce(DataFrame.union, (scan.select(columns) for scan in _scans(Folder(spark, path))))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -48,9 +61,33 @@ def stream_bronze(
     members: Sequence[str] | None = None,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The typed events of a bronze folder as a stream that picks up each new file once."""
+    """The typed events of a bronze folder as a stream that picks up each new file once.
+
+    Collectors' subfolders are included. Compacted tables are not: their lines were new before.
+    ``received_at`` is when an event's file was written.
+    """
     reader = spark.readStream
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    lines = reader.text(path, lineSep=LINE_END).select(F.col("value").alias("line"))
+    lines = reader.text(path, lineSep=LINE_END, recursiveFileLookup=True).select(
+        F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("line")
+    )
     return parse_lines(lines, members)
+
+
+def _scans(folder: Folder) -> Iterator[DataFrame]:
+    """One scan for each part of the folder that has a log of its own, and for the rest."""
+    reader = folder.spark.read.option("lineSep", LINE_END)
+    compacted = compacted_bronze(folder.spark, folder.path)
+    if compacted.partitions():
+        yield compacted.read()
+    is_sink = folder.exists(COMMIT_LOG)
+    if not folder.has_below("*" if is_sink else f"{{{VERSION_LOG},{COMMIT_LOG}}}"):
+        yield reader.text(folder.path, recursiveFileLookup=not is_sink)
+        return
+    names = {name for name in folder.names() if name[0] not in "._"}
+    subfolders = set(filter(folder.is_folder, names))
+    if files := [f"{folder.path}/{name}" for name in sorted(names - subfolders)]:
+        yield reader.text(folder.path if is_sink else files)
+    for name in sorted(subfolders):
+        yield from _scans(folder / name)

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from editpulse.operators.enrich import timed_edits
 from editpulse.schemas import CAPTURE
 from editpulse.sources.bronze import write_lines
-from editpulse.sources.folders import Folder
 from editpulse.sources.workspace import scratch_path
 
-# Spark does not cut files into smaller pieces than this.
-_BYTES_PER_SPLIT = 4 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a capture, with its declared schema."""
@@ -25,14 +21,6 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.readStream.schema(CAPTURE[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def on_all_cores(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
-    """Spread rows ahead of costly per-row work, if their table is too small to split by itself."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, data_dir).size_in_bytes(f"{table}.parquet")
-    return rows.repartition(cores) if size < cores * _BYTES_PER_SPLIT else rows
-
-
 def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A capture's enriched events that have an event time."""
     return timed_edits(read_table(spark, data_dir, "edit_events"))

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Only a line feed ends a line of a text file. A carriage return is white space to JSON.
+LINE_END = "\n"
+
 
 class Folder:
     """A folder, reached through the session's Hadoop client. It need not exist yet."""
@@ -49,6 +52,19 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def has_below(self, pattern: str) -> bool:
+        """Whether a visible subfolder, at any depth, has an entry that matches a glob pattern."""
+        below = "[^._]*/"
+        while self.last_name(f"{below}*") is not None:
+            if self.last_name(below + pattern) is not None:
+                return True
+            below += "[^._]*/"
+        return False
+
+    def is_folder(self, name: str) -> bool:
+        """Whether the named entry is a folder rather than a file."""
+        return self._files.getFileStatus(self._entry(name)).isDirectory()
+
     def size_in_bytes(self, name: str = "") -> int:
         """The size of all files under the folder, or under the named entry in it."""
         return self._files.getContentSummary(self._entry(name)).getLength()

@@ -1,27 +1,46 @@
 """The gold layer: Parquet tables keyed by a ``window`` struct, in a folder per window date.
 
 A stream appends closed windows to the table's folder. Batch jobs (backfill, compaction, repair
-and retention) publish their rows in the same folder as the table's archive. The archive notes
-the newest streamed window that it stands in for, and readers take later windows from the stream.
-So maintenance can run beside a live stream, and no window is read twice.
+and retention) publish their rows in the same folder as the table's archive, together with a
+*handover* time. The stream supplies the windows that end after the handover and by its watermark,
+and the archive all others. So maintenance can run beside a live stream, a stream can start on a
+backfilled table, and no window is read twice.
+
+For readers that know nothing of this, ``<gold folder>/plain/<table>`` can hold the same rows as
+ordinary Parquet files.
 """
 
+import json
+import time
 from collections.abc import Callable, Iterable
 from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editpulse.functions.clock import SECONDS_PER_MINUTE, epoch_hour, utc_date
+from editpulse.functions.clock import SECONDS_PER_DAY, SECONDS_PER_MINUTE, epoch_hour, utc_date
 from editpulse.schemas import DATE, GOLD, WINDOW, struct_of
-from editpulse.settings import DELAY_MINUTES
+from editpulse.settings import DELAY_MINUTES, WINDOW_MINUTES
 from editpulse.sources.folders import Folder
+from editpulse.sources.plain import PlainCopy
+from editpulse.sources.progress import COMMIT_LOG, batch_watermark, last_committed_batch
 from editpulse.sources.published import PublishedTable, Version, empty_table, in_large_files
 
 WINDOW_DATE = "window_date"
-ARCHIVED_THROUGH = "archived_through"
+
+# Notes of the archive: the handover in epoch seconds, and streamed files that are beyond reading.
+HANDOVER = "handover"
+LOST_FILES = "lost_files"
+
+SKIP_UNREADABLE = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+
+_STREAM_FILE = "_stream.json"
+
+# Earlier and later than any window ends.
+_DAWN, _DUSK = -(2**40), 2**40
 
 
 def with_window_date(rows: DataFrame) -> DataFrame:
@@ -39,115 +58,210 @@ def flattened(rows: DataFrame) -> DataFrame:
     return rows.select(*(part for name in rows.columns for part in plain.get(name, [name])))
 
 
+class Stream(NamedTuple):
+    """What batch jobs need to know about the stream that appends to a table."""
+
+    checkpoint: str | None = None
+    window_minutes: int = WINDOW_MINUTES
+    delay_minutes: int = DELAY_MINUTES
+
+
+class Snapshot(NamedTuple):
+    """A table at one moment. Files that no stream wrote count as closed until the end of time."""
+
+    version: Version
+    watermark: int
+    stream: Stream
+
+    @property
+    def handover(self) -> int:
+        """The archive has the last word on the windows that end by this epoch second."""
+        return self.version.notes.get(HANDOVER, _DAWN)
+
+    def is_streamed(self) -> Column:
+        """Whether a window is one that the stream supplies."""
+        return _ends_between(self.handover, self.watermark)
+
+    def ends_of(self, day: str) -> tuple[int, int]:
+        """The epoch seconds between which the windows that start on a date end."""
+        reach = SECONDS_PER_DAY + self.stream.window_minutes * SECONDS_PER_MINUTE
+        return _midnight(day), _midnight(day) + reach
+
+    def first_streamed_date(self) -> Column:
+        """No window that the stream supplies starts on an earlier date."""
+        start = self.handover - self.stream.window_minutes * SECONDS_PER_MINUTE
+        return F.date_from_unix_date(F.lit(start // SECONDS_PER_DAY))
+
+
 class GoldTable:
-    """One of the tables of ``schemas.GOLD`` in a gold folder."""
+    """One of the tables of ``schemas.GOLD`` in a gold folder.
+
+    With ``skip_unreadable``, reads leave out damaged and missing files instead of failing.
+    """
 
-    def __init__(self, spark: SparkSession, gold_dir: str, name: str) -> None:
+    def __init__(
+        self, spark: SparkSession, gold_dir: str, name: str, skip_unreadable: bool = False
+    ) -> None:
         self.spark = spark
+        self.gold_dir = gold_dir
         self.name = name
         self.path = f"{gold_dir}/{name}"
         self.schema = struct_of(GOLD[name], window_date=DATE)
-        self.archive = PublishedTable(spark, self.path, WINDOW_DATE, self.schema)
-
-    def read(self) -> DataFrame:
+        self._options = SKIP_UNREADABLE if skip_unreadable else {}
+        self._folder = Folder(spark, self.path)
+        self.archive = PublishedTable(spark, self.path, WINDOW_DATE, self.schema, **self._options)
+        self.plain = PlainCopy(spark, f"{gold_dir}/plain/{name}", f"{self.path}/_plain")
+
+    def snapshot(self) -> Snapshot:
+        """The table as it is now."""
+        version, stream = self.archive.current(), Stream()
+        if not self._folder.exists(_STREAM_FILE):
+            return Snapshot(version, _DAWN if version.notes.get("rebuilt") else _DUSK, stream)
+        stream = Stream(**json.loads(self._folder.read_text(_STREAM_FILE)))
+        batch = last_committed_batch(self._folder)
+        if batch is None:
+            return Snapshot(version, _DAWN, stream)
+        return Snapshot(version, batch_watermark(self.spark, stream.checkpoint, batch), stream)
+
+    def read(self, at: Snapshot | None = None) -> DataFrame:
         """All committed rows. A missing or empty folder reads as an empty table."""
-        version = self.archive.current()
-        if version.number == 0:
-            return self.streamed(version)
-        if _handover(version) is None:
-            return self.archived(version=version)
-        streamed = self.streamed(version)
-        return self.archived(version=version).unionByName(streamed, allowMissingColumns=True)
+        at = at or self.snapshot()
+        if at.version.number == 0:
+            return self.streamed(at)
+        if at.watermark <= at.handover:
+            return self.archived(at=at)
+        return self.archived(at=at).unionByName(self.streamed(at), allowMissingColumns=True)
 
     def read_stream(self) -> DataFrame:
         """The windows that a stream appends to the table, as a stream in the order they closed."""
-        Folder(self.spark, self.path).create()
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        return self.spark.readStream.schema(self.schema).parquet(self._folder.create().path)
 
-    def archived(
-        self, dates: Iterable[date] | None = None, version: Version | None = None
-    ) -> DataFrame:
+    def archived(self, dates: Iterable | None = None, at: Snapshot | None = None) -> DataFrame:
         """The rows that batch jobs have published, but for windows that are the stream's."""
-        version = version or self.archive.current()
-        rows, handover = self.archive.read(dates, version), _handover(version)
-        return rows if handover is None else rows.where(F.col("window.start") <= handover)
+        at = at or self.snapshot()
+        rows = self.archive.read(dates, at.version)
+        return rows if at.watermark <= at.handover else rows.where(~at.is_streamed())
 
-    def streamed(self, version: Version | None = None) -> DataFrame:
+    def streamed(self, at: Snapshot | None = None) -> DataFrame:
         """The rows that have been appended to the folder and the archive has not taken over.
 
         A stream's files are taken from its commit log. Without one, all files count, with the
         columns that they have.
         """
-        version = version or self.archive.current()
-        handover = _handover(version)
-        if handover is None:
-            return self._appended() if version.number == 0 else empty_table(self.spark, self.schema)
-        rows = self._appended()
+        at = at or self.snapshot()
+        rows = self._appended() if at.watermark > at.handover else None
+        if rows is None:
+            return empty_table(self.spark, self.schema)
+        if (at.handover, at.watermark) == (_DAWN, _DUSK):
+            return rows
+        if lost := at.version.notes.get(LOST_FILES):
+            rows = rows.where(~F.col("_metadata.file_name").isin(lost))
         if WINDOW_DATE not in rows.columns:
             rows = with_window_date(rows)
-        newer_dates = F.col(WINDOW_DATE) >= utc_date(handover)
-        return rows.where(newer_dates & (F.col("window.start") > handover))
+        return rows.where((F.col(WINDOW_DATE) >= at.first_streamed_date()) & at.is_streamed())
+
+    def files(self, at: Snapshot) -> list[str]:
+        """The files that a read of the whole table opens."""
+        lost, absorbed = at.version.notes.get(LOST_FILES, []), self._absorbed_dates(at)
+        streamed = (file.rsplit("/", 2) for file in self.streamed(at).inputFiles())
+        wanted = (parts for parts in streamed if parts[1] not in absorbed and parts[2] not in lost)
+        return [*self.archived(at=at).inputFiles(), *map("/".join, wanted)]
 
-    def newest(self, enough: Callable[[DataFrame], bool]) -> DataFrame:
+    def stamps(self, at: Snapshot | None = None) -> dict[str, str] | None:
+        """For each date, oldest first, a text that changes whenever the date's rows may have.
+
+        Nothing is scanned. None if the table has files that no stream or batch job accounts for.
+        """
+        at, prefix = at or self.snapshot(), f"{WINDOW_DATE}="
+        names = [name for name in self._folder.names() if name[0] not in "._"]
+        if names and at.watermark == _DUSK:
+            return None
+        archived = at.version.folders_by_partition()
+        streamed = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        stamps = {}
+        for day in sorted(streamed | archived.keys(), key=_midnight):
+            earliest, latest = at.ends_of(day)
+            supplied = max(at.handover, earliest), min(at.watermark, latest)
+            stamps[day] = repr((archived.get(day), supplied[0] < supplied[1] and supplied))
+        return stamps
+
+    def newest(self, enough: Callable[[DataFrame], bool], at: Snapshot | None = None) -> DataFrame:
         """The rows of the newest dates, doubling their number until they are ``enough``.
 
         A view of the latest windows thus costs the same however long the history grows.
         """
-        rows, dates, reach = self.read(), self._dates(), 1
-        while reach < len(dates) and WINDOW_DATE in rows.columns:
+        at = at or self.snapshot()
+        rows, dates, reach = self.read(at), list(self.stamps(at) or ()), 1
+        while reach < len(dates):
             recent = rows.where(F.col(WINDOW_DATE) >= F.lit(dates[-reach]).cast("date"))
             if enough(recent):
                 return recent
             reach *= 2
         return rows
 
-    def replace(self, rows: DataFrame, grouped_by_date: bool = False) -> None:
-        """Put ``rows`` in place of what the table holds. A stream keeps its newest windows.
+    def replace(
+        self, rows: DataFrame, newest_event: int | None = None, grouped_by_date: bool = False
+    ) -> None:
+        """Put rows that were rebuilt from history in place of what the table holds.
 
-        The rows are shuffled by hour first, unless each task's rows span few dates as it is.
+        ``newest_event`` is the epoch second at which that history ends, by default the start of
+        its newest window. The windows that were still open then stay the stream's, or become its
+        own once one is started. The rows are shuffled by hour first, unless each task's rows span
+        few dates as it is.
         """
+        at, rows = self.snapshot(), with_window_date(rows)
         if not grouped_by_date:
             rows = in_large_files(rows, epoch_hour("window.start"))
-        if self.has_stream():
-            self.archive.replace(with_window_date(rows), check=self._choose_handover)
-        else:
-            self.archive.replace(with_window_date(rows), notes={ARCHIVED_THROUGH: None})
-
-    def has_stream(self) -> bool:
-        """Whether a stream has ever been started on this table."""
-        return Folder(self.spark, self.path).exists("_spark_metadata")
 
-    def accepts_stream(self) -> bool:
-        """False if batch jobs alone built the table: no stream could tell where to take over."""
-        version = self.archive.current()
-        return version.number == 0 or _handover(version) is not None
+        def closed_by(rebuilt: DataFrame) -> int:
+            newest = newest_event or rebuilt.agg(F.max(F.unix_seconds("window.start"))).first()[0]
+            delay = at.stream.delay_minutes * SECONDS_PER_MINUTE
+            # An event dated in the future must not take away what the stream has yet to write.
+            present = max(int(time.time()) - delay, at.watermark if at.stream.checkpoint else _DAWN)
+            return _DAWN if newest is None else min(newest - delay, present)
 
-    def _appended(self) -> DataFrame:
-        schema = GOLD[self.name] if self.has_stream() else None
+        if at.stream.checkpoint is None:
+            self.rewrite(rows, check=lambda new: {HANDOVER: closed_by(new), "rebuilt": True})
+        else:
+            closed = closed_by(rows)
+            later = self.archive.read(version=at.version).where(_ends_between(closed, _DUSK))
+            rows = rows.where(_ends_between(_DAWN, closed)).unionByName(later)
+            self.rewrite(rows, notes={HANDOVER: max(closed, at.handover)})
+
+    def rewrite(self, rows: DataFrame, dates: Iterable | None = None, **change: Any) -> None:
+        """``PublishedTable.replace`` on the archive. A plain copy is brought up to date too."""
+        self.archive.replace(rows, dates, **change)
+        if self.plain.exists():
+            self.publish_plain()
+
+    def publish_plain(self) -> None:
+        """Make the plain copy hold the table's current rows. Only changed dates are written."""
+        at = self.snapshot()
+        rows, stamps = self.read(at), self.stamps(at)
+        self.plain.update(with_window_date(rows) if stamps is None else rows, WINDOW_DATE, stamps)
+
+    def attach_stream(self, stream: Stream) -> None:
+        """Note which stream appends to the table, before its first start."""
+        if not self._folder.exists(_STREAM_FILE):
+            self._folder.write_text(_STREAM_FILE, json.dumps(stream._asdict()))
+
+    def unused_folders(self) -> list[str]:
+        """What no reader needs any more, including the stream's dates that are fully archived."""
+        absorbed = [f"{self.path}/{name}" for name in self._absorbed_dates(self.snapshot())]
+        return self.archive.unused_folders() + absorbed + self.plain.unused_folders()
+
+    def _absorbed_dates(self, at: Snapshot) -> list[str]:
+        names = (name for name in self._folder.names() if name.startswith(f"{WINDOW_DATE}="))
+        return [name for name in names if at.ends_of(name.partition("=")[2])[1] <= at.handover]
+
+    def _appended(self) -> DataFrame | None:
+        schema = GOLD[self.name] if self._folder.exists(COMMIT_LOG) else None
         try:
-            return self.spark.read.load(self.path, "parquet", schema)
+            return self.spark.read.load(self.path, "parquet", schema, **self._options)
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            return empty_table(self.spark, self.schema)
-
-    def _choose_handover(self, rebuilt: DataFrame) -> dict[str, int]:
-        """Take over only the windows that have closed both for the stream and in ``rebuilt``.
-
-        The stream goes on while a rebuild runs, and knows more about the windows at its end.
-        """
-        start, end = F.unix_seconds("window.start"), F.unix_seconds("window.end")
-        settled = start - (end - start) - DELAY_MINUTES * SECONDS_PER_MINUTE
-        limits = [*rebuilt.agg(F.max(settled)).first(), *self._appended().agg(F.max(start)).first()]
-        if None in limits:
-            raise ValueError(f"the new rows or the stream into {self.path} have no closed window")
-        return {ARCHIVED_THROUGH: min(limits)}
-
-    def _dates(self) -> list[str]:
-        prefix = f"{WINDOW_DATE}="
-        names = Folder(self.spark, self.path).names()
-        streamed = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return sorted({*streamed, *self.archive.partitions()})
+            return None
 
 
 def salvage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -159,15 +273,17 @@ def salvage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not any(name[0] not in "._" for name in Folder(spark, path).names()):
         return empty_table(spark, schema)
     reader = spark.read.schema(schema).options(
-        recursiveFileLookup=True,
-        pathGlobFilter="*.parquet",
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
+        recursiveFileLookup=True, pathGlobFilter="*.parquet", **SKIP_UNREADABLE
     )
     return reader.parquet(f"{path}/[^._]*")
 
 
-def _handover(archive: Version) -> Column | None:
-    """The start of the newest window that the archive has taken over from a stream."""
-    seconds = archive.notes.get(ARCHIVED_THROUGH)
-    return None if seconds is None else F.timestamp_seconds(F.lit(seconds))
+def _ends_between(after: int, through: int) -> Column:
+    return F.unix_seconds("window.end").between(after + 1, through)
+
+
+def _midnight(day: str) -> int:
+    """The epoch second at which a date starts. Years that Python lacks lie at the ends of time."""
+    if day.startswith(("-", "0000", "+", "%2B")):
+        return _DAWN if day[0] in "-0" else _DUSK
+    return (date.fromisoformat(day) - date(1970, 1, 1)).days * SECONDS_PER_DAY

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import time
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from statistics import median
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from editpulse.functions.clock import column
-from editpulse.sources.bronze import LINE_END
-from editpulse.sources.folders import Folder, OwnFolder
+from editpulse.sources.folders import LINE_END, Folder, OwnFolder
 
 # How long a reader may go on using a version after the next one has appeared.
 READER_GRACE_SECONDS = 3_600
@@ -32,6 +32,11 @@ READER_GRACE_SECONDS = 3_600
 # How many appended folders a partition may consist of.
 MAX_PIECES = 64
 
+VERSION_LOG = "_versions"
+
+# By table, the parts that this process wrote: how to remove each, and when it was last current.
+_own_parts: dict[str, dict[str, tuple[Callable[[], None], float]]] = defaultdict(dict)
+
 
 class Batch(NamedTuple):
     """Identifies a change: who sent it, and its number in that sender's rising sequence."""
@@ -55,6 +60,13 @@ class Version:
         """Padded, so that names sort like numbers."""
         return f"{self.number:012d}.json"
 
+    def folders_by_partition(self) -> dict[str, list[str]]:
+        """The folders that hold each value of the partition column, which is given as text."""
+        grouped = defaultdict(list)
+        for folder in self.folders:
+            grouped[_partition_of(folder)].append(folder)
+        return dict(grouped)
+
     def parts(self) -> set[str]:
         """All that a reader of this version needs: its file, its folders and their parents."""
         return {self.file_name, *self.folders, *(name.partition("/")[0] for name in self.folders)}
@@ -74,6 +86,7 @@ class PublishedTable:
     Args:
         partition_by: Column to keep a folder per value of: a date, a number or a plain word.
         schema: What to read before the first write. Without it such a read is an error.
+        read_options: Passed on to Spark's reader.
     """
 
     def __init__(
@@ -83,6 +96,7 @@ class PublishedTable:
         partition_by: str | None = None,
         schema: StructType | None = None,
         file_format: str = "parquet",
+        **read_options: Any,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -90,9 +104,10 @@ class PublishedTable:
         self._schema = schema
         self._format = file_format
         self._data = Folder(spark, f"{path}/_data")
-        self._versions = Folder(spark, f"{path}/_versions")
+        self._read_options = {"basePath": self._data.path, "lineSep": LINE_END, **read_options}
+        self._versions = Folder(spark, f"{path}/{VERSION_LOG}")
         self._known = Version()
-        self._own: dict[str, tuple[Callable[[], None], float]] = {}
+        self._own = _own_parts[self._data.qualified_path()]
 
     def current(self) -> Version:
         """The newest version."""
@@ -107,7 +122,7 @@ class PublishedTable:
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
-        return sorted({_partition_of(folder) for folder in self.current().folders})
+        return sorted(self.current().folders_by_partition())
 
     def read(self, partitions: Iterable | None = None, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest, or of the named partitions of it."""
@@ -139,7 +154,7 @@ class PublishedTable:
                 further notes.
         """
         before = self.current()
-        target = OwnFolder(self.spark, self._data.path, f"_write=v{before.number + 1}")
+        target = self._next_write(before)
         written = self._write(rows, target)
         findings = check(self._scan(written, rows.schema)) if check else None
         replaced = set(self.partitions() if partitions is None else map(str, partitions))
@@ -156,12 +171,30 @@ class PublishedTable:
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, Any] | None = None
     ) -> None:
-        """Add ``rows``, and merge the partitions that many appends have cut into pieces."""
+        """Add ``rows``, and merge the small pieces of partitions that many appends have cut up.
+
+        Pieces far above the usual size are left alone, so a row is rewritten only a few times.
+        """
         self.replace(rows, partitions=[], batch=batch, notes=notes)
-        pieces = Counter(map(_partition_of, self.current().folders))
-        crowded = [partition for partition, count in pieces.items() if count > MAX_PIECES]
-        if crowded:
-            self.replace(in_large_files(self.read(crowded), self.partition_by or F.lit(0)), crowded)
+        before, small = self.current(), []
+        for pieces in before.folders_by_partition().values():
+            if len(pieces) > MAX_PIECES:
+                sizes = {piece: self._data.size_in_bytes(piece) for piece in pieces}
+                small += [piece for piece in pieces if sizes[piece] <= 4 * median(sizes.values())]
+        if small:
+            merged = in_large_files(self._scan(small, rows.schema), self.partition_by or F.lit(0))
+            target = self._next_write(before)
+            folders = [name for name in before.folders if name not in small]
+            folders += self._write(merged, target)
+            self._commit(before, replace(before, number=before.number + 1, folders=folders), target)
+
+    def clean_up(self, grace_seconds: float | None = None) -> None:
+        """Remove what this process wrote to the table and superseded over a grace period ago.
+
+        What other runs wrote is never removed; ``unused_folders`` lists it.
+        """
+        grace_seconds = READER_GRACE_SECONDS if grace_seconds is None else grace_seconds
+        self._release(self.current().parts(), time.monotonic() - grace_seconds)
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest version does not need, for the operator's own clean-up."""
@@ -170,6 +203,9 @@ class PublishedTable:
         unused = stored.difference(self.current().folders)
         return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
 
+    def _next_write(self, before: Version) -> OwnFolder:
+        return OwnFolder(self.spark, self._data.path, f"_write=v{before.number + 1}")
+
     def _write(self, rows: DataFrame, target: OwnFolder) -> list[str]:
         rows.write.save(target.path, self._format, partitionBy=self.partition_by, lineSep=LINE_END)
         return _folders_of(target)
@@ -178,9 +214,7 @@ class PublishedTable:
         if not folders:
             return empty_table(self.spark, schema)
         paths = [f"{self._data.path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(
-            paths, self._format, schema, basePath=self._data.path, lineSep=LINE_END
-        )
+        rows = self.spark.read.load(paths, self._format, schema, **self._read_options)
         return rows.drop("_write")
 
     def _commit(self, before: Version, after: Version, write: OwnFolder) -> None:
@@ -194,11 +228,13 @@ class PublishedTable:
             if owner == write.name:
                 self._own[part] = partial(write.discard, partition), now
 
-        in_use = before.parts() | after.parts()
+        self._release(before.parts() | after.parts(), now - READER_GRACE_SECONDS)
+
+    def _release(self, in_use: set[str], unused_since: float) -> None:
         for part, (discard, last_in_use) in list(self._own.items()):
             if part in in_use:
-                self._own[part] = discard, now
-            elif now - last_in_use > READER_GRACE_SECONDS:
+                self._own[part] = discard, time.monotonic()
+            elif last_in_use < unused_since:
                 discard()
                 del self._own[part]
 

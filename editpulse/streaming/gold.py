@@ -3,20 +3,30 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from editpulse.operators.enrich import enrich, having, timed_edits
-from editpulse.settings import BACKLOG, DASHBOARD_TABLES, DEFAULT_RULES, Rules, StreamSettings
+from editpulse.functions.clock import SECONDS_PER_MINUTE, seconds_between
+from editpulse.operators.enrich import having, timed_edits
+from editpulse.schemas import CAPTURE, GOLD_MEMBERS
+from editpulse.settings import (
+    BACKLOG,
+    DASHBOARD_TABLES,
+    DEFAULT_RULES,
+    Rules,
+    StreamSettings,
+    require_at_least,
+)
 from editpulse.sources.bronze import stream_bronze
 from editpulse.sources.folders import Folder
-from editpulse.sources.gold import WINDOW_DATE, GoldTable, with_window_date
+from editpulse.sources.gold import WINDOW_DATE, GoldTable, Stream, with_window_date
+from editpulse.sources.silver import EVENT_DATE, silver_rows
 from editpulse.streaming import analytics
 from editpulse.streaming.runner import for_small_state, run_streams, start_appending
 from editpulse.streaming.watermark import EndOfInput, watermarked
 
-# The members that enrichment and the gold tables use. The JSON parser skips the others.
-_USED_MEMBERS = ("meta", "server_name", "wiki", "title", "bot", "length")
+# The Parquet table in the gold folder that takes the events refused for their future times.
+FUTURE_EVENTS = "future_events"
 
 _ANALYTICS = {
     "by_project": lambda edits, rules: analytics.project_activity(edits),
@@ -31,6 +41,10 @@ class GoldStreams:
     """Appends closed windows to the tables of a gold folder, each from its own checkpoint.
 
     Other rules give a table's rows another meaning, so they need new folders.
+
+    One event dated far in the future would close every open window. With ``max_lead_minutes``,
+    events whose ``ts`` is further than that ahead of their ``received_at`` never reach a watermark
+    and are appended, whole, to the table ``future_events`` instead.
     """
 
     gold_dir: str
@@ -38,6 +52,10 @@ class GoldStreams:
     rules: Rules = DEFAULT_RULES
     settings: StreamSettings = BACKLOG
     end: EndOfInput | None = None
+    max_lead_minutes: int | None = None
+
+    def __post_init__(self) -> None:
+        require_at_least(0, max_lead_minutes=self.max_lead_minutes)
 
     def run_from_bronze(
         self,
@@ -54,20 +72,29 @@ class GoldStreams:
         Checkpoints are tied to this choice.
         """
         Folder(spark, bronze_dir).create()
+        keeps_events = silver_dir is not None or self.max_lead_minutes is not None
+        members = None if keeps_events else GOLD_MEMBERS
+        events = stream_bronze(spark, bronze_dir, members, max_files_per_batch)
         if silver_dir is None:
-            events = stream_bronze(spark, bronze_dir, _USED_MEMBERS, max_files_per_batch)
             self.run(timed_edits(events), tables)
         else:
-            events = stream_bronze(spark, bronze_dir, max_files_per_batch=max_files_per_batch)
-            run_streams(self._start_through_silver(enrich(events), silver_dir, tables))
+            run_streams(self._start_through_silver(silver_rows(events), silver_dir, tables))
 
     def run(self, edits: DataFrame, tables: Sequence[str] = DASHBOARD_TABLES) -> None:
         """Run one query per table side by side, until all have ended or any has failed."""
-        run_streams(self.start(edits, name) for name in tables)
+        run_streams(self.start_all(edits, tables))
 
-    def start(self, edits: DataFrame, name: str) -> StreamingQuery:
-        """Start the query of one table."""
-        return self._append(name, _ANALYTICS[name](self._watermarked(edits), self.rules))
+    def start_all(
+        self, edits: DataFrame, tables: Sequence[str] = DASHBOARD_TABLES
+    ) -> Iterator[StreamingQuery]:
+        """Start the queries of the tables one by one, and that of the refused events."""
+        for name in tables:
+            yield self._append(name, _ANALYTICS[name](self._watermarked(edits), self.rules))
+        if self.max_lead_minutes is not None:
+            recorded = [name for name in CAPTURE["edit_events"].names if name in edits.columns]
+            folders = (f"{root}/{FUTURE_EVENTS}" for root in (self.gold_dir, self.checkpoint_dir))
+            refused = edits.where(self._is_too_far_ahead()).select(recorded)
+            yield start_appending(refused, *folders, self.settings)
 
     def start_language_activity(self, edits: DataFrame, directory: DataFrame) -> StreamingQuery:
         """Start the query of the table ``by_language``, which also needs the site directory."""
@@ -78,23 +105,27 @@ class GoldStreams:
         self, enriched: DataFrame, silver_dir: str, tables: Sequence[str]
     ) -> Iterator[StreamingQuery]:
         checkpoint = f"{self.checkpoint_dir}/silver"
-        silver = start_appending(enriched, silver_dir, checkpoint, self.settings)
+        silver = start_appending(enriched, silver_dir, checkpoint, self.settings, EVENT_DATE)
         yield silver
         if self.settings.trigger_seconds is None:
             silver.awaitTermination()
-        stored = enriched.sparkSession.readStream.schema(enriched.schema).parquet(silver_dir)
-        for name in tables:
-            yield self.start(having(stored, "ts"), name)
+        reader = enriched.sparkSession.readStream.schema(enriched.drop(EVENT_DATE).schema)
+        stored = reader.parquet(silver_dir, recursiveFileLookup=True)
+        yield from self.start_all(having(stored, "ts"), tables)
+
+    def _is_too_far_ahead(self) -> Column:
+        return seconds_between("received_at", "ts") > self.max_lead_minutes * SECONDS_PER_MINUTE
 
     def _watermarked(self, edits: DataFrame) -> DataFrame:
+        if self.max_lead_minutes is not None:
+            edits = edits.where(~self._is_too_far_ahead())
         return watermarked(edits, self.settings, self.end)
 
     def _append(self, name: str, rows: DataFrame) -> StreamingQuery:
         spark = rows.sparkSession
-        table = GoldTable(spark, self.gold_dir, name)
-        if not table.accepts_stream():
-            raise ValueError(f"{table.path} was built by a backfill; stream into a new folder")
-        checkpoint = f"{self.checkpoint_dir}/{name}"
+        table, checkpoint = GoldTable(spark, self.gold_dir, name), f"{self.checkpoint_dir}/{name}"
+        timing = self.rules.window_minutes, self.settings.delay_minutes
+        table.attach_stream(Stream(Folder(spark, checkpoint).qualified_path(), *timing))
         per_page = "page_title" in rows.columns
         settings = self.settings if per_page else for_small_state(spark, self.settings)
         dated = with_window_date(rows).select(table.schema.names)

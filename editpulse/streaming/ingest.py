@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.operators.admission import admitted_lines
 from editpulse.settings import BACKLOG, EVENTS_PER_FILE, StreamSettings, require_at_least
-from editpulse.sources.bronze import LINE_END
+from editpulse.sources.folders import LINE_END
 from editpulse.streaming.runner import start_query
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -26,16 +27,23 @@ def deliveries(rows: DataFrame, hours: int) -> Iterator[dict[int, Folder]]:
         yield {number: staged / f"{_PREFIX}{number}" for number in numbers}
 
 
+@contextmanager
+def inbox(rows: DataFrame, hours: int) -> Iterator[tuple[DataFrame, dict[int, Callable[[], None]]]]:
+    """An empty stream, and for each block of ``deliveries`` a function that adds it, whole."""
+    spark = rows.sparkSession
+    with scratch_folder(spark, "inbox") as target, deliveries(rows, hours) as folders:
+        reader = spark.readStream.schema(rows.schema)
+        stream = reader.parquet(target.create().path, recursiveFileLookup=True)
+        yield stream, {n: partial(folders[n].move, "", f"{target.path}/{n}") for n in folders}
+
+
 def replay(rows: DataFrame, hours: int, job: Callable[[DataFrame], None]) -> None:
     """Add one delivery after the other to a stream, and run ``job`` on that stream after each.
 
     ``job`` must work off the backlog and stop. A delivery thus arrives whole, in one micro-batch,
     and all that the job knows of earlier ones comes from its checkpoints.
     """
-    spark = rows.sparkSession
-    with scratch_folder(spark, "inbox") as inbox, deliveries(rows, hours) as folders:
-        inbox.create()
-        stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
-        for number, folder in folders.items():
-            folder.move("", f"{inbox.path}/{number}")
+    with inbox(rows, hours) as (stream, pending):
+        for deliver in pending.values():
+            deliver()
             job(stream)

@@ -1,6 +1,7 @@
 """Starting streaming queries with uniform settings, and running them as one job."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,15 +108,21 @@ def start_applying(
     return start_query(rows.sparkSession, writer, checkpoint, settings)
 
 
-def run_streams(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, even to start, stop the rest and raise."""
+@contextmanager
+def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Start queries for the length of a ``with`` block. If one fails to start, stop the rest."""
     started: list[StreamingQuery] = []
     try:
         for query in queries:
             started.append(query)
-        running = started
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        yield started
     finally:
         for query in started:
             query.stop()
+
+
+def run_streams(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, even to start, stop the rest and raise."""
+    with running(queries) as active:
+        while active:
+            active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]

@@ -41,7 +41,7 @@ def test_ingest_stream_dashboard_and_maintenance(spark, tmp_path, feed):
     take_in_feed()
     assert len(list((tmp_path / "bronze").glob("part-*"))) == 2
     run("stream", tmp_path, "bronze gold checkpoint", "--once", "--state-partitions=1")
-    run("dashboard", tmp_path, "gold panel", "--rows=15")
+    run("dashboard", tmp_path, "gold panel", "--rows=15", "--once")
     sizes = {"timeline": 4, "timeline_matrix": 2, "top_pages": 15, "spikes": 1, "crosslang": 9}
     for name, size in sizes.items():
         assert PublishedTable(spark, f"{tmp_path}/panel/{name}").read().count() == size
@@ -59,6 +59,17 @@ def test_ingest_stream_dashboard_and_maintenance(spark, tmp_path, feed):
     damaged = tmp_path / "gold/spikes"
     run("salvage", tmp_path / "rescued", "gold", "--table=spikes", "--damaged", damaged)
     assert GoldTable(spark, f"{tmp_path}/rescued/gold", "spikes").read().count() == 1
+    # Corrupted on purpose.
+    next(damaged.glob("window_date=*/*.parquet")).write_bytes(b"PAR1")
+    run("salvage", tmp_path, "gold", "--table=spikes", "--damaged", damaged)
+    assert gold("spikes").collect() == []
+
+
+def test_a_cluster_needs_explicit_folders(spark, monkeypatch, capsys):
+    monkeypatch.setattr("editpulse.cli.is_local", lambda _: False)
+    with pytest.raises(SystemExit):
+        main(["stream", "--bronze-dir=/shared/bronze"])
+    assert "set --gold-dir, --checkpoint-dir to" in capsys.readouterr().err
 
 
 def test_catching_up_twice_adds_nothing_and_bronze_can_be_reused(spark, tmp_path, feed):

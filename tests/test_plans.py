@@ -36,6 +36,8 @@ STATED_IN_SQL = {
     gold_streams.stream_language_activity: gold_streams.CLOSED_LANGUAGE_ACTIVITY_SQL,
     gold_streams.stream_bronze_to_gold: gold_streams.BRONZE_GOLD_ROWS_SQL,
     gold_streams.stream_gold_restart: gold_streams.DAILY_GOLD_ROWS_SQL,
+    gold_streams.gold_backfill_beside_stream: gold_streams.RECOUNTED_GOLD_ROWS_SQL,
+    gold_streams.stream_future_time_guard: gold_streams.GUARDED_GOLD_ROWS_SQL,
     gold_streams.gold_stream_reconciliation: gold_streams.MISSING_FROM_GOLD_SQL,
     side_streams.stream_late_row_quarantine: side_streams.LATE_ROWS_SQL,
     side_streams.stream_late_row_report: side_streams.LATE_ROWS_PER_DELIVERY_SQL,
@@ -54,6 +56,7 @@ STATED_IN_SQL = {
     views.view_latest_spikes: views.LATEST_SPIKES_SQL,
     views.view_latest_cross_language: views.LATEST_CROSS_LANGUAGE_SQL,
     views.dashboard_refresh: views.DASHBOARD_STATUS_SQL,
+    views.dashboard_auto_refresh: views.REFRESHED_TIMELINES_SQL,
     maintenance.gold_late_repair_merge: maintenance.REPAIRED_ACTIVITY_SQL,
     maintenance.gold_top_pages_retention: maintenance.THINNED_WINDOWS_SQL,
     maintenance.page_state_upsert: maintenance.PAGE_STATES_SQL,

@@ -1,23 +1,24 @@
 """Published tables, gold folders and the jobs that maintain them. Damaged files are made up."""
 
+from collections import defaultdict
 from datetime import UTC
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from editpulse.jobs.admission_audit import audit_admission
-from editpulse.jobs.backfill import backfill_silver, backfill_table
-from editpulse.jobs.compaction import (
-    CompactionError,
-    compact_bronze,
-    compact_gold,
-    compacted_bronze,
-    date_summary,
+from editpulse.jobs.backfill import (
+    EmptyHistoryError,
+    backfill_from_bronze,
+    backfill_silver,
+    backfill_table,
 )
+from editpulse.jobs.compaction import CompactionError, compact_bronze, compact_gold, date_summary
 from editpulse.jobs.dashboard import Dashboard, table_panel, timeline
-from editpulse.jobs.page_state import page_table, upsert_delivery
+from editpulse.jobs.page_state import PageTable
 from editpulse.jobs.repair import merge_late_edits
 from editpulse.jobs.retention import thin_old_windows
 from editpulse.lineage import shared_root
@@ -25,6 +26,7 @@ from editpulse.operators.activity import project_activity
 from editpulse.operators.pages import page_activity
 from editpulse.schemas import CAPTURE, GOLD
 from editpulse.sources import published
+from editpulse.sources.bronze import compacted_bronze
 from editpulse.sources.gold import GoldTable, flattened, salvage
 from editpulse.sources.published import Batch, PublishedTable
 from editpulse.sources.workspace import scratch_path
@@ -75,7 +77,9 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
 
 def test_a_writer_removes_only_its_own_superseded_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(published, "READER_GRACE_SECONDS", 0)
-    PublishedTable(spark, str(tmp_path)).replace(numbers(spark, 1))
+    with monkeypatch.context() as another_run:
+        another_run.setattr(published, "_own_parts", defaultdict(dict))
+        PublishedTable(spark, str(tmp_path)).replace(numbers(spark, 1))
     table = PublishedTable(spark, str(tmp_path))
     for n in (2, 3, 4):
         table.replace(numbers(spark, n))
@@ -226,8 +230,8 @@ def test_a_repeated_repair_equals_a_rebuild_and_spares_other_dates(spark, tmp_pa
 def test_page_state_ignores_repeated_deliveries_and_older_edits(spark, tmp_path):
     deliveries = {"new": event("12:00", user=None), "old": event("09:00", length={"new": 5})}
     for name in ("new", "old", "new", "old"):
-        table = page_table(spark, str(tmp_path))
-        upsert_delivery(table, edits_frame(spark, [deliveries[name]]), name)
+        table = PageTable(spark, str(tmp_path))
+        table.upsert(edits_frame(spark, [deliveries[name]]), name)
     state = table.read().select("edits", "first_ts", "last_ts", "last_editor", "last_length")
     assert tuples(state) == [(2, at("09:00"), at("12:00"), None, None)]
 
@@ -247,3 +251,117 @@ def test_refused_messages_are_quarantined_unchanged(spark, tmp_path):
     audit_admission(spark.createDataFrame(feed, ["msg_id", "event", "data"]), str(tmp_path))
     quarantine = PublishedTable(spark, f"{tmp_path}/quarantine").read()
     assert bag(quarantine) == [(*feed[1], "malformed"), (*feed[2], "not_message")]
+
+
+def parquet_files(folder):
+    return {path: path.stat().st_size for path in Path(folder).rglob("*.parquet")}
+
+
+def test_appends_leave_a_large_piece_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MAX_PIECES", 2)
+    table = PublishedTable(spark, str(tmp_path))
+    table.append(spark.range(50_000).select(F.hash("id").alias("n")))
+    large = set(table.read().inputFiles())
+    for n in (1, 2):
+        table.append(numbers(spark, n).select("n"))
+    assert large < set(table.read().inputFiles())
+    assert (table.read().count(), len(table.current().folders)) == (50_002, 2)
+
+
+def test_a_small_delivery_leaves_the_stored_pages_alone_until_many_add_up(spark, tmp_path):
+    table = PageTable(spark, str(tmp_path))
+    table.upsert(edits_frame(spark, [event("12:00", title=title) for title in "abc"]), "first")
+    settled = set(table.read().inputFiles())
+    table.upsert(edits_frame(spark, [event("13:00", title="a")]), "small")
+    assert settled < set(table.read().inputFiles())
+    table.upsert(edits_frame(spark, [event("14:00", title=title) for title in "ade"]), "large")
+    assert not settled & set(table.read().inputFiles())
+    assert bag(table.read().select("page_title", "edits")) == [("a", 3), *zip("bcde", [1] * 4)]
+
+
+def test_any_reader_finds_the_current_rows_in_the_plain_copy(spark, tmp_path):
+    def assert_plain(n_rows):
+        everything = spark.read.parquet(table.plain.path, recursiveFileLookup=True)
+        assert bag(flattened(everything)) == bag(flattened(table.read()))
+        assert len(pq.read_table(table.plain.path)) == n_rows
+        assert sum(pq.read_metadata(f).num_rows for f in parquet_files(table.plain.path)) == n_rows
+
+    events = [event("12:00", title=t, day=day) for day in ("2024-01-01", NEXT_DAY) for t in "ab"]
+    for history in ([*events, event("12:00", day="2024-01-09")], events):
+        table = backfill_table(edits_frame(spark, history), str(tmp_path), "top_pages")
+        assert_plain(10 * len(history))
+    spared = parquet_files(f"{table.plain.path}/window_date={NEXT_DAY}")
+    thin_old_windows(table, at("23:00").replace(tzinfo=UTC), keep=1)
+    assert_plain(30)
+    assert spared.keys() < parquet_files(table.plain.path).keys()
+
+
+def test_thinning_a_reopened_table_frees_what_this_run_wrote(spark, tmp_path):
+    events = [event("12:00", title=f"Page {n}") for n in range(500)]
+    backfill_table(edits_frame(spark, events), str(tmp_path), "top_pages", plain=False)
+    before, reopened = parquet_files(tmp_path), GoldTable(spark, str(tmp_path), "top_pages")
+    thin_old_windows(reopened, at("23:00").replace(tzinfo=UTC), keep=1, grace_seconds=0)
+    after = parquet_files(tmp_path)
+    assert len(after) == 1 and sum(after.values()) < sum(before.values()) / 2
+    assert reopened.read().count() == 10
+
+
+def test_every_layout_of_bronze_gives_the_same_gold(spark, tmp_path):
+    lines = [as_json(event(f"1{n}:00")) for n in range(4)]
+
+    def files(folder, some):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "events.jsonl").write_text("\n".join(some))
+
+    def compacted(folder, some):
+        rows = spark.createDataFrame([("f", line) for line in some], ["file_path", "line"])
+        compact_bronze(rows, str(tmp_path / folder))
+
+    def rebuilt(layout):
+        bronze, gold = str(tmp_path / layout), str(tmp_path / "gold")
+        return backfill_from_bronze(spark, bronze, gold, ["by_project"])[0]
+
+    files("flat", lines)
+    files("nested", lines[:1])
+    files("nested/east/one", lines[1:])
+    compacted("compacted", lines[:1])
+    compacted("compacted", lines)
+    compacted("mixed/archive/old", lines[:2])
+    files("mixed/collector=1", lines[2:3])
+    files("mixed", lines[3:])
+    files("empty", [])
+    expected = [(at(f"1{n}:00"), 1) for n in range(4)]
+    for layout in ("flat", "nested", "compacted", "mixed"):
+        table = rebuilt(layout)
+        assert bag(table.read().select("window.start", "edits")) == expected, layout
+    with pytest.raises(EmptyHistoryError):
+        rebuilt("empty")
+    assert table.read().count() == table.plain.read(table.schema).count() == 4
+
+
+def test_a_later_refresh_reads_no_old_date_but_sees_a_backfill(spark, tmp_path):
+    def backfill(events):
+        return backfill_table(edits_frame(spark, events), f"{tmp_path}/gold", "by_project")
+
+    def refreshed():
+        cells = bag(dashboard.refresh_panel("by_project").select("project", "edits"))
+        return cells, dashboard.table_rows("by_project")
+
+    recent = [event("12:00", day=NEXT_DAY), *[event("12:01", day=NEXT_DAY)] * 2]
+    table = backfill([event("12:00", "old"), *recent])
+    dashboard = Dashboard(spark, f"{tmp_path}/gold", f"{tmp_path}/panels", lookback_minutes=1)
+    assert refreshed() == ([("en", 2), ("old", 0)], 3)
+    # Reading the old date again would now fail.
+    next(Path(table.path).glob("_data/*/window_date=2024-01-01/*.parquet")).write_bytes(b"PAR1")
+    assert refreshed() == ([("en", 2), ("old", 0)], 3)
+    backfill([event("12:00", "new"), event("12:01", "new"), *recent])
+    assert refreshed() == ([("en", 2), ("new", 0)], 4)
+
+
+def test_pages_are_ranked_over_a_chosen_lookback(spark, tmp_path):
+    times = {"early": ["11:39"] * 9, "steady": ["11:40", "11:50", "11:55"], "last": ["12:00"] * 2}
+    events = [event(clock, title=title) for title in times for clock in times[title]]
+    backfill_table(edits_frame(spark, events), f"{tmp_path}/gold", "top_pages", plain=False)
+    dashboard = Dashboard(spark, f"{tmp_path}/gold", f"{tmp_path}/out", pages_lookback_minutes=30)
+    dashboard.refresh_panel("top_pages")
+    assert bag(dashboard.panel("lookback_pages")) == [(1, "en", "steady", 3), (2, "en", "last", 2)]
