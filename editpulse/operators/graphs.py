@@ -22,6 +22,9 @@ from editpulse.session import SHARE_GENERATED_CODE, configured
 # The most edges that a task holds in memory at once.
 CHUNK_EDGES = 250_000
 
+# A step that would remove this share of the edges needs no more than a filter.
+_BULK_SHARE = 0.1
+
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` the ``label`` of its component.
@@ -61,10 +64,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 def bipartite_core(edges: DataFrame, min_degree: int, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """The largest set of the distinct edges ``(a, b)`` that leaves every node ``min_degree``.
 
-    Returns them with ``a_degree`` and ``b_degree``. Tasks peel their chunks starting from the
-    whole graph's degrees. These can only overstate what is left, so no edge goes wrongly, and the
-    next step catches the removals that cascade between chunks. Cascades run along edges with two
-    low degrees, so such edges are put into the same chunks.
+    Returns them with ``a_degree`` and ``b_degree``. Plain degree filters do the bulk of the work.
+    Once a step removes little, what is left are long cascades, and tasks peel their chunks starting
+    from the whole graph's degrees. These can only overstate what is left, so no edge goes wrongly,
+    and the next step catches the removals that cascade between chunks. Cascades run along edges
+    with two low degrees, so such edges are put into the same chunks.
     """
     peel = partial(_peel, min_degree=min_degree, size=chunk_edges)
     one_each = (F.sum, F.lit(1))
@@ -72,9 +76,13 @@ def bipartite_core(edges: DataFrame, min_degree: int, chunk_edges: int = CHUNK_E
         counted = with_group_totals(materialize(edges), ["b"], "a", b_degree=one_each)
         counted = counted.where(F.col("b_degree") >= min_degree)
         counted = materialize(with_group_totals(counted, ["a"], "b", a_degree=one_each))
-        n_edges, lowest = counted.agg(F.count("*"), F.min("a_degree")).first()
-        if n_edges == 0 or lowest >= min_degree:
+        is_weak = F.col("a_degree") < min_degree
+        n_edges, n_weak = counted.agg(F.count("*"), F.count_if(is_weak)).first()
+        if n_weak == 0:
             return counted
+        if n_weak >= _BULK_SHARE * n_edges:
+            edges = counted.where(~is_weak).select(edges.columns)
+            continue
         chunks = counted.repartitionByRange(
             n_edges // chunk_edges + 1, F.greatest("a_degree", "b_degree"), F.xxhash64("a", "b")
         )

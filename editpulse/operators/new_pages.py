@@ -1,18 +1,22 @@
 """What happens to a page in the first minutes after its creation.
 
 Joining creations to edits would pair up everything that a busy page gets. Instead, rows are put
-into frames twice as long as the follow-up period. A creation in a frame's first half finds all its
-follow-ups in that frame, and one sweep over the frame counts them for all creations together.
+into slots as long as the follow-up period. A creation finds all its follow-ups in the frame made of
+its slot and the next, and one sweep over the frame counts them for all creations together.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from editpulse.functions.clock import MICROS_PER_MINUTE
+from editpulse.functions.clock import MICROS_PER_MINUTE, floor_div
 from editpulse.operators.enrich import PAGE, having
 from editpulse.settings import WINDOW_MINUTES
 
 _FRAME = ["page_title", "project", "frame_start"]
+_SWEPT = ("followups", "editors")
+
+# A frame is swept in this many parts per slot, so that a burst on one page is shared out.
+_PARTS_PER_SLOT = 600
 
 
 def creations_and_edits(edits: DataFrame) -> DataFrame:
@@ -21,26 +25,24 @@ def creations_and_edits(edits: DataFrame) -> DataFrame:
     return relevant.select("ts", *PAGE, "user", (F.col("type") == "new").alias("creates"))
 
 
-def framed(rows: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Count ``creations_and_edits`` by frame and ``offset``. A stream emits each frame whole."""
-    frame = F.window("ts", f"{2 * minutes} minutes", f"{minutes} minutes")
-    counts = rows.groupBy(frame, *PAGE, "user", "creates", F.unix_micros("ts").alias("clock")).agg(
-        F.count("*").alias("edits")
-    )
-    start = F.unix_micros("window.start")
-    located = counts.withColumns({"frame_start": start, "offset": F.col("clock") - start})
-    return located.drop("window", "clock")
+def slotted(rows: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Count ``creations_and_edits`` by their instant, ``clock``. A stream emits each slot whole."""
+    slot, clock = F.window("ts", f"{minutes} minutes"), F.unix_micros("ts").alias("clock")
+    counts = rows.groupBy(slot, *PAGE, "user", "creates", clock).agg(F.count("*").alias("edits"))
+    return counts.withColumn("slot_start", F.unix_micros("window.start")).drop("window")
 
 
-def around_creations(frames: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """The rows of the few frames that have a creation in their first half."""
-    opens = F.col("creates") & (F.col("offset") < minutes * MICROS_PER_MINUTE)
-    marked = frames.withColumn("wanted", F.bool_or(opens).over(Window.partitionBy(*_FRAME)))
-    return marked.where("wanted").drop("wanted")
+def around_creations(slots: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """The ``slotted`` rows of the few frames that start with a creation, with their ``offset``."""
+    start = F.col("slot_start")
+    frames = slots.where("creates").select(*PAGE, start.alias("frame_start")).distinct()
+    halves = F.array(F.col("frame_start"), F.col("frame_start") + minutes * MICROS_PER_MINUTE)
+    wanted = slots.join(frames.withColumn("slot_start", F.explode(halves)), [*PAGE, "slot_start"])
+    return wanted.withColumn("offset", F.col("clock") - F.col("frame_start"))
 
 
 def followups(frames: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Each creation in whole ``framed`` rows, with its follow-ups and their other editors."""
+    """Each creation in whole frames of ``around_creations``, with follow-ups and other editors."""
     period = minutes * MICROS_PER_MINUTE
     offset = F.col("offset")
     creations = frames.where(F.col("creates") & (offset < period))
@@ -65,15 +67,12 @@ def followups(frames: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
         changed = rows.select(*_FRAME, F.inline(F.array(*changes)))
         points = points.unionByName(changed, allowMissingColumns=True)
 
-    so_far = Window.partitionBy(*_FRAME).orderBy("offset")
-    swept = points.groupBy(*_FRAME, "offset").agg(
+    instants = points.groupBy(*_FRAME, "offset").agg(
         F.max("creates").alias("creates"),
         F.min("user").alias("user"),
-        *(
-            F.coalesce(F.sum(F.sum(name)).over(so_far), F.lit(0)).alias(name)
-            for name in ("followups", "editors")
-        ),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in _SWEPT),
     )
+    swept = _running_totals(instants, period // _PARTS_PER_SLOT)
     creator_returns = F.when((offset <= until) | (offset >= since), 1).otherwise(0)
     return (
         swept.where("creates")
@@ -88,6 +87,18 @@ def followups(frames: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     )
 
 
+def _running_totals(instants: DataFrame, part_micros: int) -> DataFrame:
+    """Add up the changes within each part, starting from the totals of the parts before it."""
+    parted = instants.withColumn("part", floor_div("offset", part_micros))
+    earlier = Window.partitionBy(*_FRAME).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = parted.groupBy(*_FRAME, "part").agg(
+        *(F.sum(F.sum(name)).over(earlier).alias(name) for name in _SWEPT)
+    )
+    so_far = Window.partitionBy(*_FRAME, "part").orderBy(F.asc_nulls_first("offset"))
+    seeded = parted.unionByName(seeds, allowMissingColumns=True)
+    return seeded.withColumns({name: F.sum(name).over(so_far) for name in _SWEPT})
+
+
 def _interval(first: Column, last: Column, amount: Column, name: str) -> list[Column]:
     """The two change points that add ``amount`` to the offsets from ``first`` to ``last``."""
     return [

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import (
-    MICROS_PER_MINUTE,
     MINUTES_PER_DAY,
     MINUTES_PER_HOUR,
     SECONDS_PER_DAY,
@@ -18,13 +17,8 @@ from editpulse.functions.clock import (
 )
 from editpulse.lineage import materialize
 from editpulse.operators.enrich import PAGE, enrich, having
-from editpulse.operators.windows import per_minute, with_running
-from editpulse.settings import (
-    ADMITTED_TYPES,
-    ARTICLE_NAMESPACE,
-    FEED_TIMEOUT_SECONDS,
-    WINDOW_MINUTES,
-)
+from editpulse.operators.windows import in_even_blocks, per_minute, with_running
+from editpulse.settings import ADMITTED_TYPES, ARTICLE_NAMESPACE, FEED_TIMEOUT_SECONDS
 
 DELAY_CHOICES = (1, 5, 10, 20, 60, 240)
 
@@ -123,20 +117,14 @@ def length_chain_breaks(edits: DataFrame) -> DataFrame:
     Such a break means that an edit in between was never received. Edits with one timestamp have
     no order, so any of them, or any at the page's previous timestamp, may supply the length.
     """
-    steps = materialize(
+    keys, clock = ["page_title", "project"], F.unix_micros("ts")
+    distinct_steps = (
         having(edits, *PAGE)
         .groupBy(*PAGE, "ts", F.col("length.old").alias("old"), F.col("length.new").alias("new"))
         .agg(F.count("*").alias("edits"))
     )
-    preceded = with_running(
-        steps,
-        "previous",
-        F.max,
-        F.struct("ts", "new"),
-        keys=["page_title", "project"],
-        order=F.unix_micros("ts"),
-        block_size=WINDOW_MINUTES * MICROS_PER_MINUTE,
-    )
+    steps = in_even_blocks(distinct_steps, keys, clock)
+    preceded = with_running(steps, "previous", F.max, F.struct("ts", "new"), keys=keys, order=clock)
 
     # Most edits continue the one previous length that came along. Only the rest are looked up.
     question = F.struct("page_title", "old", "ts", F.col("previous.ts").alias("previous_ts"))

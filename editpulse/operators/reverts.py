@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from editpulse.functions.clock import MICROS_PER_MINUTE, floor_div
 from editpulse.lineage import materialize
 from editpulse.operators.enrich import PAGE, having
+from editpulse.operators.skew import salt
 from editpulse.operators.windows import named
 from editpulse.settings import WINDOW_MINUTES
 
@@ -70,18 +71,24 @@ def edit_wars(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFra
     Edits are not paired with edits. Time is cut into slots as long as the time allowed, and two
     instants per slot say whether an editor can be reverted from it: their first such edit in the
     slot and their last in the one before. So a revert meets each of its victims once.
+
+    Before that, editors who cannot be at war are dropped without any pairing. Both sides must
+    revert and be reverted on the page, and at least one of them must have edited it twice.
     """
     reach = within_minutes * MICROS_PER_MINUTE
     clock, own_slot = F.unix_micros("ts"), floor_div(F.unix_micros("ts"), reach)
-    changes = materialize(size_changes(contested(edits)))
+    changes = materialize(_of_combatants(materialize(revert_roles(edits, within_minutes))))
     victims = (
-        changes.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
+        changes.where("reverted")
+        .withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
         .groupBy(
             *PAGE,
             F.col("length_new").alias("length_old"),
             F.col("length_old").alias("length_new"),
             "slot",
             F.col("editor").alias("victim"),
+            F.col("returns").alias("victim_returns"),
+            salt("editor").alias("part"),
         )
         .agg(
             F.min(F.when(F.col("slot") == own_slot, clock)).alias("first_in_slot"),
@@ -89,9 +96,13 @@ def edit_wars(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFra
         )
     )
     in_reach = (F.col("first_in_slot") < clock) | (F.col("last_before_slot") >= clock - reach)
+    key, part = [*PAGE, "length_old", "length_new", "slot"], ["victim_returns", "part"]
     reverts = (
-        changes.withColumn("slot", own_slot)
-        .join(victims, [*PAGE, "length_old", "length_new", "slot"])
+        changes.where("reverting")
+        .withColumn("slot", own_slot)
+        .join(victims.select(*key, *part).distinct(), key)
+        .where("returns OR victim_returns")
+        .join(victims, [*key, *part])
         .where(in_reach & (F.col("editor") != F.col("victim")))
     )
     pairs = reverts.groupBy(
@@ -107,6 +118,17 @@ def edit_wars(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFra
     return pairs.where((F.col("a_reverts") > 0) & (F.col("b_reverts") > 0))
 
 
+def _of_combatants(roles: DataFrame) -> DataFrame:
+    """The rows of editors with both roles on a page. ``returns`` if they have several there."""
+    editors = roles.groupBy(*PAGE, "editor").agg(
+        (F.bool_or("reverting") & F.bool_or("reverted")).alias("both"),
+        (F.min("ts") < F.max("ts")).alias("returns"),
+    )
+    combatants = editors.where("both").drop("both")
+    disputed = combatants.where("returns").select(*PAGE).distinct()
+    return roles.join(combatants.join(disputed, PAGE), [*PAGE, "editor"])
+
+
 def _with_opposite(changes: DataFrame, clock: Column, within_minutes: int) -> DataFrame:
     """Add ``opposite``: the nearest swapped edit by someone else that is earlier on ``clock``.
 

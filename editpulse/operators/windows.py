@@ -18,6 +18,7 @@ from editpulse.functions.clock import (
     epoch_minute,
     floor_div,
 )
+from editpulse.lineage import materialize_as_table
 
 
 def per_minute(edits: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -145,30 +146,24 @@ def with_running(
     *,
     keys: Sequence[str],
     order: Column,
-    block_size: int,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Add the ``F.min`` or ``F.max`` of ``value`` over the key's rows of strictly lower ``order``.
 
     This is an as-of lookup of unlimited reach that never sorts a whole key in one task. Each block
     of ``block_size`` units of the whole number ``order`` is scanned on its own, starting from a
-    seed row that sums up the blocks before it.
+    seed row that sums up the blocks before it. Without a size, the rows must come from
+    ``in_even_blocks``, whose blocks stay small however densely a key's rows are packed.
     """
-    blocked = rows.withColumns(
-        {"_order": order, "_block": floor_div(order, block_size), "_value": value}
-    )
+    block = F.col("block") if block_size is None else floor_div(order, block_size)
+    blocked = rows.withColumns({"_order": order, "_block": block, "_value": value})
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     seeds = (
         blocked.groupBy(*keys, "_block")
-        .agg(extreme("_value").alias("_value"))
-        .withColumns(
-            {
-                "_value": extreme("_value").over(earlier_blocks),
-                "_order": F.col("_block") * block_size - 1,
-                "_seed": F.lit(True),
-            }
-        )
+        .agg(extreme("_value").alias("_value"), (F.min("_order") - 1).alias("_order"))
+        .withColumns({"_value": extreme("_value").over(earlier_blocks), "_seed": F.lit(True)})
         .where(F.col("_value").isNotNull())
     )
     earlier_rows = (
@@ -184,6 +179,12 @@ def with_running(
     )
 
 
+def in_even_blocks(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Store rows in blocks of about equal size. Within a key, ``block`` rises with ``order``."""
+    ranges = rows.repartitionByRange(F.xxhash64(*keys), order)
+    return materialize_as_table(ranges.withColumn("block", F.spark_partition_id()))
+
+
 def _with_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a hash of the keys to sort by first, which settles most comparisons without any text."""
     return rows.withColumn("_digest", F.xxhash64(*keys))

@@ -1,6 +1,5 @@
 """Keep the events that arrive after their minute has closed, which the gold streams drop."""
 
-import json
 import logging
 from functools import partial
 
@@ -12,12 +11,13 @@ from pyspark.sql.types import StructType
 from editpulse.functions.clock import MICROS_PER_MINUTE, epoch_minute, utc_date
 from editpulse.schemas import DATE, INT, LONG, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, DEFAULT_RULES, Rules, StreamSettings
-from editpulse.sources.folders import Folder
 from editpulse.sources.published import Batch, PublishedTable
 from editpulse.streaming.runner import start_applying
 
 _log = logging.getLogger(__name__)
 
+_REPORT = struct_of(delivery=LONG, cutoff=TIMESTAMP, timed_rows=LONG, late_rows=LONG)
+
 
 def quarantine_table(spark: SparkSession, path: str, edit_schema: StructType) -> PublishedTable:
     """Late edits, whole, with the ``delivery`` they came in and the ``cutoff`` they missed."""
@@ -43,13 +43,11 @@ def start_late_row_quarantine(
 
 def late_rows_per_delivery(table: PublishedTable) -> DataFrame:
     """For each delivery so far: its cutoff, its rows and how many of them were late."""
-    schema = struct_of(delivery=LONG, cutoff=LONG, timed_rows=LONG, late_rows=LONG)
-    rows = table.spark.read.json(_reports(table).create().path, schema)
-    return rows.withColumn("cutoff", F.timestamp_micros("cutoff"))
+    return _reports(table).read()
 
 
-def _reports(table: PublishedTable) -> Folder:
-    return Folder(table.spark, f"{table.path}/deliveries")
+def _reports(table: PublishedTable) -> PublishedTable:
+    return PublishedTable(table.spark, f"{table.path}/deliveries", schema=_REPORT)
 
 
 def _quarantine(
@@ -73,14 +71,9 @@ def _quarantine(
             "cutoff_date": utc_date(cutoff),
         }
     )
-    report = {
-        "delivery": batch.number,
-        "cutoff": cutoff_micros,
-        "timed_rows": timed_rows,
-        "late_rows": late_rows,
-    }
-    reports, name = _reports(table), f"{batch.source}-{batch.number}.json"
-    if not reports.exists(name):
-        reports.write_text(name, json.dumps(report))
+    if not _reports(table).holds(batch):
+        values = zip(_REPORT, [batch.number, cutoff, timed_rows, late_rows])
+        report = (F.lit(value).cast(field.dataType).alias(field.name) for field, value in values)
+        _reports(table).append(table.spark.range(1, numPartitions=1).select(*report), batch)
     table.append(late, batch, notes={"front": new_front})
     _log.info("delivery %d: %d of %d rows were late", batch.number, late_rows, timed_rows)

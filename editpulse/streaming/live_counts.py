@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from editpulse.functions.clock import minute_start, utc_date
+from editpulse.functions.clock import epoch_hour, minute_start
 from editpulse.lineage import cached
 from editpulse.operators.windows import per_minute
-from editpulse.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct_of
+from editpulse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, StreamSettings
-from editpulse.sources.gold import WINDOW_DATE
 from editpulse.sources.published import Batch, PublishedTable, partition_values
 from editpulse.streaming.runner import start_applying
 
 _SUMMED = ("edits", "bot_edits", "n_deliveries")
+_WINDOW_HOUR = "window_hour"
+_PARTS_PER_HOUR = 4
 
 
 def live_table(spark: SparkSession, path: str) -> PublishedTable:
-    """The serving table: one row per minute and project, in a folder per date."""
+    """The serving table: one row per minute and project, in a folder per numbered hour."""
     schema = struct_of(
         window_start=TIMESTAMP,
         project=STRING,
@@ -25,15 +26,15 @@ def live_table(spark: SparkSession, path: str) -> PublishedTable:
         bot_edits=LONG,
         n_deliveries=LONG,
         bots_share=DOUBLE,
-        window_date=DATE,
+        window_hour=LONG,
     )
-    return PublishedTable(spark, path, WINDOW_DATE, schema)
+    return PublishedTable(spark, path, _WINDOW_HOUR, schema)
 
 
 def start_live_counts(
     edits: DataFrame, table: PublishedTable, checkpoint: str, settings: StreamSettings = BACKLOG
 ) -> StreamingQuery:
-    """Add each micro-batch to the serving table, rewriting only the dates that it touches.
+    """Add each micro-batch to the serving table, rewriting only the hours that it touches.
 
     The table is the only state, so no row is ever too late.
     """
@@ -41,16 +42,17 @@ def start_live_counts(
 
 
 def _upsert(table: PublishedTable, edits: DataFrame, batch: Batch) -> None:
-    """One task merges a date, which by then has at most two rows per minute and project."""
+    """An hour has at most two rows per minute and project to merge, and several tasks share it."""
     counts = per_minute(edits, ["project"], bot_edits=F.count_if("bot"), n_deliveries=F.lit(1))
     started = counts.withColumn("window_start", minute_start("minute"))
-    with cached(started.withColumn(WINDOW_DATE, utc_date("window_start"))) as changes:
-        dates = partition_values(changes, WINDOW_DATE)
+    with cached(started.withColumn(_WINDOW_HOUR, epoch_hour("window_start"))) as changes:
+        hours = partition_values(changes, _WINDOW_HOUR)
         merged = (
-            changes.unionByName(table.read(dates), allowMissingColumns=True)
-            .repartition(WINDOW_DATE)
-            .groupBy(WINDOW_DATE, "window_start", "project")
+            changes.unionByName(table.read(hours), allowMissingColumns=True)
+            .withColumn("part", F.pmod(F.hash("project"), _PARTS_PER_HOUR))
+            .repartition(_WINDOW_HOUR, "part")
+            .groupBy(_WINDOW_HOUR, "part", "window_start", "project")
             .agg(*(F.sum(name).alias(name) for name in _SUMMED))
             .withColumn("bots_share", F.col("bot_edits") / F.col("edits"))
         )
-        table.replace(merged, dates, batch)
+        table.replace(merged.drop("part"), hours, batch)

@@ -1,15 +1,15 @@
 """Report each new page once its first minutes are over, to show those that nobody else touched."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from editpulse.functions.clock import utc_date
+from editpulse.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_date
 from editpulse.lineage import cached
-from editpulse.operators.new_pages import around_creations, creations_and_edits, followups, framed
+from editpulse.operators.new_pages import around_creations, creations_and_edits, followups, slotted
 from editpulse.schemas import DATE, LONG, STRING, TIMESTAMP, struct_of
 from editpulse.settings import BACKLOG, WINDOW_MINUTES, StreamSettings
+from editpulse.sources.progress import batch_watermark
 from editpulse.sources.published import Batch, PublishedTable
 from editpulse.streaming.runner import start_applying
 from editpulse.streaming.watermark import EndOfInput, watermarked
@@ -39,15 +39,24 @@ def start_new_page_followups(
 ) -> StreamingQuery:
     """Append each creation with its follow-ups, in whatever order they arrived.
 
-    The stream's state holds the open frames and releases each when the watermark closes it, which
-    is at most ``minutes`` after the follow-up period of the creations in it.
+    The stream's state holds each edit once, until the watermark closes its slot. Only the rows of
+    pages created in that slot are kept longer, in a small table, until the next slot closes too.
     """
-    frames = framed(watermarked(creations_and_edits(edits), settings, end), minutes)
-    return start_applying(frames, table, partial(_append, minutes=minutes), checkpoint, settings)
-
-
-def _append(table: PublishedTable, frames: DataFrame, batch: Batch, minutes: int) -> None:
-    with cached(around_creations(frames, minutes)) as wanted:
-        if wanted.count():
-            rows = followups(wanted, minutes).withColumn("created_date", utc_date("created_ts"))
-            table.append(rows, batch)
+    slots = slotted(watermarked(creations_and_edits(edits), settings, end), minutes)
+
+    def report(waiting: PublishedTable, released: DataFrame, batch: Batch) -> None:
+        watermark = batch_watermark(table.spark, checkpoint, batch.number) * MICROS_PER_SECOND
+        is_over = F.col("frame_start") + 2 * minutes * MICROS_PER_MINUTE <= watermark
+        with (
+            cached(released.unionByName(waiting.read())) as rows,
+            cached(around_creations(rows, minutes)) as frames,
+        ):
+            sizes = dict(frames.groupBy(is_over).count().collect())
+            if True in sizes and not table.holds(batch):
+                found = followups(frames.where(is_over), minutes)
+                table.append(found.withColumn("created_date", utc_date("created_ts")), batch)
+            if sizes:
+                waiting.replace(frames.where(~is_over).select(slots.columns), batch=batch)
+
+    kept = PublishedTable(table.spark, f"{checkpoint}/waiting", schema=slots.schema)
+    return start_applying(slots, kept, report, checkpoint, settings)

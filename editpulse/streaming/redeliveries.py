@@ -2,7 +2,8 @@
 
 Deduplicating in the stream's state either forgets events and drops late ones, or grows for ever.
 Here the cleaned table is the memory instead. Copies share their event time, so a micro-batch needs
-to look only at the fingerprints stored for the event hours that it touches.
+to look only at the fingerprints stored for the event minutes that it touches. Files are sorted by
+minute, so Parquet's statistics skip the rest of those hours.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, StructType
 
-from editpulse.functions.clock import epoch_hour
+from editpulse.functions.clock import MINUTES_PER_HOUR, epoch_hour, epoch_minute
 from editpulse.operators.ranking import top_per_group
 from editpulse.schemas import EVENT, LONG, leaf_paths, struct_of
 from editpulse.settings import BACKLOG, StreamSettings
@@ -18,11 +19,12 @@ from editpulse.sources.published import Batch, PublishedTable, in_large_files, p
 from editpulse.streaming.runner import start_applying
 
 _EVENT_HOUR = "event_hour"
+_EVENT_MINUTE = "event_minute"
 
 
 def cleaned_table(spark: SparkSession, path: str, edit_schema: StructType) -> PublishedTable:
     """Each event once, whole, in a folder per numbered event hour."""
-    schema = struct_of(edit_schema, fingerprint=BinaryType(), event_hour=LONG)
+    schema = struct_of(edit_schema, fingerprint=BinaryType(), event_minute=LONG, event_hour=LONG)
     return PublishedTable(spark, path, _EVENT_HOUR, schema)
 
 
@@ -38,12 +40,13 @@ def start_dropping_redeliveries(
 
 def _append_unseen(table: PublishedTable, edits: DataFrame, batch: Batch) -> None:
     content = F.to_json(F.struct(*leaf_paths(EVENT)))
-    keyed = edits.withColumns(
-        {"fingerprint": F.unhex(F.sha2(content, 256)), _EVENT_HOUR: epoch_hour("ts")}
-    )
+    times = {_EVENT_MINUTE: epoch_minute("ts"), _EVENT_HOUR: epoch_hour("ts")}
+    keyed = edits.withColumns({"fingerprint": F.unhex(F.sha2(content, 256)), **times})
     arrival = "received_at" if "received_at" in edits.columns else "ts"
     unseen = top_per_group(keyed, ["fingerprint"], [F.asc(arrival)], limit=1).drop("pos")
-    if table.partitions():
-        seen = table.read(partition_values(keyed, _EVENT_HOUR)).select("fingerprint")
+    if table.partitions() and (minutes := partition_values(keyed, _EVENT_MINUTE)):
+        stored = table.read({minute // MINUTES_PER_HOUR for minute in minutes})
+        nearby = stored.where(f"{_EVENT_MINUTE} IN ({', '.join(map(str, minutes))})")
+        seen = nearby.select("fingerprint").join(keyed, "fingerprint", "semi")
         unseen = unseen.join(seen, "fingerprint", "anti").select(*keyed.columns)
-    table.append(in_large_files(unseen, _EVENT_HOUR), batch)
+    table.append(in_large_files(unseen, _EVENT_HOUR).sortWithinPartitions(*reversed(times)), batch)

@@ -3,8 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from editpulse.operators.enrich import PAGE
+from editpulse.operators.new_pages import around_creations, creations_and_edits, followups, slotted
+from editpulse.operators.reverts import edit_wars
 from editpulse.operators.skew import with_group_totals
 from editpulse.operators.windows import (
+    in_even_blocks,
     shared_windows,
     sliding_runs,
     with_running,
@@ -36,7 +40,42 @@ def test_no_task_gets_more_than_a_fifth_of_a_hot_key(spark, name):
     rows = spark.range(100_000).selectExpr(
         "'hot' || left(string(id), 0) AS key", "id AS minute", "id % 2 AS project", "1L AS edits"
     )
+    assert_shared_out(spark, lambda: OPERATORS[name](rows))
+
+
+def assert_shared_out(spark, result):
     with configured(spark, FIXED_PARTITIONS):
-        placed = OPERATORS[name](rows).select(F.spark_partition_id(), F.hash("*"))
-        tasks = [task for task, _ in tuples(placed)]
+        tasks = [task for task, _ in tuples(result().select(F.spark_partition_id(), F.hash("*")))]
     assert max(map(tasks.count, set(tasks))) <= len(tasks) / 5
+
+
+def burst(spark, n_edits):
+    """Edits of one page within ten minutes, each by another editor and undoing the one before."""
+    return spark.range(n_edits).selectExpr(
+        "'hot' || left(string(id), 0) AS project",
+        "'Page' || left(string(id), 0) AS page_title",
+        f"timestamp_micros(600000000 + id * {600_000_000 // n_edits}) AS ts",
+        "string(id) AS user",
+        "named_struct('old', int(id % 2), 'new', int(1 - id % 2)) AS length",
+        "if(id % 3 = 0, 'new', 'edit') AS type",
+    )
+
+
+def test_a_burst_on_one_page_is_looked_up_in_many_tasks(spark):
+    def previous():
+        clock = F.unix_micros("ts")
+        blocks = in_even_blocks(burst(spark, 20_000), PAGE, clock)
+        return with_running(blocks, "previous", F.max, clock, keys=PAGE, order=clock)
+
+    assert_shared_out(spark, previous)
+
+
+def test_a_burst_of_creations_is_swept_in_many_tasks(spark):
+    frames = around_creations(slotted(creations_and_edits(burst(spark, 6_000))))
+    assert_shared_out(spark, lambda: followups(frames))
+    counts = sorted(tuples(followups(frames).select("followups", "other_editors")))
+    assert counts == [(n, n) for n in range(2, 4_001, 2)]
+
+
+def test_a_hundred_thousand_one_way_reverts_are_not_paired(spark):
+    assert edit_wars(burst(spark, 100_000)).count() == 0

@@ -3,6 +3,8 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 
 from editpulse.jobs.backfill import backfill_gold, backfill_table
 from editpulse.jobs.compaction import compact_gold
+from editpulse.jobs.dashboard import Dashboard
+from editpulse.jobs.mending import mend_gold
+from editpulse.jobs.repair import merge_late_edits
 from editpulse.operators.enrich import timed_edits
 from editpulse.settings import Rules, StreamSettings
 from editpulse.sources.bronze import read_bronze
@@ -190,11 +195,81 @@ def test_one_failing_stream_stops_the_others(spark, tmp_path, inbox, edits):
     assert spark.streams.active == []
 
 
-def test_a_stream_refuses_a_table_that_only_a_backfill_built(spark, edits, streams):
-    backfill_table(edits_frame(spark, [event("12:00")]), streams.gold_dir, "spikes")
-    with pytest.raises(ValueError, match="backfill"):
-        streams.run(edits, ["by_project", "spikes"])
-    assert spark.streams.active == []
+def test_a_stream_takes_over_the_open_windows_of_a_backfill(spark, inbox, edits, streams):
+    history = [event("08:00"), event("12:00")]
+    table = backfill_table(edits_frame(spark, history), streams.gold_dir, "by_project")
+    inbox.deliver([event("12:00")])
+    streams.run(edits, ["by_project"])
+    assert counts_by_end(spark, streams, "by_project") == [("08:01", 1), ("12:01", 1)]
+    inbox.deliver([event("12:00"), event("13:00")])
+    streams.run(edits, ["by_project"])
+    for _ in range(2):
+        assert counts_by_end(spark, streams, "by_project") == [("08:01", 1), ("12:01", 2)]
+        compact_gold(table)
+    assert bag(table.plain.read(table.schema)) == bag(table.read())
+
+
+def test_a_repair_in_a_quiet_stretch_survives_compaction(spark, inbox, edits, streams):
+    punctual, late = [event("10:00"), event("11:00")], [event("10:20")]
+    table = GoldTable(spark, streams.gold_dir, "by_project")
+    inbox.deliver(punctual)
+    streams.run(edits, ["by_project"])
+    merge_late_edits(table, edits_frame(spark, late), edits_frame(spark, punctual + late))
+    assert counts_by_end(spark, streams, "by_project") == [("10:01", 1), ("10:21", 1)]
+    inbox.deliver([event("12:00")])
+    streams.run(edits, ["by_project"])
+    compact_gold(table)
+    assert counts_by_end(spark, streams, "by_project") == [("10:01", 1), ("10:21", 1), ("11:01", 1)]
+
+
+def test_sparse_and_empty_tables_are_backfilled_beside_a_stream(spark, inbox, edits, streams):
+    inbox.deliver([event("20:00")])
+    streams.run(edits, ["spikes", "crosslang"])
+    history = [event(clock) for clock in ("08:00", "10:00", "14:00")] * 5 + [event("20:00")]
+    tables = backfill_gold(edits_frame(spark, history), streams.gold_dir, ["spikes", "crosslang"])
+    assert [table.read().count() for table in tables] == [3, 0]
+
+
+def test_a_damaged_streamed_file_is_skipped_reported_and_mended(spark, tmp_path, inbox, edits):
+    streams = GoldStreams(f"{tmp_path}/gold tables", f"{tmp_path}/checkpoints", settings=SMALL)
+    table = GoldTable(spark, streams.gold_dir, "by_project")
+
+    def deliver(*clocks):
+        inbox.deliver([event(clock) for clock in clocks])
+        streams.run(edits, ["by_project"])
+
+    def refreshed(**options):
+        dashboard = Dashboard(spark, streams.gold_dir, f"{tmp_path}/panels", **options)
+        return bag(dashboard.refresh_panel("by_project")), dashboard.skipped
+
+    deliver("10:00", "11:00")
+    (damaged,) = Path(table.path).glob("window_date=*/*.parquet")
+    deliver("12:00")
+    # Corrupted on purpose.
+    damaged.write_bytes(damaged.read_bytes()[:100])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        refreshed()
+    panel, skipped = refreshed(skip_unreadable=True)
+    assert panel == [(at("11:00"), "en", 1, 1)]
+    assert [Path(file).name for file in skipped["by_project"]] == [damaged.name]
+    assert mend_gold(table) == skipped["by_project"]
+    assert refreshed() == (panel, {})
+    deliver("13:00")
+    assert counts_by_end(spark, streams, "by_project") == [("11:01", 1), ("12:01", 1)]
+    assert mend_gold(table) == []
+
+
+def test_an_event_from_the_future_is_set_aside_whole(spark, inbox, edits, streams):
+    guarded, now = replace(streams, max_lead_minutes=5), event("10:00")["received_at"]
+    ahead = [event(clock, received_at=now, comment=clock) for clock in ("10:05", "10:05:00.001")]
+    inbox.deliver([*ahead, event("10:00", day="2999-01-01", received_at=now, comment="far")])
+    guarded.run(edits, ["by_project"])
+    inbox.deliver([event("10:01"), event("11:00")])
+    guarded.run(edits, ["by_project"])
+    assert counts_by_end(spark, streams, "by_project") == [("10:02", 1), ("10:06", 1)]
+    refused = spark.read.parquet(f"{streams.gold_dir}/future_events")
+    assert refused.columns == inbox.stream.columns
+    assert bag(refused.select("comment")) == [("10:05:00.001",), ("far",)]
 
 
 def test_late_rows_are_reported_once_per_delivery(spark, tmp_path, inbox, edits, checkpoint):
@@ -227,6 +302,15 @@ def test_live_counts_take_any_late_row_and_no_replay(spark, tmp_path, inbox, edi
     assert upsert() == [("en", 1, 0.0, 1), (None, 2, 0.5, 2)]
 
 
+def test_live_counts_rewrite_only_the_touched_hour(spark, tmp_path, inbox, edits, checkpoint):
+    table, files = live_counts.live_table(spark, f"{tmp_path}/live"), []
+    for clocks in (["10:00", "11:00", "12:00"], ["11:30"]):
+        inbox.deliver([event(clock) for clock in clocks])
+        run_streams([live_counts.start_live_counts(edits, table, str(checkpoint))])
+        files.append(set(table.read().inputFiles()))
+    assert (len(files[0] & files[1]), table.read().count()) == (2, 4)
+
+
 def test_copies_are_known_across_restarts_and_late_originals_kept(
     spark, tmp_path, inbox, edits, checkpoint
 ):
@@ -275,7 +359,18 @@ def test_a_followup_may_arrive_before_its_creation(spark, tmp_path, inbox, edits
     lose_last_commit(checkpoint)
     assert followups() == [("en", "Alpha", at("10:05"), "ada", 2, 1, at("10:05").date())]
     state = spark.read.format("statestore").load(str(checkpoint))
-    assert tuples(state.select("key.page_title").distinct()) == [("Other",)]
+    assert tuples(state.select("key.page_title")) == [("Other",)]
+
+
+def test_a_creation_waits_for_the_slot_after_its_own(spark, tmp_path, inbox, edits, checkpoint):
+    table, found = new_pages.followup_table(spark, f"{tmp_path}/followups"), []
+    creations = [event("10:05", type="new"), event("10:06", title="Quiet", type="new")]
+    for delivery in ([*creations, event("10:31")], [event("10:12", user="bo")], [event("10:40")]):
+        inbox.deliver(delivery)
+        query = new_pages.start_new_page_followups(edits, table, str(checkpoint), settings=SMALL)
+        run_streams([query])
+        found.append(bag(table.read().select("page_title", "followups")))
+    assert found == [[], [], [("Alpha", 1), ("Quiet", 0)]]
 
 
 def test_a_restart_keeps_each_projects_wait(spark, tmp_path, inbox, edits, streams, checkpoint):
