@@ -310,10 +310,10 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 @_command("repair", "--bronze-dir", "--silver-dir", "--late-rows", "--gold-dir")
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Recount the minutes of by_project that newly quarantined late rows belong to."""
-    if args.silver_dir or Folder(spark, args.gold_dir).exists("silver"):
-        history = read_silver(spark, args.silver_dir or f"{args.gold_dir}/silver")
-    else:
+    if args.silver_dir is None:
         history = timed_edits(read_bronze(spark, args.bronze_dir))
+    else:
+        history = read_silver(spark, args.silver_dir)
     table = GoldTable(spark, args.gold_dir, "by_project")
     merged = merge_new_late_edits(table, PublishedTable(spark, args.late_rows), history)
     print(f"merged {merged} late edits")

@@ -1,5 +1,7 @@
 """The commands, run in the order in which an operator would."""
 
+import re
+
 import pytest
 
 from editpulse.cli import main
@@ -29,7 +31,7 @@ def feed(spark, tmp_path):
     return inbox
 
 
-def test_ingest_stream_dashboard_and_maintenance(spark, tmp_path, feed):
+def test_ingest_stream_dashboard_and_maintenance(spark, tmp_path, feed, capsys):
     def take_in_feed():
         source = ["--feed", feed.folder]
         run("ingest", tmp_path, "bronze checkpoint", *source, "--events-per-file=4", "--once")
@@ -50,7 +52,12 @@ def test_ingest_stream_dashboard_and_maintenance(spark, tmp_path, feed):
 
     feed.deliver(messages([event("10:01", "de")]))
     take_in_feed()
+    repair = ["--late-rows", tmp_path / "late", "--silver-dir", tmp_path / "gold/silver"]
+    run("repair", tmp_path, "gold", *repair)
+    run("stream", tmp_path, "bronze gold checkpoint", "--once", "--tables=by_project")
+    run("repair", tmp_path, "gold", *repair)
     run("repair", tmp_path, "bronze gold", "--late-rows", tmp_path / "late")
+    assert re.findall(r"merged (\d)", capsys.readouterr().out) == ["0", "1", "0"]
     assert bag(gold("by_project").select("project", "edits")) == [("de", 2), ("en", 5)]
     run("thin", tmp_path, "gold", "--keep=1")
     assert gold("top_pages").count() == 11
