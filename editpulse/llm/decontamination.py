@@ -3,7 +3,7 @@
 An item that may have ``k`` words inserted, dropped or replaced is cut into ``k + 1`` pieces. By the
 pigeonhole principle, any passage within that budget holds one of the pieces unchanged. Tasks look
 for exact pieces by hash, and measure the edit distance around each hit with the bit-parallel
-algorithm of Myers (1999). No match within the budget is missed, and the corpus is not shuffled.
+algorithm of Myers (1999). No match within the budget is missed.
 
 Words are runs of letters and digits, compared without case, so punctuation and line breaks hide
 nothing. In Chinese and Japanese, each character is a word.
@@ -11,6 +11,7 @@ nothing. In Chinese and Japanese, each character is a word.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.lineage import materialize_as_table
 from editpulse.llm.arrays import (
     GOLDEN,
     Ragged,
@@ -27,7 +29,10 @@ from editpulse.llm.arrays import (
     is_word_part,
     list_array,
 )
-from editpulse.llm.columns import per_text, whole_text
+from editpulse.llm.columns import per_text, spare_name, text_digest, whole_text
+
+# About the most benchmark text that is sent to the tasks at once.
+INDEX_BYTES = 32 << 20
 
 # A longer piece is looked up by this many of its first words, which finds it just as surely.
 _MAX_KEY_WORDS = 8
@@ -46,40 +51,21 @@ class Tolerance:
             raise ValueError("error_rate must be in [0, 1) and min_words positive")
 
 
-def benchmark_matches(
-    text: Column | str,
-    benchmark: DataFrame,
-    tolerance: Tolerance = Tolerance(),
-    index_bytes: int = 32 << 20,
-) -> Column:
-    """The items of ``benchmark`` (``item_id``, ``text``) that a text contains, closest first.
-
-    Each match has the ``edits`` of the item's best passage, the ``item_id``, its ``item_words`` and
-    ``end_word``, the number of the text's words up to the end of that passage. Ties go to the
-    smaller id and the earlier passage. Null and empty texts match nothing, nor do items that are
-    null or shorter than ``min_words``. Repeated items count once.
-
-    The benchmark is measured first and split into indexes of about ``index_bytes`` of text, each
-    of which is fetched and sent to the tasks by itself.
-    """
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    n_indexes = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // index_bytes + 1
-    id_type = items.schema["item_id"].dataType.simpleString()
-    returns = f"array<struct<edits: int, item_id: {id_type}, item_words: int, end_word: int>>"
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_indexes))
-    indexes = (PieceIndex(items.where(part == n).toArrow(), tolerance) for n in range(n_indexes))
-    return F.sort_array(F.concat(*(per_text(index.search, returns, text) for index in indexes)))
-
-
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
-    """Every row with its ``matches`` (see ``benchmark_matches``) and ``contaminated``.
+    """Every row with ``matches``, the items of ``benchmark`` it contains, and ``contaminated``.
 
-    Columns of these names are replaced and all others kept. A row is judged by its text alone, so
-    null ids and repeated rows pass through. With an empty benchmark nothing is contaminated.
+    The benchmark has ``item_id`` and ``text``. Each match has the ``edits`` of the item's best
+    passage, the ``item_id``, its ``item_words`` and ``end_word``, the number of the text's words up
+    to the end of that passage. The closest comes first, and ties go to the smaller id and the
+    earlier passage.
+
+    Null and empty texts match nothing, nor do items that are null or shorter than ``min_words``.
+    Repeated items count once. A row is judged by its text alone, so null ids and repeated rows pass
+    through. Columns of the two names are replaced and all others kept. Either table may be empty.
     """
-    matched = docs.withColumn("matches", benchmark_matches("text", benchmark, tolerance))
+    matched = _with_matches(docs, "matches", benchmark, tolerance)
     return matched.withColumn("contaminated", F.size("matches") > 0)
 
 
@@ -87,7 +73,32 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all of their columns unchanged."""
-    return docs.where(F.size(benchmark_matches("text", benchmark, tolerance)) == 0)
+    name = spare_name(docs, "matches")
+    return _with_matches(docs, name, benchmark, tolerance).where(F.size(name) == 0).drop(name)
+
+
+def _with_matches(
+    docs: DataFrame, name: str, benchmark: DataFrame, tolerance: Tolerance
+) -> DataFrame:
+    """A benchmark too large for one index is searched part by part, and the hits joined back."""
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
+    id_type = items.schema["item_id"].dataType.simpleString()
+    returns = f"array<struct<edits: int, item_id: {id_type}, item_words: int, end_word: int>>"
+
+    def search(part: int) -> Column:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
+        return per_text(PieceIndex(own.toArrow(), tolerance).search, returns, "text")
+
+    if n_parts == 1:
+        return docs.withColumn(name, F.sort_array(search(0)))
+    digest, found = spare_name(docs, "digest"), spare_name(docs, "found")
+    keyed = docs.withColumn(digest, text_digest())
+    passes = (keyed.select(digest, F.explode(search(n)).alias(found)) for n in range(n_parts))
+    hits = reduce(DataFrame.union, map(materialize_as_table, passes))
+    by_text = hits.groupBy(digest).agg(F.sort_array(F.collect_set(found)).alias(found))
+    matched = keyed.join(materialize_as_table(by_text), digest, "left")
+    return matched.withColumn(name, F.coalesce(found, F.array())).drop(digest, found)
 
 
 def best_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:

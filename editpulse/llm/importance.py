@@ -29,6 +29,7 @@ from editpulse.llm.arrays import (
     is_space,
     is_word_part,
     mix,
+    offsets_of,
     run_offsets,
     spans,
     utf8,
@@ -82,7 +83,7 @@ class ImportanceModel:
     def _weight(self) -> Column:
         def of_slice(texts: pa.Array) -> pa.Array:
             buckets, offsets = _features(texts, len(self.log_ratios))
-            running = np.concatenate([[0], np.cumsum(self.log_ratios[buckets])])
+            running = offsets_of(self.log_ratios[buckets])
             return pa.array(np.diff(running[offsets]), mask=np.diff(offsets) == 0)
 
         return per_text(of_slice, "long", "text")

@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 
 from editpulse.llm.decontamination import (
     Tolerance,
-    benchmark_matches,
     best_passage,
     drop_contaminated,
     flag_contaminated,
@@ -38,8 +37,9 @@ def test_bit_parallel_distance_equals_the_full_table(pattern, text):
     assert best_passage(pattern, text) == by_full_table(pattern, text)
 
 
-@pytest.mark.parametrize("percent", [0, 20, 45])
-def test_matches_equal_those_of_the_full_table(spark, percent):
+@pytest.mark.parametrize(("percent", "index_bytes"), [(0, 1000), (20, 150), (45, 1000)])
+def test_matches_equal_those_of_the_full_table(spark, monkeypatch, percent, index_bytes):
+    monkeypatch.setattr("editpulse.llm.decontamination.INDEX_BYTES", index_bytes)
     draw = random.Random(percent)
     items = [draw.choices("abcdef", k=n) for n in (5, 6, 9, 14, 20, 33, 70)]
     texts = []
@@ -55,9 +55,10 @@ def test_matches_equal_those_of_the_full_table(spark, percent):
         return sorted((k, id_, n, end) for k, end, id_, n in found if 100 * k <= percent * n)
 
     listed = benchmark(spark, list(enumerate(map(" ".join, items))))
-    matches = benchmark_matches("text", listed, Tolerance(percent / 100), index_bytes=150)
     docs = documents(spark, list(enumerate(map(" ".join, texts))))
-    found = {id_: [*map(tuple, own)] for id_, own in docs.select("doc_id", matches).collect()}
+    flagged = flag_contaminated(docs, listed, Tolerance(percent / 100))
+    found = {row.doc_id: [*map(tuple, row.matches)] for row in flagged.collect()}
+    assert flagged.columns == [*docs.columns, "contaminated"]
     assert found == {id_: expected(text) for id_, text in enumerate(texts)}
 
 
