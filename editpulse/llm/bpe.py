@@ -10,6 +10,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -20,9 +21,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from editpulse.llm.arrays import expand, list_array, run_offsets, spans, utf8
+from editpulse.llm.arrays import expand, list_array, offsets_of, run_offsets, spans, utf8
 from editpulse.llm.chunks import (
-    BATCH_BYTES,
     LATIN_LETTER,
     by_pattern,
     byte_alphabet,
@@ -32,7 +32,10 @@ from editpulse.llm.chunks import (
 )
 from editpulse.llm.columns import per_text
 
-_IDS_AT_ONCE = 1 << 20
+# How much of a partition's text shares one index. A task needs about ten times as much memory.
+INDEX_BYTES = 8 << 20
+
+_IDS_AT_ONCE = 1 << 18
 _NO_SYMBOL = -1
 
 
@@ -68,7 +71,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole text; none if it is null or empty."""
-        return per_text(self.encode_array, "array<int>", text, BATCH_BYTES)
+        return per_text(self.encode_array, "array<int>", text, INDEX_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; empty if the list is null.
@@ -83,6 +86,26 @@ class BytePairCodec:
 
         return F.arrow_udf(over_slices, "string")(ids)
 
+    def round_trip(self, text: Column | str, with_ids: bool = True) -> Column:
+        """Encode and decode in one pass, to check or compare runs without moving decoded texts.
+
+        Gives a struct of ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas),
+        ``decoded_sha256`` and, if wanted, the ``ids``.
+        """
+
+        def of_slice(texts: pa.Array) -> pa.Array:
+            ids, of_ids, of_decoded = self.encode_array(texts), [], []
+            for span in spans(ids.offsets.to_numpy(), _IDS_AT_ONCE):
+                some = pa.concat_arrays([ids[span]])
+                of_ids += _digests(pc.binary_join(some.cast(pa.list_(pa.string())), ","))
+                of_decoded += _digests(self.decode_array(some))
+            n_tokens = ids.value_lengths().cast(pa.int64())
+            fields = {"n_tokens": n_tokens, "ids_sha256": of_ids, "decoded_sha256": of_decoded}
+            return pa.record_batch({**fields, "ids": ids} if with_ids else fields).to_struct_array()
+
+        returns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+        return per_text(of_slice, returns + ", ids array<int>" * with_ids, text, INDEX_BYTES)
+
     def encode_array(self, texts: pa.Array) -> pa.ListArray:
         """What ``encode`` does with one batch of texts inside a task."""
         return encode_in_chunks(texts, self._certain_cuts, self._encode_chunks)
@@ -93,7 +116,7 @@ class BytePairCodec:
         unknown = len(self.spellings) - 1
         data, offsets = utf8(self.spellings.take(np.where(ids < 0, unknown, ids.clip(max=unknown))))
         n_ids = lists.value_lengths().fill_null(0).to_numpy()
-        edges = offsets[np.concatenate([[0], np.cumsum(n_ids)])]
+        edges = offsets[offsets_of(n_ids)]
         texts = [str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(edges)]
         return pa.array(texts, pa.string())
 
@@ -196,6 +219,11 @@ class _PairIndex:
             self.positions[rank].append(at[start:stop])
 
 
+def _digests(texts: pa.Array) -> list[str]:
+    data, offsets = utf8(texts)
+    return [sha256(data[start:stop]).hexdigest() for start, stop in pairwise(offsets)]
+
+
 def _pair_keys(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     """Two 32-bit numbers as one, which is negative if either of them is."""
     return high.astype(np.int64) << 32 | low.astype(np.int64)

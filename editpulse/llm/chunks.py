@@ -17,9 +17,6 @@ from editpulse.llm.arrays import is_letter, list_array, utf8
 # Gives the list of token ids of each string.
 Encoder = Callable[[pa.Array], pa.ListArray]
 
-# How much text shares one dictionary of chunks.
-BATCH_BYTES = 16 << 20
-
 # Letters that every version of Unicode classifies, composes and lower-cases alike.
 LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 
@@ -54,7 +51,10 @@ def encode_in_chunks(
     cuts[offsets] = True
     edges = np.flatnonzero(cuts).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    return join_lists(encode_distinct(chunks, encode), np.searchsorted(edges, offsets))
+    ids = join_lists(encode_distinct(chunks, encode), np.searchsorted(edges, offsets))
+    # Arrow would keep these large buffers, which NumPy cannot reuse for the next batch.
+    pa.default_memory_pool().release_unused()
+    return ids
 
 
 def encode_distinct(strings: pa.Array, encode: Encoder) -> pa.ListArray:

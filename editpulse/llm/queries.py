@@ -76,19 +76,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text decoded from them."""
-    return encode_and_decode(read_corpus_table(spark, data_dir)).drop("ids")
+    return encode_and_decode(read_corpus_table(spark, data_dir), with_ids=False)
 
 
-def encode_and_decode(docs: DataFrame) -> DataFrame:
+def encode_and_decode(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     """Each document's byte-level BPE ``ids``, after the digests that ``bpe_round_trip`` reports."""
-    codec = BytePairCodec(tokenizer_path(BYTE_TOKENIZER))
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    coded = BytePairCodec(tokenizer_path(BYTE_TOKENIZER)).round_trip("text", with_ids)
+    return docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:

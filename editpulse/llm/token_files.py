@@ -37,7 +37,6 @@ from pyspark.sql import functions as F
 
 from editpulse.lineage import step_tables
 from editpulse.llm.arrays import list_array, spans, utf8
-from editpulse.llm.chunks import BATCH_BYTES
 from editpulse.llm.columns import whole_text
 from editpulse.llm.library_encoder import LibraryEncoder
 from editpulse.llm.simple8b import Packed, pack, unpack
@@ -95,7 +94,7 @@ class TokenFile(NamedTuple):
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_text_bytes: int = BATCH_BYTES
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_text_bytes: int = 16 << 20
 ) -> None:
     """Encode every text, append ``end_id`` to it, and write a new dataset at ``path``.
 

@@ -57,6 +57,12 @@ def test_odd_rows(spark):
     assert encode_and_decode(documents(spark, [])).collect() == []
 
 
+def test_ids_and_texts_as_columns(spark):
+    encoded = documents(spark, odd_rows()).withColumn("ids", CODEC.encode("text"))
+    expected = [(library_ids(text), text or "") for _, text in odd_rows()]
+    assert bag(encoded.select("ids", CODEC.decode("ids"))) == bag(expected)
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     lists = spark.createDataFrame([(None,), ([64, None, -5, 10**9, 65],)], "ids array<int>")
     assert tuples(lists.select(CODEC.decode("ids"))) == [("",), ("ab",)]
@@ -67,7 +73,7 @@ def test_the_report_matches_the_library_and_encodes_once_without_a_shuffle(spark
     report = bpe_round_trip(spark, recorded)
     assert bag(report) == bag(list(digests(docs)))
     plan = physical_plan(report, "simple")
-    assert "Exchange" not in plan and plan.count("over_slices(") == 2
+    assert "Exchange" not in plan and plan.count("over_slices(") == 1
 
 
 def test_another_kind_of_tokenizer_is_refused():
