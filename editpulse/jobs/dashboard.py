@@ -1,6 +1,7 @@
 """Serve the dashboard's panels from a gold folder, as small tables that any front end can show."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.functions.clock import epoch_minute
 from editpulse.jobs.mending import unreadable_files
 from editpulse.operators import panels
 from editpulse.session import run_concurrently
@@ -50,16 +52,15 @@ def timeline(
 
 def lookback_pages(table: GoldTable, minutes: int, rows: int = PANEL_ROWS) -> DataFrame:
     """The most edited pages of ``top_pages`` in the minutes up to the end of its newest window."""
-    at, span = table.snapshot(), F.unix_seconds(F.max("window.end"))
-    span -= F.unix_seconds(F.min("window.start"))
-    recent = table.newest(lambda part: (part.agg(span).first()[0] or 0) >= 60 * minutes, at)
+    span = F.zeroifnull(F.max(epoch_minute("window.end")) - F.min(epoch_minute("window.start")))
+    recent = table.newest(lambda part: part.agg(span).first()[0] >= minutes)
     return panels.busiest_over_lookback(recent, minutes, rows)
 
 
 class _DateSummary(NamedTuple):
     stamp: str | None
     n_rows: int = 0
-    projects: list[str] = []
+    projects: Sequence[str] = ()
 
 
 class Dashboard:

@@ -34,6 +34,10 @@ MIN_CROWD = 3
 # Clues meet over each of these spans, so one that is common in the long span may tell in the short.
 SPAN_MINUTES = (30, 3)
 
+# At least this share of a subject's pairs of pages is taken to have equal titles. Without such a
+# floor, a model that has learned little would have its best guesses blown up to certainty.
+MIN_EQUAL_SHARE = 0.5
+
 _BEHAVIOURS = ("editor", "word", "crowd")
 _TITLE_HASHES = 3
 _LEAST_DOUBT = 0.01
@@ -110,8 +114,9 @@ def link_titles(
     """
     scored = with_probability(candidates, model, "likeness")
     known = scored.where(F.col("same_title") & _behaves_alike())
-    factor = known.agg(F.percentile_approx("likeness", 0.9)).scalar()
-    by_behaviour = F.zeroifnull(F.when(_behaves_alike(), F.try_divide("likeness", factor)))
+    clearest = known.agg(F.percentile_approx("likeness", 0.9)).scalar()
+    factor = F.greatest(clearest, F.lit(MIN_EQUAL_SHARE))
+    by_behaviour = F.when(_behaves_alike(), F.col("likeness") / factor).otherwise(0.0)
     doubt = F.greatest(1 - by_behaviour, F.lit(0.0)) * (1 - F.col("spelling") ** 3)
     odds = 1 / F.greatest(doubt, F.lit(_LEAST_DOUBT)) - 1
     links = scored.where(F.col("plausible") & ~F.col("same_title")).withColumn("odds", odds)

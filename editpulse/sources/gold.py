@@ -113,7 +113,7 @@ class GoldTable:
         self.plain = PlainCopy(spark, f"{gold_dir}/plain/{name}", f"{self.path}/_plain")
 
     def snapshot(self) -> Snapshot:
-        """The table as it is now."""
+        """The table as it is now. A stream whose checkpoint is gone has ended."""
         version, stream = self.archive.current(), Stream()
         if not self._folder.exists(_STREAM_FILE):
             return Snapshot(version, _DAWN if version.notes.get("rebuilt") else _DUSK, stream)
@@ -121,6 +121,8 @@ class GoldTable:
         batch = last_committed_batch(self._folder)
         if batch is None:
             return Snapshot(version, _DAWN, stream)
+        if not Folder(self.spark, stream.checkpoint).exists():
+            return Snapshot(version, _DUSK, stream._replace(checkpoint=None))
         return Snapshot(version, batch_watermark(self.spark, stream.checkpoint, batch), stream)
 
     def read(self, at: Snapshot | None = None) -> DataFrame:

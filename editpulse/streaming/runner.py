@@ -24,6 +24,9 @@ STATE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# An idle stream would otherwise list its source folder a hundred times a second.
+_POLLING_DEFAULTS = {"spark.sql.streaming.pollingDelay": "250ms"}
+
 # On a local disk the default manager starts a subprocess for every rename.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -54,7 +57,7 @@ def start_query(
     config: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query. It takes a copy of its settings, so the session is left as it was."""
-    wanted = {**STATE_DEFAULTS, **MODERN_TIMESTAMPS, **(config or {})}
+    wanted = {**STATE_DEFAULTS, **_POLLING_DEFAULTS, **MODERN_TIMESTAMPS, **(config or {})}
     if Folder(spark, checkpoint).is_on_local_disk():
         wanted |= _LOCAL_DISK_DEFAULTS
     overrides = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}

@@ -114,6 +114,13 @@ def test_a_table_is_empty_until_its_stream_closes_a_window(spark, inbox, edits,
     assert counts_by_end(spark, streams, "by_project") == []
 
 
+def test_a_table_outlives_the_checkpoint_of_its_stream(spark, tmp_path, inbox, edits, streams):
+    inbox.deliver([event("10:00"), event("11:00")])
+    streams.run(edits, ["by_project"])
+    Path(streams.checkpoint_dir).rename(tmp_path / "elsewhere")
+    assert counts_by_end(spark, streams, "by_project") == [("10:01", 1)]
+
+
 def test_a_window_closes_exactly_at_the_configured_delay(spark, tmp_path, inbox, edits):
     settings = StreamSettings(delay_minutes=3, state_partitions=1)
     streams = GoldStreams(f"{tmp_path}/gold", f"{tmp_path}/checkpoints", settings=settings)
