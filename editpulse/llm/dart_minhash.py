@@ -54,9 +54,10 @@ class WeightedSets(NamedTuple):
 
 
 def shingles(texts: pa.Array, n_words: int) -> WeightedSets:
-    """Hashes of the runs of ``n_words`` lower-cased words in a slice, weighted by their counts.
+    """Hashes of the runs of ``n_words`` lower-cased words in a slice, with their weights.
 
-    A text with fewer words, even none, is a single shingle.
+    A shingle weighs 1, and 1 more for each doubling of its count, so that a much repeated line does
+    not outweigh the rest of its text. A text with fewer words, even none, is a single shingle.
     """
     words = hash_words(framed(pc.utf8_lower(texts)))
     padded = np.zeros(len(words.values) + n_words * len(texts), np.uint64)
@@ -71,7 +72,8 @@ def shingles(texts: pa.Array, n_words: int) -> WeightedSets:
     tagged = np.sort(_tags(n_shingles) | hashes)
     runs = run_offsets(tagged)
     elements = tagged[runs[:-1]] << ROW_BITS >> ROW_BITS
-    return WeightedSets(elements, np.diff(runs), np.searchsorted(runs, offsets_of(n_shingles)))
+    weights = np.frexp(np.diff(runs))[1].astype(np.int64)
+    return WeightedSets(elements, weights, np.searchsorted(runs, offsets_of(n_shingles)))
 
 
 def similarities(left: WeightedSets, right: WeightedSets) -> np.ndarray:

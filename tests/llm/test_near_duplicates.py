@@ -21,9 +21,10 @@ from tests.llm.corpora import (
 )
 
 
-def counted_shingles(text):
+def weighted_shingles(text):
     words = (text or "").lower().encode().split()
-    return Counter(tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4)))
+    counts = Counter(tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4)))
+    return Counter({shingle: count.bit_length() for shingle, count in counts.items()})
 
 
 def jaccard(a, b):
@@ -31,7 +32,7 @@ def jaccard(a, b):
 
 
 def classes_of_all_pairs(rows):
-    sets = {id_: counted_shingles(text) for id_, text in rows}
+    sets = {id_: weighted_shingles(text) for id_, text in rows}
     classes = {id_: {id_} for id_ in sets}
     for a, b in combinations(sets, 2):
         if b not in classes[a] and jaccard(sets[a], sets[b]) >= 0.8:
@@ -69,7 +70,7 @@ def test_similarities_are_exact():
     text = prose(1, 60)
     texts = [text, text.upper(), edited(text, [7]), f"{text} {text}", "a b", *ODD_TEXTS[1:5]]
     left, right = zip(*combinations(texts, 2))
-    expected = [jaccard(counted_shingles(a), counted_shingles(b)) for a, b in zip(left, right)]
+    expected = [jaccard(weighted_shingles(a), weighted_shingles(b)) for a, b in zip(left, right)]
     found = similarities(shingles(pa.array(left), 5), shingles(pa.array(right), 5))
     assert found.tolist() == expected
 
