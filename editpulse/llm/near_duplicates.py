@@ -1,14 +1,14 @@
 """Classes of near-duplicate documents, found through bands of DartMinHash signatures.
 
-Two texts are linked if the weighted Jaccard similarity of their word shingles, each weighted by
-how often it occurs, reaches a threshold. A class is a connected component of these links. Bands
+Two texts are linked if the weighted Jaccard similarity of their word shingles, each weighted by the
+logarithm of its count, reaches a threshold. A class is a connected component of these links. Bands
 only propose links; each is confirmed exactly on the two whole texts.
 
 Exact copies count as one text from the start. A band's bucket is never expanded into all of its
 pairs, and never cut short either. Its members are compared with a pivot, which settles a group of
-near copies of any size in linear work. Buckets that still span several classes go on with more
-pivots, but without the texts that share too little with other classes to be linked to any. That
-exact test removes the many texts that have no more in common than a passage.
+near copies of any size in linear work. What is left are mostly texts that have only a passage in
+common. They are put into new buckets by their rarest shared shingles, together with an exact bound
+on the overlap that is still possible there, and go on with more pivots until no link can remain.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.lineage import Store, materialize_as_table, step_tables
@@ -100,13 +100,10 @@ def _shared_texts(docs: DataFrame, nearness: Nearness) -> DataFrame:
     with step_tables(docs.sparkSession) as store:
         nodes = store(_distinct_texts(docs, nearness))
         members = store(_shared_buckets(nodes))
-        # The text that meets the most others is the likeliest original, and so the best pivot.
-        reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
-        candidates = store(nodes.select("node", "digest", "weight").join(reach, "node"))
-        candidates = broadcast_if_small(candidates)
+        candidates = nodes.select("node", "digest").join(members.select("node").distinct(), "node")
         keyed = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
-        texts = store(keyed.join(candidates, "digest").select("node", "text").distinct())
-        members = members.join(candidates, "node").select("bucket", "node", "weight", "reach")
+        texts = keyed.join(broadcast_if_small(store(candidates)), "digest")
+        texts = store(texts.select("node", "text").distinct())
         labels = _link(members, texts, nearness, store)
 
         labelled = nodes.drop("buckets").join(labels, "node", "left")
@@ -134,40 +131,53 @@ def _distinct_texts(docs: DataFrame, nearness: Nearness) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    # Without a shuffle of their own, the sizes would keep Spark from splitting a hot bucket.
-    return members.join(sizes.hint("rebalance"), "bucket")
+    members = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    return members.join(_splittable(shared), "bucket")
 
 
 def _link(members: DataFrame, texts: DataFrame, nearness: Nearness, store: Store) -> DataFrame:
-    """The ``label`` of the class of each ``node`` that has a confirmed link."""
-    links = []
-    members = members.withColumns({"label": F.col("node"), "in_majority": F.lit(False)})
-    for n_pivots in chain([1, 32], repeat(1000)):
-        outsiders, best_first = members.where("NOT in_majority"), [F.desc("reach"), F.asc("node")]
-        pivots = top_per_group(outsiders, ["bucket"], best_first, n_pivots)
+    """The ``label`` of the class of each ``node`` that has a confirmed link.
+
+    A member's ``rest`` is the most weight that it can share with a partner that this bucket has
+    to find. The lightest of the members that can share the most are the likeliest originals.
+    """
+    links, best_first = [], [F.col("weight") / F.col("rest"), F.col("weight"), F.col("node")]
+    members = members.withColumns(
+        {"rest": F.col("weight"), "label": F.col("node"), "in_majority": F.lit(False)}
+    )
+    for n_pivots in chain([1, 8], repeat(1000)):
+        pivots = top_per_group(members, ["bucket", "in_majority"], best_first, n_pivots)
         pivots = broadcast_if_small(store(pivots))
         links.append(store(_confirmed(_pairs(members, pivots, nearness), texts, nearness)))
         labels = broadcast_if_small(connected_components(reduce(DataFrame.union, links)))
 
         members = members.join(pivots.select("bucket", "node"), ["bucket", "node"], "left_anti")
         members = members.drop("label").join(labels, "node", "left")
-        members = _unsettled(members.withColumn("label", F.coalesce("label", "node")), store)
-        if not members.isEmpty():
-            linkable = broadcast_if_small(store(_linkable(members, texts, nearness, store)))
-            members = _unsettled(members.join(linkable, "node", "left_semi"), store)
-        if members.isEmpty():
+        members = members.withColumn("label", F.coalesce("label", "node"))
+        members = _unsettled(members, nearness, store)
+        if len(links) == 1 and _has_outsiders(members):
+            members = store(_prefix_buckets(members, texts, nearness, store))
+            members = _unsettled(members, nearness, store)
+        if not _has_outsiders(members):
             return labels
 
 
+def _has_outsiders(members: DataFrame) -> bool:
+    return not members.where("NOT in_majority").isEmpty()
+
+
+def _may_link(partner: Column, nearness: Nearness) -> Column:
+    """Whether the ``weight`` and ``rest`` of a member and of a partner allow a link."""
+    overlap = F.least("rest", partner["rest"])
+    return overlap / (F.col("weight") + partner["weight"] - overlap) >= nearness.threshold
+
+
 def _pairs(members: DataFrame, pivots: DataFrame, nearness: Nearness) -> DataFrame:
-    """Pivots with the members of other classes whose total weights allow a link."""
-    pivots = pivots.select("bucket", F.struct("node", "label", "weight").alias("pivot"))
-    weights = F.col("weight"), F.col("pivot.weight")
-    possible = F.least(*weights) / F.greatest(*weights) >= nearness.threshold
-    met = members.join(pivots, "bucket").where((F.col("label") != F.col("pivot.label")) & possible)
-    return met.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()
+    pivots = pivots.select("bucket", F.struct("node", "label", "weight", "rest").alias("pivot"))
+    hopeful = (F.col("label") != F.col("pivot.label")) & _may_link(F.col("pivot"), nearness)
+    ends = F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b")
+    return members.join(pivots, "bucket").where(hopeful).select(*ends).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -187,29 +197,57 @@ def _keep_similar(
             yield pairs.select(["a", "b"]).filter(similarities(*sets) >= nearness.threshold)
 
 
-def _unsettled(members: DataFrame, store: Store) -> DataFrame:
-    """The members of buckets with several classes. Those of the largest need not be pivots."""
-    classes = members.groupBy("bucket", "label").count()
+def _unsettled(members: DataFrame, nearness: Nearness, store: Store) -> DataFrame:
+    """The members that may yet link to another class of their bucket.
+
+    Each is held against the best partner imaginable: as light as the lightest, with the largest
+    rest. A bucket is settled once all members outside its largest class have been pivots.
+    """
+    classes = members.groupBy("bucket", "label").agg(
+        F.count("*").alias("size"), F.min("weight").alias("weight"), F.max("rest").alias("rest")
+    )
     buckets = classes.groupBy("bucket").agg(
-        F.count("*").alias("n_classes"), F.max(F.struct("count", "label"))["label"].alias("largest")
+        F.count("*").alias("n_classes"),
+        F.max(F.struct("size", "label"))["label"].alias("largest"),
+        F.struct(F.min("weight").alias("weight"), F.max("rest").alias("rest")).alias("ideal"),
     )
     mixed = broadcast_if_small(store(buckets.where("n_classes > 1").drop("n_classes")))
-    members, in_majority = members.join(mixed, "bucket"), F.col("label") == F.col("largest")
-    return store(members.withColumn("in_majority", in_majority).drop("largest"))
+    hopeful = members.join(mixed, "bucket").where(_may_link(F.col("ideal"), nearness))
+    in_majority = F.col("label") == F.col("largest")
+    return store(hopeful.withColumn("in_majority", in_majority).drop("largest", "ideal"))
 
 
-def _linkable(members: DataFrame, texts: DataFrame, nearness: Nearness, store: Store) -> DataFrame:
-    """The members that have enough of their weight in shingles which another class has too."""
+def _prefix_buckets(
+    members: DataFrame, texts: DataFrame, nearness: Nearness, store: Store
+) -> DataFrame:
+    """New buckets for the members, by positional prefix filtering (Xiao et al., 2008).
+
+    Shingles that the same texts hold form one bucket, and buckets are ordered from rare to common.
+    Two texts share nothing before their first common bucket, so there a text's ``rest`` is the
+    weight from that bucket on. Shingles that stay within one class come first and need no bucket.
+    """
 
     def listed(slice_of_texts: pa.Array) -> pa.Array:
         elements, weights, offsets = shingles(slice_of_texts, nearness.shingle_words)
         columns = [elements.view(np.int64), weights]
         return list_array(pa.StructArray.from_arrays(columns, ["shingle", "times"]), offsets)
 
-    nodes = broadcast_if_small(store(members.select("node", "label", "weight").distinct()))
+    node = "node", "label", "weight"
+    nodes = broadcast_if_small(store(members.select(*node).distinct()))
     each_shingle = F.inline(per_text(listed, "array<struct<shingle: long, times: long>>", "text"))
-    held = texts.join(nodes, "node").select("node", "label", "weight", each_shingle)
-    spread = held.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("crosses"))
-    common = held.join(spread.where("crosses").hint("rebalance"), "shingle", "left_semi")
-    shares = common.groupBy("node").agg((F.sum("times") / F.max("weight")).alias("share"))
-    return shares.where(F.col("share") >= nearness.threshold).select("node")
+    held = texts.join(nodes, "node").select(*node, each_shingle)
+    spread = held.groupBy("shingle").agg(
+        (F.min("label") != F.max("label")).alias("crosses"),
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("bucket"),
+    )
+    common = held.join(_splittable(spread.where("crosses")), "shingle")
+    shares = common.groupBy(*node, "holders", "bucket").agg(F.sum("times").alias("times"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    placed = shares.select(*node, "bucket", F.sum("times").over(commonest_first).alias("rest"))
+    return placed.where(F.col("rest") / F.col("weight") >= nearness.threshold)
+
+
+def _splittable(totals: DataFrame) -> DataFrame:
+    """Spark splits a hot key of a join only if an aggregate reaches it through its own shuffle."""
+    return totals.hint("rebalance")
