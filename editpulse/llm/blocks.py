@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +25,8 @@ from editpulse.llm.arrays import Ragged, run_offsets, slices, spans, utf8
 # Lists the signed 64-bit keys of each text. Every text must have at least one.
 KeysOf = Callable[[pa.Array], Ragged]
 
-BLOCK_BYTES = 32 << 20
-SHARD_KEYS = 1_000_000
+BLOCK_BYTES = 16 << 20
+SHARD_KEYS = 500_000
 
 # Keys are reduced by this prime first, so that all of their bits decide on the shard.
 _PRIME = 2_147_483_629
@@ -50,15 +50,18 @@ class BlockedCorpus:
         self._kinds = dict(kinds)
         self._carried = docs.drop("text").schema.fields
         cut = partial(_cut_into_blocks, kinds=self._kinds, block_bytes=block_bytes)
-        self._stored = materialize_as_table(
-            docs.mapInArrow(cut, "block long, kind string, n_rows long, packed binary")
-        )
-        sizes = dict(self._stored.groupBy("kind").sum("n_rows").collect())
-        self._n_shards = {kind: sizes.get(kind, 0) // shard_keys + 1 for kind in kinds}
+        columns = "task long, number long, kind string, n_rows long, packed binary"
+        stored = materialize_as_table(docs.mapInArrow(cut, columns))
+        sizes = [F.sum(F.when(F.col("kind") == kind, F.col("n_rows"))) for kind in kinds]
+        extent = stored.agg(F.max("task"), F.max("number"), *sizes).first()
+        last_task, last_number, *n_keys = (value or 0 for value in extent)
+        self._stored = stored.withColumn("block", F.col("number") * (last_task + 1) + F.col("task"))
+        self._n_blocks = (last_task + 1) * (last_number + 1)
+        self._n_shards = {kind: n // shard_keys + 1 for kind, n in zip(kinds, n_keys)}
 
     def counts(self, kind: str) -> DataFrame:
         """Every distinct ``key`` with its ``count`` in the training texts, which may be 0."""
-        shards = self._by_shard(kind, ["key", "count"]).groupBy("shard")
+        shards = self._by_shard(kind, ["key", "count"])
         return shards.applyInArrow(_add_up_shard, "key long, count long")
 
     def sums(self, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,29 +73,37 @@ class BlockedCorpus:
         blocks = self._stored.where(F.col("kind") == _DOCUMENTS).select("block", "packed")
         values = [field for table in tables.values() for field in table.drop("key").schema]
         add_up = partial(_sum_per_document, kinds={kind: self._kinds[kind] for kind in tables})
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        return answered.applyInArrow(add_up, StructType([*self._carried, *values]))
+        blocks, answers = (_one_per_task(x, "block", self._n_blocks) for x in (blocks, answers))
+        return blocks.cogroup(answers).applyInArrow(add_up, StructType([*self._carried, *values]))
 
-    def _by_shard(self, kind: str, columns: list[str]) -> DataFrame:
+    def _by_shard(self, kind: str, columns: list[str]) -> GroupedData:
         split = partial(_split_by_shard, columns=columns, n_shards=self._n_shards[kind])
         listed = self._stored.where(F.col("kind") == kind).select("block", "packed")
-        return listed.mapInArrow(split, "shard long, block long, packed binary")
+        parcels = listed.mapInArrow(split, "shard long, block long, packed binary")
+        return _one_per_task(parcels, "shard", self._n_shards[kind])
 
     def _answers(self, kind: str, table: DataFrame) -> DataFrame:
         owned = table.withColumn("shard", F.pmod("key", F.lit(_PRIME)) % self._n_shards[kind])
-        asked = self._by_shard(kind, ["key"]).groupBy("shard").cogroup(owned.groupBy("shard"))
+        owners = _one_per_task(owned, "shard", self._n_shards[kind])
+        asked = self._by_shard(kind, ["key"]).cogroup(owners)
         answers = asked.applyInArrow(_answer_shard, "block long, packed binary")
         return answers.withColumn("kind", F.lit(kind))
 
 
+def _one_per_task(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by a dense number. Hashing so few groups would give some tasks several of them."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(n_groups, F.col(number)).groupBy(number)
+
+
 def _cut_into_blocks(
     batches: Iterator[pa.RecordBatch], kinds: Mapping[str, KeysOf], block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    first_block = TaskContext.get().partitionId() << 32
-    for block, docs in enumerate(_blocks(batches, block_bytes), first_block):
+    for number, docs in enumerate(_blocks(batches, block_bytes)):
+        block = {"task": TaskContext.get().partitionId(), "number": number}
         parts = {kind: _count_keys(docs, keys_of) for kind, keys_of in kinds.items()}
         for kind, part in {**parts, _DOCUMENTS: docs}.items():
-            row = {"block": block, "kind": kind, "n_rows": len(part), "packed": _pack(part)}
+            row = {**block, "kind": kind, "n_rows": len(part), "packed": _pack(part)}
             yield pa.RecordBatch.from_pylist([row])
 
 
