@@ -46,7 +46,7 @@ class BytePairCodec:
     and padding are ignored. Files that ask for anything else, such as a normalizer, are refused.
 
     Both directions are column expressions, so ids, repeated rows, further columns and empty tables
-    play no part. Only the driver reads the file.
+    play no part. Executors need no access to the file.
     """
 
     def __init__(self, path: str) -> None:
