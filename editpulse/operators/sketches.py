@@ -1,6 +1,8 @@
 """Estimates from mergeable summaries whose size does not grow with the traffic."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import (
@@ -19,8 +21,12 @@ SKETCH_LOG_SIZE = 12
 # Quantiles are right to within one part in this many of the ranks.
 QUANTILE_ACCURACY = 10_000
 
-# The smallest share that Spark's frequent-items summary supports.
-_MIN_SUPPORT = 1e-4
+# At most one in eight counters of a stage is full, so about one rare title in 8 ** 4 passes all.
+_FILTER_STAGES = 4
+_COUNTERS_PER_HEAVY_TITLE = 8
+
+# This keeps the filter within 320,000 counters.
+_SMALLEST_SHARE = 1e-4
 
 
 def page_summaries(edits: DataFrame) -> DataFrame:
@@ -76,19 +82,28 @@ def arrival_lag_quantiles(edits: DataFrame) -> DataFrame:
 def heavy_titles(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The titles that have at least ``min_share`` of all titled events.
 
-    A frequent-items summary of ``2 / min_share`` counters nominates candidates and misses no
-    heavy title. A second pass counts those exactly and all other titles as one group. So memory,
-    shuffle and the last window hold that many rows, however many titles there are.
+    A multistage filter (Estan and Varghese, 2002) adds each event to one hashed counter per stage.
+    The counters are plain sums, which merge in parallel, and their number depends on ``min_share``
+    alone. A heavy title fills all of its own, so a second pass counts only such titles, exactly.
     """
-    if not 2 * _MIN_SUPPORT <= min_share <= 1:
-        raise ValueError(f"min_share must lie between {2 * _MIN_SUPPORT} and 1, not {min_share}")
-    titles = having(events, "title").select("title")
-    candidates = titles.freqItems(["title"], min_share / 2).first()[0]
-    candidate = F.when(F.col("title").isin(candidates), F.col("title"))
-    counts = titles.groupBy(candidate.alias("page_title")).agg(F.count("*").alias("edits_estimate"))
-    totalled = counts.withColumn("total_edits", F.sum("edits_estimate").over(Window.partitionBy()))
-    share = F.col("edits_estimate") / F.col("total_edits")
-    return having(totalled, "page_title").where(share >= min_share)
+    if not _SMALLEST_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {_SMALLEST_SHARE} and 1, not {min_share}")
+    titles = having(events, "title").select(F.col("title").alias("page_title"))
+    width = math.ceil(_COUNTERS_PER_HEAVY_TITLE / min_share)
+    counters = [
+        stage * width + F.pmod(F.xxhash64("page_title", F.lit(stage)), F.lit(width))
+        for stage in range(_FILTER_STAGES)
+    ]
+    hits = titles.select(F.explode(F.array(*counters)).alias("counter"))
+    sums = dict(hits.groupBy("counter").count().collect())
+    total = sum(sums.values()) // _FILTER_STAGES
+    full = [counter for counter, edits in sums.items() if edits / total >= min_share]
+    for counter in counters:
+        titles = titles.where(counter.isin(full))
+    counts = titles.groupBy("page_title").agg(
+        F.count("*").alias("edits_estimate"), F.lit(total).cast("long").alias("total_edits")
+    )
+    return counts.where(F.try_divide("edits_estimate", "total_edits") >= min_share)
 
 
 def _distinct_sketch(name: str) -> Column:

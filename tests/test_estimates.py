@@ -2,7 +2,7 @@
 
 import math
 
-from editpulse.operators.sketches import page_summaries, unique_pages_rollup
+from editpulse.operators.sketches import heavy_titles, page_summaries, unique_pages_rollup
 from editpulse.plans import estimates
 from editpulse.plans.definitions import EDIT_TERMS, closed
 from editpulse.plans.gold_streams import stream_project_activity
@@ -46,6 +46,13 @@ def test_an_empty_title_is_a_page_and_a_null_title_is_not(spark):
     assert dict(tuples(totals.select("project", "unique_pages"))) == {"empty": 1, "null": 0}
 
 
+def test_a_title_is_heavy_from_exactly_its_share_among_many_rare_ones(spark):
+    title = "CASE WHEN id < 200 THEN 'at' WHEN id < 399 THEN 'below' WHEN id < 70000 THEN ''"
+    events = spark.range(200_500).selectExpr(f"{title} WHEN id < 2e5 THEN string(id) END AS title")
+    assert sorted(tuples(heavy_titles(events))) == [("", 69_601, 200_000), ("at", 200, 200_000)]
+    assert heavy_titles(events.where("title IS NULL")).count() == 0
+
+
 def test_active_editors_per_trailing_hour(spark, recorded):
     exact = """
         SELECT window_start, count(*) AS n, count(DISTINCT editor) AS editors
