@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from editpulse.functions.clock import MICROS_PER_MINUTE, floor_div
 from editpulse.lineage import materialize
 from editpulse.operators.enrich import PAGE, having
+from editpulse.operators.ranking import top_per_group
 from editpulse.operators.skew import salt
-from editpulse.operators.windows import named
+from editpulse.operators.windows import in_even_blocks, named
 from editpulse.settings import WINDOW_MINUTES
 
 CHANGE = [*PAGE, "ts", "editor", "length_old", "length_new"]
 
+# A page's edits from one length to another, with those that look for them back or ahead in time.
+_TRACK = ["source", "target", "looks_back", *PAGE]
+
 
 def size_changes(edits: DataFrame, **aggregates: Column) -> DataFrame:
     """Distinct edits that changed a known page's length, with aggregates over their copies."""
@@ -48,8 +52,7 @@ def contested(edits: DataFrame) -> DataFrame:
 
 def reverting_edits(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Each edit that reverts another, with the editor and time of the latest one it reverts."""
-    matched = _with_opposite(size_changes(contested(edits)), F.unix_micros("ts"), within_minutes)
-    return having(matched, "opposite").select(
+    return _with_opposite(_listings(edits), within_minutes).select(
         *CHANGE,
         F.col("opposite.editor").alias("reverted_editor"),
         F.timestamp_micros("opposite.clock").alias("reverted_ts"),
@@ -58,11 +61,15 @@ def reverting_edits(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> D
 
 def revert_roles(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """The distinct edits that are ``reverting`` an earlier one or ``reverted`` by a later one."""
-    changes = size_changes(contested(edits))
-    for role, clock in {"reverting": F.unix_micros("ts"), "reverted": -F.unix_micros("ts")}.items():
-        matched = _with_opposite(changes, clock, within_minutes)
-        changes = matched.withColumn(role, F.col("opposite").isNotNull()).drop("opposite")
-    return changes.where("reverting OR reverted")
+    back = _listings(edits)
+    ahead = back.withColumns(
+        {"clock": -F.col("clock"), "block": -F.col("block"), "looks_back": F.lit(False)}
+    )
+    matched = _with_opposite(back.union(ahead), within_minutes)
+    return matched.groupBy(*CHANGE).agg(
+        F.bool_or("looks_back").alias("reverting"),
+        F.bool_or(~F.col("looks_back")).alias("reverted"),
+    )
 
 
 def edit_wars(edits: DataFrame, within_minutes: int = WINDOW_MINUTES) -> DataFrame:
@@ -129,43 +136,66 @@ def _of_combatants(roles: DataFrame) -> DataFrame:
     return roles.join(combatants.join(disputed, PAGE), [*PAGE, "editor"])
 
 
-def _with_opposite(changes: DataFrame, clock: Column, within_minutes: int) -> DataFrame:
-    """Add ``opposite``: the nearest swapped edit by someone else that is earlier on ``clock``.
+def _listings(edits: DataFrame) -> DataFrame:
+    """Each contested edit as an offer under its own lengths and a question under the swapped ones.
 
-    This is an as-of join done in one sort. Every edit is listed as an offer under its own pair of
-    lengths and as a question under the swapped pair, per slot of time. A question's answer is the
-    offer before it or, if that is its own editor's, the offer which that editor displaced.
+    They are stored in blocks of equal size, so even a burst on one page is shared out among tasks.
     """
-    reach = within_minutes * MICROS_PER_MINUTE
-    slot = floor_div("clock", reach)
-
-    def listing(source: str, target: str, in_slot: Column, is_offer: bool) -> Column:
-        return F.struct(
-            F.col(source).alias("source"),
-            F.col(target).alias("target"),
-            in_slot.alias("slot"),
-            F.lit(is_offer).alias("is_offer"),
-        )
 
-    listings = F.array(
-        listing("length_old", "length_new", slot, True),
-        listing("length_old", "length_new", slot + 1, True),
-        listing("length_new", "length_old", slot, False),
+    def listing(source: str, target: str, is_offer: bool) -> Column:
+        ends = F.col(source).alias("source"), F.col(target).alias("target")
+        return F.struct(*ends, F.lit(is_offer).alias("is_offer"))
+
+    both = listing("length_old", "length_new", True), listing("length_new", "length_old", False)
+    listed = size_changes(contested(edits)).select("*", F.inline(F.array(*both)))
+    timed = listed.withColumns({"clock": F.unix_micros("ts"), "looks_back": F.lit(True)})
+    return in_even_blocks(timed, _TRACK, F.col("clock"))
+
+
+def _with_opposite(listings: DataFrame, within_minutes: int) -> DataFrame:
+    """The questions that have an ``opposite``: the nearest earlier offer by someone else, in reach.
+
+    This is an as-of join done in one sort per block. A question's answer is the offer before it or,
+    if that is its own editor's, the offer which that editor displaced.
+    """
+    seeded = listings.unionByName(_carried_offers(listings), allowMissingColumns=True)
+    questions = _with_offers_before(seeded, [*_TRACK, "block"])
+    answered = questions.withColumn("opposite", F.coalesce(_latest_if_foreign(), "displaced"))
+    distance = F.col("clock") - F.col("opposite.clock")
+    return answered.where(distance <= within_minutes * MICROS_PER_MINUTE)
+
+
+def _carried_offers(listings: DataFrame) -> DataFrame:
+    """For each block, the only two offers from before it that can answer its questions.
+
+    They are found by the same sweep, over the last offers of the last two editors of each block.
+    """
+    block = [*_TRACK, "block"]
+    offers = listings.where("is_offer").groupBy(*block, "is_offer", "editor")
+    last_first = [F.desc("clock"), F.asc("editor")]
+    exits = top_per_group(offers.agg(F.max("clock").alias("clock")), block, last_first, 2)
+    entrances = listings.groupBy(*block).agg(
+        F.min("clock").alias("clock"), F.lit(False).alias("is_offer")
     )
+    swept = _with_offers_before(exits.unionByName(entrances, allowMissingColumns=True), _TRACK)
+    carried = F.inline(F.array_compact(F.array("latest", "displaced")))
+    return swept.select(*block, carried, F.lit(True).alias("is_offer"))
+
+
+def _with_offers_before(listings: DataFrame, group: list[str]) -> DataFrame:
+    """The questions, with their group's ``latest`` offer and the one its editor ``displaced``."""
     before = (
-        Window.partitionBy("source", "target", "slot", *PAGE)
+        Window.partitionBy(*group)
         .orderBy("clock", "is_offer", F.desc("editor"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offer = F.when(F.col("is_offer"), F.struct("clock", "editor"))
-    foreign_latest = F.when(F.col("latest.editor") != F.col("editor"), F.col("latest"))
-    displaced = F.last(F.when(F.col("is_offer"), foreign_latest), ignorenulls=True).over(before)
-    opposite = F.when(F.col("clock") - F.col("nearest.clock") <= reach, F.col("nearest"))
-    return (
-        changes.withColumn("clock", clock)
-        .select("*", F.inline(listings))
-        .withColumn("latest", F.last(offer, ignorenulls=True).over(before))
-        .withColumn("nearest", F.coalesce(foreign_latest, displaced))
-        .where(~F.col("is_offer"))
-        .select(*changes.columns, opposite.alias("opposite"))
-    )
+
+    def last_offered(value: Column) -> Column:
+        return F.last(F.when(F.col("is_offer"), value), ignorenulls=True).over(before)
+
+    swept = listings.withColumn("latest", last_offered(F.struct("clock", "editor")))
+    return swept.withColumn("displaced", last_offered(_latest_if_foreign())).where("NOT is_offer")
+
+
+def _latest_if_foreign() -> Column:
+    return F.when(F.col("latest.editor") != F.col("editor"), F.col("latest"))

@@ -1,11 +1,13 @@
 """A key that holds all rows must still be shared out among tasks."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from editpulse.operators.enrich import PAGE
 from editpulse.operators.new_pages import around_creations, creations_and_edits, followups, slotted
-from editpulse.operators.reverts import edit_wars
+from editpulse.operators.reverts import edit_wars, revert_roles, reverting_edits
 from editpulse.operators.skew import with_group_totals
 from editpulse.operators.windows import (
     in_even_blocks,
@@ -77,5 +79,38 @@ def test_a_burst_of_creations_is_swept_in_many_tasks(spark):
     assert counts == [(n, n) for n in range(2, 4_001, 2)]
 
 
+def test_a_burst_of_reverts_is_matched_in_many_tasks(spark):
+    with configured(spark, FIXED_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
+        tasks = tuples(reverting_edits(burst(spark, 20_000)).select(F.spark_partition_id()))
+    assert len(tasks) == 19_999
+    assert max(map(tasks.count, set(tasks))) <= len(tasks) / 5
+
+
+def test_reverts_across_blocks_equal_those_of_all_pairs(spark):
+    # One editor makes most edits and many share a second, so answers lie blocks away and often tie.
+    draw = random.Random(1)
+    rows = {(draw.randrange(300), draw.choice("m" * 30 + "az"), n % 2) for n in range(300)}
+    edits = spark.createDataFrame(sorted(rows), "second long, user string, old int").selectExpr(
+        *("'hot' AS project", "'Page' AS page_title", "timestamp_seconds(second) AS ts", "user"),
+        "named_struct('old', old, 'new', 1 - old) AS length",
+    )
+    pairs = [
+        (later, earlier)
+        for later in rows
+        for earlier in rows
+        if 0 < later[0] - earlier[0] <= 60 and later[1] != earlier[1] and later[2] != earlier[2]
+    ]
+    nearest = dict(sorted(pairs, key=lambda pair: (-pair[1][0], pair[1][1]), reverse=True))
+    reverted = {earlier for _, earlier in pairs}
+    edit = F.unix_seconds("ts"), "editor", "length_old"
+    with configured(spark, FIXED_PARTITIONS):
+        victim = F.unix_seconds("reverted_ts"), "reverted_editor"
+        found = tuples(reverting_edits(edits, 1).select(*edit, *victim))
+        roles = tuples(revert_roles(edits, 1).select(*edit, "reverting", "reverted"))
+    assert sorted(found) == sorted(later + earlier[:2] for later, earlier in nearest.items())
+    involved = sorted(reverted | nearest.keys())
+    assert sorted(roles) == [(*row, row in nearest, row in reverted) for row in involved]
+
+
 def test_a_hundred_thousand_one_way_reverts_are_not_paired(spark):
     assert edit_wars(burst(spark, 100_000)).count() == 0
