@@ -69,9 +69,10 @@ def format_windows(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per window.
 
     ``tokens`` counts the tokens of a turn's text, by default its words; each marker adds one.
-    Returns ``conv_id``; ``place``, by which its windows sort; ``text``; ``n_tokens``;
-    ``n_repeated``, the number of leading turns that an earlier window has too; and ``loss_spans``,
-    the ``start`` (from 0) and ``length`` in code points of each new answer's text.
+    Returns ``conv_id``; its ``n_stretches``; ``stretch`` and ``position``, by which its windows
+    sort; ``text``; ``n_tokens``; ``n_repeated``, the number of leading turns that an earlier window
+    has too; and ``loss_spans``, the ``start`` (from 0) and ``length`` in code points of each new
+    answer's text.
 
     No turn is ever cut. One that does not fit beside the system turn gets a window of its own with
     ``over_budget`` set. Null texts and roles are empty, null token counts are 0, and rows with a
@@ -84,24 +85,27 @@ def format_windows(
         .orderBy("turn", "role", "text")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    as_system = F.when(F.col("role") == "system", F.struct("formatted", "tokens"))
-    placed = _with_context(turns, budget).withColumn("formatted", _formatted())
-    placed = placed.withColumns(
+    as_system = F.when(F.col("role") == "system", F.struct("text", "tokens"))
+    headed = _with_context(turns, budget).unionByName(_headers(turns), allowMissingColumns=True)
+    placed = headed.withColumns(
         {
-            "position": F.count("*").over(earlier),
+            "n_stretches": F.coalesce(F.max("n_stretches").over(earlier), F.lit(1)),
+            "position": F.count("turn").over(earlier),
             "before": F.zeroifnull(F.sum("tokens").over(earlier)),
             "system": F.first(as_system, ignorenulls=True).over(earlier),
         }
-    )
+    ).where(F.col("turn").isNotNull())
     turn = F.struct(
-        *("position", "before", "tokens", "is_context", "formatted"),
+        *("position", "before", "tokens", "is_context"),
+        _formatted(F.col("role"), F.col("text")).alias("formatted"),
         (F.col("role") == "assistant").alias("is_answer"),
         F.zeroifnull("system.tokens").alias("system_tokens"),
     )
     # Only repeated turn numbers can crowd a stretch into more than one part.
     part = F.floor(F.col("position") / (2 * budget.stretch_turns)).alias("part")
-    stretches = placed.groupBy("conv_id", "stretch", part).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"), F.max("system.formatted").alias("system")
+    stretches = placed.groupBy("conv_id", "stretch", "n_stretches", part).agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"),
+        _formatted(F.lit("system"), F.max("system.text")).alias("system"),
     )
     windows = _assemble(stretches.select("*", F.inline(_spans(budget))))
     return windows.withColumn("over_budget", F.col("n_tokens") > budget.max_tokens)
@@ -158,13 +162,20 @@ def _with_context(turns: DataFrame, budget: Budget) -> DataFrame:
     return turns.withColumn("is_context", F.lit(False)).union(context)
 
 
-def _formatted() -> Column:
-    role, (opening, middle, closing) = F.col("role"), map(F.lit, OTHER_ROLE)
+def _headers(turns: DataFrame) -> DataFrame:
+    """For each stretch of a conversation that has several, a row with their count and no turn."""
+    stretches = turns.select("conv_id", "stretch").distinct()
+    counted = stretches.withColumn("n_stretches", F.count("*").over(Window.partitionBy("conv_id")))
+    return counted.where("n_stretches > 1")
+
+
+def _formatted(role: Column, text: Column) -> Column:
+    opening, middle, closing = map(F.lit, OTHER_ROLE)
     opening = F.concat(opening, escape(role), middle)
     for name, markers in MARKERS.items():
         opening = F.when(role == name, markers[0]).otherwise(opening)
         closing = F.when(role == name, markers[1]).otherwise(closing)
-    return F.concat(opening, escape(F.col("text")), closing)
+    return F.concat(opening, escape(text), closing)
 
 
 def _tokens_between(start: Column, last: Column) -> Column:
@@ -204,8 +215,8 @@ def _assemble(spans: DataFrame) -> DataFrame:
     system = F.when(turns[start]["system_tokens"] > 0, F.col("system"))
     history = F.slice(turns, start + 1, first - start)["formatted"]
     parts = spans.select(
-        "conv_id",
-        F.struct("stretch", turns[first]["position"].alias("position")).alias("place"),
+        *("conv_id", "n_stretches", "stretch"),
+        turns[first]["position"].alias("position"),
         F.concat_ws("", F.lit(BEGIN), system, history).alias("context"),
         F.slice(turns, first + 1, last - first + 1).alias("new"),
         _tokens_between(start, last).alias("n_tokens"),
@@ -225,8 +236,7 @@ def _assemble(spans: DataFrame) -> DataFrame:
     nothing = F.array().cast("array<struct<start: int, length: int>>")
     origin = F.struct(F.length("context").alias("end"), nothing.alias("found"))
     return parts.select(
-        "conv_id",
-        "place",
+        *("conv_id", "n_stretches", "stretch", "position"),
         F.concat_ws("", "context", "new.formatted").alias("text"),
         "n_tokens",
         "n_repeated",

@@ -88,33 +88,41 @@ def encode_and_decode(docs: DataFrame, with_ids: bool = True) -> DataFrame:
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and loss targets that are read back from that.
 
-    A digest needs its whole input in one value, so unlike the formatting itself, this report
-    holds each conversation in one row.
+    A conversation of one stretch is digested where it was formatted. A digest needs its whole input
+    in one value, so only the texts of longer ones are shuffled again, each into one row.
     """
     text, turns = F.col("text"), F.col("turns")
     windows = format_windows(conversations).withColumn("turns", read_turns(text))
     new_turns = F.slice(turns, F.col("n_repeated") + 1, F.size(turns))
     lines = F.transform(new_turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     part = F.struct(
-        "place",
+        *("stretch", "position"),
         F.concat_ws("", lines).alias("lines"),
         F.concat_ws("", read_targets(text, F.col("loss_spans"))).alias("targets"),
     )
-    whole = windows.groupBy("conv_id").agg(
+    stretches = windows.groupBy("conv_id", "stretch", "n_stretches").agg(
         F.sum(F.size(turns) - F.col("n_repeated")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.length(text)).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
     )
     targets = F.concat_ws("", "parts.targets")
-    return whole.select(
-        "conv_id",
-        "n_turns",
+    digests = F.struct(
         F.sha2(F.concat_ws("", "parts.lines"), 256).alias("turns_sha256"),
         F.length(targets).cast("long").alias("loss_chars"),
         F.sha2(targets, 256).alias("loss_sha256"),
-        "formatted_chars",
-        F.size("parts").cast("long").alias("n_windows"),
     )
+    is_whole = F.col("n_stretches") == 1
+    reduced = stretches.withColumns(
+        {"digests": F.when(is_whole, digests), "parts": F.when(~is_whole, F.col("parts"))}
+    )
+    whole = reduced.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_windows")),
+        F.max("digests").alias("digests"),
+        F.sort_array(F.flatten(F.collect_list("parts"))).alias("parts"),
+    )
+    digested = whole.withColumn("digests", F.coalesce("digests", digests))
+    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

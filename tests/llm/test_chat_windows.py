@@ -76,11 +76,19 @@ def test_windows_equal_those_of_a_plain_loop(spark, budget):
             n_tokens, said = 1 + cost(repeated + new), [text for _, text in repeated + new]
             targets = [text for role, text in new if role == "assistant"]
             expected.append((said, targets, len(repeated), n_tokens, n_tokens > budget.max_tokens))
-    windows = format_windows(conversations(spark, rows), budget).orderBy("conv_id", "place")
+    windows = format_windows(conversations(spark, rows), budget)
+    windows = windows.orderBy("conv_id", "stretch", "position")
     read_back = read_turns(F.col("text"))["text"], read_targets(F.col("text"), F.col("loss_spans"))
     assert tuples(windows.select(*read_back, "n_repeated", "n_tokens", "over_budget")) == expected
 
 
+def test_every_window_knows_how_many_stretches_its_conversation_has(spark):
+    turns = {1: [0, 1], 2: [510, 511], 3: [511, 512], None: [0, 9000, None]}
+    rows = [(conv_id, at, "user", "x") for conv_id, numbers in turns.items() for at in numbers]
+    windows = format_windows(conversations(spark, rows)).select("conv_id", "n_stretches")
+    assert set(tuples(windows)) == {(1, 1), (2, 1), (3, 2), (None, 3)}
+
+
 def test_odd_and_recorded_conversations_come_back_whole(spark, recorded):
     hostile = [*CONTROL_STRINGS, "".join(CONTROL_STRINGS), "\\", "\\\n", r"<\/s>", "[", "$0 $1"]
     texts = [*hostile, *ODD_TEXTS, prose(1, 50_000)]
