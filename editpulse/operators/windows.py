@@ -138,6 +138,16 @@ def shared_windows(
     return windows.where(F.size("members") >= 2).drop("_digest", "block")
 
 
+def with_varied(counts: DataFrame, keys: Sequence[str], by: str, reach: int) -> DataFrame:
+    """Add ``varied``: whether a key has two non-null values of ``by`` within ``reach`` minutes."""
+    first, own, last = (floor_div(F.col("minute") + n, MINUTES_PER_DAY) for n in (-reach, 0, reach))
+    near = Window.partitionBy("_digest", "_block", *keys).orderBy("minute")
+    least, most = (extreme(by).over(near.rangeBetween(-reach, reach)) for extreme in (F.min, F.max))
+    copies = counts.withColumn("_block", F.explode(F.sequence(first, last)))
+    judged = _with_digest(copies, [*keys, "_block"]).withColumn("varied", ~least.eqNullSafe(most))
+    return judged.where(F.col("_block") == own).drop("_digest", "_block")
+
+
 def with_running(
     rows: DataFrame,
     name: str,

@@ -57,7 +57,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and put the caller's values back after it."""
+    """Apply SQL settings for the length of a block and put the caller's values back after it.
+
+    Other threads wait for the block to end, so start a stream inside it but await it outside.
+    """
     with _configuring:
         before = {key: spark.conf.get(key, None) for key in config}
         try:

@@ -1,9 +1,9 @@
 """The gold tables as aggregates of a watermarked stream of edits.
 
 Each is a single stateful aggregation with map-side combining, so a hot key reaches the state store
-as one row per input partition and window, and a closed window leaves no state behind. They all
-start from events, not from closed minutes, because a row that is too late for its minute still
-counts in the sliding windows that are open.
+as one row per input partition and window, and a closed window leaves no state behind. None of them
+starts from closed minutes, because a row that is too late for its minute still counts in the
+sliding windows that are open.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,11 +53,11 @@ def spike_alerts(edits: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def cross_language_pages(edits: DataFrame, rules: Rules) -> DataFrame:
-    """The titles edited in several projects per sliding window."""
-    titles = edits.groupBy("page_title", _sliding(rules)).agg(
+def cross_language_pages(counts: DataFrame, rules: Rules) -> DataFrame:
+    """The titles edited in several projects per sliding window, from ``SharedTitles``."""
+    titles = counts.groupBy("page_title", _sliding(rules)).agg(
         F.sort_array(F.collect_set("project")).alias("projects"),
-        F.count("*").alias("total_edits"),
+        F.sum("edits").alias("total_edits"),
     )
     sized = titles.withColumn("n_projects", F.size("projects"))
     return sized.where(F.col("n_projects") >= rules.min_projects)

@@ -23,6 +23,7 @@ from editpulse.sources.gold import WINDOW_DATE, GoldTable, Stream, with_window_d
 from editpulse.sources.silver import EVENT_DATE, silver_rows
 from editpulse.streaming import analytics
 from editpulse.streaming.runner import for_small_state, run_streams, start_appending
+from editpulse.streaming.shared_titles import SharedTitles
 from editpulse.streaming.watermark import EndOfInput, watermarked
 
 # The Parquet table in the gold folder that takes the events refused for their future times.
@@ -32,7 +33,6 @@ _ANALYTICS = {
     "by_project": lambda edits, rules: analytics.project_activity(edits),
     "top_pages": analytics.page_activity,
     "spikes": analytics.spike_alerts,
-    "crosslang": analytics.cross_language_pages,
 }
 
 
@@ -81,7 +81,7 @@ class GoldStreams:
             run_streams(self._start_through_silver(silver_rows(events), silver_dir, tables))
 
     def run(self, edits: DataFrame, tables: Sequence[str] = DASHBOARD_TABLES) -> None:
-        """Run one query per table side by side, until all have ended or any has failed."""
+        """Run the queries of the tables side by side, until all have ended or any has failed."""
         run_streams(self.start_all(edits, tables))
 
     def start_all(
@@ -89,12 +89,15 @@ class GoldStreams:
     ) -> Iterator[StreamingQuery]:
         """Start the queries of the tables one by one, and that of the refused events."""
         for name in tables:
-            yield self._append(name, _ANALYTICS[name](self._watermarked(edits), self.rules))
+            if name != "crosslang":
+                yield self._append(name, _ANALYTICS[name](self._watermarked(edits), self.rules))
         if self.max_lead_minutes is not None:
             recorded = [name for name in CAPTURE["edit_events"].names if name in edits.columns]
             folders = (f"{root}/{FUTURE_EVENTS}" for root in (self.gold_dir, self.checkpoint_dir))
             refused = edits.where(self._is_too_far_ahead()).select(recorded)
             yield start_appending(refused, *folders, self.settings)
+        if "crosslang" in tables:
+            yield from self._start_cross_language(edits)
 
     def start_language_activity(self, edits: DataFrame, directory: DataFrame) -> StreamingQuery:
         """Start the query of the table ``by_language``, which also needs the site directory."""
@@ -113,13 +116,27 @@ class GoldStreams:
         stored = reader.parquet(silver_dir, recursiveFileLookup=True)
         yield from self.start_all(having(stored, "ts"), tables)
 
+    def _start_cross_language(self, edits: DataFrame) -> Iterator[StreamingQuery]:
+        spark, edits = edits.sparkSession, self._accepted(edits)
+        if self.end is not None:
+            edits = edits.unionByName(self.end.marker(), allowMissingColumns=True)
+        table, path = GoldTable(spark, self.gold_dir, "crosslang"), self.checkpoint_dir
+        shared = SharedTitles(spark, f"{path}/shared_titles", self.rules.window_minutes)
+        sifting = shared.start(edits, table.stream_watermark, self.settings)
+        yield sifting
+        if self.settings.trigger_seconds is None:
+            sifting.awaitTermination()
+        counts = watermarked(shared.stream(), self.settings)
+        yield self._append(table.name, analytics.cross_language_pages(counts, self.rules))
+
     def _is_too_far_ahead(self) -> Column:
         return seconds_between("received_at", "ts") > self.max_lead_minutes * SECONDS_PER_MINUTE
 
+    def _accepted(self, edits: DataFrame) -> DataFrame:
+        return edits if self.max_lead_minutes is None else edits.where(~self._is_too_far_ahead())
+
     def _watermarked(self, edits: DataFrame) -> DataFrame:
-        if self.max_lead_minutes is not None:
-            edits = edits.where(~self._is_too_far_ahead())
-        return watermarked(edits, self.settings, self.end)
+        return watermarked(self._accepted(edits), self.settings, self.end)
 
     def _append(self, name: str, rows: DataFrame) -> StreamingQuery:
         spark = rows.sparkSession

@@ -15,6 +15,7 @@ from editpulse.operators.windows import (
     sliding_runs,
     with_running,
     with_trailing_sums,
+    with_varied,
 )
 from editpulse.session import configured
 from tests.comparison import tuples
@@ -31,6 +32,7 @@ OPERATORS = {
     "trailing_sums": lambda rows: with_trailing_sums(rows, ["key"], n=("edits", 10)),
     "sliding_runs": lambda rows: sliding_runs(rows, ["key"], 10),
     "shared_windows": lambda rows: shared_windows(rows, ["key"], "project", 10),
+    "varied": lambda rows: with_varied(rows, ["key"], "project", 9).where("varied"),
     "running": lambda rows: with_running(
         rows, "n", F.max, F.col("edits"), keys=["key"], order=F.col("minute"), block_size=60
     ),

@@ -16,10 +16,12 @@ from editpulse.jobs.dashboard import Dashboard
 from editpulse.jobs.mending import mend_gold
 from editpulse.jobs.repair import merge_late_edits
 from editpulse.operators.enrich import timed_edits
+from editpulse.session import configured
 from editpulse.settings import Rules, StreamSettings
 from editpulse.sources.bronze import read_bronze
 from editpulse.sources.captures import read_edits, stream_edits
 from editpulse.sources.gold import GoldTable
+from editpulse.sources.published import PublishedTable
 from editpulse.streaming import late_rows, live_counts, new_pages, redeliveries
 from editpulse.streaming.gold import GoldStreams
 from editpulse.streaming.ingest import start_ingest
@@ -108,6 +110,44 @@ def test_a_late_row_counts_only_in_windows_that_are_still_open(spark, inbox, edi
     ]
 
 
+def cross_language_by_end(spark, streams):
+    rows = GoldTable(spark, streams.gold_dir, "crosslang").read()
+    ends = tuples(rows.select("window.end", "total_edits"))
+    return sorted((f"{end:%H:%M}", count) for end, count in ends)
+
+
+def test_a_title_takes_state_only_once_a_second_project_edits_it(spark, inbox, edits, streams):
+    def deliver(*events):
+        inbox.deliver(list(events))
+        streams.run(edits, ["crosslang"])
+        state = spark.read.format("statestore").load(f"{streams.checkpoint_dir}/crosslang")
+        return {title for (title,) in tuples(state.select("key.page_title"))} - {None}
+
+    sifting = Path(streams.checkpoint_dir, "shared_titles")
+    alone = event("10:03", "en", "A"), event("10:04", None, "A"), event("10:30", "en", "B")
+    assert deliver(*alone) == set()
+    # Too late for the windows that end by 10:10, but the waiting edits count in the others.
+    assert deliver(event("10:05", "de", "A")) == {"A"}
+    lose_last_commit(sifting / "checkpoint")
+    assert deliver(event("10:12", "en", "A"), event("12:00", "en", "B")) == set()
+    assert deliver(event("12:01", "en", "B")) == set()
+    expected = {"10:11": 3, "10:12": 3, "10:13": 4, "10:14": 3, "10:15": 2}
+    assert cross_language_by_end(spark, streams) == sorted(expected.items())
+    assert PublishedTable(spark, f"{sifting}/recent").read().count() == 2
+
+
+def test_a_stop_after_passing_titles_on_does_not_double_them(
+    spark, monkeypatch, inbox, edits, streams
+):
+    inbox.deliver([event("23:55", "en", day="2023-12-31"), event("00:04", "de")])
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(PublishedTable, "replace")
+        streams.run(edits, ["crosslang"])
+    inbox.deliver([event("12:00")])
+    streams.run(edits, ["crosslang"])
+    assert cross_language_by_end(spark, streams) == [("00:05", 2)]
+
+
 def test_a_table_is_empty_until_its_stream_closes_a_window(spark, inbox, edits, streams):
     inbox.deliver([event("10:00")])
     streams.run(edits, ["by_project"])
@@ -318,6 +358,17 @@ def test_live_counts_rewrite_only_the_touched_hour(spark, tmp_path, inbox, edits
     assert (len(files[0] & files[1]), table.read().count()) == (2, 4)
 
 
+def test_several_tasks_merge_one_hour_of_live_counts(spark, tmp_path, inbox, edits, checkpoint):
+    table = live_counts.live_table(spark, f"{tmp_path}/live")
+    inbox.deliver([event("10:00", f"site{number}") for number in range(40)])
+    settings = StreamSettings(state_partitions=16)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        query = live_counts.start_live_counts(edits, table, str(checkpoint), settings)
+    run_streams([query])
+    assert table.read().count() == 40
+    assert len(table.read().inputFiles()) > 1
+
+
 def test_copies_are_known_across_restarts_and_late_originals_kept(
     spark, tmp_path, inbox, edits, checkpoint
 ):
