@@ -4,6 +4,9 @@ Joining every occurrence of a word or byte context to a table would shuffle many
 the corpus. Here the corpus is cut into blocks of bounded size, and a block speaks only of its
 distinct keys. It sends them, packed, to the shards that own them. A shard adds up their counts or
 answers with their values. A hot key thus costs one entry per block, however often it occurs.
+
+A shard holds only its own distinct keys and lets the blocks' parcels stream past them. So the
+shards need not multiply with the blocks, which would cut every block into ever smaller parcels.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -15,12 +18,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from editpulse.lineage import materialize_as_table
-from editpulse.llm.arrays import Ragged, run_offsets, slices, spans, utf8
+from editpulse.llm.arrays import Ragged, mix, run_offsets, slices, spans, utf8
+from editpulse.operators.ranking import top_per_group
 
 # Lists the signed 64-bit keys of each text. Every text must have at least one.
 KeysOf = Callable[[pa.Array], Ragged]
@@ -28,9 +33,19 @@ KeysOf = Callable[[pa.Array], Ragged]
 BLOCK_BYTES = 16 << 20
 SHARD_KEYS = 500_000
 
+# With fewer keys than this, a parcel's wrapping begins to cost more than its content.
+PARCEL_KEYS = 256
+
+# So many of the lowest hashes tell the number of distinct keys to within about six percent.
+_SKETCH_HASHES = 256
+
 # Keys are reduced by this prime first, so that all of their bits decide on the shard.
 _PRIME = 2_147_483_629
 _DOCUMENTS = "documents"
+_STORED = pa.schema(
+    dict.fromkeys(["task", "number", "n_rows"], pa.int64())
+    | {"kind": pa.string(), "packed": pa.binary(), "lowest": pa.list_(pa.float64())}
+)
 
 
 class BlockedCorpus:
@@ -50,19 +65,19 @@ class BlockedCorpus:
         self._kinds = dict(kinds)
         self._carried = docs.drop("text").schema.fields
         cut = partial(_cut_into_blocks, kinds=self._kinds, block_bytes=block_bytes)
-        columns = "task long, number long, kind string, n_rows long, packed binary"
-        stored = materialize_as_table(docs.mapInArrow(cut, columns))
-        sizes = [F.sum(F.when(F.col("kind") == kind, F.col("n_rows"))) for kind in kinds]
-        extent = stored.agg(F.max("task"), F.max("number"), *sizes).first()
-        last_task, last_number, *n_keys = (value or 0 for value in extent)
+        stored = materialize_as_table(docs.mapInArrow(cut, from_arrow_schema(_STORED)))
+        extent = stored.agg(F.max("task"), F.max("number")).first()
+        last_task, last_number = (value or 0 for value in extent)
         self._stored = stored.withColumn("block", F.col("number") * (last_task + 1) + F.col("task"))
         self._n_blocks = (last_task + 1) * (last_number + 1)
-        self._n_shards = {kind: n // shard_keys + 1 for kind, n in zip(kinds, n_keys)}
+        self._shard_keys = shard_keys
+        self.n_shards = dict.fromkeys(kinds, 1) | _shards_needed(stored, shard_keys)
 
     def counts(self, kind: str) -> DataFrame:
         """Every distinct ``key`` with its ``count`` in the training texts, which may be 0."""
-        shards = self._by_shard(kind, ["key", "count"])
-        return shards.applyInArrow(_add_up_shard, "key long, count long")
+        shards = _one_per_task(self._parcels(kind, ["key", "count"]), "shard", self.n_shards[kind])
+        add_up = partial(_add_up_shard, max_pending=self._shard_keys)
+        return shards.mapInArrow(add_up, "key long, count long")
 
     def sums(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """For each document, the sum of every value column over all occurrences of its keys.
@@ -74,26 +89,39 @@ class BlockedCorpus:
         values = [field for table in tables.values() for field in table.drop("key").schema]
         add_up = partial(_sum_per_document, kinds={kind: self._kinds[kind] for kind in tables})
         blocks, answers = (_one_per_task(x, "block", self._n_blocks) for x in (blocks, answers))
-        return blocks.cogroup(answers).applyInArrow(add_up, StructType([*self._carried, *values]))
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return answered.applyInArrow(add_up, StructType([*self._carried, *values]))
 
-    def _by_shard(self, kind: str, columns: list[str]) -> GroupedData:
-        split = partial(_split_by_shard, columns=columns, n_shards=self._n_shards[kind])
+    def _parcels(self, kind: str, columns: list[str]) -> DataFrame:
+        split = partial(_split_by_shard, columns=columns, n_shards=self.n_shards[kind])
         listed = self._stored.where(F.col("kind") == kind).select("block", "packed")
-        parcels = listed.mapInArrow(split, "shard long, block long, packed binary")
-        return _one_per_task(parcels, "shard", self._n_shards[kind])
+        return listed.mapInArrow(split, "shard long, block long, packed binary")
 
     def _answers(self, kind: str, table: DataFrame) -> DataFrame:
-        owned = table.withColumn("shard", F.pmod("key", F.lit(_PRIME)) % self._n_shards[kind])
-        owners = _one_per_task(owned, "shard", self._n_shards[kind])
-        asked = self._by_shard(kind, ["key"]).cogroup(owners)
-        answers = asked.applyInArrow(_answer_shard, "block long, packed binary")
+        owned = table.withColumn("shard", F.pmod("key", F.lit(_PRIME)) % self.n_shards[kind])
+        both = owned.unionByName(self._parcels(kind, ["key"]), allowMissingColumns=True)
+        shards = _one_per_task(both, "shard", self.n_shards[kind])
+        table_first = shards.sortWithinPartitions(F.col("block").isNotNull())
+        answers = table_first.mapInArrow(_answer_shard, "block long, packed binary")
         return answers.withColumn("kind", F.lit(kind))
 
 
-def _one_per_task(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Group by a dense number. Hashing so few groups would give some tasks several of them."""
+def _shards_needed(stored: DataFrame, shard_keys: int) -> dict[str, int]:
+    """By kind, enough shards to hold the distinct keys, and more while parcels stay well filled."""
+    listed = stored.where(F.col("kind") != _DOCUMENTS)
+    hashes = listed.select("kind", F.explode("lowest").alias("hash")).distinct()
+    lowest = top_per_group(hashes, ["kind"], [F.asc("hash")], _SKETCH_HASHES)
+    covered = F.when(F.count("*") == _SKETCH_HASHES, F.max("hash")).otherwise(1)
+    to_hold = lowest.groupBy("kind").agg((F.count("*") / covered / shard_keys).alias("n"))
+    to_share = F.least(F.sum("n_rows") / shard_keys, F.avg("n_rows") / PARCEL_KEYS)
+    needs = to_hold.union(listed.groupBy("kind").agg(to_share))
+    return dict(needs.groupBy("kind").agg(F.floor(F.max("n")) + 1).collect())
+
+
+def _one_per_task(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Partition by a dense number. Hashing so few groups would give some tasks several of them."""
     numbered = rows.withColumn(number, F.col(number).cast("int"))
-    return numbered.repartitionById(n_groups, F.col(number)).groupBy(number)
+    return numbered.repartitionById(n_groups, F.col(number))
 
 
 def _cut_into_blocks(
@@ -104,7 +132,12 @@ def _cut_into_blocks(
         parts = {kind: _count_keys(docs, keys_of) for kind, keys_of in kinds.items()}
         for kind, part in {**parts, _DOCUMENTS: docs}.items():
             row = {**block, "kind": kind, "n_rows": len(part), "packed": _pack(part)}
-            yield pa.RecordBatch.from_pylist([row])
+            lowest = None if kind == _DOCUMENTS else _lowest_hashes(part["key"].to_numpy())
+            yield pa.RecordBatch.from_pylist([{**row, "lowest": lowest}], _STORED)
+
+
+def _lowest_hashes(keys: np.ndarray) -> np.ndarray:
+    return np.sort(mix(keys.view(np.uint64)))[:_SKETCH_HASHES] / 2.0**64
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
@@ -156,15 +189,32 @@ def _split_by_shard(
             )
 
 
-def _add_up_shard(parcels: pa.Table) -> pa.Table:
-    return _add_up(pa.concat_tables(map(_unpack, parcels["packed"])))
+def _add_up_shard(batches: Iterator[pa.RecordBatch], max_pending: int) -> Iterator[pa.RecordBatch]:
+    parts, n_pending = [], 0
+    for packed in (packed for batch in batches for packed in batch["packed"]):
+        if n_pending > max_pending:
+            parts, n_pending = [_add_up(pa.concat_tables(parts))], 0
+        parts.append(_unpack(packed))
+        n_pending += len(parts[-1])
+    if parts:
+        yield from _add_up(pa.concat_tables(parts)).to_batches()
 
 
-def _answer_shard(parcels: pa.Table, table: pa.Table) -> pa.Table:
-    known, table = pd.Index(table["key"].to_numpy()), table.drop_columns("shard").combine_chunks()
-    asked = (_unpack(packed)["key"].to_numpy() for packed in parcels["packed"])
-    answers = [_pack(table.take(known.get_indexer(keys))) for keys in asked]
-    return pa.table({"block": parcels["block"], "packed": pa.array(answers, pa.binary())})
+def _answer_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the shard's table, which name no block, come before all parcels."""
+    parts, table, known = [], None, None
+    for batch in batches:
+        n_own = batch["block"].null_count
+        if n_own:
+            parts.append(batch[:n_own].drop_columns(["shard", "block", "packed"]))
+        if not len(parcels := batch[n_own:]):
+            continue
+        if table is None:
+            table, parts = pa.Table.from_batches(parts).combine_chunks(), []
+            known = pd.Index(table["key"].to_numpy())
+        asked = (_unpack(packed)["key"].to_numpy() for packed in parcels["packed"])
+        answers = [_pack(table.take(known.get_indexer(keys))) for keys in asked]
+        yield pa.record_batch({"block": parcels["block"], "packed": answers})
 
 
 def _sum_per_document(
