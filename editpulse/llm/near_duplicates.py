@@ -73,14 +73,20 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 
     That is the row with the smallest id. If several rows have that id, one of them stays.
     """
-    digest, class_id = spare_name(docs, "digest"), spare_name(docs, "class_id")
-    names = {"digest": digest, "class_id": class_id}
-    shared = broadcast_if_small(_shared_texts(docs, nearness)).withColumnsRenamed(names)
-    keyed = docs.withColumn(digest, text_digest())
-    leading = keyed.join(shared.where("leads").select(digest, class_id), digest)
-    firsts = leading.where(F.col("doc_id").eqNullSafe(F.col(class_id))).dropDuplicates([digest])
-    alone = keyed.join(shared.select(digest), digest, "left_anti")
-    return alone.drop(digest).union(firsts.drop(digest, class_id))
+    ids = docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1")
+    shared = _shared_texts(docs, nearness)
+    shared = shared.join(ids, F.col("class_id").eqNullSafe(F.col("id")), "left")
+    is_tied = (F.col("leads") & F.col("count").isNotNull()).alias("is_tied")
+    name = spare_name(docs, "shared")
+    shared = shared.select(F.struct("digest", "class_id", "leads", is_tied).alias(name))
+    shared, text = materialize_as_table(shared), F.col(name)
+
+    # One join settles all classes but the few whose leading id stands on several rows.
+    has_text = text_digest() == text["digest"]
+    is_first = text["leads"] & F.col("doc_id").eqNullSafe(text["class_id"])
+    kept = docs.join(broadcast_if_small(shared), has_text & (text["is_tied"] | ~is_first), "anti")
+    tied = docs.join(broadcast_if_small(shared.where(text["is_tied"])), has_text & is_first)
+    return kept.union(tied.dropDuplicates([name]).drop(name))
 
 
 def sketch(text: Column | str, nearness: Nearness = Nearness()) -> Column:

@@ -27,7 +27,7 @@ ODD_TEXTS = [
 # Names that operators use for their own columns, and names that need quoting.
 CLASHING = (
     "digest _digest _DIGEST_ class_id _class_id leads node label weight key count score size "
-    "_salt _plan _language matches train ids position tokens segment a.b `quoted`"
+    "_salt _plan _shared is_tied _language matches train ids position tokens segment a.b `quoted`"
 ).split()
 
 

@@ -10,6 +10,8 @@ import pytest
 from editpulse.llm.arrays import offsets_of
 from editpulse.llm.dart_minhash import WeightedSets, shingles, signatures, similarities
 from editpulse.llm.near_duplicates import Nearness, drop_near_duplicates, duplicate_classes
+from editpulse.operators import skew
+from editpulse.session import configured
 from tests.comparison import bag
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -96,7 +98,18 @@ def test_links_that_bypass_the_first_pivots_are_found(spark):
     assert bag(found) == bag([(id_, id_ % 45, 2, id_ >= 45) for id_, _ in rows])
 
 
-def test_one_row_of_each_class_of_odd_rows_stays(spark):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Run a test as it is, and again as if no table were small enough to broadcast."""
+    settings = {}
+    if request.param == "shuffled":
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+        settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, settings):
+        yield
+
+
+def test_one_row_of_each_class_of_odd_rows_stays(spark, either_join):
     rows = odd_rows()
     near_copies = [(9200, edited(prose(1, 100_000), [5])), (None, prose(3, 30).upper())]
     kept = drop_near_duplicates(documents(spark, rows + near_copies)).toArrow()
