@@ -5,6 +5,10 @@ documents and one from the whole raw corpus. A document's log importance weight
 its probabilities under the two. Adding Gumbel noise and keeping the ``k`` largest sums draws ``k``
 documents without replacement, in proportion to their weights.
 
+One model of all raw text cannot tell that rare abusive words gather in a few documents. Given
+examples of such unwanted text, the raw model becomes a mixture that has a component for it (see
+``markers``). A document which that component explains far better than the target weighs little.
+
 The noise is a hash of the row and all sums are integers, so a retried task selects the same rows.
 The k-th largest sum is found from histograms, so neither texts nor weights are ever sorted.
 """
@@ -16,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,21 +40,34 @@ from editpulse.llm.arrays import (
     utf8,
 )
 from editpulse.llm.columns import per_text, whole_text
+from editpulse.llm.markers import N_FORMS, first_uses, log_lifts, word_forms
 from editpulse.operators.skew import broadcast_if_small
 
 # Logarithms are kept as whole multiples of one part in this many.
 _SCALE = 1 << 24
 _HISTOGRAM_BINS = 1 << 14
+_TALLIES = "raw", "target", "target_forms", "unwanted_forms", "unwanted_uses"
 
 # Unless told how many to draw, draw as many as have at least this weight.
 PLAUSIBLE_WEIGHT = 1e-6
 
+# A longer text weighs as much as its average passage of this many tokens. Otherwise the small
+# errors of the two models would add up until they condemn a book for its length alone.
+PASSAGE_TOKENS = 1024
+
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of n-grams, the scaled log ratio of its target and raw probabilities."""
+    """Scaled log ratios of probabilities, by bucket.
+
+    ``log_ratios`` compares the target's n-grams with those of all text. Each row of ``lifts``
+    compares the word forms of some degree of unwanted text with the target's. Together, these
+    degrees are ``unwanted_share`` of the raw model.
+    """
 
     log_ratios: np.ndarray
+    lifts: np.ndarray
+    unwanted_share: float
 
     def resample(self, docs: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
         """For each row, its ``doc_id``, ``log_weight``, noisy ``sample_key`` and ``selected``.
@@ -81,39 +99,63 @@ class ImportanceModel:
         return drawn.select("doc_id", "weight", (F.col("weight") + F.col("noise")).alias("key"))
 
     def _weight(self) -> Column:
-        def of_slice(texts: pa.Array) -> pa.Array:
-            buckets, offsets = _features(texts, len(self.log_ratios))
-            running = offsets_of(self.log_ratios[buckets])
-            return pa.array(np.diff(running[offsets]), mask=np.diff(offsets) == 0)
-
-        return per_text(of_slice, "long", "text")
+        return per_text(self._weigh_slice, "long", "text")
+
+    def _weigh_slice(self, texts: pa.Array) -> pa.Array:
+        tokens = _tokens(texts)
+        grams = _grams(*tokens, len(self.log_ratios))
+        n_tokens = np.diff(grams.offsets) // 2
+        per_passage = _SCALE * np.maximum(n_tokens / PASSAGE_TOKENS, 1)
+        weights = _sums(self.log_ratios, grams) / per_passage
+        if share := self.unwanted_share:
+            forms = word_forms(*tokens)
+            lifts = [_sums(degree, forms) / per_passage for degree in self.lifts]
+            unwanted = math.log(share / len(lifts)) + np.logaddexp.reduce(lifts)
+            weights = -np.logaddexp(math.log1p(-share) - weights, unwanted)
+        return pa.array(_scaled(weights), mask=n_tokens == 0)
 
 
 def fit_importance_model(
-    docs: DataFrame, target_ids: DataFrame, n_buckets: int = 10_000, smoothing: float = 100.0
+    docs: DataFrame,
+    target_ids: DataFrame,
+    n_buckets: int = 10_000,
+    smoothing: float = 100.0,
+    unwanted_ids: DataFrame | None = None,
 ) -> ImportanceModel:
     """Count the raw model over all ``docs``, and the target model over those in ``target_ids``.
 
     Tokens are runs of word characters or of punctuation, and keep their case. The target model is
     drawn towards the raw one by ``smoothing`` n-grams per bucket, so that chance gaps in a small
     target set condemn nothing. Without any target, all weights are equal. Repeated documents count
-    each time, while repeated, null and unknown target ids change nothing.
+    each time, while repeated, null and unknown ids change nothing.
+
+    ``unwanted_ids`` are examples of text to avoid for a few of its words, such as toxic text. They
+    have no effect unless some words set them apart. A document in both sets is unwanted.
     """
+    labels = target_ids.select("doc_id", F.lit(True).alias("wanted"))
+    if unwanted_ids is not None:
+        labels = labels.union(unwanted_ids.select("doc_id", F.lit(False)))
+    tallies = _tally(docs, labels, n_buckets)
+    (raw, target), forms = tallies[:2, :n_buckets], tallies[2:, :N_FORMS]
+    raw = (raw + 1) / (raw + 1).sum()
+    target = target + smoothing * n_buckets * raw
+    lifts = _scaled(log_lifts(*forms))
+    share = forms[1].sum() / forms[:2].sum() if lifts.any() else 0.0
+    return ImportanceModel(_scaled(np.log(target / target.sum() / raw)), lifts, share)
+
+
+def _tally(docs: DataFrame, labels: DataFrame, n_buckets: int) -> np.ndarray:
+    """A row of bucket counts for each of the tallies, from one pass over the documents."""
+    columns = ", ".join(f"{name} long" for name in ("bucket", *_TALLIES))
     with step_tables(docs.sparkSession) as store:
-        targets = store(target_ids.select("doc_id", F.lit(True).alias("is_target")).distinct())
+        labels = store(labels.groupBy("doc_id").agg(F.bool_and("wanted").alias("wanted")))
         texts = docs.select("doc_id", whole_text().alias("text"))
-        marked = texts.join(broadcast_if_small(targets), "doc_id", "left").fillna(False)
-        counts = marked.select("text", "is_target").mapInArrow(
-            partial(_count_buckets, n_buckets=n_buckets), "bucket long, raw long, target long"
-        )
-        totals = counts.groupBy("bucket").sum("raw", "target").toArrow()
-    raw, target = np.ones(n_buckets), np.zeros(n_buckets)
-    bucket, n_raw, n_target = (column.to_numpy() for column in totals.columns)
-    raw[bucket] += n_raw
-    raw /= raw.sum()
-    target[bucket] = n_target
-    target += smoothing * n_buckets * raw
-    return ImportanceModel(np.rint(np.log(target / target.sum() / raw) * _SCALE).astype(np.int64))
+        marked = texts.join(broadcast_if_small(labels), "doc_id", "left").drop("doc_id")
+        counts = marked.mapInArrow(partial(_count_buckets, n_buckets=n_buckets), columns)
+        bucket, *totals = counts.groupBy("bucket").sum(*_TALLIES).toArrow().columns
+    tallies = np.zeros((len(_TALLIES), max(n_buckets, N_FORMS)))
+    tallies[:, bucket.to_numpy()] = [total.to_numpy() for total in totals]
+    return tallies
 
 
 def _gumbel(seed: int) -> Column:
@@ -142,24 +184,45 @@ def _kth_key(weighed: DataFrame, k: int | None) -> int:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 * n_buckets, np.int64)
+    counts = np.zeros((len(_TALLIES), max(n_buckets, N_FORMS)), np.int64)
     for batch in batches:
-        is_target = batch["is_target"].to_numpy(zero_copy_only=False)
         for span in spans(utf8(batch["text"]).offsets, SLICE_BYTES):
-            buckets, offsets = _features(batch["text"][span], n_buckets)
-            buckets += np.repeat(is_target[span] * n_buckets, np.diff(offsets))
-            counts += np.bincount(buckets, minlength=len(counts))
-    other, target = counts.reshape(2, n_buckets)
-    yield pa.record_batch({"bucket": np.arange(n_buckets), "raw": other + target, "target": target})
+            texts, wanted = batch["text"][span], batch["wanted"][span]
+            target, unwanted = (_tokens(texts.filter(own)) for own in (wanted, pc.invert(wanted)))
+            unwanted_forms = word_forms(*unwanted)
+            found = (
+                _grams(*_tokens(texts), n_buckets).values,
+                _grams(*target, n_buckets).values,
+                word_forms(*target).values,
+                unwanted_forms.values,
+                first_uses(unwanted_forms),
+            )
+            for tally, buckets in zip(counts, found):
+                np.add.at(tally, buckets, 1)
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch([seen, *counts.take(seen, axis=1)], ["bucket", *_TALLIES])
 
 
-def _features(texts: pa.Array, n_buckets: int) -> Ragged:
-    """Two buckets for each token: its own, and that of the bigram it forms with the one before."""
+def _scaled(logarithms: np.ndarray) -> np.ndarray:
+    return np.rint(logarithms * _SCALE).astype(np.int64)
+
+
+def _sums(values: np.ndarray, buckets: Ragged) -> np.ndarray:
+    return np.diff(offsets_of(values[buckets.values])[buckets.offsets])
+
+
+def _tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The bytes of the texts, and where their tokens start and end."""
     text = framed(texts)
     kinds = is_word_part(text.values).view(np.uint8) + ~is_space(text.values)
     runs = run_offsets(kinds)
     visible = np.flatnonzero(kinds[runs[:-1]])
-    tokens, offsets = hash_tokens(text, runs[visible], runs[visible + 1])
+    return text, runs[visible], runs[visible + 1]
+
+
+def _grams(text: Ragged, starts: np.ndarray, ends: np.ndarray, n_buckets: int) -> Ragged:
+    """Two buckets for each token: its own, and that of the bigram it forms with the one before."""
+    tokens, offsets = hash_tokens(text, starts, ends)
     previous = np.concatenate([np.zeros(1, np.uint64), tokens])
     previous[offsets] = 0
     previous = previous[:-1]

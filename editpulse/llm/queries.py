@@ -15,7 +15,7 @@ from editpulse.llm.chunks import tokenizer_path
 from editpulse.llm.columns import whole_text
 from editpulse.llm.context_tree import score_texts
 from editpulse.llm.decontamination import flag_contaminated
-from editpulse.llm.importance import fit_importance_model
+from editpulse.llm.importance import ImportanceModel, fit_importance_model
 from editpulse.llm.language_id import fit_language_model
 from editpulse.llm.near_duplicates import duplicate_classes
 from editpulse.llm.sharding import assign_shards
@@ -52,6 +52,13 @@ def exemplary_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
 
 
+def fit_quality_model(docs: DataFrame, data_dir: str) -> ImportanceModel:
+    """Weights that lead towards the exemplary documents and away from those labelled as toxic."""
+    spark = docs.sparkSession
+    toxic = read_corpus_table(spark, data_dir, "labels").where(F.col("toxic") == 1)
+    return fit_importance_model(docs, exemplary_ids(spark, data_dir), unwanted_ids=toxic)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantized inner product."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
@@ -155,7 +162,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards the exemplary ones, and whether it is drawn."""
     docs = read_corpus_table(spark, data_dir)
-    return fit_importance_model(docs, exemplary_ids(spark, data_dir)).resample(docs)
+    return fit_quality_model(docs, data_dir).resample(docs)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

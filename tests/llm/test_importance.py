@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from editpulse.llm.importance import fit_importance_model
 from editpulse.llm.queries import exemplary_ids, quality_resampling, read_corpus_table
 from tests.comparison import bag, tuples
-from tests.llm.corpora import assert_columns_unchanged, documents, odd_rows, prose
+from tests.llm.corpora import assert_columns_unchanged, documents, edited, odd_rows, prose
 
 
 def ids(spark, values):
@@ -65,6 +65,40 @@ def test_without_targets_all_texts_but_blank_ones_stay(spark):
     assert bag(drawn.select("doc_id", "selected")) == bag(expected)
 
 
+def test_texts_with_a_few_marker_words_go_however_long_and_however_inflected(spark):
+    # "grumblex" is a made-up insult, here with a different ending in every text.
+    def insulting(n, n_words):
+        return edited(prose(n, n_words), range(7, n_words, 40), mark=f"grumblex{n}y")
+
+    clean = [(n, prose(n, 200)) for n in range(150)] + [(150, prose(150, 20_000))]
+    unwanted = [(n, insulting(n, 200)) for n in range(200, 240)] + [(240, insulting(240, 20_000))]
+    quoting = [(300, f"{prose(300, 2000)} grumblex")]
+    docs = documents(spark, clean + unwanted + quoting)
+    examples = ids(spark, [*range(200, 220), 200, None, 999])
+    model = fit_importance_model(docs, ids(spark, [*range(100), 200]), unwanted_ids=examples)
+    assert bag(model.keep_selected(docs).select("doc_id", "text")) == bag(clean + quoting)
+    assert model.resample(documents(spark, odd_rows())).count() == len(odd_rows())
+
+
+def test_unwanted_examples_that_share_no_telling_word_change_nothing(spark):
+    docs = documents(spark, [(n, prose(n, 200)) for n in range(100)] + [(100, "again " * 500)])
+    targets, examples = ids(spark, range(60)), ids(spark, range(80, 101))
+    plain = fit_importance_model(docs, targets)
+    warned = fit_importance_model(docs, targets, unwanted_ids=examples)
+    assert bag(warned.resample(docs)) == bag(plain.resample(docs))
+
+
+def test_toxic_documents_go_and_clean_ones_stay_among_held_out_labels(spark, recorded):
+    docs, labels = (read_corpus_table(spark, recorded, name) for name in ("documents", "labels"))
+    known, held_out = labels.where("doc_id % 2 = 1"), labels.where("doc_id % 2 = 0 AND quality = 1")
+    model = fit_importance_model(
+        docs, known.where("quality = 1"), unwanted_ids=known.where("toxic = 1")
+    )
+    by_toxicity = model.resample(docs).join(held_out, "doc_id").groupBy("toxic")
+    kept = dict(tuples(by_toxicity.agg(F.avg(F.col("selected").cast("int")))))
+    assert kept[0] > 0.98 and kept[1] < 0.2
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert fit_importance_model(docs, ids(spark, [1])).resample(docs).count() == 0
