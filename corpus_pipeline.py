@@ -9,20 +9,19 @@ read whole texts, accept null ids and turn an empty table into an empty one.
 from pyspark.sql import DataFrame, SparkSession
 
 from editpulse.llm.decontamination import drop_contaminated
-from editpulse.llm.importance import fit_importance_model
 from editpulse.llm.language_id import fit_language_model
 from editpulse.llm.near_duplicates import drop_near_duplicates
-from editpulse.llm.queries import encode_and_decode, exemplary_ids, read_corpus_table
+from editpulse.llm.queries import encode_and_decode, fit_quality_model, read_corpus_table
 from editpulse.sources.workspace import scratch_folder
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample towards the documents that ``labels`` calls good and not toxic.
+    """Resample towards the documents that ``labels`` calls good, and away from the toxic ones.
 
     Null, empty and blank texts go. Repeated rows stay or go together. Without labels, all other
     documents stay.
     """
-    return fit_importance_model(docs, exemplary_ids(spark, sf_dir)).keep_selected(docs)
+    return fit_quality_model(docs, sf_dir).keep_selected(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
