@@ -2,9 +2,10 @@
 
 Pages of different projects become candidates when they share a *clue* at about the same time: an
 editor, a word of their summaries, a fragment of their titles, or the moment at which a crowd
-gathered on them. A clue that many pages share at once says nothing about any two of them. The
-others each pair a few pages, so candidates grow linearly with the edits, and a pair is found
-whatever else happens between its edits.
+gathered on them. Titles that differ only in case or spacing are always paired, and so are the pages
+of a rare clue. Where many pages share a clue, each meets the page just before it and just after it
+in every other project. So a story is paired in full however many projects it reaches, while the
+candidates of a common word grow with the edits times the projects, not with the edits squared.
 
 No dictionary is needed. Candidates whose titles happen to be equal are known to share a subject,
 and a classifier learns their timing and audiences without seeing the titles. It then scores the
@@ -14,7 +15,7 @@ rest, and similar spelling adds to that score. The results are suggestions, not
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import SECONDS_PER_MINUTE, epoch_day, epoch_period, seconds_between
@@ -23,12 +24,12 @@ from editpulse.lineage import materialize
 from editpulse.models.fitting import feature_vector, fit_classifier, with_probability
 from editpulse.operators.enrich import PAGE, having, is_human
 from editpulse.operators.ranking import top_per_group
-from editpulse.operators.skew import with_group_totals
+from editpulse.operators.skew import broadcast_if_small
 from editpulse.operators.windows import per_minute
 from editpulse.settings import WINDOW_MINUTES
 
-# The most pages that may share a clue for it to count, and the people that make a crowd.
-MAX_SHARING = 8
+# The most pages that share a rare clue, and the people that make a crowd.
+RARE_SHARING = 8
 MIN_CROWD = 3
 
 # Clues meet over each of these spans, so one that is common in the long span may tell in the short.
@@ -58,10 +59,10 @@ def link_candidates(edits: DataFrame) -> DataFrame:
     )
     pairs = (
         _meetings(_clues(visits))
-        .groupBy("a", "b")
+        .groupBy("id_a", "id_b")
         .agg(
             *(_evidence(kind).alias(f"{kind}_evidence") for kind in _BEHAVIOURS),
-            F.min(F.when(F.col("kind") != "title", F.col("gap"))).alias("gap"),
+            F.min(F.when(F.col("kind").isin(*_BEHAVIOURS), F.col("gap"))).alias("gap"),
         )
     )
 
@@ -72,21 +73,21 @@ def link_candidates(edits: DataFrame) -> DataFrame:
         F.avg(clock).alias("centre"),
         F.stddev_pop(clock).alias("spread"),
     )
-    profiles = materialize(visits.groupBy("page").agg(profile))
+    profiles = visits.groupBy("page").agg(profile).withColumn("id", _page_id())
+    profiles = broadcast_if_small(materialize(profiles))
+    for side in "ab":
+        pairs = pairs.join(profiles.toDF(side, f"profile_{side}", f"id_{side}"), f"id_{side}")
     for own, other in ("ab", "ba"):
         rival = F.struct(F.col(f"{own}.project"), F.col(f"{other}.page_title"))
-        pairs = (
-            pairs.join(profiles.toDF(own, f"profile_{own}"), own)
-            .withColumn("rival", rival)
-            .join(profiles.toDF("rival", f"rival_{own}"), "rival", "left")
-        )
+        rivals = profiles.select("page", "id").toDF("rival", f"rival_{own}")
+        pairs = pairs.withColumn("rival", rival).join(rivals, "rival", "left")
     numbers = [F.regexp_replace(f"{side}.page_title", r"\D", "") for side in "ab"]
     languages = [F.substring_index(f"{side}.project", ".", 1) for side in "ab"]
     unrivalled = F.coalesce("rival_a", "rival_b").isNull()
     plausible = (numbers[0] == numbers[1]) & (languages[0] != languages[1]) & unrivalled
-    trigrams = [_trigrams(f"{side}.page_title") for side in "ab"]
+    trigrams = {f"trigrams_{side}": _trigrams(f"{side}.page_title") for side in "ab"}
     overlap = F.try_divide(F.size(F.array_intersect(*trigrams)), F.size(F.array_union(*trigrams)))
-    return pairs.select(
+    return pairs.withColumns(trigrams).select(
         "a",
         "b",
         *(f"{kind}_evidence" for kind in _BEHAVIOURS),
@@ -121,9 +122,13 @@ def link_titles(
     odds = 1 / F.greatest(doubt, F.lit(_LEAST_DOUBT)) - 1
     links = scored.where(F.col("plausible") & ~F.col("same_title")).withColumn("odds", odds)
     links = links.withColumns({f"project_{side}": F.col(f"{side}.project") for side in "ab"})
+    claimants = materialize(links)
+    # Every pair adds to the claims, but only one that would pass unopposed can pass at all.
+    links = claimants.where(F.col("odds") / (1 + F.col("odds")) >= min_score)
     for own, other in ("ab", "ba"):
-        claims = {f"claims_{own}": (F.sum, "odds")}
-        links = with_group_totals(materialize(links), [own, f"project_{other}"], other, **claims)
+        contest = [own, f"project_{other}"]
+        claims = claimants.groupBy(*contest).agg(F.sum("odds").alias(f"claims_{own}"))
+        links = links.join(claims, contest)
     score = F.col("odds") / (1 + F.greatest("claims_a", "claims_b"))
     links = links.withColumn("score", score).where(F.col("score") >= min_score)
     for own, other in ("ab", "ba"):
@@ -154,6 +159,7 @@ def _clues(visits: DataFrame) -> DataFrame:
         "word": (uses.agg(F.min("ts").alias("ts")), F.col("word")),
         "crowd": (_crowds(visits), F.lit(0)),
         "title": (spelled, F.explode(F.array(*map(least_hash, range(_TITLE_HASHES))))),
+        "variant": (spelled, F.col("trigrams")),
     }
     clues = (
         rows.select("page", "ts", F.lit(kind).alias("kind"), clue.alias("clue"))
@@ -181,26 +187,55 @@ def _meetings(clues: DataFrame) -> DataFrame:
         for span in SPAN_MINUTES
         for n in (0, 1)
     ]
-    framed = clues.withColumn("frame", F.explode(F.array(*frames)))
-    present = framed.groupBy("frame", "kind", "clue", "page").agg(F.min("ts").alias("ts"))
-    # One page more than allowed is enough to show that a clue is too common.
-    counted = top_per_group(present, ["frame"], [F.asc("ts")], MAX_SHARING + 1)
-    groups = counted.groupBy("frame", "kind", "clue").agg(
-        F.collect_list(F.struct("page", "ts")).alias("sharing")
-    )
-    pairs = (
-        groups.where(F.size("sharing").between(2, MAX_SHARING))
-        .withColumn("one", F.explode("sharing"))
-        .withColumn("other", F.explode("sharing"))
-        .where(F.col("one.page.project") < F.col("other.page.project"))
+    framed = clues.withColumns({"project": F.col("page.project"), "id": _page_id()})
+    framed = framed.withColumn("frame", F.explode(F.array(*frames)))
+    present = framed.groupBy("frame", "kind", "clue", "project", "id").agg(F.min("ts").alias("ts"))
+    counted = present.select(
+        *("frame", "kind", "clue"),
+        F.count("*").over(Window.partitionBy("frame")).alias("sharing"),
+        F.struct("project", "id", "ts").alias("one"),
     )
-    pages = F.col("one.page").alias("a"), F.col("other.page").alias("b")
-    return pairs.groupBy(*pages, "kind", "clue").agg(
-        F.max(1 / (F.size("sharing") - 1)).alias("weight"),
+    shared = materialize(counted.where(F.col("sharing") > 1))
+    is_telling = (F.col("sharing") <= RARE_SHARING) | (F.col("kind") == "variant")
+    pairs = _all_pairs(shared.where(is_telling))
+    pairs = pairs.unionByName(_nearest_pairs(shared.where(~is_telling)))
+    a, b = F.least("one", "other"), F.greatest("one", "other")
+    return pairs.groupBy(a["id"].alias("id_a"), b["id"].alias("id_b"), "kind", "clue").agg(
+        F.max(1 / (F.col("sharing") - 1)).alias("weight"),
         F.min(F.abs(seconds_between("one.ts", "other.ts"))).alias("gap"),
     )
 
 
+def _all_pairs(shared: DataFrame) -> DataFrame:
+    """Each page, ``one``, with every ``other`` page of its frame that is in a later project."""
+    others = shared.select("frame", F.col("one").alias("other"))
+    return shared.join(others, "frame").where(F.col("one.project") < F.col("other.project"))
+
+
+def _nearest_pairs(shared: DataFrame) -> DataFrame:
+    """Each page, ``one``, with the ``other`` pages next to it in time in each project of its frame.
+
+    A copy of the page is sorted in among each project's own pages, so no frame is held in one row.
+    """
+    projects = F.collect_set("one.project").over(Window.partitionBy("frame"))
+    copies = shared.withColumn("host", projects).withColumn("host", F.explode("host"))
+    at_home = F.col("one.project") == F.col("host")
+    so_far = Window.partitionBy("frame", "host").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(at_home, F.col("one")), ignorenulls=True)
+    nearest = {
+        side: latest.over(so_far.orderBy(order("one.ts"), order("one.id")))
+        for side, order in (("before", F.asc), ("after", F.desc))
+    }
+    guests = copies.withColumns(nearest).where(~at_home)
+    pairs = guests.select(*shared.columns, F.explode(F.array(*nearest)).alias("other"))
+    return having(pairs, "other")
+
+
+def _page_id() -> Column:
+    """A hash that stands for the ``page``, so that pairs are shuffled without their titles."""
+    return F.xxhash64("page")
+
+
 def _trigrams(title: str) -> Column:
     spaced = F.regexp_replace(F.lower(F.concat(F.lit(" "), title, F.lit(" "))), r"[\s_]+", " ")
     return F.regexp_extract_all(spaced, F.lit("(?=(...))"), 1)

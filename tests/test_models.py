@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 
-from editpulse.models import bots, forecast, revert_risk
+from editpulse.models import bots, forecast, revert_risk, title_links
 from editpulse.models.rhythms import rhythm_clusters
 from editpulse.plans import learning
 from editpulse.plans.definitions import EDIT_TERMS
@@ -219,3 +219,31 @@ def test_translated_titles_are_linked_at_any_density(spark, tmp_path, seconds_ap
     found = Counter(pair in translations for pair in tuples(links.select("title_a", "title_b")))
     assert found[True] >= 0.9 * len(translations)
     assert found[True] >= 0.9 * found.total()
+
+
+def test_a_story_that_reaches_thirty_projects_within_minutes_is_linked_in_full(spark, tmp_path):
+    """A made-up story under three spellings, between pages whose titles are nearly the same."""
+    spellings = ["Great quake", "great_quake", "GREAT  QUAKE"]
+    pages = [(f"site{n:02}", spellings[n % 3]) for n in range(30)]
+    events = [event(clock(720, 2 * n), *page) for n, page in enumerate(pages)]
+    events += [
+        event(clock(*divmod(720 * 60 + 2 * n + lag, 60)), project, f"Great quake {lag + 2}")
+        for (n, (project, _)), lag in product(enumerate(pages), (-1, 1))
+    ]
+    links = learning.translated_title_linking(spark, write_capture(tmp_path, edit_events=events))
+    expected = [(*a, *b) for a, b in combinations(pages, 2) if a[1] != b[1]]
+    assert bag(links.select("project_a", "title_a", "project_b", "title_b")) == bag(expected)
+
+
+def test_thirty_unlike_titles_all_meet_by_their_editor_word_and_crowd(spark):
+    """A made-up story whose titles have no character in common."""
+    pages = [(f"site{n:02}", chr(0x4E00 + n) * 3) for n in range(30)]
+    events = [
+        event(clock(720 + k, n), *page, user=f"{n} {k}" if k else "envoy", comment="quake")
+        for (n, page), k in product(enumerate(pages), range(3))
+    ]
+    candidates = title_links.link_candidates(edits_frame(spark, events))
+    evidence = "editor_evidence", "word_evidence", "crowd_evidence"
+    found = candidates.select(candidates.a.project, candidates.b.project, *evidence).collect()
+    expected = [(a[0], b[0], *[1 / 29] * 3) for a, b in combinations(pages, 2)]
+    assert sorted(map(tuple, found)) == expected
