@@ -51,14 +51,11 @@ def link_candidates(edits: DataFrame) -> DataFrame:
     ``plausible`` is false if the titles hold different numbers, if both host names start with one
     language code, or if a project has both titles.
     """
-    visits = materialize(
-        having(edits.where(is_human()), "user", *PAGE)
-        .groupBy(F.struct(*PAGE).alias("page"), "user", epoch_day("ts").alias("day"))
-        .agg(F.min(F.struct("ts", "comment")).alias("first"))
-        .select("page", "user", "first.*")
-    )
+    human = having(edits.where(is_human()), "user", *PAGE)
+    human = materialize(human.select(F.struct(*PAGE).alias("page"), "user", "ts", "comment"))
+    visits = human.groupBy("page", "user", epoch_day("ts")).agg(F.min("ts").alias("ts"))
     pairs = (
-        _meetings(_clues(visits))
+        _meetings(_clues(human, visits))
         .groupBy("id_a", "id_b")
         .agg(
             *(_evidence(kind).alias(f"{kind}_evidence") for kind in _BEHAVIOURS),
@@ -145,18 +142,21 @@ def link_titles(
     )
 
 
-def _clues(visits: DataFrame) -> DataFrame:
-    """Rows of ``page``, ``ts``, the ``kind`` of a clue and a hash that stands for the ``clue``."""
+def _clues(edits: DataFrame, visits: DataFrame) -> DataFrame:
+    """Rows of ``page``, ``ts``, the ``kind`` of a clue and a hash that stands for the ``clue``.
+
+    Every edit gives clues. Crowds alone come from ``visits``, each editor's first edit of a page
+    on a day, as someone who returns is not a new person.
+    """
 
     def least_hash(seed: int) -> Column:
         return F.array_min(F.transform("trigrams", lambda gram: F.xxhash64(gram, F.lit(seed))))
 
     words = F.array_distinct(F.regexp_extract_all(F.lower("comment"), F.lit(r"(?U)\w{3,}"), 0))
-    uses = visits.withColumn("word", F.explode(words)).groupBy("page", "word", epoch_day("ts"))
-    spelled = with_column_once(visits, "trigrams", _trigrams("page.page_title"))
+    spelled = with_column_once(edits, "trigrams", _trigrams("page.page_title"))
     kinds = {
-        "editor": (visits, F.col("user")),
-        "word": (uses.agg(F.min("ts").alias("ts")), F.col("word")),
+        "editor": (edits, F.col("user")),
+        "word": (edits, F.explode(words)),
         "crowd": (_crowds(visits), F.lit(0)),
         "title": (spelled, F.explode(F.array(*map(least_hash, range(_TITLE_HASHES))))),
         "variant": (spelled, F.col("trigrams")),
@@ -181,6 +181,8 @@ def _meetings(clues: DataFrame) -> DataFrame:
     """Each clue that two pages share, with its ``weight`` and the seconds between them.
 
     Frames are twice as long as a span and overlap by half, so clues a span apart meet in one.
+    The ``gap`` runs from one page's last use to the other's first, and is 0 if their uses overlap.
+    Between first uses alone, it would depend on where a frame happens to begin.
     """
     frames = [
         F.xxhash64("kind", "clue", F.lit(span), epoch_period("ts", span * SECONDS_PER_MINUTE) + n)
@@ -189,20 +191,23 @@ def _meetings(clues: DataFrame) -> DataFrame:
     ]
     framed = clues.withColumns({"project": F.col("page.project"), "id": _page_id()})
     framed = framed.withColumn("frame", F.explode(F.array(*frames)))
-    present = framed.groupBy("frame", "kind", "clue", "project", "id").agg(F.min("ts").alias("ts"))
+    present = framed.groupBy("frame", "kind", "clue", "project", "id").agg(
+        F.min("ts").alias("ts"), F.max("ts").alias("until")
+    )
     counted = present.select(
         *("frame", "kind", "clue"),
         F.count("*").over(Window.partitionBy("frame")).alias("sharing"),
-        F.struct("project", "id", "ts").alias("one"),
+        F.struct("project", "id", "ts", "until").alias("one"),
     )
     shared = materialize(counted.where(F.col("sharing") > 1))
     is_telling = (F.col("sharing") <= RARE_SHARING) | (F.col("kind") == "variant")
     pairs = _all_pairs(shared.where(is_telling))
     pairs = pairs.unionByName(_nearest_pairs(shared.where(~is_telling)))
     a, b = F.least("one", "other"), F.greatest("one", "other")
+    waits = seconds_between("one.until", "other.ts"), seconds_between("other.until", "one.ts")
     return pairs.groupBy(a["id"].alias("id_a"), b["id"].alias("id_b"), "kind", "clue").agg(
         F.max(1 / (F.col("sharing") - 1)).alias("weight"),
-        F.min(F.abs(seconds_between("one.ts", "other.ts"))).alias("gap"),
+        F.min(F.greatest(*waits, F.lit(0.0))).alias("gap"),
     )
 
 

@@ -247,3 +247,27 @@ def test_thirty_unlike_titles_all_meet_by_their_editor_word_and_crowd(spark):
     found = candidates.select(candidates.a.project, candidates.b.project, *evidence).collect()
     expected = [(a[0], b[0], *[1 / 29] * 3) for a, b in combinations(pages, 2)]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_later_edits_of_an_editor_give_clues_but_make_no_crowd(spark):
+    """Made-up pages that have something in common only hours after their editors first came."""
+    later = [
+        ("en", "Aaa", "ada", "eruption"),
+        ("fr", "Bbb", "bob", "eruption"),
+        ("en", "Ccc", "cy", None),
+        ("fr", "Ddd", "cy", None),
+        ("en", "Eee", "eve", None),
+        ("fr", "EEE", "fay", None),
+    ]
+    events = []
+    for project, title, user, comment in later:
+        early = "01:00" if project == "en" else "05:00"
+        events.append(event(early, project, title, user=user, comment="eruption" * (user == "ada")))
+        events += [event(f"12:0{n}", project, title, user=user, comment=comment) for n in range(3)]
+    found = title_links.link_candidates(edits_frame(spark, events))
+    titles = found.a.page_title.alias("title_a"), found.b.page_title.alias("title_b")
+    assert bag(found.select(*titles, "editor_evidence", "word_evidence", "crowd_evidence")) == [
+        ("Aaa", "Bbb", 0, 1, 0),
+        ("Ccc", "Ddd", 1, 0, 0),
+        ("Eee", "EEE", 0, 0, 0),
+    ]
