@@ -96,7 +96,8 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and loss targets that are read back from that.
 
     A conversation of one stretch is digested where it was formatted. A digest needs its whole input
-    in one value, so only the texts of longer ones are shuffled again, each into one row.
+    in one value, so the texts of longer ones are shuffled again: the turns into one row, and the
+    loss targets into another.
     """
     text, turns = F.col("text"), F.col("turns")
     windows = format_windows(conversations).withColumn("turns", read_turns(text))
@@ -113,23 +114,34 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
         F.count("*").alias("n_windows"),
         F.sort_array(F.collect_list(part)).alias("parts"),
     )
-    targets = F.concat_ws("", "parts.targets")
-    digests = F.struct(
-        F.sha2(F.concat_ws("", "parts.lines"), 256).alias("turns_sha256"),
-        F.length(targets).cast("long").alias("loss_chars"),
-        F.sha2(targets, 256).alias("loss_sha256"),
+    counts = "n_turns", "formatted_chars", "n_windows"
+    texts = (
+        F.struct(F.lit(kind).alias("kind"), F.concat_ws("", f"parts.{kind}").alias("text"))
+        for kind in ("lines", "targets")
     )
     is_whole = F.col("n_stretches") == 1
-    reduced = stretches.withColumns(
-        {"digests": F.when(is_whole, digests), "parts": F.when(~is_whole, F.col("parts"))}
+    pieces = stretches.select("*", F.inline(F.array(*texts))).select(
+        *("conv_id", "kind", *counts),
+        F.length(text).alias("chars"),
+        F.when(is_whole, _sha256(text)).alias("digest"),
+        F.when(~is_whole, F.struct("stretch", text)).alias("piece"),
     )
-    whole = reduced.groupBy("conv_id").agg(
-        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_windows")),
-        F.max("digests").alias("digests"),
-        F.sort_array(F.flatten(F.collect_list("parts"))).alias("parts"),
+    gathered = F.array_join(F.sort_array(F.collect_list("piece"))["text"], "")
+    digested = pieces.groupBy("conv_id", "kind").agg(
+        *(F.sum(name).alias(name) for name in (*counts, "chars")),
+        F.coalesce(F.max("digest"), _sha256(gathered)).alias("digest"),
+    )
+
+    def of(kind: str, name: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(name)))
+
+    return digested.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"),
+        F.lower(F.hex(of("lines", "digest"))).alias("turns_sha256"),
+        of("targets", "chars").alias("loss_chars"),
+        F.lower(F.hex(of("targets", "digest"))).alias("loss_sha256"),
+        *(F.max(name).alias(name) for name in ("formatted_chars", "n_windows")),
     )
-    digested = whole.withColumn("digests", F.coalesce("digests", digests))
-    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +193,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _sha256(text: Column) -> Column:
+    """The digest as bytes, which are half as much to shuffle as its hexadecimal form."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def _is_held_out(n_folds: int) -> Column:
     """Whether a document is in the fold that no model learns from. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(2)

@@ -1,6 +1,7 @@
 """Chat windows against a plain loop, and as a round trip. All conversations are made up."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -102,6 +103,14 @@ def test_odd_and_recorded_conversations_come_back_whole(spark, recorded):
     assert bag(report.drop("formatted_chars", "n_windows")) == bag(list(digests(rows)))
 
 
+def test_no_group_gathers_both_the_turns_and_the_targets_of_a_conversation(spark):
+    report = chat_round_trip(conversations(spark, [(1, 0, "assistant", "x")]))
+    plan = physical_plan(report, "simple")
+    gathering = re.findall(r"keys=\[([^\]]*)\], functions=\[.*collect_list", plan)
+    assert gathering
+    assert all("stretch#" in keys or "kind#" in keys for keys in gathering)
+
+
 def test_no_python_runs_and_no_rows_give_no_windows(spark, recorded):
     report = chat_round_trip(read_corpus_table(spark, recorded, "conversations"))
     assert not any(name in physical_plan(report) for name in ("Python", "Pandas", "Arrow"))
