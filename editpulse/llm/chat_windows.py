@@ -11,8 +11,8 @@ Prefix sums of the turns' tokens decide how many turns fit. A later window start
 conversation's first system turn and a little history. Repeated answers are context there, so the
 loss covers each answer exactly once.
 
-Conversations are cut into stretches of turn numbers before the one shuffle of their texts, so even
-a huge conversation is spread over many tasks and no array outgrows a stretch.
+Long conversations are cut into stretches of equally many turns, so even a huge one is spread over
+many tasks and no array outgrows a stretch. Their texts are shuffled twice, and all others once.
 """
 
 import re
@@ -21,7 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editpulse.lineage import materialize
 from editpulse.llm.columns import whole_text, word_count
+from editpulse.operators.skew import broadcast_if_small
 
 BEGIN = "<s>"
 # The strings around the text of each usual role, and around the name and text of any other.
@@ -33,13 +35,15 @@ MARKERS = {
 OTHER_ROLE = "[ROLE]", "[TEXT]", "[/ROLE]"
 CONTROL_STRINGS = [BEGIN, *(marker for pair in MARKERS.values() for marker in pair), *OTHER_ROLE]
 
+_TURN_ORDER = "turn", "role", "text", "tokens"
+
 
 @dataclass(frozen=True)
 class Budget:
     """The most tokens in a window, and the most turns and tokens it repeats as history.
 
-    Turns are taken to be numbered one by one: a window also ends where the number reaches a
-    multiple of ``stretch_turns``.
+    A window also ends after every ``stretch_turns`` turns of a conversation. Turn numbers only
+    give the order, so they may have gaps or be timestamps.
     """
 
     max_tokens: int = 1024
@@ -79,31 +83,27 @@ def format_windows(
     null ``conv_id`` are one conversation. Turns sort by number, nulls last, then by role and text,
     and repeated rows all stay. Other columns are ignored, and no rows give no windows.
     """
-    turns = _turns(conversations, word_count() if tokens is None else tokens, budget)
+    turns = _turns(conversations, word_count() if tokens is None else tokens)
     earlier = (
         Window.partitionBy("conv_id", "stretch")
-        .orderBy("turn", "role", "text")
+        .orderBy(*_TURN_ORDER)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     as_system = F.when(F.col("role") == "system", F.struct("text", "tokens"))
-    headed = _with_context(turns, budget).unionByName(_headers(turns), allowMissingColumns=True)
-    placed = headed.withColumns(
+    placed = _in_stretches(turns, budget).withColumns(
         {
-            "n_stretches": F.coalesce(F.max("n_stretches").over(earlier), F.lit(1)),
             "position": F.count("turn").over(earlier),
             "before": F.zeroifnull(F.sum("tokens").over(earlier)),
             "system": F.first(as_system, ignorenulls=True).over(earlier),
         }
-    ).where(F.col("turn").isNotNull())
+    )
     turn = F.struct(
         *("position", "before", "tokens", "is_context"),
         _formatted(F.col("role"), F.col("text")).alias("formatted"),
         (F.col("role") == "assistant").alias("is_answer"),
         F.zeroifnull("system.tokens").alias("system_tokens"),
     )
-    # Only repeated turn numbers can crowd a stretch into more than one part.
-    part = F.floor(F.col("position") / (2 * budget.stretch_turns)).alias("part")
-    stretches = placed.groupBy("conv_id", "stretch", "n_stretches", part).agg(
+    stretches = placed.groupBy("conv_id", "stretch", "n_stretches").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         _formatted(F.lit("system"), F.max("system.text")).alias("system"),
     )
@@ -132,41 +132,58 @@ def read_targets(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda at: unescape(text.substr(at["start"] + 1, at["length"])))
 
 
-def _turns(conversations: DataFrame, tokens: Column, budget: Budget) -> DataFrame:
+def _turns(conversations: DataFrame, tokens: Column) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     n_markers = F.when(F.col("role").isin(*MARKERS), 2).otherwise(3 + word_count("role"))
-    turns = conversations.select(
+    return conversations.select(
         "conv_id",
         number.alias("turn"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
         (F.zeroifnull(tokens.cast("long")) + n_markers).alias("tokens"),
     )
-    return turns.withColumn("stretch", F.floor(F.col("turn") / budget.stretch_turns))
+
+
+def _in_stretches(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Add ``stretch``, ``n_stretches`` and ``is_context``. Short conversations need no sorting."""
+    lengths = turns.groupBy(F.col("conv_id").alias("owner")).agg(
+        F.ceil(F.count("*") / budget.stretch_turns).alias("n_stretches")
+    )
+    long = broadcast_if_small(materialize(lengths.where(F.col("n_stretches") > 1)))
+    is_long = F.col("conv_id").eqNullSafe(F.col("owner"))
+    whole = turns.join(long, is_long, "anti").withColumns(
+        {"stretch": F.lit(0), "n_stretches": F.lit(1), "is_context": F.lit(False)}
+    )
+    numbered = _renumbered(turns.join(long, is_long).drop("owner"), budget.stretch_turns)
+    return whole.unionByName(_with_context(numbered, budget))
+
+
+def _renumbered(turns: DataFrame, block_size: int) -> DataFrame:
+    """Replace ``turn`` by the turn's position in its conversation, from 0.
+
+    Texts are sorted within blocks of turn numbers. Only the blocks' counts meet in one task.
+    """
+    block = F.struct("conv_id", F.floor(F.col("turn") / block_size).alias("number"))
+    blocked = turns.withColumn("block", block)
+    so_far = F.sum("count").over(Window.partitionBy("block.conv_id").orderBy("block.number"))
+    offsets = blocked.groupBy("block").count().withColumn("offset", so_far - F.col("count"))
+    within = F.row_number().over(Window.partitionBy("block").orderBy(*_TURN_ORDER)) - 1
+    placed = blocked.join(offsets, "block").withColumn("turn", F.col("offset") + within)
+    return placed.select(turns.columns)
 
 
 def _with_context(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Give each stretch copies of the first system turn and the history from before it."""
-    whole_turn = F.struct("turn", "role", "text", "tokens", "stretch")
-    systems = turns.where(F.col("role") == "system").groupBy(F.col("conv_id").alias("owner"))
-    systems = systems.agg(F.min(whole_turn).alias("first")).select("owner", "first.*")
-    stretches = turns.select("conv_id", F.col("stretch").alias("later")).distinct()
-
-    turns_to_end = budget.stretch_turns - F.pmod("turn", F.lit(budget.stretch_turns))
-    is_history = turns_to_end <= budget.history_turns
-    beyond = F.col("later") > F.col("stretch") + is_history.cast("int")
-    retained = stretches.join(systems, F.col("conv_id").eqNullSafe(F.col("owner")) & beyond)
-    retained = retained.withColumn("stretch", F.col("later")).select(turns.columns)
-    history = turns.where(is_history).withColumn("stretch", F.col("stretch") + 1)
-    context = retained.union(history).withColumn("is_context", F.lit(True))
-    return turns.withColumn("is_context", F.lit(False)).union(context)
-
-
-def _headers(turns: DataFrame) -> DataFrame:
-    """For each stretch of a conversation that has several, a row with their count and no turn."""
-    stretches = turns.select("conv_id", "stretch").distinct()
-    counted = stretches.withColumn("n_stretches", F.count("*").over(Window.partitionBy("conv_id")))
-    return counted.where("n_stretches > 1")
+    """Deal renumbered turns to stretches, with copies of the first system turn and the history."""
+    turn, final = F.col("turn"), F.col("n_stretches") - 1
+    home = F.floor(turn / budget.stretch_turns)
+    reach = F.least(F.floor((turn + budget.history_turns) / budget.stretch_turns), final)
+    carried = turns.withColumn("stretch", F.explode(F.sequence(home, reach)))
+
+    systems = turns.where(F.col("role") == "system").groupBy("conv_id", "n_stretches")
+    systems = systems.agg(F.min(F.struct(*_TURN_ORDER)).alias("first"))
+    systems = systems.select("conv_id", "n_stretches", "first.*").where(reach < final)
+    retained = systems.withColumn("stretch", F.explode(F.sequence(reach + 1, final)))
+    return carried.unionByName(retained).withColumn("is_context", F.col("stretch") > home)
 
 
 def _formatted(role: Column, text: Column) -> Column:

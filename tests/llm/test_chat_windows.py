@@ -83,11 +83,27 @@ def test_windows_equal_those_of_a_plain_loop(spark, budget):
     assert tuples(windows.select(*read_back, "n_repeated", "n_tokens", "over_budget")) == expected
 
 
+def test_gaps_in_the_turn_numbers_change_no_window(spark):
+    budget, rows, expected = Budget(60, 2, 20, 16), [], []
+    numberings = [(5, 0, 1000), (50, -7000, 1000), (50, 3, 5), (50, 1_700_000_000_000, 61_000)]
+    for conv_id, (n_turns, first, step) in zip([None, 1, 2, 3], numberings[::-1]):
+        roles = ["system", *(["user", "assistant"][at % 2] for at in range(n_turns - 1))]
+        turns = [(role, f"turn {at}") for at, role in enumerate(roles)]
+        rows += [(conv_id, first + at * step, *turn) for at, turn in enumerate(turns)]
+        for repeated, new in windows_by_loop(turns, budget):
+            expected.append((conv_id, [text for _, text in repeated + new], len(repeated)))
+    windows = format_windows(conversations(spark, rows), budget)
+    windows = windows.orderBy("conv_id", "stretch", "position")
+    said = read_turns(F.col("text"))["text"]
+    assert tuples(windows.select("conv_id", said, "n_repeated")) == expected
+
+
 def test_every_window_knows_how_many_stretches_its_conversation_has(spark):
-    turns = {1: [0, 1], 2: [510, 511], 3: [511, 512], None: [0, 9000, None]}
+    sparse = [*range(0, 9000 * 1024, 9000), None]
+    turns = {1: [0, 1], 2: range(512), 3: range(513), 4: [511, 512], None: sparse}
     rows = [(conv_id, at, "user", "x") for conv_id, numbers in turns.items() for at in numbers]
     windows = format_windows(conversations(spark, rows)).select("conv_id", "n_stretches")
-    assert set(tuples(windows)) == {(1, 1), (2, 1), (3, 2), (None, 3)}
+    assert set(tuples(windows)) == {(1, 1), (2, 1), (3, 2), (4, 1), (None, 3)}
 
 
 def test_odd_and_recorded_conversations_come_back_whole(spark, recorded):
