@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.clock import epoch_minute, window_of
 from editpulse.functions.spike_rule import is_spike, spike_ratio, spike_score
-from editpulse.operators.enrich import PAGE
 from editpulse.operators.sites import with_site
 from editpulse.settings import Rules
 
@@ -25,11 +24,6 @@ def project_activity(edits: DataFrame) -> DataFrame:
     )
 
 
-def page_activity(edits: DataFrame, rules: Rules) -> DataFrame:
-    """Every page's edits per sliding window."""
-    return edits.groupBy(_sliding(rules), *PAGE).agg(F.count("*").alias("edits"))
-
-
 def spike_alerts(edits: DataFrame, rules: Rules) -> DataFrame:
     """The project minutes that are spikes.
 

@@ -22,7 +22,8 @@ from editpulse.sources.folders import Folder
 from editpulse.sources.gold import WINDOW_DATE, GoldTable, Stream, with_window_date
 from editpulse.sources.silver import EVENT_DATE, silver_rows
 from editpulse.streaming import analytics
-from editpulse.streaming.runner import for_small_state, run_streams, start_appending
+from editpulse.streaming.page_runs import PageRuns
+from editpulse.streaming.runner import for_small_state, in_stages, run_streams, start_appending
 from editpulse.streaming.shared_titles import SharedTitles
 from editpulse.streaming.watermark import EndOfInput, watermarked
 
@@ -31,7 +32,6 @@ FUTURE_EVENTS = "future_events"
 
 _ANALYTICS = {
     "by_project": lambda edits, rules: analytics.project_activity(edits),
-    "top_pages": analytics.page_activity,
     "spikes": analytics.spike_alerts,
 }
 
@@ -88,16 +88,17 @@ class GoldStreams:
         self, edits: DataFrame, tables: Sequence[str] = DASHBOARD_TABLES
     ) -> Iterator[StreamingQuery]:
         """Start the queries of the tables one by one, and that of the refused events."""
+        staged = {"top_pages": self._start_top_pages, "crosslang": self._start_cross_language}
         for name in tables:
-            if name != "crosslang":
+            if name not in staged:
                 yield self._append(name, _ANALYTICS[name](self._watermarked(edits), self.rules))
         if self.max_lead_minutes is not None:
             recorded = [name for name in CAPTURE["edit_events"].names if name in edits.columns]
             folders = (f"{root}/{FUTURE_EVENTS}" for root in (self.gold_dir, self.checkpoint_dir))
             refused = edits.where(self._is_too_far_ahead()).select(recorded)
             yield start_appending(refused, *folders, self.settings)
-        if "crosslang" in tables:
-            yield from self._start_cross_language(edits)
+        chains = (start(self._ending(edits)) for name, start in staged.items() if name in tables)
+        yield from in_stages(chains, self.settings)
 
     def start_language_activity(self, edits: DataFrame, directory: DataFrame) -> StreamingQuery:
         """Start the query of the table ``by_language``, which also needs the site directory."""
@@ -116,16 +117,17 @@ class GoldStreams:
         stored = reader.parquet(silver_dir, recursiveFileLookup=True)
         yield from self.start_all(having(stored, "ts"), tables)
 
+    def _start_top_pages(self, edits: DataFrame) -> Iterator[StreamingQuery]:
+        path = f"{self.checkpoint_dir}/page_runs"
+        runs = PageRuns(edits.sparkSession, path, self.rules.window_minutes, self.settings)
+        yield runs.start(edits)
+        yield self._append("top_pages", runs.closed_windows())
+
     def _start_cross_language(self, edits: DataFrame) -> Iterator[StreamingQuery]:
-        spark, edits = edits.sparkSession, self._accepted(edits)
-        if self.end is not None:
-            edits = edits.unionByName(self.end.marker(), allowMissingColumns=True)
+        spark = edits.sparkSession
         table, path = GoldTable(spark, self.gold_dir, "crosslang"), self.checkpoint_dir
         shared = SharedTitles(spark, f"{path}/shared_titles", self.rules.window_minutes)
-        sifting = shared.start(edits, table.stream_watermark, self.settings)
-        yield sifting
-        if self.settings.trigger_seconds is None:
-            sifting.awaitTermination()
+        yield shared.start(edits, table.stream_watermark, self.settings)
         counts = watermarked(shared.stream(), self.settings)
         yield self._append(table.name, analytics.cross_language_pages(counts, self.rules))
 
@@ -135,6 +137,11 @@ class GoldStreams:
     def _accepted(self, edits: DataFrame) -> DataFrame:
         return edits if self.max_lead_minutes is None else edits.where(~self._is_too_far_ahead())
 
+    def _ending(self, edits: DataFrame) -> DataFrame:
+        if self.end is None:
+            return self._accepted(edits)
+        return self._accepted(edits).unionByName(self.end.marker(), allowMissingColumns=True)
+
     def _watermarked(self, edits: DataFrame) -> DataFrame:
         return watermarked(self._accepted(edits), self.settings, self.end)
 

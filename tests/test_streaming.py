@@ -26,7 +26,7 @@ from editpulse.streaming import late_rows, live_counts, new_pages, redeliveries
 from editpulse.streaming.gold import GoldStreams
 from editpulse.streaming.ingest import start_ingest
 from editpulse.streaming.notifications import start_spike_notifications
-from editpulse.streaming.runner import run_streams, start_appending
+from editpulse.streaming.runner import run_streams, running, start_appending
 from editpulse.streaming.sessions import start_editor_sessions
 from editpulse.streaming.watermark import EndOfInput
 from tests.captures import Inbox, as_json, at, edits_frame, event
@@ -110,6 +110,21 @@ def test_a_late_row_counts_only_in_windows_that_are_still_open(spark, inbox, edi
     ]
 
 
+def state_rows_written(streams, edits, name):
+    with running(streams.start_all(edits, [name])) as queries:
+        run_streams(queries)
+    reports = [report for query in queries for report in query.recentProgress]
+    return sum(state.numRowsUpdated for report in reports for state in report.stateOperators)
+
+
+def test_page_windows_that_one_delivery_opens_and_closes_take_no_state(
+    spark, inbox, edits, streams
+):
+    inbox.deliver([event(f"{hour:02}:00", title=str(hour)) for hour in range(13)])
+    assert state_rows_written(streams, edits, "top_pages") == 10
+    assert [count for _, count in counts_by_end(spark, streams, "top_pages")] == [1] * 120
+
+
 def cross_language_by_end(spark, streams):
     rows = GoldTable(spark, streams.gold_dir, "crosslang").read()
     ends = tuples(rows.select("window.end", "total_edits"))
