@@ -19,7 +19,6 @@ from editpulse.sources.gold import flattened
 from editpulse.sources.workspace import scratch_path
 from editpulse.streaming.gold import GoldStreams
 from editpulse.streaming.replay import inbox
-from editpulse.streaming.runner import running
 
 _REFRESH_LOG = """
     block_start timestamp, lookback_minutes int, project string, edits long,
@@ -123,7 +122,7 @@ def dashboard_auto_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     events = events.select("received_at", "ts", "project", "page_title", "bot")
     with (
         inbox(events, DELIVERY_HOURS) as (stream, pending),
-        running(streams.start_all(having(stream, "ts"))) as queries,
+        streams.started(having(stream, "ts")) as queries,
     ):
         for block, deliver in pending.items():
             deliver()

@@ -1,6 +1,7 @@
 """The main streaming job: from bronze files to the gold tables."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from editpulse.functions.clock import SECONDS_PER_MINUTE, seconds_between
 from editpulse.operators.enrich import having, timed_edits
 from editpulse.schemas import CAPTURE, GOLD_MEMBERS
+from editpulse.session import UNSORTED_WRITES, preferring
 from editpulse.settings import (
     BACKLOG,
     DASHBOARD_TABLES,
@@ -23,7 +25,13 @@ from editpulse.sources.gold import WINDOW_DATE, GoldTable, Stream, with_window_d
 from editpulse.sources.silver import EVENT_DATE, silver_rows
 from editpulse.streaming import analytics
 from editpulse.streaming.page_runs import PageRuns
-from editpulse.streaming.runner import for_small_state, in_stages, run_streams, start_appending
+from editpulse.streaming.runner import (
+    for_small_state,
+    in_stages,
+    run_streams,
+    running,
+    start_appending,
+)
 from editpulse.streaming.shared_titles import SharedTitles
 from editpulse.streaming.watermark import EndOfInput, watermarked
 
@@ -78,11 +86,27 @@ class GoldStreams:
         if silver_dir is None:
             self.run(timed_edits(events), tables)
         else:
-            run_streams(self._start_through_silver(silver_rows(events), silver_dir, tables))
+            with preferring(spark, UNSORTED_WRITES):
+                run_streams(self._start_through_silver(silver_rows(events), silver_dir, tables))
 
     def run(self, edits: DataFrame, tables: Sequence[str] = DASHBOARD_TABLES) -> None:
         """Run the queries of the tables side by side, until all have ended or any has failed."""
-        run_streams(self.start_all(edits, tables))
+        with self.started(edits, tables) as queries:
+            run_streams(queries)
+
+    @contextmanager
+    def started(
+        self, edits: DataFrame, tables: Sequence[str] = DASHBOARD_TABLES
+    ) -> Iterator[list[StreamingQuery]]:
+        """Run the queries of ``start_all`` for a ``with`` block, writing windows as they come.
+
+        A file sink asks the caller's session how to write, not the query's copy of its settings.
+        """
+        with (
+            preferring(edits.sparkSession, UNSORTED_WRITES),
+            running(self.start_all(edits, tables)) as queries,
+        ):
+            yield queries
 
     def start_all(
         self, edits: DataFrame, tables: Sequence[str] = DASHBOARD_TABLES

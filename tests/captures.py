@@ -59,6 +59,11 @@ def edits_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return timed_edits(events_frame(spark, rows))
 
 
+def long_titles(n_pages: int, n_chars: int) -> list[dict]:
+    """An edit each of made-up pages whose windows take far more memory than disk."""
+    return [event("12:00", title=str(page).rjust(n_chars, "x")) for page in range(n_pages)]
+
+
 def counts_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """Edits per page and minute."""
     return page_minutes(edits_frame(spark, rows))

@@ -29,8 +29,9 @@ from editpulse.streaming.notifications import start_spike_notifications
 from editpulse.streaming.runner import run_streams, running, start_appending
 from editpulse.streaming.sessions import start_editor_sessions
 from editpulse.streaming.watermark import EndOfInput
-from tests.captures import Inbox, as_json, at, edits_frame, event
+from tests.captures import Inbox, as_json, at, edits_frame, event, long_titles
 from tests.comparison import bag, tuples
+from tests.task_memory import peak_while_writing
 
 SMALL = StreamSettings(state_partitions=1)
 
@@ -125,6 +126,13 @@ def test_page_windows_that_one_delivery_opens_and_closes_take_no_state(
     assert [count for _, count in counts_by_end(spark, streams, "top_pages")] == [1] * 120
 
 
+def test_a_stream_does_not_hold_the_windows_that_it_writes(spark, inbox, edits, streams):
+    inbox.deliver([*long_titles(500, 1000), event("12:00", day="2024-01-03")])
+    long_windows, n_rows = replace(streams, rules=Rules(window_minutes=600)), 500 * 600
+    peak = peak_while_writing(spark, lambda: long_windows.run(edits, ["top_pages"]), n_rows)
+    assert peak < n_rows * 1000
+
+
 def cross_language_by_end(spark, streams):
     rows = GoldTable(spark, streams.gold_dir, "crosslang").read()
     ends = tuples(rows.select("window.end", "total_edits"))
