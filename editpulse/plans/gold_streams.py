@@ -27,7 +27,7 @@ from editpulse.sources.gold import GoldTable, flattened
 from editpulse.sources.workspace import scratch_path
 from editpulse.streaming.gold import GoldStreams
 from editpulse.streaming.replay import inbox, replay
-from editpulse.streaming.runner import run_streams, running
+from editpulse.streaming.runner import run_streams
 
 
 def stream_project_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def gold_backfill_beside_stream(spark: SparkSession, data_dir: str) -> DataFrame
         for day, deliver in pending.items():
             deliver()
             earlier = having(events, "ts").where(epoch_day("received_at") < day)
-            with running(streams.start_all(having(stream, "ts"))) as queries:
+            with streams.started(having(stream, "ts")) as queries:
                 if day == max(pending) and not earlier.isEmpty():
                     tables = backfill_gold(earlier, streams.gold_dir, plain=False)
                     run_concurrently(spark, compact_gold, tables)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from editpulse.functions.clock import SECONDS_PER_DAY, SECONDS_PER_MINUTE, epoch_hour, utc_date
 from editpulse.schemas import DATE, GOLD, WINDOW, struct_of
+from editpulse.session import UNSORTED_WRITES, preferring
 from editpulse.settings import DELAY_MINUTES, WINDOW_MINUTES
 from editpulse.sources.folders import Folder
 from editpulse.sources.plain import PlainCopy
@@ -237,7 +238,8 @@ class GoldTable:
 
     def rewrite(self, rows: DataFrame, dates: Iterable | None = None, **change: Any) -> None:
         """``PublishedTable.replace`` on the archive. A plain copy is brought up to date too."""
-        self.archive.replace(rows, dates, **change)
+        with preferring(self.spark, UNSORTED_WRITES):
+            self.archive.replace(rows, dates, **change)
         if self.plain.exists():
             self.publish_plain()
 

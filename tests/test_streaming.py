@@ -233,6 +233,21 @@ def test_a_backfill_leaves_the_stream_the_windows_it_saw_only_in_part(spark, inb
     assert counts_by_end(spark, streams, "by_project") == [("10:01", 2), ("11:01", 2), ("11:31", 1)]
 
 
+def test_a_backfill_beside_a_stream_does_not_hold_its_windows(spark, inbox, edits, streams):
+    events = [*long_titles(500, 1000), event("12:00", day="2024-01-03")]
+    rules, n_rows = Rules(window_minutes=600), 500 * 600
+    inbox.deliver(events[-2:])
+    replace(streams, rules=rules).run(edits, ["top_pages"])
+    history, before = edits_frame(spark, events), spark.conf.getAll
+
+    def rebuild():
+        backfill_table(history, streams.gold_dir, "top_pages", rules, plain=False)
+
+    assert peak_while_writing(spark, rebuild, n_rows) < n_rows * 1000
+    assert GoldTable(spark, streams.gold_dir, "top_pages").read().count() == n_rows
+    assert spark.conf.getAll == before
+
+
 def test_running_stages_pick_up_each_others_files(spark, tmp_path, checkpoint):
     live = StreamSettings(trigger_seconds=0, state_partitions=1)
     feed, bronze = Inbox(spark, tmp_path / "feed", "feed_messages"), f"{tmp_path}/bronze"
