@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.jobs.compaction import compact_gold
 from editpulse.lineage import materialize
 from editpulse.operators.ranking import busiest_pages_first, top_per_group
+from editpulse.operators.skew import broadcast_if_small
 from editpulse.settings import PANEL_ROWS
 from editpulse.sources.gold import WINDOW_DATE, GoldTable
 from editpulse.sources.published import in_large_files, partition_values
@@ -23,13 +24,14 @@ def thin_old_windows(
     ``grace_seconds`` is how long readers may still need the old files (see ``clean_up``).
     """
     compact_gold(table)
-    sizes = materialize(_per_window(table.archived(), F.count("*").alias("rows_before")))
+    sizes = materialize(_window_sizes(table.archived(), keep))
     oversized = sizes.where((F.col("window_start") < before) & (F.col("rows_before") > keep))
     dates = partition_values(oversized, WINDOW_DATE)
     if dates:
         stored = table.archived(dates)
         old = F.col("window.start") < before
-        busiest = top_per_group(stored.where(old), ["window.start"], busiest_pages_first(), keep)
+        contenders = _contenders(stored.where(old), oversized)
+        busiest = top_per_group(contenders, ["window.start"], busiest_pages_first(), keep)
         thinned = in_large_files(busiest.drop("pos"), WINDOW_DATE)
         table.rewrite(stored.where(~old).unionByName(thinned), dates)
     table.archive.clean_up(grace_seconds)
@@ -45,5 +47,25 @@ def thin_old_windows(
     )
 
 
+def _window_sizes(rows: DataFrame, keep: int) -> DataFrame:
+    """Per window, its ``rows_before`` and the most edits that are ``outdone`` by ``keep`` pages."""
+    window = [WINDOW_DATE, "window_start"]
+    dated = rows.withColumn("window_start", F.col("window.start"))
+    levels = dated.groupBy(*window, "edits").agg(F.count("*").alias("pages"))
+    from_the_top = Window.partitionBy(*window).orderBy(F.desc("edits"))
+    ranked = levels.withColumn("busier", F.sum("pages").over(from_the_top) - F.col("pages"))
+    return ranked.groupBy(*window).agg(
+        F.sum("pages").alias("rows_before"),
+        F.max(F.when(F.col("busier") >= keep, F.col("edits"))).alias("outdone"),
+    )
+
+
+def _contenders(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Drop the rows that lose on edits alone, so that only the leaders and their ties are sorted."""
+    bars = broadcast_if_small(sizes.select("window_start", "outdone"))
+    same_window = F.col("window.start") == F.col("window_start")
+    return rows.join(bars, same_window & (F.col("edits") <= F.col("outdone")), "anti")
+
+
 def _per_window(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.groupBy(WINDOW_DATE, F.col("window.start").alias("window_start")).agg(*aggregates)

@@ -24,6 +24,7 @@ from editpulse.jobs.retention import thin_old_windows
 from editpulse.lineage import shared_root
 from editpulse.operators.activity import project_activity
 from editpulse.operators.pages import page_activity
+from editpulse.operators.ranking import top_per_group
 from editpulse.schemas import CAPTURE, GOLD
 from editpulse.sources import published
 from editpulse.sources.bronze import compacted_bronze
@@ -203,6 +204,21 @@ def test_a_compaction_that_changes_rows_is_not_published(fragmented, monkeypatch
     assert bag(fragmented.read()) == before
 
 
+def test_thinning_sorts_only_the_leaders_and_their_ties(spark, tmp_path, monkeypatch):
+    titles = ["z"] * 3 + ["b", "a", None] * 2 + [f"quiet {n}" for n in range(50)]
+    edits = edits_frame(spark, [event("12:00", title=title) for title in titles])
+    table, ranked = backfill_table(edits, str(tmp_path), "top_pages", plain=False), []
+
+    def counting(rows, *order):
+        ranked.append(rows.count())
+        return top_per_group(rows, *order)
+
+    monkeypatch.setattr("editpulse.jobs.retention.top_per_group", counting)
+    thin_old_windows(table, at("23:00").replace(tzinfo=UTC), keep=2)
+    assert ranked == [4 * 10]
+    assert bag(table.read().select("page_title", "edits")) == bag([("z", 3), ("a", 2)] * 10)
+
+
 def test_thinning_twice_removes_nothing_more(fragmented):
     cutoff = at("23:57").replace(tzinfo=UTC)
     first = thin_old_windows(fragmented, cutoff, keep=2)
