@@ -6,17 +6,18 @@ of features, which bounds the model and each document however many words there a
 damped logarithmically, so that a bot's repeated summary does not drown the rest.
 """
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.clock import MINUTES_PER_HOUR, minute_start
-from editpulse.lineage import cached, shared_root
+from editpulse.models.allocation import fit_allocation
 from editpulse.operators.enrich import having
 from editpulse.operators.ranking import top_per_group
 from editpulse.operators.windows import per_minute
+from editpulse.settings import require_at_least
 
 N_TOPICS = 24
 N_FEATURES = 1 << 16
@@ -42,20 +43,11 @@ def word_counts(edits: DataFrame) -> DataFrame:
 
 def train_topics(counts: DataFrame, n_topics: int = N_TOPICS) -> LocalLDAModel | None:
     """Fit latent Dirichlet allocation to all ``word_counts``; None if there is no word at all."""
+    require_at_least(2, n_topics=n_topics)
     if counts.isEmpty():
         return None
-    shared_root(counts.sparkSession)
     hourly = counts.withColumn("minute", F.col("minute") - F.pmod("minute", MINUTES_PER_HOUR))
-    allocation = LDA(
-        k=n_topics,
-        optimizer="em",
-        maxIter=_STEPS,
-        docConcentration=[1.01],
-        topicConcentration=1.001,
-        seed=0,
-    )
-    with cached(_documents(hourly).select("features")) as corpus:
-        return allocation.fit(corpus).toLocal()
+    return fit_allocation(_documents(hourly), N_FEATURES, n_topics, _STEPS)
 
 
 def label_spikes(spikes: DataFrame, counts: DataFrame, model: LocalLDAModel | None) -> DataFrame:

@@ -7,9 +7,12 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 
 from editpulse.models import bots, forecast, revert_risk, title_links
+from editpulse.models.allocation import fit_allocation
 from editpulse.models.rhythms import rhythm_clusters
 from editpulse.plans import learning
 from editpulse.plans.definitions import EDIT_TERMS
@@ -164,6 +167,17 @@ def test_spikes_are_labelled_with_the_theme_of_their_summaries(spark, tmp_path):
     assert hits >= 0.9 * len(labels)
 
 
+def test_topics_fitted_without_a_graph_are_those_of_the_estimator(spark, tmp_path):
+    draw = random.Random(0)
+    counts = ({word: draw.randint(1, 4) for word in draw.sample(range(50), 9)} for _ in range(30))
+    corpus = spark.createDataFrame([(Vectors.sparse(64, row),) for row in counts], ["features"])
+    priors = {"docConcentration": [1.01], "topicConcentration": 1.001}
+    expected = LDA(k=3, optimizer="em", maxIter=4, seed=0, **priors).fit(corpus).topicsMatrix()
+    fit_allocation(corpus, n_words=64, n_topics=3, steps=4).save(f"{tmp_path}/model")
+    found = LocalLDAModel.load(f"{tmp_path}/model").topicsMatrix()
+    np.testing.assert_allclose(found.toArray(), expected.toArray(), rtol=1e-9)
+
+
 def test_rare_words_and_unspaced_text_label_a_spike_among_many_commoner_words(spark, tmp_path):
     words = ["".join(letters) for letters in product("abcdefghi", repeat=4)]
     events = [
