@@ -247,7 +247,9 @@ class GoldTable:
         """Make the plain copy hold the table's current rows. Only changed dates are written."""
         at = self.snapshot()
         rows, stamps = self.read(at), self.stamps(at)
-        self.plain.update(with_window_date(rows) if stamps is None else rows, WINDOW_DATE, stamps)
+        dated = with_window_date(rows) if stamps is None else rows
+        with preferring(self.spark, UNSORTED_WRITES):
+            self.plain.update(dated, WINDOW_DATE, stamps)
 
     def attach_stream(self, stream: Stream) -> None:
         """Note which stream appends to the table, before its first start."""

@@ -26,13 +26,15 @@ from editpulse.operators.activity import project_activity
 from editpulse.operators.pages import page_activity
 from editpulse.operators.ranking import top_per_group
 from editpulse.schemas import CAPTURE, GOLD
+from editpulse.settings import Rules
 from editpulse.sources import published
 from editpulse.sources.bronze import compacted_bronze
 from editpulse.sources.gold import GoldTable, flattened, salvage
 from editpulse.sources.published import Batch, PublishedTable
 from editpulse.sources.workspace import scratch_path
-from tests.captures import as_json, at, counts_frame, edits_frame, event, events_frame
+from tests.captures import as_json, at, counts_frame, edits_frame, event, events_frame, long_titles
 from tests.comparison import bag, physical_plan, tuples
+from tests.task_memory import peak_while_writing
 
 NEXT_DAY = "2024-01-02"
 
@@ -184,6 +186,16 @@ def test_compaction_leaves_a_file_per_date_and_then_has_nothing_to_do(fragmented
     assert tuples(date_summary(fragmented).drop("window_date")) == [(15, 5, 20, 2)] * 2
 
 
+def test_neither_a_backfill_nor_its_plain_copy_holds_the_windows(spark, tmp_path):
+    edits, n_rows = edits_frame(spark, long_titles(500, 1000)), 500 * 600
+
+    def rebuild():
+        table = backfill_table(edits, str(tmp_path), "top_pages", Rules(window_minutes=600))
+        assert table.plain.read(table.schema).count() == n_rows
+
+    assert peak_while_writing(spark, rebuild, n_rows) < n_rows * 1000
+
+
 def test_a_backfill_supersedes_small_files_for_good(spark, tmp_path, fragmented):
     compact_gold(fragmented)
     newer = edits_frame(spark, [event("12:00", title="Only", day=NEXT_DAY)])
