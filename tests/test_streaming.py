@@ -133,6 +133,22 @@ def test_a_stream_does_not_hold_the_windows_that_it_writes(spark, inbox, edits,
     assert peak < n_rows * 1000
 
 
+def test_a_restart_keeps_state_only_for_the_ends_of_a_delivery(spark, inbox, edits, streams):
+    inbox.deliver([event("08:00"), event("10:00")])
+    assert state_rows_written(streams, edits, "top_pages") == 10
+    inbox.deliver([event(clock) for clock in ("08:00", "09:35", "10:05", "11:00", "13:00")])
+    assert state_rows_written(streams, edits, "top_pages") == 5 + 5 + 10
+    for query in ("page_runs/checkpoint", "top_pages"):
+        lose_last_commit(Path(streams.checkpoint_dir, query))
+    streams.run(edits, ["top_pages"])
+    ends = {"08": range(1, 11), "09": range(41, 46), "10": range(1, 16), "11": range(1, 11)}
+    assert counts_by_end(spark, streams, "top_pages") == [
+        (f"{hour}:{minute:02}", 2 if hour == "10" and 6 <= minute <= 10 else 1)
+        for hour, minutes in ends.items()
+        for minute in minutes
+    ]
+
+
 def cross_language_by_end(spark, streams):
     rows = GoldTable(spark, streams.gold_dir, "crosslang").read()
     ends = tuples(rows.select("window.end", "total_edits"))
