@@ -196,6 +196,18 @@ def test_neither_a_backfill_nor_its_plain_copy_holds_the_windows(spark, tmp_path
     assert peak_while_writing(spark, rebuild, n_rows) < n_rows * 1000
 
 
+def test_the_pages_panel_is_served_from_a_table_written_in_little_memory(spark, tmp_path):
+    edits = edits_frame(spark, [*long_titles(500, 1000), *[event("12:00")] * 2])
+    n_rows = 501 * 600
+
+    def serve():
+        rules = Rules(window_minutes=600)
+        panel = table_panel(backfill_table(edits, str(tmp_path), "top_pages", rules, plain=False))
+        assert tuples(panel)[0] == (1, at("12:00"), "en", "Alpha", 2)
+
+    assert peak_while_writing(spark, serve, n_rows) < n_rows * 1000
+
+
 def test_a_backfill_supersedes_small_files_for_good(spark, tmp_path, fragmented):
     compact_gold(fragmented)
     newer = edits_frame(spark, [event("12:00", title="Only", day=NEXT_DAY)])
