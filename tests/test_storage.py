@@ -13,6 +13,7 @@ from editpulse.jobs.admission_audit import audit_admission
 from editpulse.jobs.backfill import (
     EmptyHistoryError,
     backfill_from_bronze,
+    backfill_gold,
     backfill_silver,
     backfill_table,
 )
@@ -208,6 +209,16 @@ def test_the_pages_panel_is_served_from_a_table_written_in_little_memory(spark,
     assert peak_while_writing(spark, serve, n_rows) < n_rows * 1000
 
 
+def test_tables_rebuilt_side_by_side_hold_no_windows_and_leave_no_setting(spark, tmp_path):
+    edits, n_rows, before = edits_frame(spark, long_titles(500, 1000)), 500 * 600, spark.conf.getAll
+
+    def rebuild():
+        backfill_gold(edits, str(tmp_path), rules=Rules(window_minutes=600), plain=False)
+
+    assert peak_while_writing(spark, rebuild, n_rows) < n_rows * 1000
+    assert spark.conf.getAll == before
+
+
 def test_a_backfill_supersedes_small_files_for_good(spark, tmp_path, fragmented):
     compact_gold(fragmented)
     newer = edits_frame(spark, [event("12:00", title="Only", day=NEXT_DAY)])
