@@ -61,7 +61,7 @@ def _window_sizes(rows: DataFrame, keep: int) -> DataFrame:
 
 
 def _contenders(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Drop the rows that lose on edits alone, so that only the leaders and their ties are sorted."""
+    """Drop the rows that lose on edits alone, so that only leaders and their ties are sorted."""
     bars = broadcast_if_small(sizes.select("window_start", "outdone"))
     same_window = F.col("window.start") == F.col("window_start")
     return rows.join(bars, same_window & (F.col("edits") <= F.col("outdone")), "anti")
