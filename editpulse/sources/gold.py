@@ -126,11 +126,6 @@ class GoldTable:
             return Snapshot(version, _DUSK, stream._replace(checkpoint=None))
         return Snapshot(version, batch_watermark(self.spark, stream.checkpoint, batch), stream)
 
-    def stream_watermark(self) -> int:
-        """The epoch second by which the table's stream has written every window, if it has any."""
-        at = self.snapshot()
-        return at.watermark if at.stream.checkpoint else _DAWN
-
     def read(self, at: Snapshot | None = None) -> DataFrame:
         """All committed rows. A missing or empty folder reads as an empty table."""
         at = at or self.snapshot()

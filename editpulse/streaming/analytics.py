@@ -47,9 +47,13 @@ def spike_alerts(edits: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def cross_language_pages(counts: DataFrame, rules: Rules) -> DataFrame:
-    """The titles edited in several projects per sliding window, from ``SharedTitles``."""
-    titles = counts.groupBy("page_title", _sliding(rules)).agg(
+def cross_language_pages(counts: DataFrame, rules: Rules, counts_in: Column) -> DataFrame:
+    """The titles edited in several projects per sliding window, from ``SharedTitles``.
+
+    ``counts_in`` says whether a row counts in a ``window`` that holds it.
+    """
+    windows = counts.select("*", _sliding(rules)).where(counts_in)
+    titles = windows.groupBy("page_title", "window").agg(
         F.sort_array(F.collect_set("project")).alias("projects"),
         F.sum("edits").alias("total_edits"),
     )

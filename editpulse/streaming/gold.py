@@ -148,12 +148,10 @@ class GoldStreams:
         yield self._append("top_pages", runs.closed_windows())
 
     def _start_cross_language(self, edits: DataFrame) -> Iterator[StreamingQuery]:
-        spark = edits.sparkSession
-        table, path = GoldTable(spark, self.gold_dir, "crosslang"), self.checkpoint_dir
-        shared = SharedTitles(spark, f"{path}/shared_titles", self.rules.window_minutes)
-        yield shared.start(edits, table.stream_watermark, self.settings)
-        counts = watermarked(shared.stream(), self.settings)
-        yield self._append(table.name, analytics.cross_language_pages(counts, self.rules))
+        path = f"{self.checkpoint_dir}/shared_titles"
+        shared = SharedTitles(edits.sparkSession, path, self.rules, self.settings)
+        yield shared.start(edits)
+        yield self._append("crosslang", shared.closed_windows())
 
     def _is_too_far_ahead(self) -> Column:
         return seconds_between("received_at", "ts") > self.max_lead_minutes * SECONDS_PER_MINUTE

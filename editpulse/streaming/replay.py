@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from editpulse.functions.clock import SECONDS_PER_HOUR, epoch_period
+from editpulse.session import MODERN_TIMESTAMPS, UNSORTED_WRITES, preferring
 from editpulse.sources.folders import Folder
 from editpulse.sources.workspace import scratch_folder
 
@@ -21,7 +22,8 @@ def deliveries(rows: DataFrame, hours: int) -> Iterator[dict[int, Folder]]:
     """
     numbered = rows.withColumn("delivery", epoch_period("received_at", hours * SECONDS_PER_HOUR))
     with scratch_folder(rows.sparkSession, "deliveries") as staged:
-        numbered.write.parquet(staged.path, partitionBy="delivery")
+        with preferring(rows.sparkSession, UNSORTED_WRITES | MODERN_TIMESTAMPS):
+            numbered.write.parquet(staged.path, partitionBy="delivery")
         names = [name for name in staged.names() if name.startswith(_PREFIX)]
         numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
         yield {number: staged / f"{_PREFIX}{number}" for number in numbers}

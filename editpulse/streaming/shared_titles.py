@@ -1,4 +1,8 @@
-"""A stream of only those edits that may fall into a cross-language window.
+"""Cross-language windows, with state only for shared titles in windows that outlast a micro-batch.
+
+A window is *settled* if no earlier batch reached it and this one closes it. Those are aggregated
+within the batch and passed on as finished rows. Only the edits at a batch's two ends fall into
+other windows.
 
 Most titles are edited in one project at a time. Their edits wait here as one Parquet row per title,
 project and minute, where the state store would need a row for every sliding window. Once a second
@@ -6,65 +10,100 @@ project turns up nearby, they are passed on, each once. Waiting changes no resul
 closed meanwhile had one project at most, and so no row to write.
 """
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from editpulse.functions.clock import SECONDS_PER_MINUTE
+from editpulse.functions.clock import MICROS_PER_MINUTE, epoch_minute
 from editpulse.lineage import cached
+from editpulse.operators.crosslang import cross_language_pages
 from editpulse.operators.enrich import PAGE, having
 from editpulse.operators.windows import per_minute, with_varied
-from editpulse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct_of
-from editpulse.settings import StreamSettings
+from editpulse.schemas import BOOLEAN, GOLD, LONG, STRING, TIMESTAMP, struct_of
+from editpulse.settings import Rules, StreamSettings
 from editpulse.sources.folders import Folder, OwnFolder
 from editpulse.sources.published import Batch, PublishedTable
+from editpulse.streaming import analytics
 from editpulse.streaming.runner import start_applying
+from editpulse.streaming.watermark import watermarked
 
 # Edits of a page within one minute, and the time of the last of them.
 _COUNTS = struct_of(project=STRING, page_title=STRING, ts=TIMESTAMP, edits=LONG)
 _RECENT = struct_of(_COUNTS, minute=LONG, passed=BOOLEAN)
 
+# Either a ``settled`` window or a count. A count is too late for the windows that start by
+# ``missed``, and is part of the settled ones that start after ``reached`` and by ``closed``.
+_PASSED = struct_of(_COUNTS, missed=LONG, reached=LONG, closed=LONG, settled=GOLD["crosslang"])
+
+# A note of the recent counts: the start minute of the newest window that has closed.
+_CLOSED = "closed"
+
 
 class SharedTitles:
     """Sifts a stream of edits. Its checkpoint, recent counts and output are kept under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, window_minutes: int) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Rules, settings: StreamSettings
+    ) -> None:
         self._spark = spark
         self._path = path
-        self._window_minutes = window_minutes
+        self._rules = rules
+        self._settings = settings
         self._passed = Folder(spark, f"{path}/passed").create()
 
-    def start(
-        self, edits: DataFrame, closed_by: Callable[[], int], settings: StreamSettings
-    ) -> StreamingQuery:
-        """Start sifting. A count is forgotten once its last window ends by ``closed_by()``."""
-
-        def sift(recent: PublishedTable, new: DataFrame, batch: Batch) -> None:
-            counts = per_minute(new, PAGE, ts=F.max("ts"), passed=F.lit(False))
-            known, reach = counts.unionByName(recent.read()), self._window_minutes - 1
-            last_end = (F.col("minute") + self._window_minutes) * SECONDS_PER_MINUTE
-            with cached(with_varied(known, ["page_title"], "project", reach)) as judged:
-                if not self._passed.exists(str(batch.number)):
-                    self._pass_on(judged, batch)
-                marked = judged.withColumn("passed", F.col("passed") | F.col("varied"))
-                still_open = marked.where(last_end > closed_by())
-                recent.replace(still_open.select(_RECENT.names), batch=batch)
-
+    def start(self, edits: DataFrame) -> StreamingQuery:
+        """Start sifting. A count is forgotten once its last window has closed."""
         table = PublishedTable(self._spark, f"{self._path}/recent", schema=_RECENT)
-        checkpoint = f"{self._path}/checkpoint"
-        return start_applying(edits.select(*PAGE, "ts"), table, sift, checkpoint, settings)
+        timed, checkpoint = having(edits, "ts").select(*PAGE, "ts"), f"{self._path}/checkpoint"
+        return start_applying(timed, table, self._sift, checkpoint, self._settings)
+
+    def closed_windows(self) -> DataFrame:
+        """A stream of the rows of the gold table ``crosslang``, each window once."""
+        reader = self._spark.readStream.schema(_PASSED)
+        passed = reader.parquet(self._passed.path, recursiveFileLookup=True)
+        start = epoch_minute("window.start")
+        is_done = (start <= F.col("missed")) | start.between(F.col("reached") + 1, F.col("closed"))
+        counts = watermarked(having(passed, "ts").drop("settled"), self._settings)
+        held = analytics.cross_language_pages(counts, self._rules, ~is_done.eqNullSafe(True))
+        return held.unionByName(having(passed, "settled").select("settled.*"))
+
+    def _sift(self, recent: PublishedTable, new: DataFrame, batch: Batch) -> None:
+        length, waiting = self._rules.window_minutes, recent.read()
+        times = new.select("ts").unionByName(waiting, allowMissingColumns=True)
+        newest, reached = times.agg(F.max(F.unix_micros("ts")), F.max("minute")).first()
+        # Like Spark's watermark, this begins with the windows that end by 1970 closed.
+        missed = closed = recent.current().notes.get(_CLOSED, -length)
+        reached = missed if reached is None else max(reached, missed)
+        if newest is not None:
+            open_minutes = length + self._settings.delay_minutes
+            closed = max(missed, newest // MICROS_PER_MINUTE - open_minutes)
+
+        minute = epoch_minute("ts")
+        ends = new.where(minute.between(missed + 1, reached + length - 1) | (minute > closed))
+        known = per_minute(ends, PAGE, ts=F.max("ts"), passed=F.lit(False)).unionByName(waiting)
+        with cached(with_varied(known, ["page_title"], "project", length - 1)) as judged:
+            if not self._passed.exists(str(batch.number)):
+                bounds = {"missed": missed, "reached": reached, "closed": closed}
+                due = judged.where("varied AND NOT passed").select(_COUNTS.names)
+                due = due.withColumns({name: F.lit(n).cast(LONG) for name, n in bounds.items()})
+                settled = [self._settled(new, reached, closed)] if reached < closed else []
+                self._pass_on([due, *settled], newest, batch)
+            marked = judged.withColumn("passed", F.col("passed") | F.col("varied"))
+            still_open = marked.where(F.col("minute") > closed)
+            recent.replace(still_open.select(_RECENT.names), batch=batch, notes={_CLOSED: closed})
 
-    def stream(self) -> DataFrame:
-        """The counts that were passed on: ``project``, ``page_title``, ``ts`` and ``edits``."""
-        reader = self._spark.readStream.schema(_COUNTS)
-        return reader.parquet(self._passed.path, recursiveFileLookup=True)
+    def _settled(self, edits: DataFrame, reached: int, closed: int) -> DataFrame:
+        windows = cross_language_pages(per_minute(edits, PAGE), self._rules)
+        settled = windows.where(epoch_minute("window.start").between(reached + 1, closed))
+        return settled.select(F.struct(*GOLD["crosslang"].names).alias("settled"))
 
-    def _pass_on(self, judged: DataFrame, batch: Batch) -> None:
+    def _pass_on(self, parts: list[DataFrame], newest_micros: int | None, batch: Batch) -> None:
         """Add a batch whole. A count of 0 at the newest time moves the reader's watermark."""
-        newest = having(judged.agg(F.max("ts").alias("ts"), F.lit(0).alias("edits")), "ts")
-        due = judged.where("varied AND NOT passed").select(_COUNTS.names)
-        staged = OwnFolder(self._spark, self._path, "staged")
-        due.unionByName(newest, allowMissingColumns=True).write.parquet(staged.path)
-        staged.move("", f"{self._passed.path}/{batch.number}")
+        newest = F.timestamp_micros(F.lit(newest_micros).cast(LONG)).alias("ts")
+        marker = self._spark.range(1, numPartitions=1).select(newest, F.lit(0).alias("edits"))
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*parts, marker])
+        with OwnFolder(self._spark, self._path, "staged") as staged:
+            rows.write.parquet(staged.path)
+            staged.move("", f"{self._passed.path}/{batch.number}")

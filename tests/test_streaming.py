@@ -175,6 +175,28 @@ def test_a_title_takes_state_only_once_a_second_project_edits_it(spark, inbox, e
     assert PublishedTable(spark, f"{sifting}/recent").read().count() == 2
 
 
+def test_shared_titles_take_state_only_at_the_ends_of_a_delivery(spark, inbox, edits, streams):
+    def deliver(*clocks):
+        inbox.deliver([event(clock, project) for clock in clocks for project in ("en", "de")])
+        written = state_rows_written(streams, edits, "crosslang")
+        recent = PublishedTable(spark, f"{streams.checkpoint_dir}/shared_titles/recent")
+        return written, recent.read().count()
+
+    # The row that moves the watermark has ten windows of its own.
+    assert deliver("06:00", "08:00", "10:00") == (10 + 10, 2)
+    assert deliver("08:00", "09:35", "10:05", "11:00", "13:00") == (5 + 5 + 10 + 10, 2)
+    for query in ("shared_titles/checkpoint", "crosslang"):
+        lose_last_commit(Path(streams.checkpoint_dir, query))
+    streams.run(edits, ["crosslang"])
+    whole = range(1, 11)
+    ends = {"06": whole, "08": whole, "09": range(41, 46), "10": range(1, 16), "11": whole}
+    assert cross_language_by_end(spark, streams) == [
+        (f"{hour}:{minute:02}", 4 if hour == "10" and 6 <= minute <= 10 else 2)
+        for hour, minutes in ends.items()
+        for minute in minutes
+    ]
+
+
 def test_a_stop_after_passing_titles_on_does_not_double_them(
     spark, monkeypatch, inbox, edits, streams
 ):
