@@ -12,7 +12,7 @@ from editpulse.operators.crosslang import cross_language_pages
 from editpulse.operators.enrich import having, timed_edits
 from editpulse.operators.pages import page_activity, page_minutes
 from editpulse.operators.spikes import score_minutes, spike_alerts
-from editpulse.operators.windows import per_minute
+from editpulse.operators.windows import per_minute, tasks_for
 from editpulse.schemas import GOLD_MEMBERS
 from editpulse.session import run_concurrently
 from editpulse.settings import DASHBOARD_TABLES, DEFAULT_RULES, Rules
@@ -57,14 +57,15 @@ def backfill_gold(
     if any(table.stamps() != {} for table in targets) and edits.isEmpty():
         raise EmptyHistoryError(f"found no event, so the tables in {gold_dir} stay as they are")
     counts = per_minute(edits, ["project"]) if list(tables) == ["spikes"] else page_minutes(edits)
-    newest_event = None
-    # Sparse tables cannot tell from their own rows where history ends.
-    if len(tables) > 1 or {"spikes", "crosslang"}.intersection(tables):
+    newest_event = tasks = None
+    # Sparse tables cannot tell from their own rows where history ends, and sorts need its size.
+    if list(tables) != ["by_project"]:
         counts = materialize(counts)
-        newest_event = counts.agg(F.max("minute") * SECONDS_PER_MINUTE).first()[0]
+        newest_event, size = counts.agg(F.max("minute") * SECONDS_PER_MINUTE, F.count("*")).first()
+        tasks = tasks_for(spark, size)
 
     def rebuild(table: GoldTable) -> GoldTable:
-        rows = _gold_rows(table.name, counts, rules)
+        rows = _gold_rows(table.name, counts, rules, tasks)
         table.replace(rows, newest_event, grouped_by_date=table.name == "top_pages")
         if plain and not table.plain.exists():
             table.publish_plain()
@@ -99,12 +100,12 @@ def backfill_from_bronze(
     return backfill_gold(edits, gold_dir, tables, rules)
 
 
-def _gold_rows(name: str, counts: DataFrame, rules: Rules) -> DataFrame:
+def _gold_rows(name: str, counts: DataFrame, rules: Rules, tasks: int | None) -> DataFrame:
     match name:
         case "by_project":
             return project_activity(counts)
         case "top_pages":
-            return page_activity(counts, rules)
+            return page_activity(counts, rules, tasks)
         case "crosslang":
             return cross_language_pages(counts, rules)
         case "spikes":

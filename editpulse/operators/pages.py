@@ -26,10 +26,12 @@ def page_minutes(edits: DataFrame) -> DataFrame:
     return per_minute(edits, PAGE, bot_edits=F.count_if("bot"))
 
 
-def page_activity(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def page_activity(
+    counts: DataFrame, rules: Rules = DEFAULT_RULES, tasks: int | None = None
+) -> DataFrame:
     """The rows of the gold table ``top_pages``, grouped by date, from ``page_minutes``."""
     length = rules.window_minutes
-    windows = sliding_edits(counts, PAGE, length, grouped_by_date=True)
+    windows = sliding_edits(counts, PAGE, length, grouped_by_date=True, tasks=tasks)
     return windows.select(window_of("start_minute", length), *PAGE, "edits")
 
 

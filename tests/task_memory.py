@@ -26,3 +26,25 @@ def peak_while_writing(spark: SparkSession, action: Callable[[], object], n_rows
         if stage.outputRecords() >= n_rows:
             peaks.append(stage.peakExecutionMemory())
     return max(peaks)
+
+
+def largest_share_held(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most shuffled rows that one task of ``action`` sorted or hashed to pass rows on."""
+    context = spark.sparkContext
+    store, tracker = context._jsc.sc().statusStore(), context.statusTracker()
+
+    def jobs():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    earlier = jobs()
+    action()
+    shares = []
+    for stage in {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000).iterator()
+        while tasks.hasNext():
+            metrics = tasks.next().taskMetrics().get()
+            outlets = metrics.outputMetrics(), metrics.shuffleWriteMetrics()
+            if metrics.peakExecutionMemory() and any(way.recordsWritten() for way in outlets):
+                shares.append(metrics.shuffleReadMetrics().recordsRead())
+    return max(shares)

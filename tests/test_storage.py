@@ -35,7 +35,7 @@ from editpulse.sources.published import Batch, PublishedTable
 from editpulse.sources.workspace import scratch_path
 from tests.captures import as_json, at, counts_frame, edits_frame, event, events_frame, long_titles
 from tests.comparison import bag, physical_plan, tuples
-from tests.task_memory import peak_while_writing
+from tests.task_memory import largest_share_held, peak_while_writing
 
 NEXT_DAY = "2024-01-02"
 
@@ -209,6 +209,19 @@ def test_the_pages_panel_is_served_from_a_table_written_in_little_memory(spark,
     assert peak_while_writing(spark, serve, n_rows) < n_rows * 1000
 
 
+@pytest.mark.parametrize("n_pages", [500, 2500])
+def test_a_task_sorts_no_more_page_counts_as_pages_multiply(spark, tmp_path, monkeypatch, n_pages):
+    monkeypatch.setattr("editpulse.operators.windows.MAX_TASK_COUNTS", 250)
+    edits = edits_frame(spark, [event("12:00", title=str(page)) for page in range(n_pages)])
+
+    def serve():
+        table = backfill_table(edits, str(tmp_path), "top_pages", plain=False)
+        assert table.read().count() == 10 * n_pages
+        assert tuples(table_panel(table))[0] == (1, at("12:00"), "en", "0", 1)
+
+    assert largest_share_held(spark, serve) < 400
+
+
 def test_tables_rebuilt_side_by_side_hold_no_windows_and_leave_no_setting(spark, tmp_path):
     edits, n_rows, before = edits_frame(spark, long_titles(500, 1000)), 500 * 600, spark.conf.getAll
 
