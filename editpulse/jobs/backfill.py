@@ -107,7 +107,7 @@ def _gold_rows(name: str, counts: DataFrame, rules: Rules, tasks: int | None) ->
         case "top_pages":
             return page_activity(counts, rules, tasks)
         case "crosslang":
-            return cross_language_pages(counts, rules)
+            return cross_language_pages(counts, rules, tasks)
         case "spikes":
             projects = having(counts, "project").groupBy("project", "minute")
             totals = projects.agg(F.sum("edits").alias("edits"))

@@ -12,12 +12,14 @@ from editpulse.operators.windows import per_minute, shared_windows
 from editpulse.settings import DEFAULT_RULES, Rules
 
 
-def cross_language_pages(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cross_language_pages(
+    counts: DataFrame, rules: Rules = DEFAULT_RULES, tasks: int | None = None
+) -> DataFrame:
     """The rows of the gold table ``crosslang``, from ``page_minutes``.
 
     Titles must be exactly equal. Edits without a project add to ``total_edits`` only.
     """
-    return _cross_project_windows(counts, rules).select(
+    return _cross_project_windows(counts, rules, tasks).select(
         window_of("start_minute", rules.window_minutes),
         "page_title",
         F.col("members").alias("projects"),
@@ -123,9 +125,9 @@ def title_spread(edits: DataFrame) -> DataFrame:
     return ranked.where((F.col("pos") > 1) | F.col("followed")).drop("followed")
 
 
-def _cross_project_windows(counts: DataFrame, rules: Rules) -> DataFrame:
+def _cross_project_windows(counts: DataFrame, rules: Rules, tasks: int | None = None) -> DataFrame:
     windows = shared_windows(
-        counts, ["page_title"], "project", rules.window_minutes, total_edits=F.sum("edits")
+        counts, ["page_title"], "project", rules.window_minutes, tasks, total_edits=F.sum("edits")
     )
     sized = windows.withColumn("n_projects", F.size("members"))
     return sized.where(F.col("n_projects") >= rules.min_projects)

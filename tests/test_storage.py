@@ -232,6 +232,19 @@ def test_tables_rebuilt_side_by_side_hold_no_windows_and_leave_no_setting(spark,
     assert spark.conf.getAll == before
 
 
+def test_tables_rebuilt_side_by_side_sort_titles_in_small_shares(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("editpulse.operators.windows.MAX_TASK_COUNTS", 250)
+    events = [event("12:30", project, str(n)) for n in range(1250) for project in ("en", "de")]
+    edits = edits_frame(spark, events)
+
+    def rebuild():
+        tables = backfill_gold(edits, str(tmp_path), plain=False)
+        sizes = {table.name: table.read().count() for table in tables}
+        assert sizes == {"by_project": 2, "top_pages": 25_000, "spikes": 2, "crosslang": 12_500}
+
+    assert largest_share_held(spark, rebuild) < 400
+
+
 def test_a_backfill_supersedes_small_files_for_good(spark, tmp_path, fragmented):
     compact_gold(fragmented)
     newer = edits_frame(spark, [event("12:00", title="Only", day=NEXT_DAY)])
